@@ -96,9 +96,15 @@ def champion_lookup(aliases: DataFrame, areas: DataFrame) -> DataFrame:
 def rename_and_tag(df: DataFrame, aliases: DataFrame, areas: DataFrame,
                    season_col: str = "season", since: int = DEFAULT_SINCE,
                    champion_col: str = "champion", runner_up_col: str | None = "runner_up",
-                   area_col: str = "area") -> DataFrame:
-    """Rename champion (and runner-up) one hop and tag the champion, keeping every row."""
-    lookup = champion_lookup(aliases, areas).select(
+                   area_col: str = "area",
+                   lookups: tuple[DataFrame, DataFrame] | None = None) -> DataFrame:
+    """Rename champion (and runner-up) one hop and tag the champion, keeping every row.
+
+    ``lookups`` may hold ready ``(champion_lookup, current_aliases)`` tables,
+    for instance ones stored once for a long-running stream.
+    """
+    by_champion, current = lookups or (champion_lookup(aliases, areas), current_aliases(aliases))
+    lookup = by_champion.select(
         F.col("name").alias("_cname"), F.col("renamed").alias("_crenamed"),
         F.col("renamed_area").alias("_carea"),
     )
@@ -109,7 +115,7 @@ def rename_and_tag(df: DataFrame, aliases: DataFrame, areas: DataFrame,
         .drop("_cname", "_crenamed", "_carea")
     )
     if runner_up_col is not None:
-        out = _rename_column(out, current_aliases(aliases), runner_up_col)
+        out = _rename_column(out, current, runner_up_col)
     return out
 
 

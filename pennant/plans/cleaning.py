@@ -31,15 +31,18 @@ def cleaned_text() -> F.Column:
 
 
 def clean_valid_lines(classified: DataFrame, aliases: DataFrame, areas: DataFrame,
-                      since: int = DEFAULT_SINCE) -> DataFrame:
+                      since: int = DEFAULT_SINCE,
+                      lookups: tuple[DataFrame, DataFrame] | None = None) -> DataFrame:
     """Valid classified lines renamed, tagged and rendered; keeps metadata and fields."""
     valid = classified.where(F.col("reason").isNull())
-    tagged = rename_and_tag(valid, aliases, areas, season_col="year", since=since)
+    tagged = rename_and_tag(valid, aliases, areas, season_col="year", since=since,
+                            lookups=lookups)
     return tagged.withColumn("clean_line", cleaned_text())
 
 
 def quarantine_status(lines: DataFrame, aliases: DataFrame, areas: DataFrame,
-                      since: int = DEFAULT_SINCE) -> DataFrame:
+                      since: int = DEFAULT_SINCE,
+                      lookups: tuple[DataFrame, DataFrame] | None = None) -> DataFrame:
     """One row per non-blank line: ``line_id, status, line, reason``.
 
     Clean lines carry their cleaned text; malformed lines keep the raw text
@@ -48,7 +51,7 @@ def quarantine_status(lines: DataFrame, aliases: DataFrame, areas: DataFrame,
     classified = classify_final_lines(lines).where(
         F.col("reason").isNull() | (F.col("reason") != "blank")
     )
-    clean = clean_valid_lines(classified, aliases, areas, since).select(
+    clean = clean_valid_lines(classified, aliases, areas, since, lookups).select(
         "line_id", F.lit(CLEAN).alias("status"), F.col("clean_line").alias("line"),
         F.lit(None).cast("string").alias("reason"),
     )

@@ -54,6 +54,15 @@ class VersionedTable:
                     best = max(best, int(name[len(VERSION_PREFIX):]))
         return best
 
+    def _next_version(self) -> int:
+        """One past every version folder, committed or left half-written by a failure."""
+        _, root, fs = self._fs()
+        if not fs.exists(root):
+            return 1
+        numbers = [int(s.getPath().getName()[len(VERSION_PREFIX):]) for s in fs.listStatus(root)
+                   if s.isDirectory() and s.getPath().getName().startswith(VERSION_PREFIX)]
+        return max(numbers, default=0) + 1
+
     def _path(self, version: int) -> str:
         return f"{self.root}/{VERSION_PREFIX}{version:06d}"
 
@@ -75,9 +84,9 @@ class VersionedTable:
         merged = combined.groupBy(*self.keys).agg(pick).select(
             *self.keys, *[F.col(f"_p.{c}").alias(c) for c in others]
         ).select(*self.columns)
-        target = self._path(version + 1)
-        merged.write.mode("errorifexists").parquet(target)
-        return version + 1
+        target = self._next_version()
+        merged.write.mode("errorifexists").parquet(self._path(target))
+        return target
 
 
 CLEANED_COLUMNS = ("src_file", "year", "line_id", "arrived_at", "line")
@@ -99,14 +108,15 @@ class CleanedTable:
                                          ["arrived_at"], QUARANTINE_COLUMNS)
 
     def merge(self, lines: DataFrame, aliases: DataFrame, areas: DataFrame,
-              since: int = DEFAULT_SINCE) -> None:
+              since: int = DEFAULT_SINCE,
+              lookups: tuple[DataFrame, DataFrame] | None = None) -> None:
         """Clean a batch of archive lines and merge it into the table and quarantine."""
         classified = classify_final_lines(lines).where(
             F.col("reason").isNull() | (F.col("reason") != "blank")
         )
         bad = classified.where(F.col("reason").isNotNull()).select(*QUARANTINE_COLUMNS)
         self.quarantine.merge(bad)
-        clean = clean_valid_lines(classified, aliases, areas, since).select(
+        clean = clean_valid_lines(classified, aliases, areas, since, lookups).select(
             "src_file", "year", "line_id", "arrived_at", F.col("clean_line").alias("line")
         )
         self.table.merge(clean)
