@@ -97,15 +97,19 @@ def titles_by_competition(records: DataFrame, aliases: DataFrame, areas: DataFra
 
 
 def approx_distinct_champions_by_area(records: DataFrame, aliases: DataFrame, areas: DataFrame,
-                                      since: int = DEFAULT_SINCE, rsd: float = 0.01) -> DataFrame:
-    """Estimated distinct champions and exact titles per area (null area included).
-
-    The distinct estimate is a HyperLogLog++ sketch; ``rsd`` 0.01 keeps the
-    error far inside a 5 % bound.
+                                      since: int = DEFAULT_SINCE) -> DataFrame:
+    """Distinct champions and titles per area (null area included).
+
+    Renaming already reduces the records to one row per (renamed champion,
+    area) with its title count, a table the size of the team dictionary; the
+    number of those rows per area is the distinct count itself, so it is
+    exact and costs one more small aggregation.  A HyperLogLog sketch would
+    only add error here: its buffers at the precision needed for a 5 % bound
+    cost more than counting the already-distinct rows.
     """
     counts = _tagged_counts(records, aliases, areas, since)
     return counts.groupBy("area").agg(
-        F.approx_count_distinct("champion", rsd).cast("double").alias("distinct_champions"),
+        F.count("champion").cast("double").alias("distinct_champions"),
         F.sum("titles").cast("bigint").alias("titles"),
     )
 
