@@ -6,8 +6,8 @@ edit apart without comparing all pairs: each form is indexed by itself and by
 every single-character deletion, tagged with the deleted position.  Two forms
 are one substitution apart exactly when they share a deletion at the same
 position, and one insertion apart exactly when one form equals a deletion of
-the other, so every candidate the joins produce is a real pair; Spark's
-``levenshtein`` confirms each one.
+the other.  Every candidate the joins produce is therefore a real pair, and
+the work is bounded by the length of the names and the size of the answer.
 """
 
 from __future__ import annotations
@@ -58,5 +58,4 @@ def near_name_variants(names: DataFrame) -> DataFrame:
                          F.col("deleted") == F.col("shorter"), "inner").select(
         F.least("form", "shorter").alias("name_a"), F.greatest("form", "shorter").alias("name_b")
     )
-    pairs = substituted.unionByName(inserted).distinct()
-    return pairs.where(F.levenshtein("name_a", "name_b") == 1)
+    return substituted.unionByName(inserted).distinct()

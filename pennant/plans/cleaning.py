@@ -42,23 +42,40 @@ def clean_valid_lines(classified: DataFrame, aliases: DataFrame, areas: DataFram
 
 def quarantine_status(lines: DataFrame, aliases: DataFrame, areas: DataFrame,
                       since: int = DEFAULT_SINCE,
-                      lookups: tuple[DataFrame, DataFrame] | None = None) -> DataFrame:
+                      lookups: tuple[DataFrame, DataFrame] | None = None,
+                      keep_fields: bool = False) -> DataFrame:
     """One row per non-blank line: ``line_id, status, line, reason``.
 
     Clean lines carry their cleaned text; malformed lines keep the raw text
-    with reason ``too_few_fields`` or ``bad_year``.
+    with reason ``too_few_fields`` or ``bad_year``.  One pass: every line goes
+    through the same lookup joins (a malformed line simply finds nothing or is
+    not rendered), so the input is scanned once.  With ``keep_fields`` the
+    renamed ``champion``, its ``area`` and the ``year`` are kept as well.
     """
     classified = classify_final_lines(lines).where(
         F.col("reason").isNull() | (F.col("reason") != "blank")
     )
-    clean = clean_valid_lines(classified, aliases, areas, since, lookups).select(
-        "line_id", F.lit(CLEAN).alias("status"), F.col("clean_line").alias("line"),
-        F.lit(None).cast("string").alias("reason"),
-    )
-    bad = classified.where(F.col("reason").isNotNull()).select(
-        "line_id", F.lit(QUARANTINED).alias("status"), "line", "reason"
+    tagged = rename_and_tag(classified, aliases, areas, season_col="year", since=since,
+                            lookups=lookups)
+    clean = F.col("reason").isNull()
+    extra = ["champion", "area", "year"] if keep_fields else []
+    return tagged.select(
+        "line_id",
+        F.when(clean, F.lit(CLEAN)).otherwise(F.lit(QUARANTINED)).alias("status"),
+        F.when(clean, cleaned_text()).otherwise(F.col("line")).alias("line"),
+        "reason",
+        *extra,
     )
-    return clean.unionByName(bad)
+
+
+def quarantined_lines(lines: DataFrame) -> DataFrame:
+    """Malformed non-blank lines with their reason: ``line_id, line, reason``.
+
+    Needs no lookups: malformed lines are kept as delivered.
+    """
+    return classify_final_lines(lines).where(
+        F.col("reason").isNotNull() & (F.col("reason") != "blank")
+    ).select("line_id", "line", "reason")
 
 
 def clean_finals(lines: DataFrame, aliases: DataFrame, areas: DataFrame, output: str,

@@ -35,7 +35,7 @@ from pennant.operators.titles import (
 from pennant.sinks.text import require_new_folder, write_named, write_partitioned
 from pennant.sources.cleaned import require_year
 from pennant.sources.finals import valid_finals
-from pennant.plans.cleaning import quarantine_status, QUARANTINED
+from pennant.plans.cleaning import CLEAN, QUARANTINED, quarantine_status, quarantined_lines
 
 RESULT_COLUMNS = ("route", "champion", "area", "titles", "key_text", "pos")
 NAMED_COLUMNS = ("file", "champion", "area", "titles", "key_text", "pos")
@@ -79,19 +79,6 @@ def named_rows(ranked: DataFrame) -> DataFrame:
     return ranked.select(route_file(F.col("route")).alias("file"), *RESULT_COLUMNS[1:])
 
 
-def _quarantine(lines: DataFrame, aliases: DataFrame, areas: DataFrame, output: str,
-                since: int) -> DataFrame:
-    """Store every non-blank line's status once; write the quarantine rows."""
-    spark = lines.sparkSession
-    rows_path = f"{output.rstrip('/')}/_status"
-    quarantine_status(lines, aliases, areas, since).write.mode("errorifexists") \
-        .partitionBy("status").parquet(rows_path)
-    stored = spark.read.parquet(rows_path)
-    stored.where(F.col("status") == QUARANTINED).select("line_id", "line", "reason") \
-        .write.mode("errorifexists").parquet(f"{output.rstrip('/')}/quarantine")
-    return stored
-
-
 def clean_and_count(lines: DataFrame, aliases: DataFrame, areas: DataFrame, output: str,
                     since: int | None = None, named: bool = False,
                     write_cleaned: bool = True, tag_since: int = DEFAULT_SINCE) -> DataFrame:
@@ -102,23 +89,36 @@ def clean_and_count(lines: DataFrame, aliases: DataFrame, areas: DataFrame, outp
     route outputs, or the three named files when ``named``).  With ``since``
     only lines from that year on are counted.
 
-    The counts are taken from the parsed lines, per raw champion name and side
-    of the cut-off, before renaming and tagging; that equals counting the
-    cleaned text, with the lookup joins applied to per-name counts instead of
-    to every line.
+    When cleaned text is written, every line's status is computed once,
+    stored with its renamed champion, area and year, and both the text and the
+    counts are taken from that table.  Otherwise the quarantine needs no
+    lookups, and the counts are taken per raw champion name and side of the
+    cut-off before renaming, so the lookup joins see per-name counts.
     """
     spark = lines.sparkSession
+    root = output.rstrip("/")
     require_new_folder(spark, output)
-    stored = _quarantine(lines, aliases, areas, output, tag_since)
     if write_cleaned:
-        stored.where(F.col("status") == "clean").select(F.col("line").alias("value")) \
-            .write.mode("errorifexists").text(f"{output.rstrip('/')}/cleaned")
-    finals = valid_finals(lines)
-    if since is not None:
-        finals = finals.where(F.col("year") >= since)
-    counts = count_titles_renamed(finals, aliases, areas, season_col="year", since=tag_since)
+        status_path = f"{root}/_status"
+        quarantine_status(lines, aliases, areas, tag_since, keep_fields=True) \
+            .write.mode("errorifexists").partitionBy("status").parquet(status_path)
+        stored = spark.read.parquet(status_path)
+        stored.where(F.col("status") == QUARANTINED).select("line_id", "line", "reason") \
+            .write.mode("errorifexists").parquet(f"{root}/quarantine")
+        clean = stored.where(F.col("status") == CLEAN)
+        clean.select(F.col("line").alias("value")).write.mode("errorifexists") \
+            .text(f"{root}/cleaned")
+        if since is not None:
+            clean = clean.where(F.col("year") >= since)
+        counts = count_titles(clean.select("champion", "area"))
+    else:
+        quarantined_lines(lines).write.mode("errorifexists").parquet(f"{root}/quarantine")
+        finals = valid_finals(lines)
+        if since is not None:
+            finals = finals.where(F.col("year") >= since)
+        counts = count_titles_renamed(finals, aliases, areas, season_col="year", since=tag_since)
     ranked = ranked_titles(counts)
-    target = f"{output.rstrip('/')}/titles"
+    target = f"{root}/titles"
     if named:
         write_named(ranked, target)
         return named_rows(ranked)
