@@ -13,20 +13,27 @@ from pyspark.sql import functions as F
 
 from pennant.functions.sql_parts import ALIASES_CTE, AREAS_CTE, CLEAN_LINES_CTE, FINALS_CTE, with_parts
 from pennant.operators.dictionaries import EAST, WEST, team_areas
-from pennant.operators.lookup import DEFAULT_SINCE, canonicalize_names, rename_and_tag
+from pennant.operators.lookup import DEFAULT_SINCE, TeamLookup, canonicalize_names
 from pennant.operators.teams import distinct_records
 
 
 def same_area_finals(finals: DataFrame, aliases: DataFrame, areas: DataFrame,
-                     since: int = DEFAULT_SINCE) -> DataFrame:
-    """Lines from ``since`` on whose renamed champion and runner-up share an area."""
+                     since: int = DEFAULT_SINCE, lookup: TeamLookup | None = None) -> DataFrame:
+    """Lines from ``since`` on whose renamed champion and runner-up share an area.
+
+    One lookup serves both sides: it maps a raw name to the renamed team and
+    that team's area, so each side costs one join.
+    """
+    lookup = lookup or TeamLookup.of(aliases, areas)
     recent = finals.where(F.col("year") >= since)
-    tagged = rename_and_tag(recent, aliases, areas, season_col="year", since=since)
-    listed = team_areas(areas).select(F.col("team").alias("_ru"), F.col("area").alias("_ru_area"))
-    both = tagged.join(listed, tagged["runner_up"] == listed["_ru"], "inner")
-    return both.where(F.col("area") == F.col("_ru_area")).select(
-        "line_id", "src_file", "year", "champion", "runner_up", "area"
+    champ, runner = lookup.side("_c"), lookup.side("_r")
+    both = (
+        recent.join(champ, recent["champion"] == champ["_cname"], "inner")
+        .join(runner, recent["runner_up"] == runner["_rname"], "inner")
+        .where(F.col("_carea") == F.col("_rarea"))
     )
+    return both.select("line_id", "src_file", "year", F.col("_crenamed").alias("champion"),
+                       F.col("_rrenamed").alias("runner_up"), F.col("_carea").alias("area"))
 
 
 def propagate_areas(records: DataFrame, aliases: DataFrame, areas: DataFrame,

@@ -6,11 +6,14 @@ swaps the names.  Matching is exact: case, white space and Unicode form all
 count.  Only the renamed champion is tagged, and only from the cut-off season
 on.
 
-The dictionaries grow with the archive, so no join here is forced to
-broadcast.  Spark broadcasts a lookup only when its measured size is under
-``spark.sql.autoBroadcastJoinThreshold`` (adaptive execution re-checks the
-size at run time); otherwise the join is a sort-merge join whose hot-key
-partitions adaptive execution splits.
+Both names are looked up in one table, :class:`TeamLookup`: raw name to
+renamed name and the renamed team's area, built from the dictionaries alone.
+The dictionaries grow with the archive, so a lookup is broadcast only after
+its size is checked: :meth:`TeamLookup.store` writes the reduced table once to
+the shared checkpoint folder and counts its rows, and only a table within
+``BROADCAST_MAX_ROWS`` is broadcast.  A larger one is joined with a shuffle
+join, where adaptive execution splits the partitions of a hot team name.  An
+unstored lookup leaves the choice to Spark's own size estimate.
 """
 
 from __future__ import annotations
@@ -20,11 +23,18 @@ from collections.abc import Sequence
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from pennant.files import path_exists
+from pennant.session import fresh_folder
+
 from pennant.functions.sql_parts import ALIASES_CTE, AREAS_CTE, RECORDS_CTE, with_parts
 from pennant.operators.dictionaries import current_aliases, team_areas
 
 DEFAULT_SINCE = 1970
 
+# Most rows a stored name lookup may hold and still be broadcast to every task
+# (a row is a name, its new name and an area: well under 200 bytes).
+BROADCAST_MAX_ROWS = 2_000_000
+
 
 def _rename_column(df: DataFrame, lookup: DataFrame, column: str) -> DataFrame:
     old, new = f"_old_{column}", f"_new_{column}"
@@ -93,29 +103,66 @@ def champion_lookup(aliases: DataFrame, areas: DataFrame) -> DataFrame:
     return via_alias.unionByName(unaliased)
 
 
+class TeamLookup:
+    """Raw name -> ``renamed`` name and ``renamed_area``, ready to join to finals."""
+
+    def __init__(self, table: DataFrame, broadcast: bool):
+        self.table = table
+        self.broadcast = broadcast
+
+    @classmethod
+    def of(cls, aliases: DataFrame, areas: DataFrame) -> "TeamLookup":
+        """An unstored lookup; Spark's size estimate picks the join."""
+        return cls(champion_lookup(aliases, areas), False)
+
+    @classmethod
+    def store(cls, aliases: DataFrame, areas: DataFrame, folder: str | None = None,
+              max_broadcast_rows: int = BROADCAST_MAX_ROWS) -> "TeamLookup":
+        """Write the lookup once (to ``folder`` or a new checkpoint subfolder) and size it.
+
+        A folder already committed by an earlier run is read as it is, so a
+        restarted stream keeps the lookup it started with.
+        """
+        spark = aliases.sparkSession
+        path = folder or fresh_folder(spark, "team-lookup")
+        if not path_exists(spark, f"{path}/_SUCCESS"):
+            champion_lookup(aliases, areas).write.mode("errorifexists").parquet(path)
+        table = spark.read.parquet(path)
+        return cls(table, table.count() <= max_broadcast_rows)
+
+    def side(self, prefix: str) -> DataFrame:
+        """The lookup with prefixed column names, broadcast when its size allows."""
+        side = self.table.select(
+            F.col("name").alias(f"{prefix}name"),
+            F.col("renamed").alias(f"{prefix}renamed"),
+            F.col("renamed_area").alias(f"{prefix}area"),
+        )
+        return F.broadcast(side) if self.broadcast else side
+
+
 def rename_and_tag(df: DataFrame, aliases: DataFrame, areas: DataFrame,
                    season_col: str = "season", since: int = DEFAULT_SINCE,
                    champion_col: str = "champion", runner_up_col: str | None = "runner_up",
-                   area_col: str = "area",
-                   lookups: tuple[DataFrame, DataFrame] | None = None) -> DataFrame:
+                   area_col: str = "area", lookup: TeamLookup | None = None) -> DataFrame:
     """Rename champion (and runner-up) one hop and tag the champion, keeping every row.
 
-    ``lookups`` may hold ready ``(champion_lookup, current_aliases)`` tables,
-    for instance ones stored once for a long-running stream.
+    Pass a stored ``lookup`` to reuse one sized table across joins and jobs.
     """
-    by_champion, current = lookups or (champion_lookup(aliases, areas), current_aliases(aliases))
-    lookup = by_champion.select(
-        F.col("name").alias("_cname"), F.col("renamed").alias("_crenamed"),
-        F.col("renamed_area").alias("_carea"),
-    )
+    lookup = lookup or TeamLookup.of(aliases, areas)
+    champ = lookup.side("_c")
     out = (
-        df.join(lookup, df[champion_col] == lookup["_cname"], "left")
+        df.join(champ, df[champion_col] == champ["_cname"], "left")
         .withColumn(champion_col, F.coalesce(F.col("_crenamed"), F.col(champion_col)))
         .withColumn(area_col, F.when(F.col(season_col) >= since, F.col("_carea")))
         .drop("_cname", "_crenamed", "_carea")
     )
     if runner_up_col is not None:
-        out = _rename_column(out, current, runner_up_col)
+        runner = lookup.side("_r").drop("_rarea")
+        out = (
+            out.join(runner, out[runner_up_col] == runner["_rname"], "left")
+            .withColumn(runner_up_col, F.coalesce(F.col("_rrenamed"), F.col(runner_up_col)))
+            .drop("_rname", "_rrenamed")
+        )
     return out
 
 

@@ -15,7 +15,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from pennant.operators.lookup import DEFAULT_SINCE, rename_and_tag
+from pennant.operators.lookup import DEFAULT_SINCE, TeamLookup, rename_and_tag
 from pennant.sinks.text import require_new_folder, write_lines
 from pennant.sources.finals import classify_final_lines
 from pennant.functions.sql_parts import ALIASES_CTE, AREAS_CTE, CLEAN_LINES_CTE, FINALS_CTE, with_parts
@@ -32,17 +32,17 @@ def cleaned_text() -> F.Column:
 
 def clean_valid_lines(classified: DataFrame, aliases: DataFrame, areas: DataFrame,
                       since: int = DEFAULT_SINCE,
-                      lookups: tuple[DataFrame, DataFrame] | None = None) -> DataFrame:
+                      lookup: TeamLookup | None = None) -> DataFrame:
     """Valid classified lines renamed, tagged and rendered; keeps metadata and fields."""
     valid = classified.where(F.col("reason").isNull())
     tagged = rename_and_tag(valid, aliases, areas, season_col="year", since=since,
-                            lookups=lookups)
+                            lookup=lookup)
     return tagged.withColumn("clean_line", cleaned_text())
 
 
 def quarantine_status(lines: DataFrame, aliases: DataFrame, areas: DataFrame,
                       since: int = DEFAULT_SINCE,
-                      lookups: tuple[DataFrame, DataFrame] | None = None,
+                      lookup: TeamLookup | None = None,
                       keep_fields: bool = False) -> DataFrame:
     """One row per non-blank line: ``line_id, status, line, reason``.
 
@@ -56,7 +56,7 @@ def quarantine_status(lines: DataFrame, aliases: DataFrame, areas: DataFrame,
         F.col("reason").isNull() | (F.col("reason") != "blank")
     )
     tagged = rename_and_tag(classified, aliases, areas, season_col="year", since=since,
-                            lookups=lookups)
+                            lookup=lookup)
     clean = F.col("reason").isNull()
     extra = ["champion", "area", "year"] if keep_fields else []
     return tagged.select(
@@ -90,12 +90,15 @@ def clean_finals(lines: DataFrame, aliases: DataFrame, areas: DataFrame, output:
     require_new_folder(spark, output)
     classified = classify_final_lines(lines)
     bad = classified.where(F.col("reason").isNotNull() & (F.col("reason") != "blank"))
-    first_bad = bad.select("line_id", "reason", "line").limit(1).collect()
+    first_bad = bad.limit(1).collect()
     if first_bad:
-        row = first_bad[0]
-        raise ValueError(f"malformed line {row['line_id']} ({row['reason']}): {row['line']!r}")
-    cleaned = clean_valid_lines(classified, aliases, areas, since).select(
-        "line_id", F.col("clean_line").alias("line")
+        row = first_bad[0].asDict()
+        where = row.get("line_id", row.get("src_file"))
+        raise ValueError(f"malformed line {where} ({row['reason']}): {row['line']!r}")
+    lookup = TeamLookup.store(aliases, areas)
+    meta = [c for c in ("line_id", "src_file", "line_no") if c in lines.columns]
+    cleaned = clean_valid_lines(classified, aliases, areas, since, lookup).select(
+        *meta, F.col("clean_line").alias("line")
     )
     rows_path = output.rstrip("/") + ".rows"
     require_new_folder(spark, rows_path)
@@ -120,8 +123,8 @@ def clean_finals_quarantined(lines: DataFrame, aliases: DataFrame, areas: DataFr
         require_new_folder(spark, path)
     rows_path = output.rstrip("/") + ".rows"
     require_new_folder(spark, rows_path)
-    quarantine_status(lines, aliases, areas, since).write.mode("errorifexists") \
-        .partitionBy("status").parquet(rows_path)
+    quarantine_status(lines, aliases, areas, since, TeamLookup.store(aliases, areas)) \
+        .write.mode("errorifexists").partitionBy("status").parquet(rows_path)
     stored = spark.read.parquet(rows_path).select("line_id", "status", "line", "reason")
     write_lines(stored.where(F.col("status") == CLEAN), output)
     stored.where(F.col("status") == QUARANTINED).select("line_id", "line", "reason") \

@@ -24,7 +24,7 @@ from pennant.functions.sql_parts import (
     RANKED_SELECT,
     with_parts,
 )
-from pennant.operators.lookup import DEFAULT_SINCE
+from pennant.operators.lookup import DEFAULT_SINCE, TeamLookup
 from pennant.operators.titles import (
     count_titles,
     count_titles_renamed,
@@ -100,7 +100,8 @@ def clean_and_count(lines: DataFrame, aliases: DataFrame, areas: DataFrame, outp
     require_new_folder(spark, output)
     if write_cleaned:
         status_path = f"{root}/_status"
-        quarantine_status(lines, aliases, areas, tag_since, keep_fields=True) \
+        lookup = TeamLookup.store(aliases, areas)
+        quarantine_status(lines, aliases, areas, tag_since, lookup, keep_fields=True) \
             .write.mode("errorifexists").partitionBy("status").parquet(status_path)
         stored = spark.read.parquet(status_path)
         stored.where(F.col("status") == QUARANTINED).select("line_id", "line", "reason") \

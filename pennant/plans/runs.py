@@ -14,7 +14,7 @@ from pyspark.sql import functions as F
 
 from pennant.operators import areas as area_ops
 from pennant.operators import dictionaries, profiles, teams, variants
-from pennant.operators.lookup import DEFAULT_SINCE, canonicalize_names, rename_and_tag
+from pennant.operators.lookup import DEFAULT_SINCE, TeamLookup, canonicalize_names, rename_and_tag
 from pennant.operators.titles import (
     count_titles_renamed,
     filter_since,
@@ -118,8 +118,9 @@ def run_unlisted_champions(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 
 def run_same_area_finals(spark: SparkSession, tables_dir: str) -> DataFrame:
-    return area_ops.same_area_finals(_valid(spark, tables_dir), _t(spark, tables_dir, "aliases"),
-                                     _t(spark, tables_dir, "areas"))
+    aliases, areas = _t(spark, tables_dir, "aliases"), _t(spark, tables_dir, "areas")
+    return area_ops.same_area_finals(_valid(spark, tables_dir), aliases, areas,
+                                     lookup=TeamLookup.store(aliases, areas))
 
 
 def run_propagate_areas(spark: SparkSession, tables_dir: str) -> DataFrame:
@@ -159,8 +160,9 @@ def run_canonicalize_names(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 
 def _tagged_records(spark: SparkSession, tables_dir: str) -> DataFrame:
-    return rename_and_tag(_records(spark, tables_dir), _t(spark, tables_dir, "aliases"),
-                          _t(spark, tables_dir, "areas"), season_col="season")
+    aliases, areas = _t(spark, tables_dir, "aliases"), _t(spark, tables_dir, "areas")
+    return rename_and_tag(_records(spark, tables_dir), aliases, areas, season_col="season",
+                          lookup=TeamLookup.store(aliases, areas))
 
 
 def run_tag_area(spark: SparkSession, tables_dir: str) -> DataFrame:

@@ -17,7 +17,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from pennant.functions.sql_parts import ALIASES_CTE, AREAS_CTE, CLEAN_LINES_CTE, FINALS_CTE, with_parts
-from pennant.operators.lookup import DEFAULT_SINCE
+from pennant.operators.lookup import DEFAULT_SINCE, TeamLookup
 from pennant.plans.cleaning import clean_valid_lines
 from pennant.sources.finals import classify_final_lines
 
@@ -108,15 +108,19 @@ class CleanedTable:
                                          ["arrived_at"], QUARANTINE_COLUMNS)
 
     def merge(self, lines: DataFrame, aliases: DataFrame, areas: DataFrame,
-              since: int = DEFAULT_SINCE,
-              lookups: tuple[DataFrame, DataFrame] | None = None) -> None:
-        """Clean a batch of archive lines and merge it into the table and quarantine."""
+              since: int = DEFAULT_SINCE, lookup: TeamLookup | None = None) -> None:
+        """Clean a batch of archive lines and merge it into the table and quarantine.
+
+        Without a ``lookup`` the dictionaries are reduced and stored for this
+        merge alone.
+        """
         classified = classify_final_lines(lines).where(
             F.col("reason").isNull() | (F.col("reason") != "blank")
         )
         bad = classified.where(F.col("reason").isNotNull()).select(*QUARANTINE_COLUMNS)
         self.quarantine.merge(bad)
-        clean = clean_valid_lines(classified, aliases, areas, since, lookups).select(
+        lookup = lookup or TeamLookup.store(aliases, areas)
+        clean = clean_valid_lines(classified, aliases, areas, since, lookup).select(
             "src_file", "year", "line_id", "arrived_at", F.col("clean_line").alias("line")
         )
         self.table.merge(clean)

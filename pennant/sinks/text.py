@@ -9,34 +9,17 @@ from __future__ import annotations
 
 from collections.abc import Iterable
 
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from pennant.functions.sql_parts import ALIASES_CTE, AREAS_CTE, RANKED_SELECT, RECORDS_CTE, with_parts
+from pennant.files import hadoop_path, path_exists, require_new_folder
 from pennant.functions.text import join_fields
 from pennant.operators.titles import ROUTE_FILES
 
 UNSAFE_VALUE = r"[,\r\n]"
 
 
-def _hadoop_path(spark: SparkSession, path: str):
-    jvm = spark.sparkContext._jvm
-    jpath = jvm.org.apache.hadoop.fs.Path(path)
-    return jpath, jpath.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration())
-
-
-def path_exists(spark: SparkSession, path: str) -> bool:
-    """Whether a file or folder exists at ``path`` (any Hadoop file system)."""
-    jpath, fs = _hadoop_path(spark, path)
-    return bool(fs.exists(jpath))
-
-
-def require_new_folder(spark: SparkSession, path: str) -> None:
-    """Fail when the output folder already exists."""
-    if path_exists(spark, path):
-        raise FileExistsError(f"output folder already exists: {path}")
-
-
 def checked_value(value: Column, label: str) -> Column:
     """``value`` as text, failing the job when it holds a comma or a line break."""
     text = value.cast("string")
@@ -104,7 +87,7 @@ def write_named(numbered: DataFrame, path: str, route_col: str = "route",
         .write.mode("errorifexists").partitionBy("route").text(staging)
     )
     jvm = spark.sparkContext._jvm
-    _, fs = _hadoop_path(spark, path)
+    _, fs = hadoop_path(spark, path)
     for route, name in names.items():
         target = jvm.org.apache.hadoop.fs.Path(f"{path.rstrip('/')}/{name}")
         folder = jvm.org.apache.hadoop.fs.Path(f"{staging}/route={route}")

@@ -16,7 +16,8 @@ stopped, with no line lost or handled twice:
   where the line delivered last wins whatever order batches come in.
 
 The dictionaries are reduced once when a job starts and stored beside its
-checkpoint, so micro-batches join against the compact lookups.
+checkpoint (and sized there, to decide whether micro-batches broadcast it),
+so micro-batches join against the compact lookup.
 """
 
 from __future__ import annotations
@@ -25,12 +26,10 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
-from pennant.operators.dictionaries import current_aliases
-from pennant.operators.lookup import DEFAULT_SINCE, champion_lookup, rename_and_tag
+from pennant.operators.lookup import DEFAULT_SINCE, TeamLookup, rename_and_tag
 from pennant.operators.titles import route_by_area
 from pennant.plans.cleaning import quarantine_status
 from pennant.plans.upsert import CleanedTable, VersionedTable
-from pennant.sinks.text import path_exists
 from pennant.sources.finals import valid_finals
 
 FINAL_LINES_SCHEMA = "line_id bigint, src_file string, line_no int, arrived_at timestamp, line string"
@@ -45,18 +44,9 @@ def read_arrivals(spark: SparkSession, landing: str, files_per_batch: int = 1) -
     )
 
 
-def stored_lookups(spark: SparkSession, aliases: DataFrame, areas: DataFrame,
-                   folder: str) -> tuple[DataFrame, DataFrame]:
-    """Reduce the dictionaries once into ``folder`` (kept across restarts) and read them."""
-    by_champion, current = f"{folder}/champion_lookup", f"{folder}/current_aliases"
-    for path, table in ((by_champion, lambda: champion_lookup(aliases, areas)),
-                        (current, lambda: current_aliases(aliases).select("old_name", "new_name"))):
-        if path_exists(spark, f"{path}/_SUCCESS"):
-            continue
-        if path_exists(spark, path):
-            raise RuntimeError(f"lookup folder {path} was left half-written; remove it to restart")
-        table().write.mode("errorifexists").parquet(path)
-    return spark.read.parquet(by_champion), spark.read.parquet(current)
+def stored_lookup(aliases: DataFrame, areas: DataFrame, checkpoint: str) -> TeamLookup:
+    """The job's lookup, stored beside its checkpoint and reused after a restart."""
+    return TeamLookup.store(aliases, areas, folder=f"{checkpoint.rstrip('/')}_lookup")
 
 
 def _trigger(writer, once: bool):
@@ -67,9 +57,9 @@ def clean_stream(spark: SparkSession, landing: str, output: str, checkpoint: str
                  aliases: DataFrame, areas: DataFrame, since: int = DEFAULT_SINCE,
                  available_now: bool = True, files_per_batch: int = 1) -> StreamingQuery:
     """Start cleaning arriving lines into ``output`` (status-partitioned Parquet)."""
-    lookups = stored_lookups(spark, aliases, areas, f"{checkpoint.rstrip('/')}_lookups")
+    lookup = stored_lookup(aliases, areas, checkpoint)
     status = quarantine_status(read_arrivals(spark, landing, files_per_batch), aliases, areas,
-                               since, lookups)
+                               since, lookup)
     writer = (
         status.writeStream.format("parquet")
         .option("path", output)
@@ -96,12 +86,12 @@ def titles_stream(spark: SparkSession, landing: str, counts_root: str, checkpoin
                   tag_since: int = DEFAULT_SINCE, available_now: bool = True,
                   files_per_batch: int = 1) -> StreamingQuery:
     """Start keeping running title counts of valid arriving lines (from ``since`` on)."""
-    lookups = stored_lookups(spark, aliases, areas, f"{checkpoint.rstrip('/')}_lookups")
+    lookup = stored_lookup(aliases, areas, checkpoint)
     finals = valid_finals(read_arrivals(spark, landing, files_per_batch))
     if since is not None:
         finals = finals.where(F.col("year") >= since)
     tagged = rename_and_tag(finals, aliases, areas, season_col="year", since=tag_since,
-                            runner_up_col=None, lookups=lookups)
+                            runner_up_col=None, lookup=lookup)
     counts = tagged.groupBy("champion", "area").agg(F.count(F.lit(1)).alias("titles"))
     table = counts_table(spark, counts_root)
 
@@ -127,11 +117,11 @@ def upsert_stream(spark: SparkSession, landing: str, table_root: str, checkpoint
                   aliases: DataFrame, areas: DataFrame, since: int = DEFAULT_SINCE,
                   available_now: bool = True, files_per_batch: int = 1) -> StreamingQuery:
     """Start merging arriving lines into the keyed cleaned table at ``table_root``."""
-    lookups = stored_lookups(spark, aliases, areas, f"{checkpoint.rstrip('/')}_lookups")
+    lookup = stored_lookup(aliases, areas, checkpoint)
     table = CleanedTable(spark, table_root)
 
     def merge(batch: DataFrame, epoch: int) -> None:
-        table.merge(batch, aliases, areas, since, lookups)
+        table.merge(batch, aliases, areas, since, lookup)
 
     writer = read_arrivals(spark, landing, files_per_batch).writeStream \
         .option("checkpointLocation", checkpoint).foreachBatch(merge)
