@@ -47,13 +47,16 @@ def propagate_areas(records: DataFrame, aliases: DataFrame, areas: DataFrame,
     a million times is one row.  Each round is checkpointed; the loop stops
     when a round decides nothing.
     """
-    recs = distinct_records(records).where(
+    recs = distinct_records(records.select("record_id", "season", "champion", "runner_up")).where(
         (F.col("season") >= since) & F.col("champion").isNotNull() & F.col("runner_up").isNotNull()
     )
     pairs = recs.groupBy("champion", "runner_up").agg(F.count(F.lit(1)).alias("_n"))
     pairs = canonicalize_names(pairs, aliases)
-    edges = pairs.select(F.col("champion").alias("team"), F.col("runner_up").alias("opp"), "_n") \
-        .unionByName(pairs.select(F.col("runner_up").alias("team"), F.col("champion").alias("opp"), "_n")) \
+    both_ways = F.explode(F.array(
+        F.struct(F.col("champion").alias("team"), F.col("runner_up").alias("opp")),
+        F.struct(F.col("runner_up").alias("team"), F.col("champion").alias("opp")),
+    )).alias("_e")
+    edges = pairs.select(both_ways, "_n").select("_e.*", "_n") \
         .groupBy("team", "opp").agg(F.sum("_n").alias("meetings")).checkpoint(eager=True)
     known = team_areas(areas).select("team", "area", F.lit(0).alias("round")).checkpoint(eager=True)
     assigned = []

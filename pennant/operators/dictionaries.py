@@ -94,13 +94,13 @@ def alias_usage(finals: DataFrame, aliases: DataFrame) -> DataFrame:
     row per name; aliases that never match get zeros.
     """
     current = current_aliases(aliases).select("old_name", "new_name")
-    as_champion = finals.groupBy(F.col("champion").alias("_name")) \
-        .agg(F.count(F.lit(1)).alias("as_champion"))
-    as_runner_up = finals.groupBy(F.col("runner_up").alias("_name")) \
-        .agg(F.count(F.lit(1)).alias("as_runner_up"))
-    out = current.join(as_champion, current["old_name"] == as_champion["_name"], "left") \
-        .drop("_name")
-    out = out.join(as_runner_up, out["old_name"] == as_runner_up["_name"], "left").drop("_name")
+    sides = F.explode(F.array(
+        F.struct(F.col("champion").alias("_name"), F.lit(1).alias("c"), F.lit(0).alias("r")),
+        F.struct(F.col("runner_up").alias("_name"), F.lit(0).alias("c"), F.lit(1).alias("r")),
+    )).alias("_s")
+    per_name = finals.select(sides).select("_s.*").groupBy("_name").agg(
+        F.sum("c").alias("as_champion"), F.sum("r").alias("as_runner_up"))
+    out = current.join(per_name, current["old_name"] == per_name["_name"], "left").drop("_name")
     return out.select(
         "old_name", "new_name",
         F.coalesce("as_champion", F.lit(0)).cast("bigint").alias("as_champion"),

@@ -17,9 +17,14 @@ from pennant.operators.dictionaries import current_aliases
 from pennant.operators.lookup import DEFAULT_SINCE, champion_lookup
 
 
-def distinct_records(records: DataFrame, key: str = "record_id") -> DataFrame:
-    """One row per record id; copies of a record are equal, so any copy will do."""
-    return records.dropDuplicates([key])
+def distinct_records(records: DataFrame) -> DataFrame:
+    """One row per record id.
+
+    Rows with the same ``record_id`` are copies, so dropping whole-row
+    duplicates keeps exactly one row per id; as a keys-only hash aggregation
+    it reduces a record copied many times inside each task.
+    """
+    return records.distinct()
 
 
 def _renamed(df: DataFrame, aliases: DataFrame, column: str) -> DataFrame:
@@ -35,13 +40,13 @@ def _renamed(df: DataFrame, aliases: DataFrame, column: str) -> DataFrame:
 
 def finals_appearances(records: DataFrame, aliases: DataFrame) -> DataFrame:
     """Titles, finals lost and appearances per renamed team."""
-    recs = distinct_records(records)
-    won = recs.where(F.col("champion").isNotNull()).groupBy(F.col("champion").alias("team")) \
-        .agg(F.count(F.lit(1)).alias("_w"))
-    lost = recs.where(F.col("runner_up").isNotNull()).groupBy(F.col("runner_up").alias("team")) \
-        .agg(F.count(F.lit(1)).alias("_l"))
-    per_raw = won.select("team", "_w", F.lit(0).cast("bigint").alias("_l")).unionByName(
-        lost.select("team", F.lit(0).cast("bigint").alias("_w"), "_l"))
+    recs = distinct_records(records.select("record_id", "champion", "runner_up"))
+    sides = F.explode(F.array(
+        F.struct(F.col("champion").alias("team"), F.lit(1).alias("w"), F.lit(0).alias("l")),
+        F.struct(F.col("runner_up").alias("team"), F.lit(0).alias("w"), F.lit(1).alias("l")),
+    )).alias("_s")
+    per_raw = recs.select(sides).select("_s.*").where(F.col("team").isNotNull()) \
+        .groupBy("team").agg(F.sum("w").alias("_w"), F.sum("l").alias("_l"))
     renamed = _renamed(per_raw, aliases, "team")
     return renamed.groupBy("team").agg(
         F.sum("_w").cast("bigint").alias("titles"),
@@ -51,7 +56,7 @@ def finals_appearances(records: DataFrame, aliases: DataFrame) -> DataFrame:
 
 def matchup_counts(records: DataFrame, aliases: DataFrame) -> DataFrame:
     """Finals per ordered (champion, runner-up) pair, with first and last season."""
-    recs = distinct_records(records).where(
+    recs = distinct_records(records.select("record_id", "season", "champion", "runner_up")).where(
         F.col("champion").isNotNull() & F.col("runner_up").isNotNull()
     )
     per_raw = recs.groupBy("champion", "runner_up").agg(
@@ -67,7 +72,8 @@ def matchup_counts(records: DataFrame, aliases: DataFrame) -> DataFrame:
 
 def mvp_awards(records: DataFrame) -> DataFrame:
     """Awards and distinct competitions per exact MVP text."""
-    recs = distinct_records(records).where(F.col("mvp").isNotNull())
+    recs = distinct_records(records.select("record_id", "competition", "mvp")).where(
+        F.col("mvp").isNotNull())
     per_comp = recs.groupBy("mvp", "competition").agg(F.count(F.lit(1)).alias("_n"))
     return per_comp.groupBy("mvp").agg(
         F.sum("_n").cast("bigint").alias("awards"),
@@ -93,7 +99,8 @@ def _tagged_counts(records: DataFrame, aliases: DataFrame, areas: DataFrame, sin
 def titles_by_competition(records: DataFrame, aliases: DataFrame, areas: DataFrame,
                           since: int = DEFAULT_SINCE) -> DataFrame:
     """Titles per (competition, renamed champion, area), each record once."""
-    return _tagged_counts(distinct_records(records), aliases, areas, since, ("competition",))
+    recs = distinct_records(records.select("record_id", "competition", "season", "champion"))
+    return _tagged_counts(recs, aliases, areas, since, ("competition",))
 
 
 def approx_distinct_champions_by_area(records: DataFrame, aliases: DataFrame, areas: DataFrame,

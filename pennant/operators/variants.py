@@ -18,9 +18,13 @@ from pyspark.sql import functions as F
 from pennant.functions.names import normal_form
 
 
-def distinct_names(*columns: tuple[DataFrame, str]) -> DataFrame:
-    """Distinct non-null values of the given (DataFrame, column) pairs, as ``name``."""
-    parts = [df.select(F.col(c).alias("name")) for df, c in columns]
+def names_of(df: DataFrame, *columns: str) -> DataFrame:
+    """The values of several name columns as one ``name`` column, in one pass."""
+    return df.select(F.explode(F.array(*[F.col(c) for c in columns])).alias("name"))
+
+
+def distinct_names(*parts: DataFrame) -> DataFrame:
+    """Distinct non-null ``name`` values over DataFrames with a ``name`` column."""
     out = parts[0]
     for part in parts[1:]:
         out = out.unionByName(part)
@@ -29,7 +33,7 @@ def distinct_names(*columns: tuple[DataFrame, str]) -> DataFrame:
 
 def name_variants(names: DataFrame) -> DataFrame:
     """Names whose normal form is shared by at least two distinct names."""
-    normed = names.select("name", normal_form(F.col("name")).alias("normal"))
+    normed = names.select("name", normal_form(F.col("name")).alias("normal")).checkpoint(eager=True)
     shared = normed.groupBy("normal").agg(F.count(F.lit(1)).cast("int").alias("n_names")) \
         .where(F.col("n_names") >= 2)
     return normed.join(shared, "normal", "inner").select("name", "normal", "n_names")

@@ -133,15 +133,16 @@ def run_name_variants(spark: SparkSession, tables_dir: str) -> DataFrame:
     valid = _valid(spark, tables_dir)
     aliases = _t(spark, tables_dir, "aliases")
     names = variants.distinct_names(
-        (valid, "champion"), (valid, "runner_up"), (aliases, "old_name"), (aliases, "new_name"),
-        (_t(spark, tables_dir, "areas"), "team"),
+        variants.names_of(valid, "champion", "runner_up"),
+        variants.names_of(aliases, "old_name", "new_name"),
+        variants.names_of(_t(spark, tables_dir, "areas"), "team"),
     )
     return variants.name_variants(names)
 
 
 def run_near_name_variants(spark: SparkSession, tables_dir: str) -> DataFrame:
     valid = _valid(spark, tables_dir)
-    names = variants.distinct_names((valid, "champion"), (valid, "runner_up"))
+    names = variants.distinct_names(variants.names_of(valid, "champion", "runner_up"))
     return variants.near_name_variants(names)
 
 
