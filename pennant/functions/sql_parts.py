@@ -1,4 +1,4 @@
-"""Common table expressions shared by the reference SQL of the jobs.
+"""Common table expressions shared by the checking SQL of the jobs.
 
 The statements are written for DuckDB over the archive tables registered as
 views under their table names.  Each piece ends without a trailing comma so

@@ -87,7 +87,7 @@ def propagate_areas(records: DataFrame, aliases: DataFrame, areas: DataFrame,
     return result.select("team", "area", F.col("round").cast("int").alias("round"))
 
 
-# Reference SQL (DuckDB): finals from 1970 on with both teams in one area.
+# Checking SQL (DuckDB): finals from 1970 on with both teams in one area.
 
 SAME_AREA_FINALS_SQL = with_parts(FINALS_CTE, ALIASES_CTE, AREAS_CTE, CLEAN_LINES_CTE) + r"""
 SELECT c.line_id, c.src_file, c.year, c.champion, c.runner_up, c.area

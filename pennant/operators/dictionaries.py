@@ -151,7 +151,7 @@ def resolve_alias_chains(aliases: DataFrame) -> DataFrame:
                          "in_cycle")
 
 
-# Reference SQL (DuckDB) for the dictionary reductions above.
+# Checking SQL (DuckDB) for the dictionary reductions above.
 
 CURRENT_ALIASES_SQL = with_parts(ALIASES_CTE) + "SELECT old_name, new_name, added_at FROM cur\n"
 

@@ -166,7 +166,7 @@ def rename_and_tag(df: DataFrame, aliases: DataFrame, areas: DataFrame,
     return out
 
 
-# Reference SQL (DuckDB) for renaming and tagging the typed records.
+# Checking SQL (DuckDB) for renaming and tagging the typed records.
 
 CANONICALIZE_NAMES_SQL = with_parts(ALIASES_CTE, AREAS_CTE, RECORDS_CTE) + r"""
 SELECT record_id, competition, season, date_range, champion, score, runner_up, mvp

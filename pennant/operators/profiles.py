@@ -94,7 +94,7 @@ def field_count_profile(cleaned_lines: DataFrame, line_col: str = "line") -> Dat
     )
 
 
-# Reference SQL (DuckDB) for the profiles above, over the raw tables.
+# Checking SQL (DuckDB) for the profiles above, over the raw tables.
 
 SEASON_COVERAGE_SQL = with_parts(FINALS_CTE) + r"""
 , per_year AS (SELECT src_file, year, count(*) AS n FROM valid GROUP BY src_file, year),

@@ -138,7 +138,7 @@ def unlisted_champions(finals: DataFrame, aliases: DataFrame, areas: DataFrame,
     )
 
 
-# Reference SQL (DuckDB) for the summaries above, over the raw tables.
+# Checking SQL (DuckDB) for the summaries above, over the raw tables.
 
 _RECORDS_ONCE = r"""
 rec AS (SELECT * EXCLUDE (rn) FROM (

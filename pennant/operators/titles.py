@@ -89,7 +89,7 @@ def route_file(route: Column) -> Column:
     )
 
 
-# Reference SQL (DuckDB) for the title operators, over the typed records.
+# Checking SQL (DuckDB) for the title operators, over the typed records.
 
 FILTER_SINCE_SQL = "SELECT * FROM championships WHERE season >= 1970\n"
 

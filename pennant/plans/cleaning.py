@@ -132,7 +132,7 @@ def clean_finals_quarantined(lines: DataFrame, aliases: DataFrame, areas: DataFr
     return stored
 
 
-# Reference SQL (DuckDB): the status of every non-blank archive line.
+# Checking SQL (DuckDB): the status of every non-blank archive line.
 
 CLEAN_FINALS_QUARANTINED_SQL = with_parts(FINALS_CTE, ALIASES_CTE, AREAS_CTE, CLEAN_LINES_CTE) + r"""
 SELECT line_id, 'clean' AS status, clean_line AS line, CAST(NULL AS VARCHAR) AS reason

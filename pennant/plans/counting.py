@@ -142,7 +142,7 @@ def route_summary(counts: DataFrame) -> DataFrame:
     )
 
 
-# Reference SQL (DuckDB) for the counting jobs.
+# Checking SQL (DuckDB) for the counting jobs.
 
 _CLEANED_COUNTS = r"""
 counts AS (SELECT champion, area, CAST(count(*) AS BIGINT) AS titles

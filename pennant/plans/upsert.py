@@ -133,7 +133,7 @@ class CleanedTable:
 
 
 
-# Reference SQL (DuckDB): the final cleaned table keyed by file and season.
+# Checking SQL (DuckDB): the final cleaned table keyed by file and season.
 
 UPSERT_CLEANED_FINALS_SQL = with_parts(FINALS_CTE, ALIASES_CTE, AREAS_CTE, CLEAN_LINES_CTE) + r"""
 SELECT src_file, year, line_id, arrived_at, clean_line AS line

@@ -109,7 +109,7 @@ def write_named(numbered: DataFrame, path: str, route_col: str = "route",
     return lines.select(file_of[F.col("route")].alias("file"), "pos", "line")
 
 
-# Reference SQL (DuckDB) for the lines each writer emits.
+# Checking SQL (DuckDB) for the lines each writer emits.
 
 WRITE_CLEANED_SQL = with_parts(ALIASES_CTE, AREAS_CTE, RECORDS_CTE) + r"""
 SELECT record_id,

@@ -71,7 +71,7 @@ def read_cleaned_text(spark: SparkSession, path: str) -> DataFrame:
     return read_cleaned(lines)
 
 
-# Reference SQL (DuckDB) for reading cleaned_lines.
+# Checking SQL (DuckDB) for reading cleaned_lines.
 
 READ_CLEANED_SQL = with_parts(CLEANED_CTE) + \
     "SELECT line_id, src_file, year, champion, area, n_fields FROM cleaned\n"

@@ -112,7 +112,7 @@ def read_finals_text(spark: SparkSession, path: str) -> DataFrame:
     return read_finals(lines)
 
 
-# Reference SQL (DuckDB) for parsing and validating final_lines.
+# Checking SQL (DuckDB) for parsing and validating final_lines.
 
 READ_FINALS_SQL = with_parts(FINALS_CTE) + r"""
 SELECT line_id, src_file, line_no, arrived_at, year, date_range, champion, score, runner_up,

@@ -1,4 +1,4 @@
-"""Reference SQL for the jobs, by job name.
+"""Checking SQL for the jobs, by job name.
 
 Each statement says, in DuckDB SQL over the archive tables registered as
 views under their own names, what the job of the same name returns.  The

@@ -1,4 +1,4 @@
-"""Every job with reference SQL returns exactly the rows the SQL states.
+"""Every job with checking SQL returns exactly the rows the SQL states.
 
 The jobs run over whole tables: the smallest scale and the table copy with
 nulls, repeated rows and repeated keys.

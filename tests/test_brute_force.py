@@ -1,4 +1,4 @@
-"""Jobs without reference SQL, checked against plain-Python versions."""
+"""Jobs without checking SQL, checked against plain-Python versions."""
 
 from __future__ import annotations
 
