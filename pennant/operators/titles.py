@@ -55,18 +55,24 @@ def count_titles_renamed(finals: DataFrame, aliases: DataFrame, areas: DataFrame
     ).agg(F.sum("_n").cast("bigint").alias("titles"))
 
 
-def route_of(area: Column) -> Column:
-    """0 for area exactly E, 1 for exactly W, 2 for anything else, null included."""
-    return (
-        F.when(area == "E", F.lit(ROUTE_EAST))
-        .when(area == "W", F.lit(ROUTE_WEST))
-        .otherwise(F.lit(ROUTE_OTHER))
-    )
+# The route of each area value; every other value, null included, takes ROUTE_OTHER.
+AREA_ROUTES = {"E": ROUTE_EAST, "W": ROUTE_WEST}
+
+
+def route_of(area: Column, routes: dict[str, int] | None = None,
+             default: int = ROUTE_OTHER) -> Column:
+    """The route of an exact area value (case counts), ``default`` for anything else."""
+    expr = None
+    for value, route in (routes or AREA_ROUTES).items():
+        expr = (F.when(area == value, F.lit(route)) if expr is None
+                else expr.when(area == value, F.lit(route)))
+    return F.lit(default) if expr is None else expr.otherwise(F.lit(default))
 
 
-def route_by_area(df: DataFrame, area_col: str = "area", out_col: str = "route") -> DataFrame:
-    """Add the output route of each row."""
-    return df.withColumn(out_col, route_of(F.col(area_col)))
+def route_by_area(df: DataFrame, area_col: str = "area", out_col: str = "route",
+                  routes: dict[str, int] | None = None, default: int = ROUTE_OTHER) -> DataFrame:
+    """Add the output route of each row: E 0, W 1, anything else 2 unless ``routes`` says otherwise."""
+    return df.withColumn(out_col, route_of(F.col(area_col), routes, default))
 
 
 def sort_within_route(df: DataFrame, champion_col: str = "champion", area_col: str = "area",

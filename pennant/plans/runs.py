@@ -10,7 +10,6 @@ Jobs that write files write them to a new folder under the session's
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql import functions as F
 
 from pennant.operators import areas as area_ops
 from pennant.operators import dictionaries, profiles, teams, variants
@@ -23,8 +22,8 @@ from pennant.operators.titles import (
 )
 from pennant.plans import cleaning, counting, upsert
 from pennant.session import fresh_folder
-from pennant.sinks.text import cleaned_line, require_new_folder, write_lines, write_named, \
-    write_partitioned
+from pennant.files import require_new_folder
+from pennant.sinks.text import write_cleaned, write_named, write_partitioned
 from pennant.sources.cleaned import read_cleaned
 from pennant.sources.finals import read_finals, valid_finals, validate_final_lines
 from pennant.tables import load_table
@@ -185,15 +184,7 @@ def run_sort_within_route(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 
 def run_write_cleaned(spark: SparkSession, tables_dir: str) -> DataFrame:
-    output = fresh_folder(spark, "write_cleaned")
-    tagged = _tagged_records(spark, tables_dir)
-    line = cleaned_line([(F.col(c), c) for c in
-                         ("season", "date_range", "champion", "score", "runner_up", "mvp", "area")])
-    rows_path = output + ".rows"
-    tagged.select("record_id", line.alias("line")).write.mode("errorifexists").parquet(rows_path)
-    stored = spark.read.parquet(rows_path)
-    write_lines(stored, output)
-    return stored
+    return write_cleaned(_tagged_records(spark, tables_dir), fresh_folder(spark, "write_cleaned"))
 
 
 def run_write_partitioned(spark: SparkSession, tables_dir: str) -> DataFrame:

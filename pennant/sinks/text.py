@@ -13,7 +13,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from pennant.functions.sql_parts import ALIASES_CTE, AREAS_CTE, RANKED_SELECT, RECORDS_CTE, with_parts
-from pennant.files import hadoop_path, path_exists, require_new_folder
+from pennant.files import hadoop_path, require_new_folder
 from pennant.functions.text import join_fields
 from pennant.operators.titles import ROUTE_FILES
 
@@ -40,6 +40,29 @@ def write_lines(df: DataFrame, path: str, line_col: str = "line") -> None:
     df.select(F.col(line_col).alias("value")).write.mode("errorifexists").text(path)
 
 
+def write_cleaned(df: DataFrame, path: str,
+                  columns=("season", "date_range", "champion", "score", "runner_up", "mvp", "area"),
+                  id_col: str | None = "record_id") -> DataFrame:
+    """Write renamed and tagged rows as cleaned text lines into a new folder.
+
+    The columns are joined with commas, nulls as empty text, trailing commas
+    removed; a value holding a comma or a line break fails the job.  The
+    lines are stored once as Parquet beside the text (``path`` + ``.rows``),
+    the text is written from that copy, and the copy is returned as
+    ``(id_col, line)``.
+    """
+    spark = df.sparkSession
+    require_new_folder(spark, path)
+    rows_path = path.rstrip("/") + ".rows"
+    require_new_folder(spark, rows_path)
+    keep = [id_col] if id_col else []
+    line = cleaned_line([(F.col(c), c) for c in columns])
+    df.select(*keep, line.alias("line")).write.mode("errorifexists").parquet(rows_path)
+    stored = spark.read.parquet(rows_path)
+    write_lines(stored, path)
+    return stored
+
+
 def write_partitioned(numbered: DataFrame, path: str, route_col: str = "route",
                       separator: str = "\t") -> DataFrame:
     """Write ``key_text<separator>titles`` lines, one output folder per non-empty route.
@@ -62,9 +85,13 @@ def write_partitioned(numbered: DataFrame, path: str, route_col: str = "route",
 
 
 def write_named(numbered: DataFrame, path: str, route_col: str = "route",
-                separator: str = "  ", names: dict[int, str] | None = None) -> DataFrame:
+                separator: str = "  ", names: dict[int, str] | None = None,
+                line_sep: str = "\n") -> DataFrame:
     """Write each route into one named file; every file exists, empty ones included.
 
+    ``line_sep`` ends every line (a newline by default; ``"\n "`` indents every
+    line after the first, for readers that expect that layout).
+
     A single named file per route means a single writer per route: the rows
     of a route are gathered into one task, sorted there (spilling as needed)
     and committed, then the committed part file is renamed into place.
@@ -84,7 +111,8 @@ def write_named(numbered: DataFrame, path: str, route_col: str = "route",
         lines.repartition(len(names), "route")
         .sortWithinPartitions("route", "key_text")
         .select("route", F.col("line").alias("value"))
-        .write.mode("errorifexists").partitionBy("route").text(staging)
+        .write.mode("errorifexists").option("lineSep", line_sep).partitionBy("route")
+        .text(staging)
     )
     jvm = spark.sparkContext._jvm
     _, fs = hadoop_path(spark, path)

@@ -6,7 +6,6 @@ import glob
 import os
 
 import pytest
-from pyspark.sql import functions as F
 
 from pennant.plans import counting, textfiles
 from pennant.sources.cleaned import read_cleaned

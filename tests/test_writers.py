@@ -92,3 +92,27 @@ def test_write_lines_round_trip(spark, out_dir):
     target = os.path.join(out_dir, "w")
     write_lines(df, target)
     assert sorted(r.value for r in spark.read.text(target).collect()) == sorted(texts)
+
+
+def test_named_files_can_indent_continuation_lines(spark, out_dir):
+    target = os.path.join(out_dir, "n")
+    write_named(_counts(spark, [("B", "E", 2), ("A", "E", 1)]), target, line_sep="\n ")
+    assert _read(os.path.join(target, "areaEast.txt")) == "A,E  1\n B,E  2\n "
+
+
+def test_custom_routes_and_default(spark):
+    df = spark.createDataFrame([("a", "E"), ("b", "N"), ("c", None)], "champion string, area string")
+    got = {r.champion: r.route for r in route_by_area(df, routes={"N": 5}, default=9).collect()}
+    assert got == {"a": 9, "b": 5, "c": 9}
+
+
+def test_write_cleaned_round_trip(spark, out_dir):
+    from pennant.sinks.text import write_cleaned
+
+    df = spark.createDataFrame([(1, 1980, "d", "C", None, "E"), (2, 1960, "d", "C", None, None)],
+                               "record_id long, season int, date_range string, champion string, "
+                               "mvp string, area string")
+    target = os.path.join(out_dir, "w")
+    rows = write_cleaned(df, target, columns=("season", "date_range", "champion", "mvp", "area"))
+    assert sorted((r.record_id, r.line) for r in rows.collect()) == [(1, "1980,d,C,,E"), (2, "1960,d,C")]
+    assert sorted(r.value for r in spark.read.text(target).collect()) == ["1960,d,C", "1980,d,C,,E"]
