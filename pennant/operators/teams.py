@@ -189,3 +189,83 @@ FROM renamed r LEFT JOIN ta ON r.champion = ta.team
 WHERE ta.team IS NULL
 GROUP BY r.champion
 """
+
+
+def titles_per_decade(records: DataFrame, aliases: DataFrame) -> DataFrame:
+    """Titles per decade (``1970`` for 1970-1979) and renamed champion, each record once.
+
+    Records without a season fall into a null decade; vacated titles (no
+    champion) are left out.
+    """
+    recs = distinct_records(records.select("record_id", "season", "champion")).where(
+        F.col("champion").isNotNull())
+    per_raw = recs.groupBy(
+        (F.floor(F.col("season") / 10) * 10).cast("int").alias("decade"), "champion"
+    ).agg(F.count(F.lit(1)).alias("_n"))
+    return _renamed(per_raw, aliases, "champion").groupBy("decade", "champion").agg(
+        F.sum("_n").cast("bigint").alias("titles"))
+
+
+def title_streaks(records: DataFrame, aliases: DataFrame) -> DataFrame:
+    """Each renamed champion's longest run of titles in consecutive seasons, per competition.
+
+    One row per (competition, champion) with a title in a known season:
+    ``longest`` (seasons in the run), ``first_season`` and ``last_season`` of
+    that run, the earliest run winning a tie.  A season without a title for
+    the team ends a run.  The seasons a team won in one competition are a set
+    bounded by the calendar, so they are gathered per group and folded with
+    Spark's array functions.
+    """
+    recs = distinct_records(records.select("record_id", "competition", "season", "champion")) \
+        .where(F.col("champion").isNotNull() & F.col("season").isNotNull())
+    renamed = _renamed(recs, aliases, "champion")
+    seasons = renamed.groupBy("competition", "champion").agg(
+        F.array_sort(F.collect_set("season")).alias("_s"))
+    start = F.struct(
+        F.lit(None).cast("int").alias("prev"), F.lit(0).alias("run"), F.lit(None).cast("int").alias("run_start"),
+        F.lit(0).alias("best"), F.lit(None).cast("int").alias("best_start"),
+    )
+
+    def step(acc, season):
+        extends = acc["prev"].isNotNull() & (season == acc["prev"] + 1)
+        run = F.when(extends, acc["run"] + 1).otherwise(F.lit(1))
+        run_start = F.when(extends, acc["run_start"]).otherwise(season)
+        better = run > acc["best"]
+        return F.struct(
+            season.alias("prev"), run.alias("run"), run_start.alias("run_start"),
+            F.when(better, run).otherwise(acc["best"]).alias("best"),
+            F.when(better, run_start).otherwise(acc["best_start"]).alias("best_start"),
+        )
+
+    folded = seasons.select("competition", "champion", F.aggregate("_s", start, step).alias("_a"))
+    return folded.select(
+        "competition", "champion",
+        F.col("_a.best").cast("int").alias("longest"),
+        F.col("_a.best_start").alias("first_season"),
+        (F.col("_a.best_start") + F.col("_a.best") - 1).cast("int").alias("last_season"),
+    )
+
+
+TITLES_PER_DECADE_SQL = with_parts(ALIASES_CTE, _RECORDS_ONCE) + r"""
+SELECT CAST(floor(season / 10) * 10 AS INTEGER) AS decade, champion,
+       CAST(count(*) AS BIGINT) AS titles
+FROM rn_rec WHERE champion IS NOT NULL
+GROUP BY 1, 2
+"""
+
+TITLE_STREAKS_SQL = with_parts(ALIASES_CTE, _RECORDS_ONCE) + r"""
+, won AS (SELECT DISTINCT competition, champion, season FROM rn_rec
+          WHERE champion IS NOT NULL AND season IS NOT NULL),
+islands AS (
+    SELECT competition, champion, season,
+           season - row_number() OVER (PARTITION BY competition, champion ORDER BY season) AS grp
+    FROM won),
+runs AS (
+    SELECT competition, champion, min(season) AS first_season, max(season) AS last_season,
+           count(*) AS n
+    FROM islands GROUP BY competition, champion, grp)
+SELECT competition, champion, CAST(n AS INTEGER) AS longest, first_season, last_season
+FROM (SELECT *, row_number() OVER (PARTITION BY competition, champion
+                                   ORDER BY n DESC, first_season ASC) AS rk FROM runs)
+WHERE rk = 1
+"""

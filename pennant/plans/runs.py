@@ -215,6 +215,14 @@ def run_titles_by_competition(spark: SparkSession, tables_dir: str) -> DataFrame
                                        _t(spark, tables_dir, "areas"))
 
 
+def run_titles_per_decade(spark: SparkSession, tables_dir: str) -> DataFrame:
+    return teams.titles_per_decade(_records(spark, tables_dir), _t(spark, tables_dir, "aliases"))
+
+
+def run_title_streaks(spark: SparkSession, tables_dir: str) -> DataFrame:
+    return teams.title_streaks(_records(spark, tables_dir), _t(spark, tables_dir, "aliases"))
+
+
 def run_approx_distinct_champions_by_area(spark: SparkSession, tables_dir: str) -> DataFrame:
     return teams.approx_distinct_champions_by_area(_records(spark, tables_dir),
                                                    _t(spark, tables_dir, "aliases"),

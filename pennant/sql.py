@@ -26,6 +26,8 @@ QUERY_SQL: dict[str, str] = {
     "mvp_awards": teams.MVP_AWARDS_SQL,
     "titles_by_competition": teams.TITLES_BY_COMPETITION_SQL,
     "unlisted_champions": teams.UNLISTED_CHAMPIONS_SQL,
+    "titles_per_decade": teams.TITLES_PER_DECADE_SQL,
+    "title_streaks": teams.TITLE_STREAKS_SQL,
     "route_summary": counting.ROUTE_SUMMARY_SQL,
     "clean_finals_quarantined": cleaning.CLEAN_FINALS_QUARANTINED_SQL,
     "titles_by_area": counting.TITLES_BY_AREA_SQL,

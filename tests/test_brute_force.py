@@ -176,3 +176,18 @@ def test_repeated_records_count_once(spark):
 def test_data_folder_has_the_archive_tables(sf_small):
     for name in ("final_lines", "cleaned_lines", "championships", "aliases", "areas"):
         assert os.path.exists(os.path.join(sf_small, f"{name}.parquet"))
+
+
+def test_title_streaks_merge_renamed_runs_and_break_on_gaps(spark):
+    recs = records_df(spark, [
+        (1, "c", 1970, "A", "X", None), (2, "c", 1971, "A", "X", None),
+        (3, "c", 1972, "OLD", "X", None), (3, "c", 1972, "OLD", "X", None),
+        (4, "c", 1974, "A", "X", None), (5, "c", 1975, "A", "X", None),
+        (6, "c", 1980, "B", "X", None), (7, "c", 1982, "B", "X", None),
+        (8, "d", 1971, "A", "X", None), (9, "c", None, "A", "X", None)])
+    got = {(r.competition, r.champion, r.longest, r.first_season, r.last_season)
+           for r in teams.title_streaks(recs, aliases_df(spark, [("OLD", "A")])).collect()}
+    assert got == {("c", "A", 3, 1970, 1972), ("c", "B", 1, 1980, 1980), ("d", "A", 1, 1971, 1971)}
+    decades = {(r.decade, r.champion, r.titles)
+               for r in teams.titles_per_decade(recs, aliases_df(spark, [("OLD", "A")])).collect()}
+    assert decades == {(1970, "A", 6), (1980, "B", 2), (None, "A", 1)}
