@@ -116,7 +116,7 @@ def resolve_alias_chains(aliases: DataFrame) -> DataFrame:
     checkpointed, so lineage stays one round deep.  The loop ends when no
     walk is open; a walk never revisits a name, so every walk ends.
     """
-    current = current_aliases(aliases).select("old_name", "new_name")
+    current = current_aliases(aliases).select("old_name", "new_name").checkpoint(eager=True)
     step = current.select(F.col("old_name").alias("_at"), F.col("new_name").alias("_next"))
     # a name aliased to itself is a loop before the first hop
     finished = [current.where(F.col("old_name") == F.col("new_name")).select(

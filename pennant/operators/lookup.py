@@ -48,18 +48,29 @@ def _rename_column(df: DataFrame, lookup: DataFrame, column: str) -> DataFrame:
 
 def canonicalize_names(df: DataFrame, aliases: DataFrame,
                        columns: Sequence[str] = ("champion", "runner_up"),
-                       reduced: bool = False) -> DataFrame:
+                       reduced: bool = False, lookup: "TeamLookup | None" = None) -> DataFrame:
     """Replace each listed column by its alias in force, one hop; keeps every row.
 
     ``aliases`` is the raw alias history (``old_name``, ``new_name``,
     ``added_at``); pass ``reduced=True`` when it already holds one row per
-    ``old_name``.  Null names stay null.
+    ``old_name``, or a stored ``lookup`` to join against a sized table.  Null
+    names stay null.
     """
-    lookup = aliases if reduced else current_aliases(aliases)
-    lookup = lookup.select("old_name", "new_name")
+    if lookup is not None:
+        out = df
+        for column in columns:
+            side = lookup.side("_x").drop("_xarea")
+            out = (
+                out.join(side, out[column] == side["_xname"], "left")
+                .withColumn(column, F.coalesce(F.col("_xrenamed"), F.col(column)))
+                .drop("_xname", "_xrenamed")
+            )
+        return out
+    reduced_aliases = aliases if reduced else current_aliases(aliases)
+    reduced_aliases = reduced_aliases.select("old_name", "new_name")
     out = df
     for column in columns:
-        out = _rename_column(out, lookup, column)
+        out = _rename_column(out, reduced_aliases, column)
     return out
 
 
@@ -80,15 +91,18 @@ def tag_area(df: DataFrame, areas: DataFrame, name_col: str = "champion",
     )
 
 
-def champion_lookup(aliases: DataFrame, areas: DataFrame) -> DataFrame:
+def champion_lookup(aliases: DataFrame, areas: DataFrame | None) -> DataFrame:
     """One row per raw name that renaming or tagging can change.
 
     ``name`` is the raw champion text, ``renamed`` its one-hop alias (or the
     name itself) and ``renamed_area`` the area of the renamed team.  Built from
     the dictionaries alone, so joining it to the finals costs one join on the
-    champion instead of two.
+    champion instead of two.  Without ``areas`` it holds the aliases alone.
     """
     current = current_aliases(aliases).select("old_name", "new_name")
+    if areas is None:
+        return current.select(F.col("old_name").alias("name"), F.col("new_name").alias("renamed"),
+                              F.lit(None).cast("string").alias("renamed_area"))
     listed = team_areas(areas)
     via_alias = current.join(listed, current["new_name"] == listed["team"], "left").select(
         F.col("old_name").alias("name"),
@@ -116,7 +130,7 @@ class TeamLookup:
         return cls(champion_lookup(aliases, areas), False)
 
     @classmethod
-    def store(cls, aliases: DataFrame, areas: DataFrame, folder: str | None = None,
+    def store(cls, aliases: DataFrame, areas: DataFrame | None, folder: str | None = None,
               max_broadcast_rows: int = BROADCAST_MAX_ROWS) -> "TeamLookup":
         """Write the lookup once (to ``folder`` or a new checkpoint subfolder) and size it.
 

@@ -156,7 +156,9 @@ def run_filter_since(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 
 def run_canonicalize_names(spark: SparkSession, tables_dir: str) -> DataFrame:
-    return canonicalize_names(_records(spark, tables_dir), _t(spark, tables_dir, "aliases"))
+    aliases = _t(spark, tables_dir, "aliases")
+    return canonicalize_names(_records(spark, tables_dir), aliases,
+                              lookup=TeamLookup.store(aliases, None))
 
 
 def _tagged_records(spark: SparkSession, tables_dir: str) -> DataFrame:
