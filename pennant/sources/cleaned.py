@@ -29,8 +29,9 @@ def read_cleaned(lines: DataFrame, line_col: str = "line") -> DataFrame:
 
     Columns: the metadata that is present (``line_id``, ``src_file``), then
     ``year`` (null if not an integer), ``champion``, ``area`` and ``n_fields``.
-    The field-count check lives inside ``champion`` and ``area`` so that any
-    use of either fails on a short line.
+    The field-count check lives inside ``year``, ``champion`` and ``area``, so
+    any use of any of them fails on a short line, whichever filter Spark
+    evaluates first.
     """
     meta = [c for c in ("line_id", "src_file") if c in lines.columns]
     raw = F.col(line_col)
@@ -42,7 +43,7 @@ def read_cleaned(lines: DataFrame, line_col: str = "line") -> DataFrame:
         .select(*meta, raw.alias("_raw"), fields.alias("_fields"))
         .select(
             *meta,
-            strict_int(field(F.col("_fields"), 0)).alias("year"),
+            _guarded(strict_int(field(F.col("_fields"), 0)), short, message).alias("year"),
             _guarded(field(F.col("_fields"), 2), short, message).alias("champion"),
             _guarded(
                 F.when(F.size(F.col("_fields")) == AREA_FIELDS, field(F.col("_fields"), 6)),

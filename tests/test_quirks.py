@@ -172,3 +172,9 @@ def test_pre_aggregated_count_equals_row_level_count(spark):
     fast = count_titles_renamed(finals, aliases, areas)
     assert sorted(direct.collect(), key=str) == sorted(fast.collect(), key=str)
     assert sum(r.titles for r in fast.collect()) == 500
+
+
+def test_since_fails_on_a_short_line_before_the_cut_off(spark, out_dir):
+    lines = cleaned_df(spark, ["1980,d,C,4-0,D,m,E", "1960,d"])
+    with pytest.raises(Exception, match="fewer than 3 fields"):
+        counting.titles_by_area(read_cleaned(lines), os.path.join(out_dir, "t"), since=1970)
