@@ -16,6 +16,9 @@ from pennant.sources.finals import read_finals, validate_final_lines
 from helpers import QUIRK_ALIASES, QUIRK_AREAS, aliases_df, areas_df, cleaned_df, lines_df
 
 
+# The finals lines in these tests are made up; each shows one edge case.
+
+
 def _clean(spark, texts, out_dir):
     lines = lines_df(spark, texts)
     out = cleaning.clean_finals(lines, aliases_df(spark, QUIRK_ALIASES),

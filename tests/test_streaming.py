@@ -10,6 +10,8 @@ from pennant.streaming import archive
 
 from helpers import QUIRK_ALIASES, QUIRK_AREAS, aliases_df, areas_df, lines_df
 
+# Made-up archive lines: valid, blank, too short, a bad year, a CRLF ending and a later
+# correction of the 1970 season delivered twice.
 TEXTS = ["1969,d,A,4-0,D,m", "1970,d,B,4-0,D,", "", "1971,d,Z,4-0,C,m", "1980,d",
          "x,d,C,4-0,D,m", "1972,d,D,4-0,C,m\r", "1970,d,B,4-1,D,late", "1970,d,B,4-0,D,"]
 

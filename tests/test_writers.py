@@ -32,6 +32,7 @@ def _route_lines(folder):
     return text.splitlines()
 
 
+# Made-up title counts, with a name that is a prefix of another, an empty name and an X area.
 ROWS = [("B", "E", 2), ("A B", "E", 1), ("A", "E", 5), ("湖人", "W", 3), ("Z", None, 7),
         ("A", None, 4), ("Q", "X", 1), ("", None, 1)]
 
