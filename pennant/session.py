@@ -22,11 +22,16 @@ SESSION_DEFAULTS = {
 }
 
 
-def build_session(master: str = "local[*]", app_name: str = "pennant",
+def build_session(master: str | None = "local[*]", app_name: str = "pennant",
                   shuffle_partitions: int | None = None,
                   extra: dict[str, str] | None = None) -> SparkSession:
-    """Create (or reuse) a session with the library's settings."""
-    builder = SparkSession.builder.master(master).appName(app_name)
+    """Create (or reuse) a session with the library's settings.
+
+    ``master=None`` leaves the master to ``spark-submit`` or the environment.
+    """
+    builder = SparkSession.builder.appName(app_name)
+    if master:
+        builder = builder.master(master)
     for key, value in SESSION_DEFAULTS.items():
         builder = builder.config(key, value)
     if shuffle_partitions is not None:

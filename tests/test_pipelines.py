@@ -114,3 +114,14 @@ def test_numbered_part_files_list_each_route_in_order(spark, sf_small, out_dir):
         expected = sorted((r for r in ranked if r.route == route), key=lambda r: r.pos)
         assert text.splitlines() == [f"{r.key_text}\t{r.titles}" for r in expected]
         assert [r.key_text.encode() for r in expected] == sorted(r.key_text.encode() for r in expected)
+
+
+def test_command_line_runs_a_job(spark, sf_small, out_dir):
+    from pennant.__main__ import job_names, main
+
+    assert "clean_and_count_titles" in job_names()
+    target = os.path.join(out_dir, "cli")
+    assert main(["run", "count_titles", sf_small, "--output", target]) == 0
+    rows = spark.read.parquet(target).collect()
+    assert sum(r.titles for r in rows) == spark.read.parquet(
+        os.path.join(sf_small, "championships.parquet")).count()
