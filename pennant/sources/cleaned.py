@@ -24,15 +24,21 @@ def _guarded(value: Column, bad: Column, message: Column) -> Column:
     return F.when(bad, F.raise_error(message)).otherwise(value)
 
 
-def read_cleaned(lines: DataFrame, line_col: str = "line") -> DataFrame:
+def read_cleaned(lines: DataFrame | SparkSession, path: str | None = None,
+                 line_col: str = "line") -> DataFrame:
     """Typed cleaned rows: one per non-blank line.
 
+    ``lines`` is a DataFrame with a ``line`` column, or a session, in which
+    case every part file at ``path`` is read.
+
     Columns: the metadata that is present (``line_id``, ``src_file``), then
     ``year`` (null if not an integer), ``champion``, ``area`` and ``n_fields``.
     The field-count check lives inside ``year``, ``champion`` and ``area``, so
     any use of any of them fails on a short line, whichever filter Spark
     evaluates first.
     """
+    if isinstance(lines, SparkSession):
+        return read_cleaned_text(lines, path)
     meta = [c for c in ("line_id", "src_file") if c in lines.columns]
     raw = F.col(line_col)
     fields = split_fields(drop_trailing_commas(raw))

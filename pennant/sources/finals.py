@@ -66,12 +66,17 @@ def classify_final_lines(lines: DataFrame, line_col: str = "line") -> DataFrame:
     return parsed.withColumn("reason", reason).drop("_blank")
 
 
-def read_finals(lines: DataFrame, line_col: str = "line") -> DataFrame:
+def read_finals(lines: DataFrame | SparkSession, path: str | None = None,
+                line_col: str = "line") -> DataFrame:
     """Typed finals rows, one per non-blank line, malformed lines included.
 
-    ``year`` is null where the first field is not an integer; fields beyond
-    the line's length are null; an empty mvp is null.
+    ``lines`` is a DataFrame with a ``line`` column (and, when present, the
+    archive metadata), or a session, in which case the text files at ``path``
+    are read.  ``year`` is null where the first field is not an integer;
+    fields beyond the line's length are null; an empty mvp is null.
     """
+    if isinstance(lines, SparkSession):
+        return read_finals_text(lines, path)
     meta = [c for c in LINE_METADATA if c in lines.columns]
     return (
         classify_final_lines(lines, line_col)

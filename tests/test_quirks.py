@@ -181,3 +181,12 @@ def test_since_fails_on_a_short_line_before_the_cut_off(spark, out_dir):
     lines = cleaned_df(spark, ["1980,d,C,4-0,D,m,E", "1960,d"])
     with pytest.raises(Exception, match="fewer than 3 fields"):
         counting.titles_by_area(read_cleaned(lines), os.path.join(out_dir, "t"), since=1970)
+
+
+def test_readers_take_a_path(spark, out_dir):
+    folder = os.path.join(out_dir, "raw")
+    os.makedirs(folder)
+    with open(os.path.join(folder, "part-0"), "w", encoding="utf-8") as fh:
+        fh.write("1980,d,C,4-0,D,m\r\n\n1981,d,C,4-0,D,,E\n")
+    assert sorted(r.year for r in read_finals(spark, folder).collect()) == [1980, 1981]
+    assert sorted(r.area or "" for r in read_cleaned(spark, folder).collect()) == ["", "E"]
