@@ -29,14 +29,16 @@ def number_within_groups(df: DataFrame, group_col: str, order_cols: Sequence[str
     The order columns must be unique within a group.  The result keeps the
     range partitioning and the in-partition order, so a writer that follows
     can emit each group's rows in position order without sorting again.
+    Without ``num_partitions`` adaptive execution may merge neighbouring
+    ranges of a small input; merged ranges stay contiguous and in order.
     """
     spark = df.sparkSession
     checkpoint_root(spark)
-    parts = num_partitions or int(spark.conf.get("spark.sql.shuffle.partitions"))
     mask = (1 << _ROW_INDEX_BITS) - 1
+    ranged = (df.repartitionByRange(num_partitions, group_col, *order_cols) if num_partitions
+              else df.repartitionByRange(group_col, *order_cols))
     ordered = (
-        df.repartitionByRange(parts, group_col, *order_cols)
-        .sortWithinPartitions(group_col, *order_cols)
+        ranged.sortWithinPartitions(group_col, *order_cols)
         .withColumn("_part", F.spark_partition_id())
         .withColumn("_idx", F.monotonically_increasing_id().bitwiseAND(F.lit(mask)))
         .checkpoint(eager=True)

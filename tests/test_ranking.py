@@ -28,3 +28,15 @@ def test_one_hot_group_is_spread_over_partitions(spark):
     per_part = got.groupBy(F.spark_partition_id().alias("p")).count().collect()
     assert len(per_part) > 1
     assert sorted(r.pos for r in got.collect()) == list(range(1, 3001))
+
+
+def test_positions_with_many_default_partitions(spark):
+    spark.conf.set("spark.sql.shuffle.partitions", "50")
+    try:
+        df = spark.range(0, 500).select((F.col("id") % 3).cast("int").alias("g"),
+                                        F.format_string("%04d", "id").alias("k"))
+        got = number_within_groups(df, "g", ["k"])
+        expected = df.withColumn("pos", F.row_number().over(Window.partitionBy("g").orderBy("k")))
+        assert sorted(got.collect()) == sorted(expected.collect())
+    finally:
+        spark.conf.set("spark.sql.shuffle.partitions", "8")
