@@ -12,7 +12,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from pennant.functions.sql_parts import ALIASES_CTE, AREAS_CTE, FINALS_CTE, with_parts
+from pennant.functions.sql_parts import ALIASES_CTE, AREAS_CTE, FINALS_CTE, RECORDS_CTE, with_parts
 from pennant.operators.dictionaries import current_aliases
 from pennant.operators.lookup import DEFAULT_SINCE, champion_lookup
 
@@ -269,3 +269,9 @@ FROM (SELECT *, row_number() OVER (PARTITION BY competition, champion
                                    ORDER BY n DESC, first_season ASC) AS rk FROM runs)
 WHERE rk = 1
 """
+
+DISTINCT_CHAMPIONS_BY_AREA_SQL = with_parts(ALIASES_CTE, AREAS_CTE, RECORDS_CTE) + r"""
+SELECT area, CAST(count(DISTINCT champion) AS DOUBLE) AS distinct_champions,
+       CAST(count(*) AS BIGINT) AS titles
+FROM tagged_records GROUP BY area
+"""

@@ -3,8 +3,8 @@
 Each statement says, in DuckDB SQL over the archive tables registered as
 views under their own names, what the job of the same name returns.  The
 tests compare every job with its statement.  Jobs whose result cannot be
-stated as plain SQL (approximate counts, Unicode normal forms, round-based
-inference) are checked against brute-force versions in the tests instead.
+stated as plain SQL (Unicode normal forms, round-based inference) are checked
+against brute-force versions in the tests instead.
 """
 
 from __future__ import annotations
@@ -27,6 +27,7 @@ QUERY_SQL: dict[str, str] = {
     "titles_by_competition": teams.TITLES_BY_COMPETITION_SQL,
     "unlisted_champions": teams.UNLISTED_CHAMPIONS_SQL,
     "titles_per_decade": teams.TITLES_PER_DECADE_SQL,
+    "approx_distinct_champions_by_area": teams.DISTINCT_CHAMPIONS_BY_AREA_SQL,
     "title_streaks": teams.TITLE_STREAKS_SQL,
     "route_summary": counting.ROUTE_SUMMARY_SQL,
     "clean_finals_quarantined": cleaning.CLEAN_FINALS_QUARANTINED_SQL,
