@@ -6,15 +6,26 @@ import collections
 import itertools
 import os
 
+import pytest
+
 from pennant.functions.names import normal_form_text
 from pennant.operators import dictionaries, teams, variants
 from pennant.operators.areas import propagate_areas
 from pennant.plans import runs
 from pennant.tables import load_table
 
+from conftest import data_root
 from helpers import aliases_df, areas_df, records_df
 
 
+def _archive_folders():
+    return [os.path.join(data_root(), n) for n in ("sf0.001", "odd")
+            if os.path.isdir(os.path.join(data_root(), n))]
+
+
+archive_folder = pytest.mark.parametrize("folder", _archive_folders(), ids=os.path.basename)
+
+
 def _edit_distance(a: str, b: str) -> int:
     prev = list(range(len(b) + 1))
     for i, ca in enumerate(a, 1):
@@ -61,9 +72,10 @@ def _valid_names(spark, folder):
     return {n for r in rows for n in (r.champion, r.runner_up) if n is not None}
 
 
-def test_near_name_variants_on_archive(spark, sf_small):
-    got = {(r.name_a, r.name_b) for r in runs.run_near_name_variants(spark, sf_small).collect()}
-    forms = sorted({normal_form_text(n) for n in _valid_names(spark, sf_small)})
+@archive_folder
+def test_near_name_variants_on_archive(spark, folder):
+    got = {(r.name_a, r.name_b) for r in runs.run_near_name_variants(spark, folder).collect()}
+    forms = sorted({normal_form_text(n) for n in _valid_names(spark, folder)})
     by_len = collections.defaultdict(list)
     for f in forms:
         by_len[len(f)].append(f)
@@ -75,12 +87,13 @@ def test_near_name_variants_on_archive(spark, sf_small):
     assert got == expected
 
 
-def test_name_variants_on_archive(spark, sf_small):
-    got = {(r.name, r.normal, r.n_names) for r in runs.run_name_variants(spark, sf_small).collect()}
-    names = set(_valid_names(spark, sf_small))
-    for r in load_table(spark, sf_small, "aliases").collect():
+@archive_folder
+def test_name_variants_on_archive(spark, folder):
+    got = {(r.name, r.normal, r.n_names) for r in runs.run_name_variants(spark, folder).collect()}
+    names = set(_valid_names(spark, folder))
+    for r in load_table(spark, folder, "aliases").collect():
         names.update([r.old_name, r.new_name])
-    names.update(r.team for r in load_table(spark, sf_small, "areas").collect())
+    names.update(r.team for r in load_table(spark, folder, "areas").collect())
     groups = collections.defaultdict(set)
     for n in names:
         groups[normal_form_text(n)].add(n)
@@ -121,24 +134,26 @@ def test_propagate_areas_small(spark):
     assert got == {("X", "W", 1), ("NEW", "W", 1), ("Y", "E", 2)}
 
 
-def test_propagate_areas_on_archive(spark, sf_small):
-    got = {(r.team, r.area, r.round) for r in runs.run_propagate_areas(spark, sf_small).collect()}
-    renamed = runs.run_canonicalize_names(spark, sf_small).dropDuplicates(["record_id"]) \
+@archive_folder
+def test_propagate_areas_on_archive(spark, folder):
+    got = {(r.team, r.area, r.round) for r in runs.run_propagate_areas(spark, folder).collect()}
+    renamed = runs.run_canonicalize_names(spark, folder).dropDuplicates(["record_id"]) \
         .where("season >= 1970 and champion is not null and runner_up is not null").collect()
     meetings = collections.Counter()
     for r in renamed:
         meetings[(r.champion, r.runner_up)] += 1
         meetings[(r.runner_up, r.champion)] += 1
-    known = {r.team: r.area for r in runs.run_dedupe_areas(spark, sf_small).collect() if r.area}
+    known = {r.team: r.area for r in runs.run_dedupe_areas(spark, folder).collect() if r.area}
     expected = _propagate_python([(t, o, n) for (t, o), n in meetings.items()], known)
     assert got == {(t, a, rnd) for t, (a, rnd) in expected.items()}
 
 
-def test_distinct_estimate_within_five_percent(spark, sf_small):
+@archive_folder
+def test_distinct_estimate_within_five_percent(spark, folder):
     approx = {r.area: (r.distinct_champions, r.titles)
-              for r in runs.run_approx_distinct_champions_by_area(spark, sf_small).collect()}
+              for r in runs.run_approx_distinct_champions_by_area(spark, folder).collect()}
     exact = collections.defaultdict(lambda: [set(), 0])
-    for r in runs.run_tag_area(spark, sf_small).collect():
+    for r in runs.run_tag_area(spark, folder).collect():
         exact[r.area][1] += 1
         if r.champion is not None:
             exact[r.area][0].add(r.champion)
