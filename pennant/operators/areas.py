@@ -44,8 +44,9 @@ def propagate_areas(records: DataFrame, aliases: DataFrame, areas: DataFrame,
     area opposite the majority of those meetings (none on a tie), using only
     the areas known when the round starts.  Meetings are pre-aggregated to one
     row per (team, opponent) with a count, so a team meeting the same opponent
-    a million times is one row.  Each round is checkpointed; the loop stops
-    when a round decides nothing.
+    a million times is one row.  Each round works only on the meetings of
+    teams still undecided, is checkpointed, and the loop stops when a round
+    decides nothing.
     """
     recs = distinct_records(records.select("record_id", "season", "champion", "runner_up")).where(
         (F.col("season") >= since) & F.col("champion").isNotNull() & F.col("runner_up").isNotNull()
@@ -59,12 +60,13 @@ def propagate_areas(records: DataFrame, aliases: DataFrame, areas: DataFrame,
     edges = pairs.select(both_ways, "_n").select("_e.*", "_n") \
         .groupBy("team", "opp").agg(F.sum("_n").alias("meetings")).checkpoint(eager=True)
     known = team_areas(areas).select("team", "area", F.lit(0).alias("round")).checkpoint(eager=True)
+    # meetings of teams still without an area; a decided team never needs its meetings again
+    pending = edges.join(known.select("team"), "team", "left_anti").checkpoint(eager=True)
     assigned = []
     round_no = 0
     while True:
         round_no += 1
-        facing = edges.join(known.select("team"), "team", "left_anti")
-        votes = facing.join(
+        votes = pending.join(
             known.select(F.col("team").alias("opp"), F.col("area").alias("opp_area")), "opp", "inner"
         ).groupBy("team").agg(
             F.sum(F.when(F.col("opp_area") == EAST, F.col("meetings")).otherwise(0)).alias("_e"),
@@ -79,6 +81,7 @@ def propagate_areas(records: DataFrame, aliases: DataFrame, areas: DataFrame,
             break
         assigned.append(decided)
         known = known.unionByName(decided).checkpoint(eager=True)
+        pending = pending.join(decided.select("team"), "team", "left_anti").checkpoint(eager=True)
     if not assigned:
         return known.limit(0).select("team", "area", F.col("round").cast("int"))
     result = assigned[0]
