@@ -36,6 +36,18 @@ def _edit_distance(a: str, b: str) -> int:
     return prev[-1]
 
 
+def _one_edit(a: str, b: str) -> bool:
+    """Exactly one insertion, deletion or substitution apart (linear time)."""
+    if len(a) > len(b):
+        a, b = b, a
+    if len(b) - len(a) > 1 or a == b:
+        return False
+    i = 0
+    while i < len(a) and a[i] == b[i]:
+        i += 1
+    return a[i + 1:] == b[i + 1:] if len(a) == len(b) else a[i:] == b[i + 1:]
+
+
 # Invented team names with case, spacing and Unicode-form variants.
 NAMES = ["Lake Owls", "lake owls", "Lake  Owls", "Lake　Owls", " Lake Owls", "Lake Owl",
          "Café Bears", "Café Bears", "CAFÉ BEARS", "Bay Cats", "Bay Rats", "Bay Cat",
@@ -58,6 +70,13 @@ def test_name_variants_small(spark):
     assert got == expected
 
 
+def test_one_edit_check_agrees_with_edit_distance():
+    words = ["", "a", "b", "ab", "ba", "abc", "acb", "abd", "xabc", "湖人", "湖", "人湖", "aab", "abb"]
+    for a in words:
+        for b in words:
+            assert _one_edit(a, b) == (_edit_distance(a, b) == 1), (a, b)
+
+
 def test_near_name_variants_small(spark):
     names = spark.createDataFrame([(n,) for n in NAMES], "name string")
     got = {(r.name_a, r.name_b) for r in variants.near_name_variants(names).collect()}
@@ -82,7 +101,7 @@ def test_near_name_variants_on_archive(spark, folder):
     expected = set()
     for f in forms:
         for g in by_len[len(f)] + by_len[len(f) + 1]:
-            if f != g and _edit_distance(f, g) == 1:
+            if _one_edit(f, g):
                 expected.add((min(f, g), max(f, g)))
     assert got == expected
 
