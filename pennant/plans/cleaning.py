@@ -83,8 +83,9 @@ def clean_finals(lines: DataFrame, aliases: DataFrame, areas: DataFrame, output:
     """Clean every non-blank line and write the cleaned text to ``output``.
 
     Any malformed line fails the job before anything is written.  Returns
-    ``(line_id, line)`` read back from a Parquet copy kept beside the text
-    (``output`` + ``.rows``), so the result is not computed twice.
+    ``(line_id, line)`` (``(src_file, line)`` for text input, which has no
+    ids) read back from a Parquet copy kept beside the text (``output`` +
+    ``.rows``), so the result is not computed twice.
     """
     spark = lines.sparkSession
     require_new_folder(spark, output)
@@ -96,7 +97,8 @@ def clean_finals(lines: DataFrame, aliases: DataFrame, areas: DataFrame, output:
         where = row.get("line_id", row.get("src_file"))
         raise ValueError(f"malformed line {where} ({row['reason']}): {row['line']!r}")
     lookup = TeamLookup.store(aliases, areas)
-    meta = [c for c in ("line_id", "src_file", "line_no") if c in lines.columns]
+    meta = ["line_id"] if "line_id" in lines.columns else \
+        [c for c in ("src_file",) if c in lines.columns]
     cleaned = clean_valid_lines(classified, aliases, areas, since, lookup).select(
         *meta, F.col("clean_line").alias("line")
     )

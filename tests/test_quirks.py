@@ -190,3 +190,13 @@ def test_readers_take_a_path(spark, out_dir):
         fh.write("1980,d,C,4-0,D,m\r\n\n1981,d,C,4-0,D,,E\n")
     assert sorted(r.year for r in read_finals(spark, folder).collect()) == [1980, 1981]
     assert sorted(r.area or "" for r in read_cleaned(spark, folder).collect()) == ["", "E"]
+
+
+def test_clean_finals_returns_ids_and_lines(spark, out_dir):
+    lines = lines_df(spark, ["1980,d,C,4-0,D,m", "", "1960,d,A,4-0,B,"])
+    out = cleaning.clean_finals(lines, aliases_df(spark, QUIRK_ALIASES),
+                                areas_df(spark, QUIRK_AREAS), os.path.join(out_dir, "clean"))
+    assert out.columns == ["line_id", "line"]
+    assert sorted(tuple(r) for r in out.collect()) == [(1, "1980,d,C,4-0,D,m,E"), (3, "1960,d,B,4-0,C")]
+    written = sorted(r.value for r in spark.read.text(os.path.join(out_dir, "clean")).collect())
+    assert written == ["1960,d,B,4-0,C", "1980,d,C,4-0,D,m,E"]
