@@ -16,7 +16,8 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from pennant.operators.lookup import DEFAULT_SINCE, TeamLookup, rename_and_tag
-from pennant.sinks.text import require_new_folder, write_lines
+from pennant.files import require_new_folder
+from pennant.sinks.text import write_lines
 from pennant.sources.finals import classify_final_lines
 from pennant.functions.sql_parts import ALIASES_CTE, AREAS_CTE, CLEAN_LINES_CTE, FINALS_CTE, with_parts
 from pennant.functions.text import join_fields

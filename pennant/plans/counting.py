@@ -32,7 +32,8 @@ from pennant.operators.titles import (
     route_file,
     sort_within_route,
 )
-from pennant.sinks.text import require_new_folder, write_named, write_partitioned
+from pennant.files import require_new_folder
+from pennant.sinks.text import write_named, write_partitioned
 from pennant.sources.cleaned import require_year
 from pennant.sources.finals import valid_finals
 from pennant.plans.cleaning import CLEAN, QUARANTINED, quarantine_status, quarantined_lines
