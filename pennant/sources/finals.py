@@ -36,34 +36,42 @@ def classify_final_lines(lines: DataFrame, line_col: str = "line") -> DataFrame:
     Keeps the metadata columns, the raw ``line``, the parsed fields and
     ``n_fields``.  Blank lines are kept here with reason ``blank`` so that
     callers can choose to report or skip them.
+
+    The reason is computed from cheap pieces (the text before the first
+    comma and the number of commas) rather than from the split fields:
+    Spark pushes a filter on ``reason`` below the projection, and there the
+    split would be repeated for every test.
     """
     raw = F.col(line_col)
     text = strip_final_cr(raw)
-    fields = split_fields(text)
     meta = [c for c in LINE_METADATA if c in lines.columns]
-    parsed = lines.select(
+    n_fields = (F.length(text) - F.length(F.replace(text, F.lit(","), F.lit(""))) + 1)
+    year = strict_int(F.substring_index(text, ",", 1))
+    reason = (
+        F.when(is_blank(text), F.lit("blank"))
+        .when(n_fields < MIN_FIELDS, F.lit("too_few_fields"))
+        .when(year.isNull(), F.lit("bad_year"))
+    )
+    fields = F.col("_fields")
+    return lines.select(
         *meta,
         raw.alias("line"),
-        is_blank(text).alias("_blank"),
-        fields.alias("_fields"),
+        split_fields(text).alias("_fields"),
+        year.alias("year"),
+        n_fields.cast("int").alias("n_fields"),
+        reason.alias("reason"),
     ).select(
         *meta,
         "line",
-        "_blank",
-        strict_int(field(F.col("_fields"), 0)).alias("year"),
-        field(F.col("_fields"), 1).alias("date_range"),
-        field(F.col("_fields"), 2).alias("champion"),
-        field(F.col("_fields"), 3).alias("score"),
-        field(F.col("_fields"), 4).alias("runner_up"),
-        F.nullif(field(F.col("_fields"), 5), F.lit("")).alias("mvp"),
-        F.size(F.col("_fields")).alias("n_fields"),
-    )
-    reason = (
-        F.when(F.col("_blank"), F.lit("blank"))
-        .when(F.col("n_fields") < MIN_FIELDS, F.lit("too_few_fields"))
-        .when(F.col("year").isNull(), F.lit("bad_year"))
+        "year",
+        field(fields, 1).alias("date_range"),
+        field(fields, 2).alias("champion"),
+        field(fields, 3).alias("score"),
+        field(fields, 4).alias("runner_up"),
+        F.nullif(field(fields, 5), F.lit("")).alias("mvp"),
+        "n_fields",
+        "reason",
     )
-    return parsed.withColumn("reason", reason).drop("_blank")
 
 
 def read_finals(lines: DataFrame | SparkSession, path: str | None = None,
