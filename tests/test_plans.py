@@ -36,3 +36,15 @@ def test_line_level_lookups_are_broadcast_without_shuffling_lines(spark, sf_smal
 def test_cleaning_has_no_python(spark, sf_small):
     plan = _plan(runs.run_read_finals(spark, sf_small))
     assert "PythonUDF" not in plan and "BatchEvalPython" not in plan
+
+
+def test_last_delivery_is_a_partial_aggregate_not_a_window(spark, sf_small):
+    for job in (runs.run_latest_finals, runs.run_conflicting_seasons, runs.run_season_coverage):
+        plan = _plan(job(spark, sf_small))
+        assert "partial_max" in plan, job.__name__
+        assert "Window" not in plan, job.__name__
+
+
+def test_record_copies_are_dropped_by_a_keys_only_hash_aggregate(spark, sf_small):
+    plan = _plan(runs.run_mvp_awards(spark, sf_small))
+    assert "HashAggregate(keys=[record_id" in plan and "functions=[]" in plan
