@@ -114,16 +114,21 @@ class CleanedTable:
         Without a ``lookup`` the dictionaries are reduced and stored for this
         merge alone.
         """
+        # The batch feeds two merges; it is parsed once and kept for both (a cache
+        # with its lineage, so a lost executor recomputes its part).
         classified = classify_final_lines(lines).where(
             F.col("reason").isNull() | (F.col("reason") != "blank")
-        )
-        bad = classified.where(F.col("reason").isNotNull()).select(*QUARANTINE_COLUMNS)
-        self.quarantine.merge(bad)
-        lookup = lookup or TeamLookup.store(aliases, areas)
-        clean = clean_valid_lines(classified, aliases, areas, since, lookup).select(
-            "src_file", "year", "line_id", "arrived_at", F.col("clean_line").alias("line")
-        )
-        self.table.merge(clean)
+        ).persist()
+        try:
+            bad = classified.where(F.col("reason").isNotNull()).select(*QUARANTINE_COLUMNS)
+            self.quarantine.merge(bad)
+            lookup = lookup or TeamLookup.store(aliases, areas)
+            clean = clean_valid_lines(classified, aliases, areas, since, lookup).select(
+                "src_file", "year", "line_id", "arrived_at", F.col("clean_line").alias("line")
+            )
+            self.table.merge(clean)
+        finally:
+            classified.unpersist()
 
     def read(self) -> DataFrame:
         return self.table.read()
