@@ -20,10 +20,12 @@ from pennant.session import build_session
 
 
 def job_names() -> list[str]:
+    """The names accepted by ``run``: every ``run_<job>`` in :mod:`pennant.plans.runs`."""
     return sorted(name[len("run_"):] for name in dir(runs) if name.startswith("run_"))
 
 
 def main(argv: list[str] | None = None) -> int:
+    """Parse the command line, run the command and return the exit code."""
     parser = argparse.ArgumentParser(prog="python -m pennant")
     parser.add_argument("--master", default=None, help="Spark master (default: from spark-submit)")
     sub = parser.add_subparsers(dest="command", required=True)

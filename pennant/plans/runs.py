@@ -47,15 +47,18 @@ def _cleaned(spark: SparkSession, tables_dir: str) -> DataFrame:
 # --- readers and validation -------------------------------------------------
 
 def run_read_finals(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Raw archive lines parsed into typed finals rows."""
     return read_finals(_t(spark, tables_dir, "final_lines"))
 
 
 def run_read_cleaned(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Ragged cleaned lines parsed into year, champion and area."""
     return _cleaned(spark, tables_dir).select("line_id", "src_file", "year", "champion", "area",
                                               "n_fields")
 
 
 def run_validate_final_lines(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Every blank or malformed raw line with its reason."""
     output = fresh_folder(spark, "validate_final_lines")
     require_new_folder(spark, output)
     validate_final_lines(_t(spark, tables_dir, "final_lines")).write.mode("errorifexists") \
@@ -64,71 +67,86 @@ def run_validate_final_lines(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 
 def run_field_count_profile(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Cleaned lines per field count and how many carry a tag."""
     return profiles.field_count_profile(_t(spark, tables_dir, "cleaned_lines"))
 
 
 # --- archive profiles -------------------------------------------------------
 
 def run_season_coverage(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Per archive file, first and last year, seasons present, missing years and lines held."""
     return profiles.season_coverage(_valid(spark, tables_dir))
 
 
 def run_repeated_deliveries(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Archive lines delivered more than once at the same place of the same file."""
     return profiles.repeated_deliveries(_t(spark, tables_dir, "final_lines"))
 
 
 def run_conflicting_seasons(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Seasons of one file recorded in two or more versions, with the last delivered line."""
     return profiles.conflicting_seasons(_valid(spark, tables_dir))
 
 
 def run_latest_finals(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """One typed row per file and season, the version delivered last."""
     return profiles.latest_finals(_valid(spark, tables_dir))
 
 
 # --- dictionaries -----------------------------------------------------------
 
 def run_current_aliases(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """The alias dictionary in force."""
     return dictionaries.current_aliases(_t(spark, tables_dir, "aliases"))
 
 
 def run_alias_conflicts(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Old names with two or more targets and the one in force."""
     return dictionaries.alias_conflicts(_t(spark, tables_dir, "aliases"))
 
 
 def run_dedupe_areas(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """One area per team, East winning."""
     return dictionaries.dedupe_areas(_t(spark, tables_dir, "areas"))
 
 
 def run_alias_chains(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Aliases whose target is itself aliased."""
     return dictionaries.alias_chains(_t(spark, tables_dir, "aliases"))
 
 
 def run_resolve_alias_chains(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Every alias chain followed to its end, loops marked."""
     return dictionaries.resolve_alias_chains(_t(spark, tables_dir, "aliases"))
 
 
 def run_alias_usage(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """How many lines each alias renames as champion and as runner-up."""
     return dictionaries.alias_usage(_valid(spark, tables_dir), _t(spark, tables_dir, "aliases"))
 
 
 def run_unlisted_champions(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Champions from 1970 on that no area list contains."""
     return teams.unlisted_champions(_valid(spark, tables_dir), _t(spark, tables_dir, "aliases"),
                                     _t(spark, tables_dir, "areas"))
 
 
 def run_same_area_finals(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Finals from 1970 on whose two teams are listed in the same area."""
     aliases, areas = _t(spark, tables_dir, "aliases"), _t(spark, tables_dir, "areas")
     return area_ops.same_area_finals(_valid(spark, tables_dir), aliases, areas,
                                      lookup=TeamLookup.store(aliases, areas))
 
 
 def run_propagate_areas(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Areas inferred round by round for unlisted teams from their opponents."""
     return area_ops.propagate_areas(_t(spark, tables_dir, "championships"),
                                     _t(spark, tables_dir, "aliases"),
                                     _t(spark, tables_dir, "areas"))
 
 
 def run_name_variants(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Names that differ only in case, spacing or Unicode form."""
     valid = _valid(spark, tables_dir)
     aliases = _t(spark, tables_dir, "aliases")
     names = variants.distinct_names(
@@ -140,6 +158,7 @@ def run_name_variants(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 
 def run_near_name_variants(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Normal forms one edit apart, found through deletion keys without comparing all pairs."""
     valid = _valid(spark, tables_dir)
     names = variants.distinct_names(variants.names_of(valid, "champion", "runner_up"))
     return variants.near_name_variants(names)
@@ -152,10 +171,12 @@ def _records(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 
 def run_filter_since(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Typed records from the cut-off season on."""
     return filter_since(_records(spark, tables_dir), DEFAULT_SINCE)
 
 
 def run_canonicalize_names(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Champion and runner-up renamed one hop by the aliases in force."""
     aliases = _t(spark, tables_dir, "aliases")
     return canonicalize_names(_records(spark, tables_dir), aliases,
                               lookup=TeamLookup.store(aliases, None))
@@ -168,64 +189,78 @@ def _tagged_records(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 
 def run_tag_area(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Renamed champions tagged East or West from the cut-off season on."""
     return _tagged_records(spark, tables_dir).select(*RECORD_COLUMNS, "area")
 
 
 def run_count_titles(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Titles per renamed champion and area, counted on raw names before renaming."""
     return count_titles_renamed(_records(spark, tables_dir), _t(spark, tables_dir, "aliases"),
                                 _t(spark, tables_dir, "areas"))
 
 
 def run_route_by_area(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """The output route of each title count."""
     return route_by_area(run_count_titles(spark, tables_dir))
 
 
 def run_sort_within_route(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Byte-order positions of the title counts within each route."""
     return sort_within_route(run_route_by_area(spark, tables_dir)).select(
         "champion", "area", "titles", "route", "key_text", "pos")
 
 
 def run_write_cleaned(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Renamed and tagged records written as cleaned text, failing on unsafe values."""
     return write_cleaned(_tagged_records(spark, tables_dir), fresh_folder(spark, "write_cleaned"))
 
 
 def run_write_partitioned(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Title counts written as one numbered output per route."""
     return write_partitioned(run_sort_within_route(spark, tables_dir),
                              fresh_folder(spark, "write_partitioned"))
 
 
 def run_write_named(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Title counts written to the three named area files."""
     return write_named(run_sort_within_route(spark, tables_dir),
                        fresh_folder(spark, "write_named"))
 
 
 def run_finals_appearances(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Titles, finals lost and appearances per renamed team."""
     return teams.finals_appearances(_records(spark, tables_dir), _t(spark, tables_dir, "aliases"))
 
 
 def run_matchup_counts(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Finals per renamed champion and runner-up pair with first and last season."""
     return teams.matchup_counts(_records(spark, tables_dir), _t(spark, tables_dir, "aliases"))
 
 
 def run_mvp_awards(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Awards and distinct competitions per MVP text."""
     return teams.mvp_awards(_records(spark, tables_dir))
 
 
 def run_titles_by_competition(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Titles per competition, renamed champion and area."""
     return teams.titles_by_competition(_records(spark, tables_dir),
                                        _t(spark, tables_dir, "aliases"),
                                        _t(spark, tables_dir, "areas"))
 
 
 def run_titles_per_decade(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Titles per renamed team and decade, each record once, to follow dynasties across renames."""
     return teams.titles_per_decade(_records(spark, tables_dir), _t(spark, tables_dir, "aliases"))
 
 
 def run_title_streaks(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Longest run of consecutive title seasons per competition and renamed team."""
     return teams.title_streaks(_records(spark, tables_dir), _t(spark, tables_dir, "aliases"))
 
 
 def run_approx_distinct_champions_by_area(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Distinct champions and titles per area, counted exactly from the renamed groups."""
     return teams.approx_distinct_champions_by_area(_records(spark, tables_dir),
                                                    _t(spark, tables_dir, "aliases"),
                                                    _t(spark, tables_dir, "areas"))
@@ -239,11 +274,13 @@ def _archive(spark: SparkSession, tables_dir: str):
 
 
 def run_clean_finals(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Clean the raw archive into cleaned text, failing on any malformed line before writing."""
     lines, aliases, areas = _archive(spark, tables_dir)
     return cleaning.clean_finals(lines, aliases, areas, fresh_folder(spark, "clean_finals"))
 
 
 def run_clean_finals_quarantined(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Clean the raw archive, setting malformed lines aside with a reason."""
     lines, aliases, areas = _archive(spark, tables_dir)
     root = fresh_folder(spark, "clean_finals_quarantined")
     return cleaning.clean_finals_quarantined(lines, aliases, areas, f"{root}/cleaned",
@@ -251,6 +288,7 @@ def run_clean_finals_quarantined(spark: SparkSession, tables_dir: str) -> DataFr
 
 
 def run_upsert_cleaned_finals(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Cleaned table keyed by file and season, merged as versioned Parquet, newest delivery wins."""
     lines, aliases, areas = _archive(spark, tables_dir)
     table = upsert.CleanedTable(spark, fresh_folder(spark, "upsert_cleaned_finals"))
     table.merge(lines, aliases, areas)
@@ -258,36 +296,44 @@ def run_upsert_cleaned_finals(spark: SparkSession, tables_dir: str) -> DataFrame
 
 
 def run_titles_by_area(spark: SparkSession, tables_dir: str) -> DataFrame:
-    return counting.titles_by_area(_cleaned(spark, tables_dir), fresh_folder(spark, "titles_by_area"))
+    """Titles per team and area from cleaned text, written as numbered route outputs."""
+    return counting.titles_by_area(_cleaned(spark, tables_dir),
+                                   fresh_folder(spark, "titles_by_area"))
 
 
 def run_titles_to_named_files(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Titles per team and area from cleaned text, written to the three named files."""
     return counting.titles_to_named_files(_cleaned(spark, tables_dir),
                                           fresh_folder(spark, "titles_to_named_files"))
 
 
 def run_titles_since(spark: SparkSession, tables_dir: str) -> DataFrame:
-    return counting.titles_by_area(_cleaned(spark, tables_dir), fresh_folder(spark, "titles_since"),
-                                   since=DEFAULT_SINCE)
+    """Titles from 1970 on from cleaned text, written as numbered route outputs."""
+    return counting.titles_by_area(_cleaned(spark, tables_dir),
+                                   fresh_folder(spark, "titles_since"), since=DEFAULT_SINCE)
 
 
 def run_titles_since_to_named_files(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Titles from 1970 on from cleaned text, written to the three named files."""
     return counting.titles_to_named_files(_cleaned(spark, tables_dir),
                                           fresh_folder(spark, "titles_since_to_named_files"),
                                           since=DEFAULT_SINCE)
 
 
 def run_route_summary(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Groups and titles in each of the three routes, empty ones included."""
     return counting.route_summary(counting.titles_from_cleaned(_cleaned(spark, tables_dir)))
 
 
 def run_clean_and_count_titles(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Raw archive to cleaned text, quarantine and numbered title outputs in one job."""
     lines, aliases, areas = _archive(spark, tables_dir)
     return counting.clean_and_count(lines, aliases, areas,
                                     fresh_folder(spark, "clean_and_count_titles"))
 
 
 def run_clean_and_count_since(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Raw archive to title outputs for 1970 on in one job."""
     lines, aliases, areas = _archive(spark, tables_dir)
     return counting.clean_and_count(lines, aliases, areas,
                                     fresh_folder(spark, "clean_and_count_since"),
@@ -295,6 +341,7 @@ def run_clean_and_count_since(spark: SparkSession, tables_dir: str) -> DataFrame
 
 
 def run_clean_and_count_to_named_files(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Raw archive to the three named title files in one job."""
     lines, aliases, areas = _archive(spark, tables_dir)
     return counting.clean_and_count(lines, aliases, areas,
                                     fresh_folder(spark, "clean_and_count_to_named_files"),

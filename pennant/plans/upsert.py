@@ -131,9 +131,11 @@ class CleanedTable:
             classified.unpersist()
 
     def read(self) -> DataFrame:
+        """The cleaned table as last committed: one row per (src_file, year)."""
         return self.table.read()
 
     def read_quarantine(self) -> DataFrame:
+        """The malformed lines seen so far, once per line_id, with their reason."""
         return self.quarantine.read()
 
 

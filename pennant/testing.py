@@ -40,10 +40,12 @@ def _norm(value):
 
 
 def rows_of(df: DataFrame) -> list[tuple]:
+    """The rows of a Spark result, normalised for comparison."""
     return [tuple(_norm(v) for v in row) for row in df.collect()]
 
 
 def sql_rows(con, sql: str) -> tuple[list[str], list[tuple]]:
+    """Column names and normalised rows of a DuckDB statement."""
     cur = con.execute(sql)
     cols = [d[0] for d in cur.description]
     return cols, [tuple(_norm(v) for v in row) for row in cur.fetchall()]
