@@ -288,7 +288,7 @@ def run_clean_finals_quarantined(spark: SparkSession, tables_dir: str) -> DataFr
 
 
 def run_upsert_cleaned_finals(spark: SparkSession, tables_dir: str) -> DataFrame:
-    """Cleaned table keyed by file and season, merged as versioned Parquet, newest delivery wins."""
+    """Cleaned table keyed by file and season, as versioned Parquet; the newest delivery wins."""
     lines, aliases, areas = _archive(spark, tables_dir)
     table = upsert.CleanedTable(spark, fresh_folder(spark, "upsert_cleaned_finals"))
     table.merge(lines, aliases, areas)
