@@ -9,8 +9,9 @@ from __future__ import annotations
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
-# An optional sign followed by ASCII digits: the only year text accepted.
-INTEGER_PATTERN = r"^[+-]?[0-9]+$"
+# An optional sign followed by ASCII digits: the only year text accepted.  ``\z`` is the very
+# end of the text; ``$`` would also match before a final carriage return.
+INTEGER_PATTERN = r"^[+-]?[0-9]+\z"
 # Nothing but white space (or nothing at all).
 BLANK_PATTERN = r"^\s*$"
 # One or more commas at the very end of the text.

@@ -200,3 +200,9 @@ def test_clean_finals_returns_ids_and_lines(spark, out_dir):
     assert sorted(tuple(r) for r in out.collect()) == [(1, "1980,d,C,4-0,D,m,E"), (3, "1960,d,B,4-0,C")]
     written = sorted(r.value for r in spark.read.text(os.path.join(out_dir, "clean")).collect())
     assert written == ["1960,d,B,4-0,C", "1980,d,C,4-0,D,m,E"]
+
+
+def test_year_with_a_trailing_carriage_return_is_not_an_integer(spark):
+    # made up: a line ending in two carriage returns keeps one in its only field
+    rows = read_finals(lines_df(spark, ["1970\r\r", "1971\r"])).orderBy("line_id").collect()
+    assert [r.year for r in rows] == [None, 1971]
