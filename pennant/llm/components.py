@@ -1,0 +1,46 @@
+"""Connected components of a link table, by joins that never gather a component in one task."""
+
+from __future__ import annotations
+
+from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
+
+from pennant.llm.storage import stored
+
+
+def _least(edges: DataFrame) -> DataFrame:
+    return edges.groupBy("a").agg(F.min("b").alias("low"))
+
+
+def _large_star(links: DataFrame) -> DataFrame:
+    """Tie every larger neighbour of a node to the smallest node around it."""
+    both = links.unionAll(links.select(F.col("b").alias("a"), F.col("a").alias("b")))
+    low = _least(both).select("a", F.least("a", "low").alias("low"))
+    return both.where("b > a").join(low, "a").select(F.col("b").alias("a"), F.col("low").alias("b")) \
+        .where("a <> b").distinct()
+
+
+def _small_star(links: DataFrame) -> DataFrame:
+    """Tie every smaller neighbour of a node, and the node itself, to the smallest of them."""
+    low = _least(links)
+    moved = links.join(low, "a").select(F.col("b").alias("a"), F.col("low").alias("b"))
+    return moved.unionAll(low.select("a", F.col("low").alias("b"))).where("a <> b").distinct()
+
+
+def connected_components(links: DataFrame) -> DataFrame:
+    """``(id, component_id)`` of every node but the components' own smallest ones.
+
+    ``links`` has columns ``a`` and ``b``; direction, repeats and self links do
+    not matter.  Each round turns all neighbourhoods into stars around their
+    smallest nodes; the result is reached when a round changes nothing.  No
+    link gives an empty table.
+    """
+    links = links.where("a <> b").select(F.greatest("a", "b").alias("a"), F.least("a", "b").alias("b")) \
+        .distinct()
+    before = None
+    while True:
+        links = stored(_small_star(_large_star(links)), "component-links")
+        state = links.agg(F.count("*"), F.sum(F.xxhash64("a", "b").cast("decimal(38,0)"))).first()
+        if state == before:
+            return links.select(F.col("a").alias("id"), F.col("b").alias("component_id"))
+        before = state
