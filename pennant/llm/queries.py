@@ -9,7 +9,8 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from pennant.llm import language, near_duplicates, quality, toxicity
+from pennant.llm import decontamination, language, main_text, near_duplicates, packing, personal_data, quality, \
+    toxicity, vector_search
 from pennant.tables import load_table
 
 GOOD_FROM = TOXIC_FROM = 0.7
@@ -59,3 +60,30 @@ def identify_languages(spark: SparkSession, tables_dir: str) -> DataFrame:
     docs = _documents(spark, tables_dir)
     return language.identify_language(docs, language.fit_language(docs.where(~held_out))).select(
         "doc_id", held_out.alias("held_out"), "lang_pred", "score")
+
+
+def pack_sequences(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Where every piece of every document lies in training sequences of 2048 words."""
+    return packing.pack_documents(_documents(spark, tables_dir))
+
+
+def search_vectors(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """The five best other vectors of every fiftieth vector, by inner product."""
+    vectors = load_table(spark, tables_dir, "embeddings")
+    return vector_search.top_inner_products(vectors, F.col("vec_id") % 50 == 0)
+
+
+def find_private_spans(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Personal data in every document."""
+    return personal_data.find_personal_data(_documents(spark, tables_dir))
+
+
+def extract_pages(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """The main text of every page."""
+    return main_text.extract_main_text(load_table(spark, tables_dir, "pages"))
+
+
+def find_leaks(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Every benchmark passage in every document."""
+    return decontamination.find_benchmark_passages(_documents(spark, tables_dir),
+                                                   load_table(spark, tables_dir, "benchmark"))
