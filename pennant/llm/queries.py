@@ -10,7 +10,7 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from pennant.llm import decontamination, language, main_text, near_duplicates, packing, personal_data, quality, \
-    toxicity, vector_search
+    text_likelihood, toxicity, vector_search
 from pennant.tables import load_table
 
 GOOD_FROM = TOXIC_FROM = 0.7
@@ -87,3 +87,10 @@ def find_leaks(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Every benchmark passage in every document."""
     return decontamination.find_benchmark_passages(_documents(spark, tables_dir),
                                                    load_table(spark, tables_dir, "benchmark"))
+
+
+def score_documents(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Log-likelihood of every document, by a model learned from six sevenths of them."""
+    scores = text_likelihood.score_texts(_documents(spark, tables_dir), _remainder(7) != 2)
+    return scores.select("doc_id", (~F.col("learn")).alias("held_out"), "n_tokens", "n_known", "train_tokens",
+                         "base_score", "score")
