@@ -15,6 +15,7 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from pennant.llm.storage import stored
 from pennant.llm.text_arrays import Texts, text_chunks
 
 WIDTH = 5                   # words in a shingle
@@ -181,5 +182,6 @@ def find_benchmark_passages(docs: DataFrame, benchmark: DataFrame, least: float
 
 def drop_contaminated(docs: DataFrame, benchmark: DataFrame, least: float = 0.75) -> DataFrame:
     """``docs`` without the documents that hold a benchmark passage."""
-    leaks = find_benchmark_passages(docs, benchmark, least).select(F.col("doc_id").alias("leak_id")).distinct()
+    leaks = stored(find_benchmark_passages(docs, benchmark, least)
+                   .select(F.col("doc_id").alias("leak_id")).distinct(), "leaked-ids")
     return docs.join(leaks, docs.doc_id == F.col("leak_id"), "left_anti")

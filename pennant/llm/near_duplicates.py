@@ -14,7 +14,7 @@ from dataclasses import dataclass
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from pennant.llm.components import connected_components
@@ -208,5 +208,6 @@ def near_duplicate_groups(docs: DataFrame, plan: NearDuplicates = NearDuplicates
 
 def drop_near_duplicates(docs: DataFrame, plan: NearDuplicates = NearDuplicates()) -> DataFrame:
     """``docs`` with one document of each near-duplicate group left, the one with the smallest id."""
-    dropped = near_duplicate_groups(docs, plan).where("not kept").select(F.col("doc_id").alias("dropped_id"))
+    dropped = stored(near_duplicate_groups(docs, plan).where("not kept")
+                     .select(F.col("doc_id").alias("dropped_id")), "dropped-ids")
     return docs.join(dropped, docs.doc_id == F.col("dropped_id"), "left_anti")

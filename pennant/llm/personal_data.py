@@ -87,6 +87,11 @@ def _joined(spans: Column) -> Column:
         ":", F.get(names, s["kind_no"]), s["start"], s["end"])), ",")
 
 
+def _hopeful(text: Column) -> Column:
+    """Whether there is a digit or an at sign, without which there is nothing to find."""
+    return F.coalesce(text.rlike("[0-9@]"), F.lit(False))
+
+
 @dataclass(frozen=True)
 class Bootstrap:
     """How sure the bootstrap must be: rounds, different seeds per context, and confidence."""
@@ -143,7 +148,7 @@ def span_table(docs: DataFrame, plan: Bootstrap = Bootstrap()) -> DataFrame:
     """``doc_id, spans, all_spans``: spans of the fixed patterns, and those with the discovered ones."""
     span = "array<struct<start:int,kind_no:int,end:int>>"
     texts = docs.select(F.col("doc_id").cast("long").alias("doc_id"), F.col("text").cast("string").alias("text"))
-    hopeful = F.coalesce(F.col("text").rlike("[0-9@]"), F.lit(False))      # nothing to find without these
+    hopeful = _hopeful(F.col("text"))
     none = F.from_json(F.lit("[]"), span)
     marked = stored(texts.where(hopeful).withColumn("spans", base_spans(F.col("text")).cast(span)), "marked-texts")
     extra = _discovered(marked, plan)
@@ -168,5 +173,7 @@ def mask_personal_data(docs: DataFrame, plan: Bootstrap = Bootstrap()) -> DataFr
             F.get(names, s["kind_no"])).alias("text"))),
         lambda acc: F.concat(acc["text"], F.substring(F.col("text"), acc["at"] + 1, F.length("text"))))
     changed = F.when(F.col("all_spans").isNull(), F.col("text")).otherwise(masked)
-    return docs.join(spans, docs.doc_id == F.col("span_doc"), "left") \
-        .select(*[changed.alias("text") if c == "text" else docs[c] for c in docs.columns])
+    hopeful = _hopeful(F.col("text"))
+    return docs.where(hopeful).join(spans, F.col("doc_id") == F.col("span_doc"), "left") \
+        .select(*[changed.alias("text") if c == "text" else F.col(c) for c in docs.columns]) \
+        .unionAll(docs.where(~hopeful))

@@ -14,7 +14,7 @@ from dataclasses import dataclass
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from pennant.llm.text_arrays import Texts, mix, per_text, text_chunks
@@ -133,18 +133,11 @@ def fit_quality(labelled: DataFrame, sample_rows: int = 4000, dims: int = 8, epo
     return QualityModel(vectors @ (out[:, 1] - out[:, 0]), float(bias[1] - bias[0]))
 
 
-def _scores(model: QualityModel):
-    def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in batches:
-            for texts in text_chunks(batch.column(1)):
-                yield pa.RecordBatch.from_arrays(
-                    [batch.column(0).slice(texts.first, len(texts)), pa.array(model.score(texts))],
-                    names=["doc_id", "score"])
+def quality_score(text: Column, model: QualityModel) -> Column:
+    """Score of each whole text: higher means likelier good; null counts as empty."""
 
-    return run
+    @F.arrow_udf("double")
+    def score(texts: pa.Array) -> pa.Array:
+        return pa.array(np.concatenate([np.zeros(0), *(model.score(t) for t in text_chunks(texts))]))
 
-
-def score_quality(docs: DataFrame, model: QualityModel) -> DataFrame:
-    """``doc_id, score`` of every whole text: higher means likelier good; null counts as empty."""
-    return docs.select(F.col("doc_id").cast("long").alias("doc_id"), F.col("text").cast("string").alias("text")) \
-        .mapInArrow(_scores(model), "doc_id long, score double")
+    return score(text.cast("string"))

@@ -25,10 +25,14 @@ def _documents(spark: SparkSession, tables_dir: str) -> DataFrame:
     return load_table(spark, tables_dir, "documents").select("doc_id", "text", "lang", "source")
 
 
-def _labelled(spark: SparkSession, tables_dir: str, label: str, rows: Column) -> DataFrame:
-    labels = load_table(spark, tables_dir, "labels").where(rows & F.col(label).isNotNull()) \
-        .select("doc_id", label).dropDuplicates(["doc_id"])
-    return _documents(spark, tables_dir).where(rows).select("doc_id", "text").join(labels, "doc_id")
+def _with_label(docs: DataFrame, labels: DataFrame, label: str, rows: Column) -> DataFrame:
+    labels = labels.where(rows & F.col(label).isNotNull()).select("doc_id", label).dropDuplicates(["doc_id"])
+    return docs.where(rows).select("doc_id", "text").join(labels, "doc_id")
+
+
+def quality_examples(docs: DataFrame, labels: DataFrame) -> DataFrame:
+    """Labelled documents to train the quality classifier on; a quarter is held out."""
+    return _with_label(docs, labels, "quality", _remainder(4) != 2)
 
 
 def find_near_duplicates(spark: SparkSession, tables_dir: str) -> DataFrame:
@@ -39,18 +43,19 @@ def find_near_duplicates(spark: SparkSession, tables_dir: str) -> DataFrame:
 def rate_toxicity(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Toxicity of every document, by a grammar fitted on two thirds of the labelled ones."""
     held_out = _remainder(3) == 1
-    model = toxicity.fit_toxicity(_labelled(spark, tables_dir, "toxic", ~held_out))
-    return toxicity.score_toxicity(_documents(spark, tables_dir), model).select(
+    docs, labels = _documents(spark, tables_dir), load_table(spark, tables_dir, "labels")
+    model = toxicity.fit_toxicity(_with_label(docs, labels, "toxic", ~held_out))
+    return toxicity.score_toxicity(docs, model).select(
         "doc_id", held_out.alias("held_out"), "score",
         (F.col("score") >= TOXIC_FROM).cast("int").alias("predicted"))
 
 
 def rate_quality(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Quality of every document, by embeddings trained on three quarters of the labelled ones."""
-    held_out = _remainder(4) == 2
-    model = quality.fit_quality(_labelled(spark, tables_dir, "quality", ~held_out))
-    return quality.score_quality(_documents(spark, tables_dir), model).select(
-        "doc_id", held_out.alias("held_out"), "score",
+    docs = _documents(spark, tables_dir)
+    model = quality.fit_quality(quality_examples(docs, load_table(spark, tables_dir, "labels")))
+    return docs.withColumn("score", quality.quality_score(F.col("text"), model)).select(
+        "doc_id", (_remainder(4) == 2).alias("held_out"), "score",
         (F.col("score") >= GOOD_FROM).cast("int").alias("predicted"))
 
 

@@ -3,9 +3,10 @@
 A byte's context is everything before it in its word.  All these contexts form
 a trie over the vocabulary, in which every node predicts the next byte from the
 counts of its children.  A byte that a node has never seen costs an escape and
-falls back to the last two bytes, one byte or none, with the node's known bytes
+falls back to the last four bytes or fewer, with the node's known bytes
 excluded.  How likely escapes are is estimated from the corpus itself, by leaving
-out one occurrence at a time.
+out one occurrence at a time.  On top of this pretrained model an adaptive one
+lets words that a document has already used come back cheaply.
 
 The sorted vocabulary is cut into blocks, and each block holds a piece of the
 trie.  Only nodes on the paths to a block's first and last word can reach into
@@ -17,6 +18,7 @@ from __future__ import annotations
 from collections import Counter
 from collections.abc import Iterator
 from dataclasses import dataclass
+from itertools import repeat
 
 import numpy as np
 import pyarrow as pa
@@ -24,8 +26,11 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from pennant.llm.storage import stored
+from pennant.llm.text_arrays import per_text, text_chunks
 
-DEPTH = 24                  # longest context in the trie; the rest of a longer word uses two bytes
+DEPTH = 24                  # longest context in the trie; the rest of a longer word uses the fallback
+FALLBACK = 4                # longest context after an escape
+RAREST = 1e-6               # the fallback leaves out sequences rarer than this share of all
 BLOCK_WORDS = 50_000
 FREQUENT_WORDS = 250_000    # so many of the commonest words are sent to every task
 FLUSH_WORDS = 400_000
@@ -33,6 +38,7 @@ FLUSH_WORDS = 400_000
 # Symbols: 0 ends a word, 1 to 256 are its bytes, 257 stands before it.
 _END, _BEFORE, _NONE = 0, 257, 999
 _T_CLASSES, _D_CLASSES = 24, 5
+_CLASSES = _T_CLASSES * _D_CLASSES * 2
 
 
 # --- vocabulary --------------------------------------------------------------
@@ -128,33 +134,40 @@ class Trie:
                     seen.add(word[:d])
                     yield d, int(self.node[d][row]), word[:d]
 
-    def contexts(self, rows: np.ndarray, depth: int) -> tuple[np.ndarray, np.ndarray]:
-        """The two symbols before the one at ``depth``."""
-        before = np.full(len(rows), _BEFORE, np.int64)
-        return (self.symbols[rows, depth - 2].astype(np.int64) if depth > 1 else before,
-                self.symbols[rows, depth - 1].astype(np.int64) if depth > 0 else before)
+    def only(self, depth: int, rows: np.ndarray) -> np.ndarray:
+        """Whether each word's node at ``depth`` holds all that its parent holds."""
+        if not depth:
+            return np.zeros(len(rows), bool)
+        return self.total[depth][self.node[depth][rows]] == self.total[depth - 1][self.node[depth - 1][rows]]
 
+    def keys(self, rows: np.ndarray, depth: int, symbol: np.ndarray) -> np.ndarray:
+        """A symbol at ``depth`` with the ones before it, as the fallback knows them."""
+        key = np.asarray(symbol, np.int64)
+        for back in range(1, FALLBACK + 1):
+            before = self.symbols[rows, depth - back].astype(np.int64) if depth >= back else _BEFORE
+            key = key | (before << (9 * back))
+        return key
 
-def _kind(total: np.ndarray, known: np.ndarray) -> np.ndarray:
-    """Class of a node for the escape estimate, by its count and its number of children."""
-    t = np.minimum(np.log2(np.maximum(total, 1)) * 2, _T_CLASSES - 1).astype(np.int64)
-    d = np.minimum(np.ceil(np.log2(np.maximum(known, 1))), _D_CLASSES - 1).astype(np.int64)
-    return t * _D_CLASSES + d
 
+def _kind(total: np.ndarray, known: np.ndarray, only: np.ndarray) -> np.ndarray:
+    """Class of a node for the escape estimate.
 
-def _key(a: np.ndarray, b: np.ndarray, symbol: np.ndarray) -> np.ndarray:
-    return (np.asarray(a, np.int64) << 18) | (np.asarray(b, np.int64) << 9) | symbol
+    By its count, its number of children and whether it is its parent's only child.
+    """
+    t = np.minimum(np.log2(np.maximum(total, 1)) * 2, _T_CLASSES - 1).astype(np.int64)
+    d = np.minimum(np.ceil(np.log2(np.maximum(known, 1))), _D_CLASSES - 1).astype(np.int64)
+    return (t * _D_CLASSES + d) * 2 + only
 
 
 def _parts(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    """Arrow task over blocks: shared nodes' children (n), escapes (e), trials (t), byte triples (b)."""
+    """Arrow task over blocks: shared nodes' children (n), escapes (e), trials (t), byte sequences (b)."""
     for batch in batches:
         for i in range(batch.num_rows):
             trie = Trie(batch.column(1)[i].values, batch.column(2)[i].values.to_numpy())
             shared = list(trie.edges())
             rows: list[tuple[str, bytes, bytes, int, int]] = []
             block = batch.column(0)[i].as_py()
-            escapes, trials = (np.zeros(_T_CLASSES * _D_CLASSES, np.int64) for _ in range(2))
+            escapes, trials = (np.zeros(_CLASSES, np.int64) for _ in range(2))
             for d in range(DEPTH):
                 parent, symbol, n = trie.children(d)
                 size = len(trie.first[d])
@@ -164,17 +177,17 @@ def _parts(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
                         rows += [("n", block, context, int(s), int(c)) for s, c in zip(symbol[own], n[own])]
                 known = np.bincount(parent, n > 0, size)
                 single = np.bincount(parent, n == 1, size).astype(np.int64)
-                total = trie.total[d]
+                total, only = trie.total[d], trie.only(d, trie.first[d])
                 use = (total > 1) & (known > 0)
                 use[[node for depth, node, _ in shared if depth == d]] = False
                 lone = use & (known > 1)
-                np.add.at(escapes, _kind(total[lone] - 1, known[lone] - 1), single[lone])
-                np.add.at(trials, _kind(total[lone] - 1, known[lone] - 1), single[lone])
-                np.add.at(trials, _kind(total[use] - 1, known[use]), (total - single)[use])
+                np.add.at(escapes, _kind(total[lone] - 1, known[lone] - 1, only[lone]), single[lone])
+                np.add.at(trials, _kind(total[lone] - 1, known[lone] - 1, only[lone]), single[lone])
+                np.add.at(trials, _kind(total[use] - 1, known[use], only[use]), (total - single)[use])
             for kind, values in (("e", escapes), ("t", trials)):
                 rows += [(kind, block, b"", int(k), int(values[k])) for k in np.flatnonzero(values)]
             learned = np.flatnonzero(trie.counts > 0)
-            keys, n = np.unique(_triples(trie, learned, trie.starts[learned])[0], return_counts=True)
+            keys, n = np.unique(_sequences(trie, learned, trie.starts[learned])[0], return_counts=True)
             rows += [("b", block, b"", int(k), int(c)) for k, c in zip(keys, n)]
             yield pa.RecordBatch.from_arrays(
                 [pa.array([r[j] for r in rows], t) for j, t in
@@ -182,61 +195,61 @@ def _parts(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
                 names=["kind", "block", "context", "symbol", "n"])
 
 
-def _triples(trie: Trie, rows: np.ndarray, begins: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
-    """Keys of every symbol with the two before it, from ``begins`` to each word's end; and its row."""
+def _sequences(trie: Trie, rows: np.ndarray, begins: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+    """Keys of every symbol with the ones before it, from ``begins`` to each word's end; and its row."""
     ends = trie.starts[rows] + trie.sizes[rows]
     n = ends - begins + 1
     row = np.repeat(np.arange(len(rows)), n)
     at = np.arange(n.sum()) - np.repeat(np.cumsum(n) - n - begins, n)
     start, data = trie.starts[rows][row], np.append(trie.data, 0).astype(np.int64) + 1
     back = lambda k: np.where(at - k >= start, data[np.maximum(at - k, 0)], _BEFORE)
-    return _key(back(2), back(1), np.where(at < ends[row], data[np.minimum(at, len(data) - 1)], _END)), rows[row]
+    keys = np.where(at < ends[row], data[np.minimum(at, len(data) - 1)], _END)
+    for k in range(1, FALLBACK + 1):
+        keys = keys | (back(k) << (9 * k))
+    return keys, rows[row]
 
 
 @dataclass(frozen=True)
 class Fallback:
-    """Probability of a symbol after the last two, mixed with those after one and after none."""
+    """Probability of a symbol after the last few, mixed with those after ever fewer symbols.
 
-    keys: np.ndarray
-    chance: np.ndarray
-    seen: dict[int, tuple[np.ndarray, np.ndarray]]      # per order: contexts, chance of a new symbol
+    Per order, longest contexts first: sorted keys, their probabilities, sorted
+    contexts, and the chance of a new symbol in each.
+    """
 
-    @staticmethod
-    def of(keys: np.ndarray, n: np.ndarray) -> "Fallback":
-        order = np.argsort(keys)
-        keys, n = keys[order], n[order].astype(float)
-        one = Fallback._mixed(keys & (1 << 18) - 1, n)
-        none = np.bincount(keys & 511, n, 257) + 1
-        none /= none.sum()
-        low_keys, low_n, low_new = one
-        low = low_n * (1 - low_new[1][np.searchsorted(low_new[0], low_keys >> 9)]) \
-            + low_new[1][np.searchsorted(low_new[0], low_keys >> 9)] * none[low_keys & 511]
-        top_keys, top_n, top_new = Fallback._mixed(keys, n)
-        new = top_new[1][np.searchsorted(top_new[0], top_keys >> 9)]
-        top = top_n * (1 - new) + new * low[np.searchsorted(low_keys, top_keys & (1 << 18) - 1)]
-        return Fallback(top_keys, top, {2: top_new, 1: (low_keys, low), 0: low_new, -1: (np.arange(257), none)})
+    orders: list[tuple[np.ndarray, np.ndarray, np.ndarray, np.ndarray]]
+    alone: np.ndarray
 
     @staticmethod
-    def _mixed(keys: np.ndarray, n: np.ndarray):
-        """Distinct keys, share of each within its context, and the chance of a new symbol per context."""
-        keys, inverse = np.unique(keys, return_inverse=True)
-        n = np.bincount(inverse, n, len(keys))
-        contexts, inverse = np.unique(keys >> 9, return_inverse=True)
-        total, known = np.bincount(inverse, n), np.bincount(inverse)
-        return keys, n / total[inverse], (contexts, known / (total + known))
+    def of(keys: np.ndarray, n: np.ndarray) -> "Fallback":
+        alone = np.bincount(keys & 511, n, 512) + 1
+        alone = alone / alone[:257].sum()
+        orders, lower = [], lambda own: alone[own & 511]
+        for k in range(1, FALLBACK + 1):
+            own, inverse = np.unique(keys & (1 << 9 * (k + 1)) - 1, return_inverse=True)
+            count = np.bincount(inverse, n, len(own))
+            contexts, inverse = np.unique(own >> 9, return_inverse=True)
+            total, known = np.bincount(inverse, count), np.bincount(inverse)
+            new = known / (total + known)
+            chance = count / total[inverse] * (1 - new[inverse]) + new[inverse] * lower(own) if len(own) else count
+            orders.insert(0, (own, chance, contexts, new))
+            mask = (1 << 9 * (k + 1)) - 1
+            lower = lambda longer, own=own, chance=chance, mask=mask: chance[np.searchsorted(own, longer & mask)]
+        return Fallback(orders, alone)
 
     def __call__(self, keys: np.ndarray) -> np.ndarray:
-        chance, open_, factor = np.zeros(len(keys)), np.ones(len(keys), bool), np.ones(len(keys))
-        for own, values, contexts in ((self.keys, self.chance, self.seen[2]), (*self.seen[1], self.seen[0])):
-            if len(own):
-                at = np.minimum(np.searchsorted(own, keys), len(own) - 1)
-                hit = open_ & (own[at] == keys)
-                chance[hit] = factor[hit] * values[at[hit]]
-                open_ &= ~hit
-                at = np.minimum(np.searchsorted(contexts[0], keys >> 9), len(contexts[0]) - 1)
-                factor[open_] *= np.where(contexts[0][at] == keys >> 9, contexts[1][at], 1.0)[open_]
-            keys = keys & (1 << 18) - 1
-        chance[open_] = factor[open_] * self.seen[-1][1][keys[open_] & 511]
+        chance, factor, open_ = np.zeros(len(keys)), np.ones(len(keys)), np.arange(len(keys))
+        for k, (own, values, contexts, new) in zip(range(FALLBACK, 0, -1), self.orders):
+            if not len(own) or not len(open_):
+                continue
+            wanted = keys[open_] & (1 << 9 * (k + 1)) - 1
+            at = np.minimum(np.searchsorted(own, wanted), len(own) - 1)
+            hit = own[at] == wanted
+            chance[open_[hit]] = factor[open_[hit]] * values[at[hit]]
+            open_, wanted = open_[~hit], wanted[~hit] >> 9
+            at = np.minimum(np.searchsorted(contexts, wanted), len(contexts) - 1)
+            factor[open_] *= np.where(contexts[at] == wanted, new[at], 1.0)
+        chance[open_] = factor[open_] * self.alone[keys[open_] & 511]
         return chance
 
 
@@ -248,7 +261,7 @@ def _word_scores(fallback: Fallback, escape: np.ndarray):
         for d in range(DEPTH):
             parent, symbol, n = trie.children(d)
             rows = trie.first[d][parent]
-            chance = fallback(_key(*trie.contexts(rows, d), symbol))
+            chance = fallback(trie.keys(rows, d, symbol))
             known.append(np.bincount(parent, n > 0, len(trie.first[d])))
             excluded.append(np.bincount(parent, chance * (n > 0), len(trie.first[d])))
         for row in (0, len(trie.sizes) - 1):
@@ -258,21 +271,20 @@ def _word_scores(fallback: Fallback, escape: np.ndarray):
                 node, seen = trie.node[d][row], n > 0
                 trie.total[d][node], known[d][node] = n.sum(), seen.sum()
                 trie.total[d + 1][trie.node[d + 1][row]] = n[symbols == trie.symbols[row, d]].sum()
-                before = trie.contexts(np.array([row]), d)
-                excluded[d][node] = fallback(_key(*before, symbols[seen])).sum()
+                excluded[d][node] = fallback(trie.keys(np.full(seen.sum(), row), d, symbols[seen])).sum()
         logs, inside = np.zeros(len(trie.sizes)), np.ones(len(trie.sizes), bool)
         for d in range(DEPTH):
             rows = np.flatnonzero(inside & (trie.sizes >= d))
             node = trie.node[d][rows]
             total, next_ = trie.total[d][node], trie.total[d + 1][trie.node[d + 1][rows]]
-            miss = escape[_kind(total, known[d][node])]
+            miss = escape[_kind(total, known[d][node], trie.only(d, rows))]
             hit = next_ > 0
             logs[rows[hit]] += np.log10(next_[hit] / total[hit] * (1 - miss[hit]))
             lost, node = rows[~hit], node[~hit]
             inside[lost] = False
             if len(lost):
                 # the byte that left the trie, with its known alternatives excluded, then the rest
-                chance = fallback(_key(*trie.contexts(lost, d), trie.symbols[lost, d]))
+                chance = fallback(trie.keys(lost, d, trie.symbols[lost, d]))
                 logs[lost] += np.log10(np.where(total[~hit] > 0, miss[~hit], 1.0)) \
                     + np.log10(chance / np.maximum(1 - excluded[d][node], 1e-9))
                 _add_rest(trie, logs, lost[trie.sizes[lost] > d], d + 1)
@@ -281,7 +293,7 @@ def _word_scores(fallback: Fallback, escape: np.ndarray):
 
     def _add_rest(trie: Trie, logs: np.ndarray, rows: np.ndarray, depth: int) -> None:
         if len(rows):
-            keys, row = _triples(trie, rows, trie.starts[rows] + depth)
+            keys, row = _sequences(trie, rows, trie.starts[rows] + depth)
             logs += np.bincount(row, np.log10(fallback(keys)), len(logs))
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -309,10 +321,12 @@ def fit_words(texts: DataFrame) -> DataFrame:
         _blocks, "block binary, words array<binary>, counts array<long>"), "word-blocks")
     parts = stored(blocks.mapInArrow(_parts, "kind string, block binary, context binary, symbol long, n long"),
                    "trie-parts")
-    # at most one row per class of node and per triple of bytes
-    sums = parts.where("kind <> 'n'").groupBy("kind", "symbol").agg(F.sum("n").alias("n")).toArrow().to_pydict()
+    # at most one row per class of node and per byte sequence that is not rare
+    sums = stored(parts.where("kind <> 'n'").groupBy("kind", "symbol").agg(F.sum("n").alias("n")), "trie-sums")
+    least = (sums.where("kind = 'b'").agg(F.sum("n")).first()[0] or 0) * RAREST
+    sums = sums.where((F.col("kind") != "b") | (F.col("n") >= least)).toArrow().to_pydict()
     kinds, symbols, n = np.array(sums["kind"], object), np.array(sums["symbol"], np.int64), np.array(sums["n"], float)
-    classes = lambda kind: np.bincount(symbols[kinds == kind], n[kinds == kind], _T_CLASSES * _D_CLASSES)
+    classes = lambda kind: np.bincount(symbols[kinds == kind], n[kinds == kind], _CLASSES)
     escape = (classes("e") + 0.5) / (classes("t") + 2)
     fallback = Fallback.of(symbols[kinds == "b"], n[kinds == "b"])
 
@@ -327,8 +341,33 @@ def fit_words(texts: DataFrame) -> DataFrame:
 
 # --- documents ---------------------------------------------------------------
 
+def _repeats(hashes: np.ndarray, bounds: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+    """Which tokens their text has used before, and the log10 cost of saying so per text.
+
+    Before every token the model says whether a used word comes back, as often
+    as it did so far; a word that does is chosen by its count so far.
+    """
+    text_of = np.repeat(np.arange(len(bounds) - 1), np.diff(bounds))
+    order = np.lexsort((hashes, text_of))
+    new = np.ones(len(hashes), bool)
+    new[1:] = (hashes[order][1:] != hashes[order][:-1]) | (text_of[1:] != text_of[:-1])
+    first = np.flatnonzero(new)
+    used = np.empty(len(hashes), np.int64)
+    used[order] = np.arange(len(hashes)) - first[np.cumsum(new) - 1]
+    again = used > 0
+    place = np.arange(len(hashes)) - bounds[:-1][text_of]
+    before = np.cumsum(again) - again
+    before = before - before[np.minimum(bounds[:-1], max(len(before) - 1, 0))][text_of]
+    chance = (before + 0.5) / (place + 1)
+    cost = np.log10(np.where(again, chance * used / np.maximum(place, 1), 1 - chance))
+    return again, np.bincount(text_of, cost, len(bounds) - 1)
+
+
 def _known_words(words: pa.Table):
-    """Arrow task: sums over each text's frequent words, and the list of its other words."""
+    """Arrow task: sums over each text's frequent words, and its other words with their counts.
+
+    ``new`` sums only the first use of each word.
+    """
     index = {w: i for i, w in enumerate(words.column(0).to_pylist())}
     values = np.zeros((len(index) + 1, 3))
     for j in range(3):
@@ -336,17 +375,26 @@ def _known_words(words: pa.Table):
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
-            rows, other = [], []
-            for text in batch.column(2):
-                tokens = [*text.as_py().lower().split(), b""]
-                places = np.fromiter(map(index.get, tokens, [len(index)] * len(tokens)), np.int64, len(tokens))
-                rows.append((len(tokens), *values[places].sum(axis=0)))
-                other.append([tokens[i] for i in np.flatnonzero(places == len(index))])
-            columns = list(zip(*rows)) or [()] * 4
-            yield pa.RecordBatch.from_arrays(
-                [batch.column(0), batch.column(1), pa.array(columns[0], pa.int64()),
-                 *[pa.array(c, pa.float64()) for c in columns[1:]], pa.array(other, pa.list_(pa.binary()))],
-                names=["doc_id", "learn", "n_tokens", "n_known", "base", "log", "other"])
+            for texts in text_chunks(batch.column(2)):
+                lowered = texts.lowered()
+                found = lowered.words()
+                again, repeats = _repeats(found.hashes(), found.bounds)
+                tokens = lowered.data.tobytes().split() if len(texts) == 1 else \
+                    [w for a, b in zip(texts.offsets[:-1], texts.offsets[1:]) for w in lowered.data[a:b].tobytes().split()]
+                places = np.fromiter(map(index.get, tokens, repeat(len(index))), np.int64, len(tokens))
+                end = values[index[b""]] if b"" in index else values[-1]
+                sums = per_text(np.add, values[places], found.bounds, 0) + end
+                new = per_text(np.add, np.where(again, 0.0, values[places, 2]), found.bounds, 0) + end[2]
+                rare = np.flatnonzero(places == len(index))
+                at = np.searchsorted(rare, found.bounds)
+                other = [list(Counter(tokens[i] for i in rare[a:b]).items()) for a, b in zip(at[:-1], at[1:])]
+                yield pa.RecordBatch.from_arrays(
+                    [*[batch.column(i).slice(texts.first, len(texts)) for i in range(2)],
+                     pa.array(found.counts() + 1), *[pa.array(sums[:, j]) for j in range(3)],
+                     pa.array(new + repeats),
+                     pa.array([[{"word": w, "n": n} for w, n in o] for o in other],
+                              pa.list_(pa.struct([("word", pa.binary()), ("n", pa.int64())])))],
+                    names=["doc_id", "learn", "n_tokens", "n_known", "base", "log", "new", "other"])
 
     return run
 
@@ -373,12 +421,17 @@ def score_texts(docs: DataFrame, learn: Column) -> DataFrame:
     table = frequent.select("word", "known", "base", "log").toArrow()
     part = stored(texts.mapInArrow(
         _known_words(table), "doc_id long, learn boolean, n_tokens long, n_known double, base double, log double, "
-                             "other array<binary>").withColumn("row", F.monotonically_increasing_id()), "text-sums")
-    rest = part.select("row", F.explode("other").alias("word")).join(scored, "word").select(
+                             "new double, other array<struct<word:binary,n:long>>").withColumn("row", F.monotonically_increasing_id()), "text-sums")
+    n = F.col("times")
+    rest = part.select("row", F.explode("other").alias("o")).select("row", "o.word", F.col("o.n").alias("times")) \
+        .join(scored.drop("n"), "word").select(
         "row", *[F.lit(None).cast(t).alias(c) for c, t in (("doc_id", "long"), ("learn", "boolean"), ("n_tokens", "long"))],
-        F.col("known").alias("n_known"), "base", "log")
+        (n * F.col("known")).alias("n_known"), (n * F.col("base")).alias("base"), (n * F.col("log")).alias("log"),
+        F.col("log").alias("new"))
     sums = part.drop("other").select(*rest.columns).unionAll(rest).groupBy("row").agg(
         F.max("doc_id").alias("doc_id"), F.max("learn").alias("learn"), F.max("n_tokens").alias("n_tokens"),
-        F.sum("n_known").cast("long").alias("n_known"), F.sum("base").alias("base_score"), F.sum("log").alias("score"))
+        F.sum("n_known").cast("long").alias("n_known"), F.sum("base").alias("base_score"), F.sum("log").alias("log"), F.sum("new").alias("new"))
+    # both models may be right from the start: the mean of their probabilities
+    score = F.greatest("log", "new") + F.log10((1 + F.pow(F.lit(10.0), -F.abs(F.col("log") - F.col("new")))) / 2)
     return sums.select("doc_id", "learn", "n_tokens", "n_known", F.lit(total).cast("long").alias("train_tokens"),
-                       "base_score", "score")
+                       "base_score", score.alias("score"))
