@@ -14,7 +14,7 @@ from dataclasses import dataclass
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from pennant.llm.components import connected_components
@@ -22,6 +22,8 @@ from pennant.llm.storage import stored
 from pennant.llm.text_arrays import distinct_per_text, mix, per_text, text_chunks
 
 SKETCH_LONGS = 8            # 512 parity bits
+ROUNDS = 2
+FREQUENT_SHARE = 0.001      # a shingle in more of the compared sets than this comes last
 
 
 @dataclass(frozen=True)
@@ -47,12 +49,12 @@ class NearDuplicates:
         """Most differing sketch bits of a pair that is still compared in full.
 
         Samples differ with probability 1 - s and each differing sample flips
-        two bits, fewer after collisions.  Six standard deviations above the
+        two bits, fewer after collisions.  Five standard deviations above the
         expected number leave no link out in practice.
         """
         differ = 1 - self.percent / 100
         expected = self.samples * differ
-        return int(2 * (expected + 6 * (self.samples * differ * (1 - differ)) ** 0.5)) + 1
+        return int(2 * (expected + 5 * (self.samples * differ * (1 - differ)) ** 0.5)) + 1
 
 
 def _sets(texts, width: int):
@@ -112,21 +114,23 @@ def _shingle_sets(width: int):
     return run
 
 
-def _close(plan: NearDuplicates):
-    """Join condition: sizes and sketches of rows ``l`` and ``r`` allow the similarity."""
-    differing = sum((F.bit_count(F.col(f"l.s{i}").bitwiseXOR(F.col(f"r.s{i}")))
-                     for i in range(SKETCH_LONGS)), F.lit(0))
-    small, large = F.least("l.n", "r.n"), F.greatest("l.n", "r.n")
-    return (small * 100 >= large * plan.percent) & (differing <= plan.sketch_limit)
+def _differing(left: str, right: str) -> Column:
+    """Number of bits in which two sketches differ."""
+    return sum((F.bit_count(F.get(left, i).bitwiseXOR(F.get(right, i))) for i in range(SKETCH_LONGS)), F.lit(0))
 
 
-def _confirmed(pairs: DataFrame, texts: DataFrame, plan: NearDuplicates) -> DataFrame:
+def _screened(pairs: DataFrame, sketches: DataFrame, plan: NearDuplicates) -> DataFrame:
+    """The pairs ``(a, b)`` that sizes and sketches allow, with ``apart``, their differing bits."""
+    left, right = (sketches.select(F.col("id").alias(x), F.col("n").alias(f"n_{x}"), F.col("sketch").alias(f"s_{x}"))
+                   for x in "ab")
+    return pairs.join(left, "a").join(right, "b") \
+        .where(F.least("n_a", "n_b") * 100 >= F.greatest("n_a", "n_b") * plan.percent) \
+        .withColumn("apart", _differing("s_a", "s_b")).where(F.col("apart") <= plan.sketch_limit) \
+        .drop("n_a", "n_b", "s_a", "s_b")
+
+
+def _confirmed(pairs: DataFrame, sets: DataFrame, plan: NearDuplicates) -> DataFrame:
     """The pairs ``(a, b)`` whose full shingle sets are similar enough."""
-    pairs = stored(pairs.distinct(), "candidate-pairs")
-    ids = pairs.select(F.explode(F.array("a", "b")).alias("id")).distinct()
-    sets = stored(texts.join(ids, texts.doc_id == ids.id, "left_semi")
-                  .mapInArrow(_shingle_sets(plan.width), "id long, shingles array<long>"),
-                  "shingle-sets")
     common = F.size(F.array_intersect("x", "y"))
     return stored(
         pairs.join(sets.select(F.col("id").alias("a"), F.col("shingles").alias("x")), "a")
@@ -135,6 +139,58 @@ def _confirmed(pairs: DataFrame, texts: DataFrame, plan: NearDuplicates) -> Data
         .select("a", "b"), "confirmed-links")
 
 
+def _prefixes(last: np.ndarray, percent: int):
+    """Arrow task: the shingles of which similar sets must share one.
+
+    Sets are ordered by hash, with the shingles in ``last`` at the end.  Of two
+    similar enough sets, each has a shingle of the other among its first ones,
+    as many as it may lack and one more.
+    """
+
+    def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            ids, keys = [], []
+            for id_, shingles in zip(batch.column(0).to_pylist(), batch.column(1)):
+                own = shingles.values.to_numpy()
+                place = np.minimum(np.searchsorted(last, own), max(len(last) - 1, 0))
+                late = last[place] == own if len(last) else np.zeros(len(own), bool)
+                own = np.concatenate([own[~late], own[late]])[:len(own) + 1 - -(-len(own) * percent // 100)]
+                ids.append(np.full(len(own), id_))
+                keys.append(own)
+            yield pa.RecordBatch.from_arrays(
+                [pa.array(np.concatenate([np.zeros(0, np.int64), *x])) for x in (ids, keys)], names=["id", "bucket"])
+
+    return run
+
+
+def _pairs_between_groups(left: DataFrame, sets: DataFrame, plan: NearDuplicates) -> DataFrame:
+    """Pairs ``(a, b)`` of different groups among ``left`` (``id, part``) that may be similar.
+
+    Shingles that many of the sets share, such as those of a common passage, come
+    last in the order, so they bring no pair together unless there is little else.
+    """
+    sets = sets.join(left, "id", "left_semi")
+    n = left.count()
+    frequent = sets.select(F.explode("shingles").alias("shingle")).groupBy("shingle").agg(F.count("*").alias("n")) \
+        .where(F.col("n") > max(8, n * FREQUENT_SHARE)).select("shingle").toArrow().column(0).to_numpy()
+    rare = sets.mapInArrow(_prefixes(np.sort(frequent), plan.percent), "id long, bucket long").join(left, "id")
+    sizes = rare.groupBy("bucket", "part").agg(F.count("*").alias("size"))
+    main = sizes.groupBy("bucket").agg(F.max(F.struct("size", "part"))["part"].alias("main"), F.count("*").alias("parts")) \
+        .where("parts > 1")
+    rare = stored(rare.join(main.drop("parts"), "bucket"), "rare-shingles")
+    return rare.where("part <> main").select("bucket", F.col("part").alias("other"), F.col("id").alias("a")) \
+        .join(rare.select("bucket", "part", F.col("id").alias("b")), "bucket").where("part <> other") \
+        .select(F.greatest("a", "b").alias("a"), F.least("a", "b").alias("b")).distinct()
+
+
+def _split_buckets(shared: DataFrame, found: DataFrame, salt: int) -> DataFrame:
+    """``bucket, id, part, hub`` of the buckets whose members are in several groups."""
+    members = shared.join(found, "id", "left").select("bucket", "id", F.coalesce("component_id", "id").alias("part"))
+    hub = F.min(F.struct(F.xxhash64("id", "bucket", F.lit(salt)).alias("order"), "id", "part")).alias("hub")
+    split = members.groupBy("bucket").agg(hub, F.min("part").alias("low"), F.max("part").alias("high"))
+    return members.join(split.where("low < high").select("bucket", "hub"), "bucket")
+
+
 def near_duplicate_groups(docs: DataFrame, plan: NearDuplicates = NearDuplicates()) -> DataFrame:
     """``doc_id, n_shingles, component_id, kept`` for every document.
 
@@ -147,12 +203,13 @@ def near_duplicate_groups(docs: DataFrame, plan: NearDuplicates = NearDuplicates
     alone.  Rows that repeat a ``doc_id`` each get a row of their own.
 
     Documents with equal sets form one class, which one member stands for.
-    A first pass links each class to its most similar hubs: in every bucket the
-    member with the smallest salted hash is the hub, so a bucket of any size
-    gives one pair per member.  The second pass compares what the first left
-    apart: in each bucket that still holds several components, the members
-    outside its largest component meet all members.  The groups of copies that
-    fill large buckets are one component by then, so their pairs never arise.
+    Classes that share a bucket are then linked in rounds.  In each round one
+    member of every bucket is its hub, chosen by a salted hash, and every group
+    found so far tries its most similar hub outside; so a bucket of any size
+    gives one comparison per member, and groups of copies soon are one.  Members
+    of buckets that still hold several groups are then compared wherever they
+    share one of the shingles that similar sets must share; of those that have
+    such a shingle, the ones outside its largest group meet all others.
     """
     texts = docs.select(F.col("doc_id").cast("long").alias("doc_id"), F.col("text").cast("string").alias("text"))
     signed = stored(texts.mapInArrow(
@@ -161,42 +218,31 @@ def near_duplicate_groups(docs: DataFrame, plan: NearDuplicates = NearDuplicates
     key = ["n_shingles", "key1", "key2"]
     classes = stored(signed.where("n_shingles > 0").groupBy(*key).agg(F.min("doc_id").alias("class_id")),
                      "set-classes")
-    heads = signed.join(classes.withColumnRenamed("class_id", "doc_id"), [*key, "doc_id"]) \
-        .dropDuplicates(["doc_id"])
-    buckets = heads.select(
-        F.col("doc_id").alias("id"), F.col("n_shingles").alias("n"),
-        *[F.col("sketch")[i].alias(f"s{i}") for i in range(SKETCH_LONGS)], F.posexplode("bands").alias("band", "bucket"))
-    where = ["band", "bucket"]
-    hub = F.min(F.struct(F.xxhash64("id", "band"), "id"))["id"]
-    shared = stored(
-        buckets.join(buckets.groupBy(*where).agg(F.count("*").alias("members"), hub.alias("hub"))
-                     .where("members > 1"), where), "shared-buckets")
-
-    heads_of = shared.select("id", "n", *[f"s{i}" for i in range(SKETCH_LONGS)]).distinct()
-    spokes = shared.where("id <> hub").select("id", "hub").distinct()
-    similar = spokes.alias("p").join(heads_of.alias("l"), F.col("p.id") == F.col("l.id")) \
-        .join(heads_of.alias("r"), F.col("p.hub") == F.col("r.id")).where(_close(plan))
-    differing = sum((F.bit_count(F.col(f"l.s{i}").bitwiseXOR(F.col(f"r.s{i}")))
-                     for i in range(SKETCH_LONGS)), F.lit(0))
-    nearest = similar.groupBy(F.col("l.id").alias("a")) \
-        .agg(F.min(F.struct(differing.alias("d"), F.col("r.id").alias("b")))["b"].alias("b"))
-    links = _confirmed(nearest.select(F.greatest("a", "b").alias("a"), F.least("a", "b").alias("b")),
-                       texts, plan)
-
-    found = connected_components(links)
-    members = shared.join(found, "id", "left") \
-        .select("id", "n", *[f"s{i}" for i in range(SKETCH_LONGS)], *where,
-                F.coalesce("component_id", "id").alias("part"))
-    sizes = members.groupBy(*where, "part").agg(F.count("*").alias("size"))
-    largest = sizes.groupBy(*where).agg(F.max(F.struct("size", "part"))["part"].alias("main"),
-                                        F.count("*").alias("parts")).where("parts > 1")
-    split = stored(members.join(largest.select(*where, "main"), where), "split-buckets")
-    rest = split.where("part <> main").alias("l").join(
-        split.alias("r"),
-        (F.col("l.band") == F.col("r.band")) & (F.col("l.bucket") == F.col("r.bucket"))
-        & (F.col("l.part") != F.col("r.part")) & _close(plan)) \
-        .select(F.greatest("l.id", "r.id").alias("a"), F.least("l.id", "r.id").alias("b"))
-    links = links.unionAll(_confirmed(rest, texts, plan))
+    heads = signed.join(classes.select(F.col("class_id").alias("doc_id")), "doc_id", "left_semi").where("n_shingles > 0")
+    buckets = heads.select(F.explode("bands").alias("bucket"), F.col("doc_id").alias("id"))
+    crowded = buckets.groupBy("bucket").agg(F.min("id").alias("low"), F.max("id").alias("high")) \
+        .where("low < high").select("bucket")
+    shared = stored(buckets.join(crowded, "bucket").distinct(), "shared-buckets")
+    sketches = stored(heads.select(F.col("doc_id").alias("id"), F.col("n_shingles").alias("n"), "sketch")
+                      .join(shared.select("id").distinct(), "id", "left_semi").dropDuplicates(["id"]), "sketches")
+    sets = stored(texts.join(sketches, texts.doc_id == sketches.id, "left_semi")
+                  .mapInArrow(_shingle_sets(plan.width), "id long, shingles array<long>"), "shingle-sets")
+
+    links = docs.sparkSession.createDataFrame([], "a long, b long")
+    found = docs.sparkSession.createDataFrame([], "id long, component_id long")
+    for round_ in range(ROUNDS):
+        split = _split_buckets(shared, found, round_)
+        spokes = split.where("part <> hub.part").select("part", F.col("id").alias("a"), F.col("hub.id").alias("b")).distinct()
+        nearest = _screened(spokes, sketches, plan).groupBy("part").agg(F.min(F.struct("apart", "a", "b")).alias("p"))
+        new = _confirmed(nearest.select("p.a", "p.b"), sets, plan)
+        if new.isEmpty():
+            break
+        links = links.unionAll(new)
+        found = connected_components(links)
+
+    split = _split_buckets(shared, found, ROUNDS)
+    rest = _pairs_between_groups(stored(split.select("id", "part").distinct(), "groups-apart"), sets, plan)
+    links = links.unionAll(_confirmed(_screened(rest, sketches, plan).select("a", "b"), sets, plan))
 
     found = connected_components(links)
     groups = classes.join(found, classes.class_id == found.id, "left") \
