@@ -1,9 +1,10 @@
 """Near-duplicate documents: banded MinHash candidates, screened by odd sketches, confirmed on full sets.
 
 A document is the set of its distinct word shingles.  Its MinHash samples
-choose the buckets it is compared in, and the same samples, folded into a
-bitmap by parity, form its odd sketch: the number of bits in which two sketches
-differ tells how many samples differ, most exactly where sets are nearly equal.
+choose the buckets it is compared in.  Documents that share a bucket get more
+samples, folded into a bitmap by parity, their odd sketch: the number of bits in
+which two sketches differ tells how many samples differ, most exactly where
+sets are nearly equal.
 Only pairs that the sketches let through have their full sets compared.
 """
 
@@ -21,9 +22,10 @@ from pennant.llm.components import connected_components
 from pennant.llm.storage import stored
 from pennant.llm.text_arrays import distinct_per_text, mix, per_text, text_chunks
 
-SKETCH_LONGS = 8            # 512 parity bits
+SKETCH_SAMPLES = 512
+SKETCH_LONGS = 64           # 4096 parity bits
 ROUNDS = 2
-FREQUENT_SHARE = 0.001      # a shingle in more of the compared sets than this comes last
+SHARED_SHINGLES = 1_000_000     # so many of the commonest shingles are known as common
 
 
 @dataclass(frozen=True)
@@ -48,13 +50,14 @@ class NearDuplicates:
     def sketch_limit(self) -> int:
         """Most differing sketch bits of a pair that is still compared in full.
 
-        Samples differ with probability 1 - s and each differing sample flips
-        two bits, fewer after collisions.  Five standard deviations above the
-        expected number leave no link out in practice.
+        Each sample differs with probability 1 - s and then flips two bits, some
+        of which another flip undoes.  Four standard deviations above the
+        expected number of differing samples leave out 3 in 100,000 links of
+        exactly the least similarity, and practically none above it.
         """
-        differ = 1 - self.percent / 100
-        expected = self.samples * differ
-        return int(2 * (expected + 5 * (self.samples * differ * (1 - differ)) ** 0.5)) + 1
+        differ, bits = 1 - self.percent / 100, SKETCH_LONGS * 64
+        most = SKETCH_SAMPLES * differ + 4 * (SKETCH_SAMPLES * differ * (1 - differ)) ** 0.5
+        return int(bits / 2 * (1 - (1 - 2 / bits) ** (2 * most))) + 10
 
 
 def _sets(texts, width: int):
@@ -64,10 +67,30 @@ def _sets(texts, width: int):
     return hashes, np.searchsorted(text_of, np.arange(len(texts) + 1))
 
 
+def _sample_keys(n: int, seed: int) -> np.ndarray:
+    """Two odd numbers per MinHash function."""
+    return np.random.default_rng(seed).integers(1, 1 << 63, (n, 2), dtype=np.uint64) | np.uint64(1)
+
+
+def _lists(rows: np.ndarray) -> pa.Array:
+    """A matrix of hashes as a column of lists."""
+    return pa.ListArray.from_arrays(pa.array(np.arange(len(rows) + 1, dtype=np.int32) * rows.shape[1]),
+                                    pa.array(np.ascontiguousarray(rows).view(np.int64).ravel()))
+
+
+def _odd_sketches(hashes: np.ndarray, bounds: np.ndarray, keys: np.ndarray) -> np.ndarray:
+    """Per set, the parity of how many MinHash samples fall on each bit."""
+    rows = np.arange(len(bounds) - 1)
+    sketch = np.zeros((len(rows), SKETCH_LONGS), np.uint64)
+    for j, (a, b) in enumerate(keys):
+        spot = mix(per_text(np.minimum, (hashes ^ a) * b, bounds, 0) + np.uint64(j)) % np.uint64(SKETCH_LONGS * 64)
+        sketch[rows, (spot >> np.uint64(6)).astype(np.int64)] ^= np.uint64(1) << (spot & np.uint64(63))
+    return sketch
+
+
 def _signatures(plan: NearDuplicates):
-    """Arrow task: each document's set size, set key, band keys and odd sketch."""
-    rng = np.random.default_rng(plan.seed)
-    keys = rng.integers(1, 1 << 63, (plan.samples, 2), dtype=np.uint64) | np.uint64(1)
+    """Arrow task: each document's set size, set key and band keys."""
+    keys = _sample_keys(plan.samples, plan.seed)
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
@@ -79,37 +102,30 @@ def _signatures(plan: NearDuplicates):
                 bands = np.zeros((len(texts), plan.bands), np.uint64)
                 for j in range(plan.rows):
                     bands = mix(bands + lows[:, j::plan.rows])
-                spots = mix(lows + np.arange(plan.samples, dtype=np.uint64)) % np.uint64(SKETCH_LONGS * 64)
-                sketch = np.zeros((len(texts), SKETCH_LONGS), np.uint64)
-                rows = np.arange(len(texts))
-                for j in range(plan.samples):
-                    word, bit = spots[:, j] >> np.uint64(6), spots[:, j] & np.uint64(63)
-                    sketch[rows, word.astype(np.int64)] ^= np.uint64(1) << bit
                 key = [per_text(np.add, mix(hashes + np.uint64(salt)), bounds, 0) for salt in (1, 2)]
                 longs = lambda x: pa.array(np.ascontiguousarray(x).view(np.int64).ravel())
-                lists = lambda x: pa.ListArray.from_arrays(
-                    pa.array(np.arange(len(x) + 1, dtype=np.int32) * x.shape[1]), longs(x))
                 ids = batch.column(0).slice(texts.first, len(texts))
                 yield pa.RecordBatch.from_arrays(
-                    [ids, pa.array(n.astype(np.int64)), longs(key[0]), longs(key[1]), lists(bands),
-                     lists(sketch)],
-                    names=["doc_id", "n_shingles", "key1", "key2", "bands", "sketch"])
+                    [ids, pa.array(n.astype(np.int64)), longs(key[0]), longs(key[1]), _lists(bands)],
+                    names=["doc_id", "n_shingles", "key1", "key2", "bands"])
 
     return run
 
 
-def _shingle_sets(width: int):
-    """Arrow task: each document's distinct shingle hashes."""
+def _shingle_sets(plan: NearDuplicates):
+    """Arrow task: each document's distinct shingle hashes, their number and its odd sketch."""
+    keys = _sample_keys(SKETCH_SAMPLES, plan.seed + 1)
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
             for texts in text_chunks(batch.column(1)):
-                hashes, bounds = _sets(texts, width)
+                hashes, bounds = _sets(texts, plan.width)
                 yield pa.RecordBatch.from_arrays(
                     [batch.column(0).slice(texts.first, len(texts)),
                      pa.ListArray.from_arrays(pa.array(bounds.astype(np.int32)),
-                                              pa.array(hashes.view(np.int64)))],
-                    names=["id", "shingles"])
+                                              pa.array(hashes.view(np.int64))),
+                     pa.array(np.diff(bounds)), _lists(_odd_sketches(hashes, bounds, keys))],
+                    names=["id", "shingles", "n", "sketch"])
 
     return run
 
@@ -119,9 +135,9 @@ def _differing(left: str, right: str) -> Column:
     return sum((F.bit_count(F.get(left, i).bitwiseXOR(F.get(right, i))) for i in range(SKETCH_LONGS)), F.lit(0))
 
 
-def _screened(pairs: DataFrame, sketches: DataFrame, plan: NearDuplicates) -> DataFrame:
+def _screened(pairs: DataFrame, sets: DataFrame, plan: NearDuplicates) -> DataFrame:
     """The pairs ``(a, b)`` that sizes and sketches allow, with ``apart``, their differing bits."""
-    left, right = (sketches.select(F.col("id").alias(x), F.col("n").alias(f"n_{x}"), F.col("sketch").alias(f"s_{x}"))
+    left, right = (sets.select(F.col("id").alias(x), F.col("n").alias(f"n_{x}"), F.col("sketch").alias(f"s_{x}"))
                    for x in "ab")
     return pairs.join(left, "a").join(right, "b") \
         .where(F.least("n_a", "n_b") * 100 >= F.greatest("n_a", "n_b") * plan.percent) \
@@ -139,10 +155,10 @@ def _confirmed(pairs: DataFrame, sets: DataFrame, plan: NearDuplicates) -> DataF
         .select("a", "b"), "confirmed-links")
 
 
-def _prefixes(last: np.ndarray, percent: int):
+def _prefixes(common: np.ndarray, times: np.ndarray, percent: int):
     """Arrow task: the shingles of which similar sets must share one.
 
-    Sets are ordered by hash, with the shingles in ``last`` at the end.  Of two
+    Sets are ordered by how common their shingles are, then by hash.  Of two
     similar enough sets, each has a shingle of the other among its first ones,
     as many as it may lack and one more.
     """
@@ -152,9 +168,9 @@ def _prefixes(last: np.ndarray, percent: int):
             ids, keys = [], []
             for id_, shingles in zip(batch.column(0).to_pylist(), batch.column(1)):
                 own = shingles.values.to_numpy()
-                place = np.minimum(np.searchsorted(last, own), max(len(last) - 1, 0))
-                late = last[place] == own if len(last) else np.zeros(len(own), bool)
-                own = np.concatenate([own[~late], own[late]])[:len(own) + 1 - -(-len(own) * percent // 100)]
+                place = np.minimum(np.searchsorted(common, own), max(len(common) - 1, 0))
+                known = np.where(common[place] == own, times[place], 0) if len(common) else np.zeros(len(own))
+                own = own[np.lexsort((own, known))][:len(own) + 1 - -(-len(own) * percent // 100)]
                 ids.append(np.full(len(own), id_))
                 keys.append(own)
             yield pa.RecordBatch.from_arrays(
@@ -169,11 +185,11 @@ def _pairs_between_groups(left: DataFrame, sets: DataFrame, plan: NearDuplicates
     Shingles that many of the sets share, such as those of a common passage, come
     last in the order, so they bring no pair together unless there is little else.
     """
-    sets = sets.join(left, "id", "left_semi")
-    n = left.count()
-    frequent = sets.select(F.explode("shingles").alias("shingle")).groupBy("shingle").agg(F.count("*").alias("n")) \
-        .where(F.col("n") > max(8, n * FREQUENT_SHARE)).select("shingle").toArrow().column(0).to_numpy()
-    rare = sets.mapInArrow(_prefixes(np.sort(frequent), plan.percent), "id long, bucket long").join(left, "id")
+    sets = sets.join(left, "id", "left_semi").select("id", "shingles")
+    common = sets.select(F.explode("shingles").alias("shingle")).groupBy("shingle").agg(F.count("*").alias("n")) \
+        .where("n > 4").orderBy(F.desc("n"), "shingle").limit(SHARED_SHINGLES).toArrow().sort_by("shingle")
+    rare = sets.mapInArrow(_prefixes(common.column(0).to_numpy(), common.column(1).to_numpy(), plan.percent),
+                           "id long, bucket long").join(left, "id")
     sizes = rare.groupBy("bucket", "part").agg(F.count("*").alias("size"))
     main = sizes.groupBy("bucket").agg(F.max(F.struct("size", "part"))["part"].alias("main"), F.count("*").alias("parts")) \
         .where("parts > 1")
@@ -213,8 +229,8 @@ def near_duplicate_groups(docs: DataFrame, plan: NearDuplicates = NearDuplicates
     """
     texts = docs.select(F.col("doc_id").cast("long").alias("doc_id"), F.col("text").cast("string").alias("text"))
     signed = stored(texts.mapInArrow(
-        _signatures(plan), "doc_id long, n_shingles long, key1 long, key2 long, bands array<long>, "
-                           "sketch array<long>"), "signatures")
+        _signatures(plan), "doc_id long, n_shingles long, key1 long, key2 long, bands array<long>"),
+                    "signatures")
     key = ["n_shingles", "key1", "key2"]
     classes = stored(signed.where("n_shingles > 0").groupBy(*key).agg(F.min("doc_id").alias("class_id")),
                      "set-classes")
@@ -223,17 +239,16 @@ def near_duplicate_groups(docs: DataFrame, plan: NearDuplicates = NearDuplicates
     crowded = buckets.groupBy("bucket").agg(F.min("id").alias("low"), F.max("id").alias("high")) \
         .where("low < high").select("bucket")
     shared = stored(buckets.join(crowded, "bucket").distinct(), "shared-buckets")
-    sketches = stored(heads.select(F.col("doc_id").alias("id"), F.col("n_shingles").alias("n"), "sketch")
-                      .join(shared.select("id").distinct(), "id", "left_semi").dropDuplicates(["id"]), "sketches")
-    sets = stored(texts.join(sketches, texts.doc_id == sketches.id, "left_semi")
-                  .mapInArrow(_shingle_sets(plan.width), "id long, shingles array<long>"), "shingle-sets")
+    near = stored(shared.select("id").distinct(), "near-ids")
+    sets = stored(texts.join(near, texts.doc_id == near.id, "left_semi").mapInArrow(
+        _shingle_sets(plan), "id long, shingles array<long>, n long, sketch array<long>"), "shingle-sets")
 
     links = docs.sparkSession.createDataFrame([], "a long, b long")
     found = docs.sparkSession.createDataFrame([], "id long, component_id long")
     for round_ in range(ROUNDS):
         split = _split_buckets(shared, found, round_)
         spokes = split.where("part <> hub.part").select("part", F.col("id").alias("a"), F.col("hub.id").alias("b")).distinct()
-        nearest = _screened(spokes, sketches, plan).groupBy("part").agg(F.min(F.struct("apart", "a", "b")).alias("p"))
+        nearest = _screened(spokes, sets, plan).groupBy("part").agg(F.min(F.struct("apart", "a", "b")).alias("p"))
         new = _confirmed(nearest.select("p.a", "p.b"), sets, plan)
         if new.isEmpty():
             break
@@ -242,7 +257,7 @@ def near_duplicate_groups(docs: DataFrame, plan: NearDuplicates = NearDuplicates
 
     split = _split_buckets(shared, found, ROUNDS)
     rest = _pairs_between_groups(stored(split.select("id", "part").distinct(), "groups-apart"), sets, plan)
-    links = links.unionAll(_confirmed(_screened(rest, sketches, plan).select("a", "b"), sets, plan))
+    links = links.unionAll(_confirmed(_screened(rest, sets, plan).select("a", "b"), sets, plan))
 
     found = connected_components(links)
     groups = classes.join(found, classes.class_id == found.id, "left") \
