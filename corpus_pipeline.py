@@ -16,7 +16,7 @@ from pennant.tables import load_table
 
 def keep_good_quality(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Documents that the quality classifier accepts."""
-    model = quality.fit_quality(queries.quality_examples(docs, load_table(spark, sf_dir, "labels")))
+    model = queries.fit_quality(docs, load_table(spark, sf_dir, "labels"))
     return docs.where(quality.quality_score(docs.text, model) >= queries.GOOD_FROM)
 
 

@@ -88,15 +88,19 @@ def _averages(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
                 names=["quality", "buckets", "shares"])
 
 
-def fit_quality(labelled: DataFrame, sample_rows: int = 4000, dims: int = 8, epochs: int = 10,
+def fit_quality(docs: DataFrame, labels: DataFrame, sample_rows: int = 2000, dims: int = 8, epochs: int = 10,
                 rate: float = 0.5, seed: int = 3) -> QualityModel:
-    """Train on ``text`` and ``quality`` (0 or 1) of at most ``sample_rows`` rows, chosen by hash.
+    """Train on documents (``doc_id, text``) with a ``quality`` of 0 or 1 in ``labels``.
 
-    Without labelled rows of both classes every text scores the share of good
-    ones, or one half.
+    At most ``sample_rows`` labels are used, chosen by a hash of ``doc_id``.
+    Without labelled documents of both classes every text scores the share of
+    good ones, or one half.
     """
-    rows = labelled.where("quality is not null").orderBy(F.xxhash64("doc_id"), "doc_id").limit(sample_rows) \
-        .select(F.col("quality").cast("int").alias("quality"), "text")
+    sample = labels.where("quality is not null").dropDuplicates(["doc_id"]) \
+        .orderBy(F.xxhash64("doc_id"), "doc_id").limit(sample_rows) \
+        .select(F.col("doc_id").alias("label_doc"), F.col("quality").cast("int").alias("quality"))
+    # the sample is bounded, so it goes to the documents
+    rows = docs.join(F.broadcast(sample), F.col("doc_id") == F.col("label_doc")).select("quality", "text")
     table = rows.mapInArrow(_averages, "quality int, buckets array<int>, shares array<float>").toArrow()
     labels = table.column("quality").to_numpy()
     n_good, n = int((labels == 1).sum()), len(labels)

@@ -30,9 +30,9 @@ def _with_label(docs: DataFrame, labels: DataFrame, label: str, rows: Column) ->
     return docs.where(rows).select("doc_id", "text").join(labels, "doc_id")
 
 
-def quality_examples(docs: DataFrame, labels: DataFrame) -> DataFrame:
-    """Labelled documents to train the quality classifier on; a quarter is held out."""
-    return _with_label(docs, labels, "quality", _remainder(4) != 2)
+def fit_quality(docs: DataFrame, labels: DataFrame) -> quality.QualityModel:
+    """The quality classifier; a quarter of the labels is held out."""
+    return quality.fit_quality(docs, labels.where(_remainder(4) != 2))
 
 
 def find_near_duplicates(spark: SparkSession, tables_dir: str) -> DataFrame:
@@ -53,7 +53,7 @@ def rate_toxicity(spark: SparkSession, tables_dir: str) -> DataFrame:
 def rate_quality(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Quality of every document, by embeddings trained on three quarters of the labelled ones."""
     docs = _documents(spark, tables_dir)
-    model = quality.fit_quality(quality_examples(docs, load_table(spark, tables_dir, "labels")))
+    model = fit_quality(docs, load_table(spark, tables_dir, "labels"))
     return docs.withColumn("score", quality.quality_score(F.col("text"), model)).select(
         "doc_id", (_remainder(4) == 2).alias("held_out"), "score",
         (F.col("score") >= GOOD_FROM).cast("int").alias("predicted"))
