@@ -22,3 +22,12 @@ def require_new_folder(spark: SparkSession, path: str) -> None:
     """Fail when the output folder already exists."""
     if path_exists(spark, path):
         raise FileExistsError(f"output folder already exists: {path}")
+
+
+def committed_folder(spark: SparkSession, path: str) -> str | None:
+    """The first folder within ``path``, by name, that Spark finished writing."""
+    jpath, fs = hadoop_path(spark, path)
+    if not fs.exists(jpath):
+        return None
+    folders = sorted(s.getPath().toString() for s in fs.listStatus(jpath) if s.isDirectory())
+    return next((f for f in folders if path_exists(spark, f"{f}/_SUCCESS")), None)

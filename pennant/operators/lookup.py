@@ -8,22 +8,22 @@ on.
 
 Both names are looked up in one table, :class:`TeamLookup`: raw name to
 renamed name and the renamed team's area, built from the dictionaries alone.
-The dictionaries grow with the archive, so a lookup is broadcast only after
-its size is checked: :meth:`TeamLookup.store` writes the reduced table once to
-the shared checkpoint folder and counts its rows, and only a table within
-``BROADCAST_MAX_ROWS`` is broadcast.  A larger one is joined with a shuffle
-join, where adaptive execution splits the partitions of a hot team name.  An
-unstored lookup leaves the choice to Spark's own size estimate.
+The dictionaries grow with the archive, so no join hint is set: Spark compares
+the size of the lookup in bytes with its broadcast threshold.
+:meth:`TeamLookup.store` writes the reduced table once to the shared checkpoint
+folder, which makes that size a measured one.  A larger lookup is joined with a
+shuffle join, where adaptive execution splits the partitions of a hot team name.
 """
 
 from __future__ import annotations
 
+import uuid
 from collections.abc import Sequence
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from pennant.files import path_exists
+from pennant.files import committed_folder
 from pennant.session import fresh_folder
 
 from pennant.functions.sql_parts import ALIASES_CTE, AREAS_CTE, RECORDS_CTE, with_parts
@@ -31,10 +31,6 @@ from pennant.operators.dictionaries import current_aliases, team_areas
 
 DEFAULT_SINCE = 1970
 
-# Most rows a stored name lookup may hold and still be broadcast to every task
-# (a row is a name, its new name and an area: well under 200 bytes).
-BROADCAST_MAX_ROWS = 2_000_000
-
 
 def _rename_column(df: DataFrame, lookup: DataFrame, column: str) -> DataFrame:
     old, new = f"_old_{column}", f"_new_{column}"
@@ -120,38 +116,36 @@ def champion_lookup(aliases: DataFrame, areas: DataFrame | None) -> DataFrame:
 class TeamLookup:
     """Raw name -> ``renamed`` name and ``renamed_area``, ready to join to finals."""
 
-    def __init__(self, table: DataFrame, broadcast: bool):
+    def __init__(self, table: DataFrame):
         self.table = table
-        self.broadcast = broadcast
 
     @classmethod
     def of(cls, aliases: DataFrame, areas: DataFrame) -> "TeamLookup":
         """An unstored lookup; Spark's size estimate picks the join."""
-        return cls(champion_lookup(aliases, areas), False)
+        return cls(champion_lookup(aliases, areas))
 
     @classmethod
-    def store(cls, aliases: DataFrame, areas: DataFrame | None, folder: str | None = None,
-              max_broadcast_rows: int = BROADCAST_MAX_ROWS) -> "TeamLookup":
-        """Write the lookup once (to ``folder`` or a new checkpoint subfolder) and size it.
+    def store(cls, aliases: DataFrame, areas: DataFrame | None, folder: str | None = None) -> "TeamLookup":
+        """Write the lookup once, to a new folder within ``folder`` or the checkpoint folder.
 
-        A folder already committed by an earlier run is read as it is, so a
-        restarted stream keeps the lookup it started with.
+        What an earlier run committed in ``folder`` is read as it is, so a
+        restarted stream keeps the lookup it started with; what it left
+        half-written is ignored.
         """
         spark = aliases.sparkSession
-        path = folder or fresh_folder(spark, "team-lookup")
-        if not path_exists(spark, f"{path}/_SUCCESS"):
+        path = committed_folder(spark, folder) if folder else None
+        if path is None:
+            path = f"{folder.rstrip('/')}/{uuid.uuid4().hex}" if folder else fresh_folder(spark, "team-lookup")
             champion_lookup(aliases, areas).write.mode("errorifexists").parquet(path)
-        table = spark.read.parquet(path)
-        return cls(table, table.count() <= max_broadcast_rows)
+        return cls(spark.read.parquet(path))
 
     def side(self, prefix: str) -> DataFrame:
-        """The lookup with prefixed column names, broadcast when its size allows."""
-        side = self.table.select(
+        """The lookup with prefixed column names."""
+        return self.table.select(
             F.col("name").alias(f"{prefix}name"),
             F.col("renamed").alias(f"{prefix}renamed"),
             F.col("renamed_area").alias(f"{prefix}area"),
         )
-        return F.broadcast(side) if self.broadcast else side
 
 
 def rename_and_tag(df: DataFrame, aliases: DataFrame, areas: DataFrame,

@@ -17,25 +17,50 @@ from pennant.functions.text import drop_trailing_commas, field, is_blank, split_
 VERSION_COLUMNS = ("date_range", "champion", "score", "runner_up", "mvp")
 
 
-def season_coverage(finals: DataFrame) -> DataFrame:
-    """Per source file: first and last year, seasons present, missing years, lines held.
+MOST_LISTED_YEARS = 1_000_000
 
-    ``finals`` holds the valid parsed lines (``src_file``, ``year``).
-    """
+
+def _with_gaps(finals: DataFrame) -> DataFrame:
+    """Per source file its years in order, the gaps between them, and the lines held."""
     per_year = finals.groupBy("src_file", "year").agg(F.count(F.lit(1)).alias("_n"))
     per_file = per_year.groupBy("src_file").agg(
-        F.min("year").alias("first_year"),
-        F.max("year").alias("last_year"),
-        F.count(F.lit(1)).cast("int").alias("n_seasons"),
-        F.collect_list("year").alias("_years"),
+        F.array_sort(F.collect_list("year")).alias("_years"),
         F.sum("_n").cast("bigint").alias("n_lines"),
     )
-    missing = F.array_sort(
-        F.array_except(F.sequence(F.col("first_year"), F.col("last_year")), F.col("_years"))
-    )
-    return per_file.select(
-        "src_file", "first_year", "last_year", "n_seasons",
-        missing.alias("missing_years"), "n_lines",
+    around = F.arrays_zip(F.slice("_years", 1, F.size("_years") - 1).alias("before"),
+                          F.slice("_years", 2, F.size("_years")).alias("after"))
+    gaps = F.transform(F.filter(around, lambda g: g["after"].cast("bigint") - g["before"] > 1),
+                       lambda g: F.struct((g["before"] + 1).alias("first"), (g["after"] - 1).alias("last")))
+    return per_file.withColumn("_gaps", gaps)
+
+
+def season_gaps(finals: DataFrame) -> DataFrame:
+    """Each stretch of missing years of a source file, by its first and last year.
+
+    The result depends on the years that are there, not on how far apart they lie.
+    """
+    return _with_gaps(finals).select("src_file", F.explode("_gaps").alias("g")).select(
+        "src_file", F.col("g.first").alias("first_missing"), F.col("g.last").alias("last_missing"),
+        (F.col("g.last").cast("bigint") - F.col("g.first") + 1).alias("n_missing"))
+
+
+def season_coverage(finals: DataFrame) -> DataFrame:
+    """Per source file: first and last year, seasons present, missing years, lines held.
+
+    ``finals`` holds the valid parsed lines (``src_file``, ``year``).  A file
+    whose missing years are more than ``MOST_LISTED_YEARS`` in one stretch, as
+    after a mistyped year, fails the job; ``season_gaps`` shows such files.
+    """
+    def listed(gap):
+        size = gap["last"].cast("bigint") - gap["first"]
+        return F.when(size < MOST_LISTED_YEARS, F.sequence(gap["first"], gap["last"])).otherwise(
+            F.raise_error(F.concat_ws(" ", F.lit("too many missing years in"), "src_file", F.lit("between"),
+                                      gap["first"] - 1, F.lit("and"), gap["last"] + 1)))
+
+    return _with_gaps(finals).select(
+        "src_file", F.array_min("_years").alias("first_year"), F.array_max("_years").alias("last_year"),
+        F.size("_years").alias("n_seasons"),
+        F.flatten(F.transform("_gaps", listed)).alias("missing_years"), "n_lines",
     )
 
 

@@ -9,7 +9,7 @@ renamed, which keeps the lookup joins at dictionary size.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from pennant.functions.sql_parts import ALIASES_CTE, AREAS_CTE, FINALS_CTE, RECORDS_CTE, with_parts
@@ -191,6 +191,17 @@ GROUP BY r.champion
 """
 
 
+def title_leaders(counts: DataFrame, k: int = 10) -> DataFrame:
+    """``area, rank, champion, titles``: each area's teams with a rank of at most ``k``.
+
+    ``counts`` has one row per champion and area.  Level teams share a rank, so
+    more than ``k`` may be listed; untagged titles are a list of their own.
+    """
+    order = Window.partitionBy("area").orderBy(F.desc("titles"))
+    return counts.where(F.col("champion").isNotNull()).withColumn("rank", F.rank().over(order)) \
+        .where(F.col("rank") <= k).select("area", "rank", "champion", "titles")
+
+
 def titles_per_decade(records: DataFrame, aliases: DataFrame) -> DataFrame:
     """Titles per decade (``1970`` for 1970-1979) and renamed champion, each record once.
 

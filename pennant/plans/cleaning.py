@@ -17,17 +17,16 @@ from pyspark.sql import functions as F
 
 from pennant.operators.lookup import DEFAULT_SINCE, TeamLookup, rename_and_tag
 from pennant.files import require_new_folder
-from pennant.sinks.text import write_lines
+from pennant.sinks.text import cleaned_line, write_lines
 from pennant.sources.finals import classify_final_lines
 from pennant.functions.sql_parts import ALIASES_CTE, AREAS_CTE, CLEAN_LINES_CTE, FINALS_CTE, with_parts
-from pennant.functions.text import join_fields
 
 CLEAN, QUARANTINED = "clean", "quarantined"
 
 
 def cleaned_text() -> F.Column:
-    """The cleaned line of a renamed and tagged finals row."""
-    return join_fields(*[F.col(c) for c in
+    """The cleaned line of a renamed and tagged finals row; a comma or line break in a value fails."""
+    return cleaned_line([(F.col(c), c) for c in
                          ("year", "date_range", "champion", "score", "runner_up", "mvp", "area")])
 
 

@@ -78,6 +78,11 @@ def run_season_coverage(spark: SparkSession, tables_dir: str) -> DataFrame:
     return profiles.season_coverage(_valid(spark, tables_dir))
 
 
+def run_season_gaps(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Each stretch of missing seasons of an archive file, however long."""
+    return profiles.season_gaps(_valid(spark, tables_dir))
+
+
 def run_repeated_deliveries(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Archive lines delivered more than once at the same place of the same file."""
     return profiles.repeated_deliveries(_t(spark, tables_dir, "final_lines"))
@@ -249,6 +254,11 @@ def run_titles_by_competition(spark: SparkSession, tables_dir: str) -> DataFrame
                                        _t(spark, tables_dir, "areas"))
 
 
+def run_title_leaders(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """The ten teams with the most titles in each area, level ones included."""
+    return teams.title_leaders(run_count_titles(spark, tables_dir))
+
+
 def run_titles_per_decade(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Titles per renamed team and decade, each record once, to follow dynasties across renames."""
     return teams.titles_per_decade(_records(spark, tables_dir), _t(spark, tables_dir, "aliases"))

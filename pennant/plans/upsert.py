@@ -1,12 +1,12 @@
-"""Keyed tables kept as numbered versions, merged by "newest wins".
-
-A merge never edits files in place: it reads the current version, combines
-it with the incoming rows, keeps one row per key by the largest ordering
-struct and writes the next version beside it.  Combining is a grouped ``max``
-with a partial step, so a key delivered many times is reduced inside each
-task.  Re-applying the same rows, in any batches or order, gives the same
-table, which is what makes replays after a failure harmless.  A version
-counts only once Spark has committed it (its ``_SUCCESS`` marker exists).
+"""Keyed tables kept as numbered merges, of which the newest row per key wins.
+
+A merge writes only its own batch, one row per key, beside the earlier ones;
+reading picks the row with the largest ordering struct per key.  Both are a
+grouped ``max`` with a partial step, so a key delivered many times is reduced
+inside each task.  Re-applying the same rows, in any batches or order, gives
+the same table, which is what makes replays after a failure harmless.  Now and
+then ``compact`` writes the whole table once, so that reading stays cheap.  A
+folder counts only once Spark has committed it (its ``_SUCCESS`` marker exists).
 """
 
 from __future__ import annotations
@@ -17,80 +17,94 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from pennant.functions.sql_parts import ALIASES_CTE, AREAS_CTE, CLEAN_LINES_CTE, FINALS_CTE, with_parts
+from pennant.files import hadoop_path, path_exists
 from pennant.operators.lookup import DEFAULT_SINCE, TeamLookup
 from pennant.plans.cleaning import clean_valid_lines
+from pennant.session import fresh_folder
 from pennant.sources.finals import classify_final_lines
 
-VERSION_PREFIX = "v-"
+MERGE_PREFIX, WHOLE_PREFIX = "v-", "whole-"
 
 
 class VersionedTable:
-    """A keyed Parquet table stored as ``<root>/v-000001``, ``<root>/v-000002``, ..."""
+    """A keyed Parquet table of merges ``<root>/v-000001``, ... and whole states ``<root>/whole-000007``.
+
+    A whole state holds everything that was merged up to its number.  ``schema``
+    lists the columns with their types, ``order`` those that decide what is newest.
+    """
 
     def __init__(self, spark: SparkSession, root: str, keys: Sequence[str],
-                 order: Sequence[str], columns: Sequence[str]):
+                 order: Sequence[str], schema: str):
         self.spark = spark
         self.root = root.rstrip("/")
         self.keys = list(keys)
         self.order = list(order)
-        self.columns = list(columns)
-
-    def _fs(self):
-        jvm = self.spark.sparkContext._jvm
-        path = jvm.org.apache.hadoop.fs.Path(self.root)
-        return jvm, path, path.getFileSystem(self.spark.sparkContext._jsc.hadoopConfiguration())
+        self.schema = schema
+        self.columns = [part.split()[0] for part in schema.split(",")]
+        self._written: set[str] = set()
+
+    def _folders(self, prefix: str, committed: bool = True) -> dict[int, str]:
+        """Folders of one kind by number."""
+        path, fs = hadoop_path(self.spark, self.root)
+        if not fs.exists(path):
+            return {}
+        names = [s.getPath().getName() for s in fs.listStatus(path) if s.isDirectory()]
+        return {int(n[len(prefix):]): f"{self.root}/{n}" for n in names if n.startswith(prefix)
+                and (not committed or path_exists(self.spark, f"{self.root}/{n}/_SUCCESS"))}
 
     def current_version(self) -> int:
-        """The newest committed version number, 0 when there is none."""
-        jvm, root, fs = self._fs()
-        if not fs.exists(root):
-            return 0
-        best = 0
-        for status in fs.listStatus(root):
-            name = status.getPath().getName()
-            if status.isDirectory() and name.startswith(VERSION_PREFIX):
-                marker = jvm.org.apache.hadoop.fs.Path(status.getPath(), "_SUCCESS")
-                if fs.exists(marker):
-                    best = max(best, int(name[len(VERSION_PREFIX):]))
-        return best
-
-    def _next_version(self) -> int:
-        """One past every version folder, committed or left half-written by a failure."""
-        _, root, fs = self._fs()
-        if not fs.exists(root):
-            return 1
-        numbers = [int(s.getPath().getName()[len(VERSION_PREFIX):]) for s in fs.listStatus(root)
-                   if s.isDirectory() and s.getPath().getName().startswith(VERSION_PREFIX)]
-        return max(numbers, default=0) + 1
-
-    def _path(self, version: int) -> str:
-        return f"{self.root}/{VERSION_PREFIX}{version:06d}"
+        """The number of the newest committed merge, 0 when there is none."""
+        return max([*self._folders(MERGE_PREFIX), *self._folders(WHOLE_PREFIX)], default=0)
 
-    def read(self) -> DataFrame:
-        """The newest committed version (an empty table when nothing is committed)."""
-        version = self.current_version()
-        if version == 0:
-            raise FileNotFoundError(f"no committed version under {self.root}")
-        return self.spark.read.parquet(self._path(version)).select(*self.columns)
-
-    def merge(self, rows: DataFrame) -> int:
-        """Merge ``rows`` (same columns) into a new version; returns its number."""
-        version = self.current_version()
-        incoming = rows.select(*self.columns)
-        combined = incoming if version == 0 else self.read().unionByName(incoming)
+    def _newest(self, rows: DataFrame) -> DataFrame:
         others = [c for c in self.columns if c not in self.keys]
         ordered = self.order + [c for c in others if c not in self.order]
         pick = F.max(F.struct(*[F.col(c).alias(c) for c in ordered])).alias("_p")
-        merged = combined.groupBy(*self.keys).agg(pick).select(
-            *self.keys, *[F.col(f"_p.{c}").alias(c) for c in others]
-        ).select(*self.columns)
-        target = self._next_version()
-        merged.write.mode("errorifexists").parquet(self._path(target))
-        return target
+        return rows.groupBy(*self.keys).agg(pick).select(
+            *self.keys, *[F.col(f"_p.{c}").alias(c) for c in others]).select(*self.columns)
+
+    def read(self) -> DataFrame:
+        """One row per key; an empty table when nothing is committed."""
+        whole = self._folders(WHOLE_PREFIX)
+        upto = max(whole, default=0)
+        paths = [whole[upto]] if whole else []
+        paths += [path for number, path in sorted(self._folders(MERGE_PREFIX).items()) if number > upto]
+        if not paths:
+            return self.spark.createDataFrame([], self.schema)
+        return self._newest(self.spark.read.schema(self.schema).parquet(*paths))
+
+    def _write(self, rows: DataFrame, path: str) -> None:
+        rows.write.mode("errorifexists").parquet(path)
+        self._written.add(path)
+
+    def merge(self, rows: DataFrame) -> int:
+        """Add the newest row per key of ``rows`` (same columns); returns the merge's number."""
+        taken = [*self._folders(MERGE_PREFIX, committed=False), *self._folders(WHOLE_PREFIX, committed=False)]
+        number = max(taken, default=0) + 1
+        self._write(self._newest(rows.select(*self.columns)), f"{self.root}/{MERGE_PREFIX}{number:06d}")
+        return number
+
+    def compact(self) -> None:
+        """Write the whole table once, then remove the superseded folders that this object wrote.
+
+        Folders of earlier runs are no longer read but stay.  Readers that
+        started before must have finished.
+        """
+        upto = self.current_version()
+        if not upto or upto in self._folders(WHOLE_PREFIX):
+            return
+        path = f"{self.root}/{WHOLE_PREFIX}{upto:06d}"
+        if path_exists(self.spark, path):
+            raise FileExistsError(f"an interrupted compaction left {path}; merge again before compacting")
+        self._write(self.read(), path)
+        for old in sorted(self._written - {path}):
+            jpath, fs = hadoop_path(self.spark, old)
+            fs.delete(jpath, True)
+            self._written.discard(old)
 
 
-CLEANED_COLUMNS = ("src_file", "year", "line_id", "arrived_at", "line")
-QUARANTINE_COLUMNS = ("line_id", "src_file", "line_no", "arrived_at", "line", "reason")
+CLEANED_SCHEMA = "src_file string, year int, line_id bigint, arrived_at timestamp, line string"
+QUARANTINE_SCHEMA = "line_id bigint, src_file string, line_no int, arrived_at timestamp, line string, reason string"
 
 
 class CleanedTable:
@@ -103,9 +117,9 @@ class CleanedTable:
 
     def __init__(self, spark: SparkSession, root: str):
         self.table = VersionedTable(spark, f"{root.rstrip('/')}/table", ["src_file", "year"],
-                                    ["arrived_at", "line_id"], CLEANED_COLUMNS)
+                                    ["arrived_at", "line_id"], CLEANED_SCHEMA)
         self.quarantine = VersionedTable(spark, f"{root.rstrip('/')}/quarantine", ["line_id"],
-                                         ["arrived_at"], QUARANTINE_COLUMNS)
+                                         ["arrived_at"], QUARANTINE_SCHEMA)
 
     def merge(self, lines: DataFrame, aliases: DataFrame, areas: DataFrame,
               since: int = DEFAULT_SINCE, lookup: TeamLookup | None = None) -> None:
@@ -114,21 +128,20 @@ class CleanedTable:
         Without a ``lookup`` the dictionaries are reduced and stored for this
         merge alone.
         """
-        # The batch feeds two merges; it is parsed once and kept for both (a cache
-        # with its lineage, so a lost executor recomputes its part).
-        classified = classify_final_lines(lines).where(
-            F.col("reason").isNull() | (F.col("reason") != "blank")
-        ).persist()
-        try:
-            bad = classified.where(F.col("reason").isNotNull()).select(*QUARANTINE_COLUMNS)
-            self.quarantine.merge(bad)
-            lookup = lookup or TeamLookup.store(aliases, areas)
-            clean = clean_valid_lines(classified, aliases, areas, since, lookup).select(
-                "src_file", "year", "line_id", "arrived_at", F.col("clean_line").alias("line")
-            )
-            self.table.merge(clean)
-        finally:
-            classified.unpersist()
+        # the batch feeds two merges; it is parsed once, into the shared checkpoint folder
+        path = fresh_folder(self.table.spark, "parsed-batch")
+        classify_final_lines(lines).where(F.col("reason").isNull() | (F.col("reason") != "blank")) \
+            .write.parquet(path)
+        classified = self.table.spark.read.parquet(path)
+        self.quarantine.merge(classified.where(F.col("reason").isNotNull()))
+        lookup = lookup or TeamLookup.store(aliases, areas)
+        self.table.merge(clean_valid_lines(classified, aliases, areas, since, lookup).select(
+            "src_file", "year", "line_id", "arrived_at", F.col("clean_line").alias("line")))
+
+    def compact(self) -> None:
+        """Write the table and its quarantine whole; see ``VersionedTable.compact``."""
+        self.table.compact()
+        self.quarantine.compact()
 
     def read(self) -> DataFrame:
         """The cleaned table as last committed: one row per (src_file, year)."""

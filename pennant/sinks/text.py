@@ -89,6 +89,10 @@ def write_named(numbered: DataFrame, path: str, route_col: str = "route",
                 line_sep: str = "\n") -> DataFrame:
     """Write each route into one named file; every file exists, empty ones included.
 
+    A route without a name fails the job before any file is published, and so
+    does a file that cannot be moved into place; what was written then stays in
+    the folder's ``_parts``.
+
     ``line_sep`` ends every line (a newline by default; ``"\n "`` indents every
     line after the first, for readers that expect that layout).
 
@@ -101,8 +105,11 @@ def write_named(numbered: DataFrame, path: str, route_col: str = "route",
     names = names or ROUTE_FILES
     require_new_folder(spark, path)
     staging = path.rstrip("/") + "/_parts"
+    route = F.col(route_col)
+    named = F.when(route.isin(list(names)), route).otherwise(F.raise_error(F.concat(
+        F.lit("no file name for route "), F.coalesce(route.cast("string"), F.lit("null")))))
     lines = numbered.select(
-        F.col(route_col).alias("route"),
+        named.cast("int").alias("route"),
         "pos",
         "key_text",
         F.concat(F.col("key_text"), F.lit(separator), F.col("titles").cast("string")).alias("line"),
@@ -127,7 +134,8 @@ def write_named(numbered: DataFrame, path: str, route_col: str = "route",
                 key=lambda p: p.getName(),
             )
         if len(parts) == 1:
-            fs.rename(parts[0], target)
+            if not fs.rename(parts[0], target):
+                raise OSError(f"could not move {parts[0]} to {target}")
         elif not parts:
             fs.create(target, False).close()
         else:

@@ -32,10 +32,13 @@ from pennant.plans.cleaning import quarantine_status
 from pennant.plans.upsert import CleanedTable, VersionedTable
 from pennant.sources.finals import valid_finals
 
+# Most files that one micro-batch takes in.
+FILES_PER_BATCH = 1000
+
 FINAL_LINES_SCHEMA = "line_id bigint, src_file string, line_no int, arrived_at timestamp, line string"
 
 
-def read_arrivals(spark: SparkSession, landing: str, files_per_batch: int = 1) -> DataFrame:
+def read_arrivals(spark: SparkSession, landing: str, files_per_batch: int = FILES_PER_BATCH) -> DataFrame:
     """The landing folder as a stream of archive lines, oldest files first."""
     return (
         spark.readStream.schema(FINAL_LINES_SCHEMA)
@@ -55,7 +58,7 @@ def _trigger(writer, once: bool):
 
 def clean_stream(spark: SparkSession, landing: str, output: str, checkpoint: str,
                  aliases: DataFrame, areas: DataFrame, since: int = DEFAULT_SINCE,
-                 available_now: bool = True, files_per_batch: int = 1) -> StreamingQuery:
+                 available_now: bool = True, files_per_batch: int = FILES_PER_BATCH) -> StreamingQuery:
     """Start cleaning arriving lines into ``output`` (status-partitioned Parquet)."""
     lookup = stored_lookup(aliases, areas, checkpoint)
     status = quarantine_status(read_arrivals(spark, landing, files_per_batch), aliases, areas,
@@ -78,13 +81,13 @@ def read_clean_stream(spark: SparkSession, output: str) -> DataFrame:
 def counts_table(spark: SparkSession, root: str) -> VersionedTable:
     """The published running counts, newest micro-batch winning per key."""
     return VersionedTable(spark, root, ["champion", "area"], ["epoch"],
-                          ["champion", "area", "titles", "epoch"])
+                          "champion string, area string, titles bigint, epoch bigint")
 
 
 def titles_stream(spark: SparkSession, landing: str, counts_root: str, checkpoint: str,
                   aliases: DataFrame, areas: DataFrame, since: int | None = None,
                   tag_since: int = DEFAULT_SINCE, available_now: bool = True,
-                  files_per_batch: int = 1) -> StreamingQuery:
+                  files_per_batch: int = FILES_PER_BATCH) -> StreamingQuery:
     """Start keeping running title counts of valid arriving lines (from ``since`` on)."""
     lookup = stored_lookup(aliases, areas, checkpoint)
     finals = valid_finals(read_arrivals(spark, landing, files_per_batch))
@@ -115,7 +118,7 @@ def read_titles_stream(spark: SparkSession, counts_root: str) -> DataFrame:
 
 def upsert_stream(spark: SparkSession, landing: str, table_root: str, checkpoint: str,
                   aliases: DataFrame, areas: DataFrame, since: int = DEFAULT_SINCE,
-                  available_now: bool = True, files_per_batch: int = 1) -> StreamingQuery:
+                  available_now: bool = True, files_per_batch: int = FILES_PER_BATCH) -> StreamingQuery:
     """Start merging arriving lines into the keyed cleaned table at ``table_root``."""
     lookup = stored_lookup(aliases, areas, checkpoint)
     table = CleanedTable(spark, table_root)

@@ -39,10 +39,12 @@ def test_cleaning_has_no_python(spark, sf_small):
 
 
 def test_last_delivery_is_a_partial_aggregate_not_a_window(spark, sf_small):
-    for job in (runs.run_latest_finals, runs.run_conflicting_seasons, runs.run_season_coverage):
+    for job in (runs.run_latest_finals, runs.run_conflicting_seasons):
         plan = _plan(job(spark, sf_small))
         assert "partial_max" in plan, job.__name__
         assert "Window" not in plan, job.__name__
+    plan = _plan(runs.run_season_coverage(spark, sf_small))
+    assert "partial_count" in plan and "Window" not in plan
 
 
 def test_record_copies_are_dropped_by_a_keys_only_hash_aggregate(spark, sf_small):

@@ -36,8 +36,7 @@ def test_hot_team_is_split_on_the_shuffle_join_path(spark):
     try:
         for key, value in SKEW_SETTINGS.items():
             spark.conf.set(key, value)
-        shuffled_lookup = TeamLookup.store(aliases, areas, max_broadcast_rows=0)
-        assert not shuffled_lookup.broadcast
+        shuffled_lookup = TeamLookup.store(aliases, areas)
         joined = rename_and_tag(finals, aliases, areas, lookup=shuffled_lookup)
         counts = joined.groupBy("champion", "area").count()
         rows = counts.collect()
