@@ -160,21 +160,26 @@ def _prefixes(common: np.ndarray, times: np.ndarray, percent: int):
 
     Sets are ordered by how common their shingles are, then by hash.  Of two
     similar enough sets, each has a shingle of the other among its first ones,
-    as many as it may lack and one more.
+    as many as it may lack and one more.  ``left`` is how much of the set is not
+    before the shingle.
     """
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
-            ids, keys = [], []
+            ids, keys, sizes, left = [], [], [], []
             for id_, shingles in zip(batch.column(0).to_pylist(), batch.column(1)):
                 own = shingles.values.to_numpy()
                 place = np.minimum(np.searchsorted(common, own), max(len(common) - 1, 0))
                 known = np.where(common[place] == own, times[place], 0) if len(common) else np.zeros(len(own))
-                own = own[np.lexsort((own, known))][:len(own) + 1 - -(-len(own) * percent // 100)]
+                size = len(own)
+                own = own[np.lexsort((own, known))][:size + 1 - -(-size * percent // 100)]
+                sizes.append(np.full(len(own), size))
+                left.append(size - np.arange(len(own)))
                 ids.append(np.full(len(own), id_))
                 keys.append(own)
             yield pa.RecordBatch.from_arrays(
-                [pa.array(np.concatenate([np.zeros(0, np.int64), *x])) for x in (ids, keys)], names=["id", "bucket"])
+                [pa.array(np.concatenate([np.zeros(0, np.int64), *x])) for x in (ids, keys, sizes, left)],
+                names=["id", "bucket", "n", "left"])
 
     return run
 
@@ -189,14 +194,17 @@ def _pairs_between_groups(left: DataFrame, sets: DataFrame, plan: NearDuplicates
     common = sets.select(F.explode("shingles").alias("shingle")).groupBy("shingle").agg(F.count("*").alias("n")) \
         .where("n > 4").orderBy(F.desc("n"), "shingle").limit(SHARED_SHINGLES).toArrow().sort_by("shingle")
     rare = sets.mapInArrow(_prefixes(common.column(0).to_numpy(), common.column(1).to_numpy(), plan.percent),
-                           "id long, bucket long").join(left, "id")
+                           "id long, bucket long, n long, left long").join(left, "id")
     sizes = rare.groupBy("bucket", "part").agg(F.count("*").alias("size"))
     main = sizes.groupBy("bucket").agg(F.max(F.struct("size", "part"))["part"].alias("main"), F.count("*").alias("parts")) \
         .where("parts > 1")
     rare = stored(rare.join(main.drop("parts"), "bucket"), "rare-shingles")
-    return rare.where("part <> main").select("bucket", F.col("part").alias("other"), F.col("id").alias("a")) \
-        .join(rare.select("bucket", "part", F.col("id").alias("b")), "bucket").where("part <> other") \
-        .select(F.greatest("a", "b").alias("a"), F.least("a", "b").alias("b")).distinct()
+    side = lambda x: [F.col(c).alias(f"{c}_{x}") for c in ("id", "part", "n", "left")]
+    # what two sets share from their first common shingle on must be enough for the similarity
+    enough = F.least("left_a", "left_b") * (100 + plan.percent) >= (F.col("n_a") + F.col("n_b")) * plan.percent
+    return rare.where("part <> main").select("bucket", *side("a")).join(rare.select("bucket", *side("b")), "bucket") \
+        .where((F.col("part_a") != F.col("part_b")) & enough) \
+        .select(F.greatest("id_a", "id_b").alias("a"), F.least("id_a", "id_b").alias("b")).distinct()
 
 
 def _split_buckets(shared: DataFrame, found: DataFrame, salt: int) -> DataFrame:
