@@ -8,7 +8,7 @@ reduces to one row per task before it is shuffled.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from pennant.functions.sql_parts import FINALS_CTE, with_parts
@@ -106,6 +106,23 @@ def latest_finals(finals: DataFrame, extra: tuple[str, ...] = ()) -> DataFrame:
     )
 
 
+def season_history(finals: DataFrame) -> DataFrame:
+    """Every version of each (file, season) with the period in which it was the valid one.
+
+    Lines are taken in order of delivery.  Delivering the valid version again
+    changes nothing; an older version delivered after a correction is a new one.
+    A window sorts one season of one file at a time, and spills if it must.
+    """
+    order = Window.partitionBy("src_file", "year").orderBy("arrived_at", "line_id")
+    values = F.struct(*VERSION_COLUMNS)
+    return (
+        finals.withColumn("_before", F.lag(values).over(order))
+        .where(F.col("_before").isNull() | ~values.eqNullSafe(F.col("_before")))
+        .select("src_file", "year", F.row_number().over(order).alias("version"), F.col("arrived_at").alias("valid_from"),
+                F.lead("arrived_at").over(order).alias("valid_to"), *VERSION_COLUMNS)
+    )
+
+
 def field_count_profile(cleaned_lines: DataFrame, line_col: str = "line") -> DataFrame:
     """Cleaned lines per field count (after trailing commas), with how many carry E or W."""
     raw = F.col(line_col)

@@ -15,7 +15,8 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from pennant.operators.lookup import DEFAULT_SINCE, TeamLookup, rename_and_tag
+from pennant.functions.text import drop_trailing_commas, field, is_blank, join_fields, split_fields, strict_int
+from pennant.operators.lookup import DEFAULT_SINCE, TeamLookup, rename_and_tag, tag_area
 from pennant.files import require_new_folder
 from pennant.sinks.text import cleaned_line, write_lines
 from pennant.sources.finals import classify_final_lines
@@ -134,6 +135,33 @@ def clean_finals_quarantined(lines: DataFrame, aliases: DataFrame, areas: DataFr
     return stored
 
 
+def retag_cleaned_lines(lines: DataFrame, areas: DataFrame, output: str, since: int = DEFAULT_SINCE) -> DataFrame:
+    """Bring the area tags of cleaned lines up to date and write the text to ``output``.
+
+    Names stay as written.  From ``since`` on an ``E`` or ``W`` in the mvp's
+    place is a misplaced tag; old tags and later fields are dropped.  Returns
+    ``(line_id, line, changed)`` of every non-blank line, stored beside the text
+    (``output`` + ``.rows``).  Applied to its own output it changes nothing.
+    """
+    spark = lines.sparkSession
+    rows_path = output.rstrip("/") + ".rows"
+    for path in (output, rows_path):
+        require_new_folder(spark, path)
+    fields = F.col("fields")
+    split = lines.where(~is_blank(F.col("line"))).select(
+        "line_id", F.col("line").alias("before"), split_fields(drop_trailing_commas(F.col("line"))).alias("fields")) \
+        .withColumns({"year": strict_int(field(fields, 0)), "champion": field(fields, 2)})
+    misplaced = (F.col("year") >= since) & field(fields, 5).isin("E", "W")
+    line = join_fields(*[field(fields, i) for i in range(5)], F.when(misplaced, None).otherwise(field(fields, 5)),
+                       F.col("area"))
+    tag_area(split, areas, season_col="year", since=since).select("line_id", line.alias("line"), "before") \
+        .select("line_id", "line", (F.col("line") != F.col("before")).alias("changed")) \
+        .write.mode("errorifexists").parquet(rows_path)
+    stored = spark.read.parquet(rows_path)
+    write_lines(stored, output)
+    return stored
+
+
 # Checking SQL (DuckDB): the status of every non-blank archive line.
 
 CLEAN_FINALS_QUARANTINED_SQL = with_parts(FINALS_CTE, ALIASES_CTE, AREAS_CTE, CLEAN_LINES_CTE) + r"""

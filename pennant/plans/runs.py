@@ -10,9 +10,10 @@ Jobs that write files write them to a new folder under the session's
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from pennant.operators import areas as area_ops
-from pennant.operators import dictionaries, profiles, teams, variants
+from pennant.operators import dictionaries, profiles, reports, teams, variants
 from pennant.operators.lookup import DEFAULT_SINCE, TeamLookup, canonicalize_names, rename_and_tag
 from pennant.operators.titles import (
     count_titles_renamed,
@@ -98,6 +99,11 @@ def run_latest_finals(spark: SparkSession, tables_dir: str) -> DataFrame:
     return profiles.latest_finals(_valid(spark, tables_dir))
 
 
+def run_season_history(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Every version of each season with the period in which it was the valid one."""
+    return profiles.season_history(_valid(spark, tables_dir))
+
+
 # --- dictionaries -----------------------------------------------------------
 
 def run_current_aliases(spark: SparkSession, tables_dir: str) -> DataFrame:
@@ -136,6 +142,11 @@ def run_unlisted_champions(spark: SparkSession, tables_dir: str) -> DataFrame:
                                     _t(spark, tables_dir, "areas"))
 
 
+def run_area_list_fixes(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Listed teams that untagged champions match but for case, spacing or Unicode form."""
+    return reports.area_list_fixes(run_unlisted_champions(spark, tables_dir), _t(spark, tables_dir, "areas"))
+
+
 def run_same_area_finals(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Finals from 1970 on whose two teams are listed in the same area."""
     aliases, areas = _t(spark, tables_dir, "aliases"), _t(spark, tables_dir, "areas")
@@ -276,6 +287,37 @@ def run_approx_distinct_champions_by_area(spark: SparkSession, tables_dir: str)
                                                    _t(spark, tables_dir, "areas"))
 
 
+# --- reports over dates, dictionaries and sources ---------------------------
+
+def run_title_count_changes(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Title counts that differ between a report of the start of 2025 and today's."""
+    return reports.title_count_changes(_valid(spark, tables_dir), _t(spark, tables_dir, "aliases"),
+                                       _t(spark, tables_dir, "areas"))
+
+
+def run_alias_effect_on_counts(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Titles per team and route before and after renaming."""
+    return reports.alias_effect_on_counts(_records(spark, tables_dir), _t(spark, tables_dir, "aliases"),
+                                          _t(spark, tables_dir, "areas"))
+
+
+def run_titles_all_sources(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Titles per team and area over all sources, each final once, written per route."""
+    folder = F.regexp_replace("src_file", "[^/]*$", "").alias("src_file")
+    cleaned = read_cleaned(_t(spark, tables_dir, "cleaned_lines").select(folder, "line").distinct())
+    archives = [valid_finals(_t(spark, tables_dir, name)) for name in ("final_lines", "checked_lines")]
+    counts = reports.titles_all_sources(archives, cleaned, _records(spark, tables_dir), _t(spark, tables_dir, "aliases"),
+                                        _t(spark, tables_dir, "areas")).checkpoint()
+    write_partitioned(sort_within_route(counts), fresh_folder(spark, "titles_all_sources"))
+    return counts
+
+
+def run_retag_cleaned_lines(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Cleaned lines with their area tags brought up to date."""
+    return cleaning.retag_cleaned_lines(_t(spark, tables_dir, "cleaned_lines"), _t(spark, tables_dir, "areas"),
+                                        fresh_folder(spark, "retag_cleaned_lines"))
+
+
 # --- cleaning and counting jobs ---------------------------------------------
 
 def _archive(spark: SparkSession, tables_dir: str):
