@@ -27,20 +27,24 @@ def _small_star(links: DataFrame) -> DataFrame:
     return moved.unionAll(low.select("a", F.col("low").alias("b"))).where("a <> b").distinct()
 
 
+def _settled(links: DataFrame) -> bool:
+    """Whether every node is either a centre or tied to one centre only."""
+    ends = links.select(F.col("a").alias("id"), F.lit(1).alias("up"), F.lit(0).alias("down")) \
+        .unionAll(links.select("b", F.lit(0), F.lit(1)))
+    knots = ends.groupBy("id").agg((F.sum("up") + F.max("down")).alias("roles")).where("roles > 1")
+    return knots.agg(F.count("*")).first()[0] == 0
+
+
 def connected_components(links: DataFrame) -> DataFrame:
     """``(id, component_id)`` of every node but the components' own smallest ones.
 
     ``links`` has columns ``a`` and ``b``; direction, repeats and self links do
     not matter.  Each round turns all neighbourhoods into stars around their
-    smallest nodes; the result is reached when a round changes nothing.  No
-    link gives an empty table.
+    smallest nodes, until only separate stars are left.  No link gives an empty
+    table.  A result can be passed in again among later links.
     """
-    links = links.where("a <> b").select(F.greatest("a", "b").alias("a"), F.least("a", "b").alias("b")) \
-        .distinct()
-    before = None
-    while True:
+    links = stored(links.where("a <> b").select(F.greatest("a", "b").alias("a"), F.least("a", "b").alias("b"))
+                   .distinct(), "component-links")
+    while not _settled(links):
         links = stored(_small_star(_large_star(links)), "component-links")
-        state = links.agg(F.count("*"), F.sum(F.xxhash64("a", "b").cast("decimal(38,0)"))).first()
-        if state == before:
-            return links.select(F.col("a").alias("id"), F.col("b").alias("component_id"))
-        before = state
+    return links.select(F.col("a").alias("id"), F.col("b").alias("component_id"))

@@ -251,7 +251,6 @@ def near_duplicate_groups(docs: DataFrame, plan: NearDuplicates = NearDuplicates
     sets = stored(texts.join(near, texts.doc_id == near.id, "left_semi").mapInArrow(
         _shingle_sets(plan), "id long, shingles array<long>, n long, sketch array<long>"), "shingle-sets")
 
-    links = docs.sparkSession.createDataFrame([], "a long, b long")
     found = docs.sparkSession.createDataFrame([], "id long, component_id long")
     for round_ in range(ROUNDS):
         split = _split_buckets(shared, found, round_)
@@ -260,14 +259,13 @@ def near_duplicate_groups(docs: DataFrame, plan: NearDuplicates = NearDuplicates
         new = _confirmed(nearest.select("p.a", "p.b"), sets, plan)
         if new.isEmpty():
             break
-        links = links.unionAll(new)
-        found = connected_components(links)
+        found = connected_components(found.unionAll(new).toDF("a", "b"))
 
     split = _split_buckets(shared, found, ROUNDS)
     rest = _pairs_between_groups(stored(split.select("id", "part").distinct(), "groups-apart"), sets, plan)
-    links = links.unionAll(_confirmed(_screened(rest, sets, plan).select("a", "b"), sets, plan))
+    last = _confirmed(_screened(rest, sets, plan).select("a", "b"), sets, plan)
 
-    found = connected_components(links)
+    found = connected_components(found.unionAll(last).toDF("a", "b"))
     groups = classes.join(found, classes.class_id == found.id, "left") \
         .select(*key, F.coalesce("component_id", "class_id").alias("component_id"))
     return signed.select("doc_id", *key).join(groups, key, "left").select(
