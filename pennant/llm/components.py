@@ -16,8 +16,7 @@ def _large_star(links: DataFrame) -> DataFrame:
     """Tie every larger neighbour of a node to the smallest node around it."""
     both = links.unionAll(links.select(F.col("b").alias("a"), F.col("a").alias("b")))
     low = _least(both).select("a", F.least("a", "low").alias("low"))
-    return both.where("b > a").join(low, "a").select(F.col("b").alias("a"), F.col("low").alias("b")) \
-        .where("a <> b").distinct()
+    return both.where("b > a").join(low, "a").select(F.col("b").alias("a"), F.col("low").alias("b")).where("a <> b")
 
 
 def _small_star(links: DataFrame) -> DataFrame:
@@ -43,8 +42,8 @@ def connected_components(links: DataFrame) -> DataFrame:
     smallest nodes, until only separate stars are left.  No link gives an empty
     table.  A result can be passed in again among later links.
     """
-    links = stored(links.where("a <> b").select(F.greatest("a", "b").alias("a"), F.least("a", "b").alias("b"))
-                   .distinct(), "component-links")
-    while not _settled(links):
+    links = links.where("a <> b").select(F.greatest("a", "b").alias("a"), F.least("a", "b").alias("b"))
+    while True:
         links = stored(_small_star(_large_star(links)), "component-links")
-    return links.select(F.col("a").alias("id"), F.col("b").alias("component_id"))
+        if _settled(links):
+            return links.select(F.col("a").alias("id"), F.col("b").alias("component_id"))
