@@ -2,7 +2,8 @@
 
 Each block element has a density: its characters per tag, lowered by the share
 of them that are links.  The element whose children's densities have the
-largest sum holds the article.
+largest sum is the core of the article.  What stands around the core belongs to
+the article too, unless it is a list of links.
 """
 
 from __future__ import annotations
@@ -64,6 +65,15 @@ class Element:
         ratio = self.chars / max(self.link_chars, 1) * self.tags / max(self.link_tags, 1)
         return self.chars / self.tags * math.log(ratio + 1) / max(math.log(base + 1), 0.1)
 
+    def menus(self) -> list["Element"]:
+        """The element itself if it is a list of links; one that holds the title is searched for such lists."""
+        if self.link_tags < 2 or 2 * self.link_chars <= self.chars:
+            return []
+        return [m for c in self.children for m in c.menus()] if self.titled() else [self]
+
+    def titled(self) -> bool:
+        return self.name == "h1" or any(c.titled() for c in self.children)
+
 
 def _parse(page: str) -> tuple[Element, list[str]]:
     """The page's tree without what surrounds articles, and its text blocks in order."""
@@ -169,12 +179,19 @@ def main_text(page: str | None) -> str:
         if total > most:
             best, most = element, total
         open_ += [(c, min(threshold, density)) for c in reversed(element.children)]
-    above = best
+    above, declared = best, None
     while above:            # an element that is declared to be the article is taken whole
         if above.name in ("article", "main"):
-            best = above
+            declared = above
         above = above.parent
-    return " ".join(blocks[best.first:best.last])
+    if declared:
+        return " ".join(blocks[declared.first:declared.last])
+    while best.parent:
+        for sibling in best.parent.children:
+            for menu in sibling.menus() if sibling is not best else ():
+                blocks[menu.first:menu.last] = [""] * (menu.last - menu.first)
+        best = best.parent
+    return " ".join(filter(None, blocks))
 
 
 def _texts(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:

@@ -167,6 +167,15 @@ def test_main_text():
     assert main_text(None) == main_text("") == ""
 
 
+def test_main_text_in_several_parts():
+    part = lambda word, n: "<section>" + f"<p>{(word + ' ') * n}</p>" * 5 + "</section>"
+    parts = "<h1><a href=t>Title</a></h1>" + part("long", 80) + part("short", 35)
+    menu = "<ul><li><a href=a>one</a><li><a href=b>two</a></ul>"
+    want = ["Title", *["long"] * 400, *["short"] * 175]
+    for page in (parts, f"<div>{parts}</div>", f"{menu}<div>{parts}</div>", f"<div>{menu}<div>{parts}</div></div>"):
+        assert main_text(f"<body>{page}</body>").split() == want
+
+
 def test_main_text_of_a_null_page(spark):
     pages = spark.createDataFrame([(1, None, None)], "page_id long, url string, html string")
     assert [tuple(r) for r in extract_main_text(pages).collect()] == [(1, None, "", 0)]
