@@ -1,7 +1,8 @@
 """Language identification with bit-sliced Bloom filters over character n-grams.
 
 Every filter slot holds one bit per language, so one lookup of an n-gram
-returns the set of all languages that have it.  A text's language is the one
+returns the set of all languages that have it; each 64 languages have slots of
+their own.  A text's language is the one
 whose bit is set for the largest share of its n-grams, once the share expected
 from false positives is taken off.
 """
@@ -21,6 +22,7 @@ from pennant.llm.text_arrays import Texts, mix, per_text, text_chunks
 
 GRAM_BYTES = 4
 PROBES = 3
+MASK_BITS = 64
 UNDETERMINED = "und"
 
 # ASCII characters that are not letters count as spaces.
@@ -48,35 +50,43 @@ def _grams(texts: Texts) -> tuple[np.ndarray, np.ndarray]:
 
 @dataclass(frozen=True)
 class LanguageFilters:
-    """``slots`` holds a bitmask of ``languages`` per slot; ``false_share`` is per language."""
+    """``slots`` holds a bitmask per slot for each 64 ``languages``; ``false_share`` is per language."""
 
     languages: list[str]
-    slots: np.ndarray
+    slots: list[np.ndarray]
     false_share: np.ndarray
 
     @staticmethod
     def of(grams: dict[str, np.ndarray], fallback_order: list[str]) -> "LanguageFilters":
         """Filters over each language's n-grams; of equal languages the first in order wins."""
-        total = sum(map(len, grams.values()))
-        slots = np.zeros(1 << max(12, int(np.ceil(np.log2(16 * total + 1)))), np.uint64)
-        for i, name in enumerate(fallback_order):
-            for spot in _spots(grams.get(name, np.zeros(0, np.uint32)), len(slots)):
-                slots[spot] |= np.uint64(1 << i)
-        filled = [np.mean(slots >> np.uint64(i) & np.uint64(1)) for i in range(len(fallback_order))]
-        return LanguageFilters(fallback_order, slots, np.array(filled, float) ** PROBES)
+        filters, filled = [], []
+        for first in range(0, len(fallback_order), MASK_BITS):
+            own = [grams.get(name, np.zeros(0, np.uint32)) for name in fallback_order[first:first + MASK_BITS]]
+            # only a language's own n-grams fill its bits, so the largest one decides
+            slots = np.zeros(1 << max(12, int(np.ceil(np.log2(64 * max(map(len, own)) + 1)))), np.uint64)
+            for i, found in enumerate(own):
+                for spot in _spots(found, len(slots)):
+                    slots[spot] |= np.uint64(1 << i)
+            filters.append(slots)
+            filled += [np.mean(slots >> np.uint64(i) & np.uint64(1)) for i in range(len(own))]
+        return LanguageFilters(fallback_order, filters, np.array(filled, float) ** PROBES)
 
     def predict(self, texts: Texts) -> tuple[np.ndarray, np.ndarray]:
         """Each text's language number, and the share of its n-grams that speaks for it."""
         grams, bounds = _grams(texts)
-        masks = np.full(len(grams), ~np.uint64(0))
-        for spot in _spots(grams, len(self.slots)):
-            masks &= self.slots[spot]
         n = np.maximum(np.diff(bounds), 1)
-        shares = np.stack([per_text(np.add, (masks >> np.uint64(i) & np.uint64(1)).astype(np.int64),
-                                    bounds, 0) / n for i in range(len(self.languages))], axis=1)
-        shares = np.clip((shares - self.false_share) / (1 - self.false_share), 0, 1)
-        best = shares.argmax(axis=1)
-        return best, shares[np.arange(len(texts)), best]
+        best, most = np.zeros(len(texts), np.int64), np.full(len(texts), -1.0)
+        for group, slots in enumerate(self.slots):
+            masks = np.full(len(grams), ~np.uint64(0))
+            for spot in _spots(grams, len(slots)):
+                masks &= slots[spot]
+            first = group * MASK_BITS
+            for i, false in enumerate(self.false_share[first:first + MASK_BITS]):
+                share = per_text(np.add, (masks >> np.uint64(i) & np.uint64(1)).astype(np.int64), bounds, 0) / n
+                share = np.clip((share - false) / (1 - false), 0, 1)
+                better = share > most
+                best[better], most[better] = first + i, share[better]
+        return best, most
 
 
 def _spots(grams: np.ndarray, n_slots: int) -> Iterator[np.ndarray]:
@@ -106,26 +116,23 @@ def _gram_counts(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
             names=["lang", "gram", "n"])
 
 
-def fit_language(labelled: DataFrame, min_share: float = 5e-5, max_languages: int = 64) -> LanguageFilters:
+def fit_language(labelled: DataFrame, min_share: float = 5e-5) -> LanguageFilters:
     """Learn filters from the whole texts of all rows of ``labelled`` with a ``lang``.
 
     An n-gram belongs to a language if it makes up at least ``min_share`` of the
     language's n-grams, so a filter never holds more than ``1 / min_share`` of
-    them.  More than ``max_languages`` languages are refused.
+    them.
     """
     rows = labelled.where("lang is not null and text is not null").select("lang", F.lower("text").alias("text"))
     counts = rows.mapInArrow(_gram_counts, "lang string, gram long, n long") \
         .groupBy("lang", "gram").agg(F.sum("n").alias("n"))
     counts = stored(counts, "language-grams")
-    sums = counts.groupBy("lang").agg(F.sum("n").alias("all")).limit(max_languages + 1).collect()
-    if len(sums) > max_languages:
-        raise ValueError(f"more than {max_languages} languages")
-    order = [r["lang"] for r in sorted(sums, key=lambda r: (-r["all"], r["lang"]))]
-    grams = {}
-    for r in sums:
-        kept = counts.where((F.col("lang") == r["lang"]) & (F.col("n") >= min_share * r["all"])) \
-            .select("gram").toArrow()
-        grams[r["lang"]] = kept.column(0).to_numpy().astype(np.uint32)
+    sums = counts.groupBy("lang").agg(F.sum("n").alias("all"))
+    order = [r["lang"] for r in sorted(sums.collect(), key=lambda r: (-r["all"], r["lang"]))]
+    kept = counts.join(sums, "lang").where(F.col("n") >= min_share * F.col("all")) \
+        .groupBy("lang").agg(F.collect_list("gram").alias("grams")).toArrow()
+    grams = {lang.as_py(): found.values.to_numpy().astype(np.uint32)
+             for lang, found in zip(kept.column("lang"), kept.column("grams"))}
     return LanguageFilters.of(grams, order)
 
 

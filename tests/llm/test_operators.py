@@ -190,6 +190,15 @@ def test_language(spark):
     assert {r.doc_id: r.lang_pred for r in got} == {0: "aa", 1: "bb", 2: "und", 3: "und", 4: "und"}
 
 
+def test_more_languages_than_bits_in_a_mask(spark):
+    rng = random.Random(9)
+    speech = {f"l{i:03}": ["".join(rng.choices("abcdefghijklmnopqrstuvwxyz", k=8)) for _ in range(6)] for i in range(150)}
+    rows = [(i, " ".join(words), lang, "s") for i, (lang, words) in enumerate(speech.items())]
+    model = language.fit_language(spark.createDataFrame(rows, DOCS))
+    got = language.identify_language(_docs(spark, [" ".join(words[1:4]) for words in speech.values()]), model).collect()
+    assert {r.doc_id: r.lang_pred for r in got} == dict(enumerate(speech))
+
+
 def test_toxicity_reads_clauses(spark):
     # made-up sentences
     model = toxicity.fit_toxicity(_docs(spark, []).withColumn("toxic", F.lit(0)))
