@@ -3,8 +3,9 @@
 Everything is a DataFrame expression.  The patterns find e-mail addresses, IP
 addresses, card and phone numbers.  Those seed a bootstrap: the words before
 them are patterns, every identifier-like token after such words is an instance,
-and the two score each other over a few rounds.  Tokens in contexts that
-almost always introduce personal data are personal data too.
+and the two score each other over a few rounds.  Instances that are sure by then
+seed further patterns.  Tokens in contexts that almost always introduce personal
+data are personal data too.
 """
 
 from __future__ import annotations
@@ -111,19 +112,18 @@ def _discovered(marked: DataFrame, plan: Bootstrap) -> DataFrame:
         F.regexp_replace(F.regexp_replace(context, r"\s+", " "), "[0-9]", "0").alias("context"),
         F.exists("spans", lambda s: (s["start"] < F.col("m.end")) & (s["end"] > F.col("m.start"))).alias("seed"))
         .where("trim(context) <> ''"), "identifier-tokens")
-    edges = instances.groupBy("context", "value").agg(F.max("seed").alias("seed"), F.count("*").alias("n"))
-    # only contexts of enough different seeds can ever become patterns
-    seeded = edges.groupBy("context").agg(F.count_if("seed").alias("seeds")).where(F.col("seeds") >= plan.least_seeds)
-    edges = stored(edges.join(seeded, "context").withColumn("score", F.col("seed").cast("double")), "identifier-graph")
-    for _ in range(plan.rounds):
-        patterns = edges.groupBy("context").agg((F.sum("score") / F.count("*")).alias("trust"))
-        trusted = edges.select("context", "value").join(patterns, "context") \
-            .groupBy("value").agg(F.max("trust").alias("trust"))
-        edges = stored(edges.join(trusted, "value").select(
-            "context", "value", "seed", "n", F.when(F.col("seed"), 1.0).otherwise(F.col("trust")).alias("score")),
-            "identifier-graph")
-    sure = edges.groupBy("context").agg((F.sum("score") / F.count("*")).alias("trust")) \
-        .where(F.col("trust") >= plan.confidence).select("context")
+    edges = stored(instances.groupBy("context", "value").agg(F.max("seed").alias("seed")), "identifier-graph")
+    score = F.when(F.col("seed"), 1.0).otherwise(F.coalesce("trust", F.lit(0.0)))
+    scored = edges.select("context", F.col("seed").cast("double").alias("score"))
+    for round_ in range(plan.rounds + 1):
+        # what earlier rounds made sure of counts as a seed, so new contexts can become patterns
+        patterns = stored(scored.groupBy("context").agg(
+            F.avg("score").alias("trust"), F.count_if(F.col("score") >= plan.confidence).alias("seeds"))
+            .where(F.col("seeds") >= plan.least_seeds).select("context", "trust"), "identifier-patterns")
+        if round_ < plan.rounds:
+            trusted = edges.where("not seed").join(patterns, "context").groupBy("value").agg(F.max("trust").alias("trust"))
+            scored = edges.join(trusted, "value", "left").select("context", score.alias("score"))
+    sure = patterns.where(F.col("trust") >= plan.confidence).select("context")
     return instances.where("not seed").join(sure, "context", "left_semi").groupBy("doc_id").agg(
         F.collect_set(F.struct("start", F.lit(len(KINDS)).alias("kind_no"), "end")).alias("extra"))
 

@@ -144,6 +144,15 @@ def test_contexts_of_known_identifiers_reveal_others(spark):
     assert rows[40] == "id:19:27" and rows[0] == "email:19:37"
 
 
+def test_found_identifiers_reveal_new_contexts(spark):
+    # made-up addresses and member numbers; no address stands after "member number"
+    texts = [f"please reach me at user{i}@mail.example now" for i in range(60)]
+    texts += [f"please reach me at m{i}x now" for i in range(6)] + [f"her member number m{i}x now" for i in range(6)]
+    texts.append("her member number z77 now")
+    rows = {r.doc_id: r.spans for r in personal_data.find_personal_data(_docs(spark, texts)).collect()}
+    assert rows[72] == "id:18:21" and rows[66] == "id:18:21"
+
+
 def test_benchmark_passages(spark):
     rng = random.Random(5)
     item = _words(rng, 40)
