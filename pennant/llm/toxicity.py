@@ -36,6 +36,7 @@ GRAMMAR = {
 ROLES = ["gap", *GRAMMAR]
 GAP, INSULT, THREAT, TARGET, NEGATION, REPORT = range(6)
 SEED_WEIGHT = 5.0
+FLUSH_STEMS = 4_000_000     # so many counts are held before they are summed up and passed on
 
 # What ends a word, and what ends a clause.
 _BREAKS = np.ones(256, bool)
@@ -106,29 +107,29 @@ def _word_keys(texts: Texts):
     return words, keys
 
 
-def _stem_counts(wanted: np.ndarray | None):
-    """Arrow task: in how many texts each stem occurs; with ``wanted``, only those stems."""
+def _stem_counts(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    """Arrow task over ``text, toxic``: in how many toxic and in how many clean texts each stem occurs."""
+    held: list[tuple[np.ndarray, np.ndarray]] = []
 
-    def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        keys, counts = np.zeros(0, np.uint64), np.zeros(0, np.int64)
-        for batch in batches:
-            for texts in text_chunks(batch.column(0)):
-                words, found = _word_keys(texts)
-                text_of = np.repeat(np.arange(len(texts)), words.counts())
-                new = np.concatenate([k for _, k in found])
-                of = np.concatenate([text_of[at] for at, _ in found])
-                if wanted is not None:
-                    known = np.isin(new, wanted)
-                    new, of = new[known], of[known]
-                new, _ = distinct_per_text(new, of)
-                both, inverse = np.unique(np.concatenate([keys, new]), return_inverse=True)
-                counts = np.bincount(inverse, np.concatenate([counts, np.ones(len(new))]),
-                                     len(both)).astype(np.int64)
-                keys = both
-        yield pa.RecordBatch.from_arrays([pa.array(keys.view(np.int64)), pa.array(counts)],
-                                         names=["key", "n"])
+    def rows() -> pa.RecordBatch:
+        keys, inverse = np.unique(np.concatenate([k for k, _ in held]), return_inverse=True)
+        bad = np.concatenate([b for _, b in held])
+        held.clear()
+        counts = [pa.array(np.bincount(inverse[of], minlength=len(keys)).astype(np.int64)) for of in (bad, ~bad)]
+        return pa.RecordBatch.from_arrays([pa.array(keys.view(np.int64)), *counts], names=["key", "t", "c"])
 
-    return run
+    for batch in batches:
+        toxic = batch.column(1).to_numpy(zero_copy_only=False) == 1
+        for texts in text_chunks(batch.column(0)):
+            words, found = _word_keys(texts)
+            text_of = np.repeat(np.arange(len(texts)), words.counts())
+            new, of = distinct_per_text(np.concatenate([k for _, k in found]),
+                                        np.concatenate([text_of[at] for at, _ in found]))
+            held.append((new, toxic[texts.first:texts.first + len(texts)][of]))
+            if sum(len(k) for k, _ in held) > FLUSH_STEMS:
+                yield rows()
+    if held:
+        yield rows()
 
 
 def _seeds() -> dict[int, tuple[int, float]]:
@@ -141,15 +142,13 @@ def _seeds() -> dict[int, tuple[int, float]]:
     return found
 
 
-def fit_toxicity(labelled: DataFrame, min_share: float = 0.004, min_bits: float = 40.0) -> ToxicityModel:
+def fit_toxicity(labelled: DataFrame, min_bits: float = 40.0) -> ToxicityModel:
     """Learn insult stems from ``doc_id``, ``text`` and ``toxic`` (0 or 1) of all rows of ``labelled``.
 
-    A stem is the first 4 to 9 bytes of a word, or the whole word.  Stems in at
-    least ``min_share`` of the toxic texts, and in four, are counted in all
-    texts; their number is bounded by the words of an average text over
-    ``min_share``.  A stem is kept when chance alone would put it into toxic
-    texts this often with a probability under 2 ** -min_bits.  Without toxic
-    texts only the built-in words remain.
+    A stem is the first 4 to 9 bytes of a word, or the whole word.  It is kept
+    when chance alone would put it into toxic texts this often with a
+    probability under 2 ** -min_bits.  Without toxic texts only the built-in
+    words remain.
     """
     rows = labelled.select("doc_id", "text", "toxic")
     # near copies of one toxic text say nothing more about its words
@@ -158,25 +157,26 @@ def fit_toxicity(labelled: DataFrame, min_share: float = 0.004, min_bits: float
                    .select(F.lower("text").alias("text"), "toxic"), "toxicity-examples")
     sizes = {r["toxic"]: r["n"] for r in texts.groupBy("toxic").agg(F.count("*").alias("n")).collect()}
     toxic, clean = sizes.get(1, 0), sizes.get(0, 0)
-    found = _seeds()
+    learned, weights = np.zeros(0, np.uint64), np.zeros(0)
     if toxic:
-        count = lambda flag, wanted: texts.where(F.col("toxic") == flag).select("text") \
-            .mapInArrow(_stem_counts(wanted), "key long, n long").groupBy("key").agg(F.sum("n").alias("n"))
-        often = {r["key"]: r["n"] for r in count(1, None).where(F.col("n") >= max(4, min_share * toxic)).collect()}
-        wanted = np.array(sorted(often), np.int64).view(np.uint64)
-        other = {r["key"]: r["n"] for r in count(0, wanted).collect()}
+        counts = texts.select("text", "toxic").mapInArrow(_stem_counts, "key long, t long, c long") \
+            .groupBy("key").agg(F.sum("t").alias("t"), F.sum("c").alias("c"))
         share = toxic / (toxic + clean)
-        for key, t in often.items():
-            c = other.get(key, 0)
-            p = t / (t + c)
-            bits = t * math.log2(p / share) + (c * math.log2((1 - p) / (1 - share)) if c else 0)
-            weight = math.log((t + 0.5) / (toxic + 1)) - math.log((c + 0.5) / (clean + 1))
-            if p > max(0.9, share) and bits >= min_bits and weight >= 2:
-                found[key & (1 << 64) - 1] = (INSULT, weight)
-    keys = np.array(sorted(found), np.uint64)
+        t, c = F.col("t"), F.col("c")
+        p = t / (t + c)
+        clean_share = max(clean, 1) / (toxic + clean)
+        bits = t * F.log2(p / share) + F.when(c > 0, c * (F.log2(1 - p) - math.log2(clean_share))).otherwise(0.0)
+        weight = F.log((t + 0.5) / (toxic + 1)) - F.log((c + 0.5) / (clean + 1))
+        kept = counts.where((t > 0) & (p > max(0.9, share)) & (bits >= min_bits) & (weight >= 2)) \
+            .select("key", weight.alias("weight")).toArrow()
+        learned, weights = kept.column("key").to_numpy().view(np.uint64), kept.column("weight").to_numpy()
+    seeds = [(k, *v) for k, v in _seeds().items()]
+    keys = np.concatenate([learned, np.array([k for k, *_ in seeds], np.uint64)])
+    roles = np.concatenate([np.full(len(learned), INSULT), [role for _, role, _ in seeds]]).astype(np.int8)
+    weights = np.concatenate([weights, [weight for *_, weight in seeds]])
+    keys, first = np.unique(keys, return_index=True)      # what was learned goes before a built-in word
     prior = math.log((toxic + 1) / (clean + 9))
-    return ToxicityModel(keys, np.array([found[int(k)][0] for k in keys], np.int8),
-                         np.array([found[int(k)][1] for k in keys]), min(prior, 0.0))
+    return ToxicityModel(keys, roles[first], weights[first], min(prior, 0.0))
 
 
 def _scores(model: ToxicityModel):

@@ -216,6 +216,16 @@ def test_toxicity_reads_clauses(spark):
     assert score[0] > 0.7 > score[1] >= score[2] == score[3] == score[4]
 
 
+def test_rare_insults_are_learned(spark):
+    # a made-up insult in 5 of 1300 made-up toxic texts
+    rng = random.Random(10)
+    texts = [" ".join(_words(rng, 12)) + (" you glorpfik" if i < 5 else "") for i in range(2600)]
+    labelled = _docs(spark, texts).withColumn("toxic", (F.col("doc_id") < 1300).cast("int"))
+    model = toxicity.fit_toxicity(labelled, min_bits=5)
+    score = {r.doc_id: r.score for r in toxicity.score_toxicity(_docs(spark, ["you glorpfik", "a fine day"]), model).collect()}
+    assert score[0] > 0.9 > score[1]
+
+
 def test_quality_learns_from_labels(spark):
     rng = random.Random(8)
     texts = [" ".join(_words(rng, 40)) if i % 2 else " | ".join(_words(rng, 40)) for i in range(80)] + [None, ""]
