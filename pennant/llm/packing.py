@@ -63,14 +63,16 @@ def word_count(text: Column) -> Column:
     return F.coalesce(F.regexp_count(text, F.lit(r"[^\x20\x09-\x0D]+")), F.lit(0)).cast("long")
 
 
-def pack_documents(docs: DataFrame, capacity: int = 2048, sources_together: bool = False) -> DataFrame:
+def pack_documents(docs: DataFrame, capacity: int = 2048, sources_together: bool = False,
+                   groups: DataFrame | None = None) -> DataFrame:
     """Where every piece of every document lies in the packed sequences.
 
     Returns ``doc_id, piece, first_word, size, bin_id, start``: words
     ``first_word`` to ``first_word + size`` of the document lie at ``start`` of
     sequence ``bin_id``.  Sequences hold ``capacity`` words.  A longer document
     is cut into full pieces, each a sequence of its own, and a rest.  Two pieces
-    of one source never share a sequence, nor do pieces of equal texts;
+    of one source never share a sequence, nor do pieces of equal texts or, with
+    ``groups`` (``doc_id, component_id``), pieces of one group of documents;
     ``sources_together`` lifts the first rule.  A null source conflicts with
     nothing.  A document without words takes no room and gets a row with null
     ``bin_id``.
@@ -80,9 +82,14 @@ def pack_documents(docs: DataFrame, capacity: int = 2048, sources_together: bool
     """
     text = F.col("text").cast("string")
     source = F.lit(None).cast("string") if sources_together else F.col("source").cast("string")
-    sized = stored(docs.select(F.col("doc_id").cast("long").alias("doc_id"), source.alias("source"),
-                               F.xxhash64(text).alias("cluster"), word_count(text).alias("words")),
-                   "document-sizes")
+    sized = docs.select(F.col("doc_id").cast("long").alias("doc_id"), source.alias("source"),
+                        F.xxhash64(text).alias("cluster"), word_count(text).alias("words"))
+    if groups is not None:
+        # rows that repeat a doc_id count as one group
+        groups = groups.groupBy("doc_id").agg(F.min("component_id").alias("component_id"))
+        sized = sized.join(groups, "doc_id", "left").withColumn("cluster", F.coalesce("component_id", "cluster")) \
+            .drop("component_id")
+    sized = stored(sized, "document-sizes")
     words, full = F.col("words"), F.floor(F.col("words") / capacity)
     whole = sized.where(words >= capacity) \
         .select("doc_id", F.explode(F.sequence(F.lit(0).cast("long"), full - 1)).alias("piece")) \
@@ -91,10 +98,10 @@ def pack_documents(docs: DataFrame, capacity: int = 2048, sources_together: bool
                 F.concat_ws("-", F.lit("full"), "doc_id", "piece").alias("bin_id"),
                 F.lit(0).cast("long").alias("start"))
     rests = sized.where(words % capacity > 0)
-    groups = max(1, rests.count() // GROUP_PIECES)
+    deals = max(1, rests.count() // GROUP_PIECES)
     rests = rests.select("doc_id", full.alias("piece"), (full * capacity).alias("first_word"),
                          (words % capacity).alias("size"), "source", "cluster",
-                         F.pmod(F.xxhash64("doc_id", "cluster"), F.lit(groups)).alias("group"))
+                         F.pmod(F.xxhash64("doc_id", "cluster"), F.lit(deals)).alias("group"))
     packed = rests.groupBy("group").applyInPandas(
         _pack(capacity), "doc_id long, piece long, first_word long, size long, group long, bin long, start long") \
         .select("doc_id", "piece", "first_word", "size",

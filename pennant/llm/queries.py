@@ -68,8 +68,9 @@ def identify_languages(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 
 def pack_sequences(spark: SparkSession, tables_dir: str) -> DataFrame:
-    """Where every piece of every document lies in training sequences of 2048 words."""
-    return packing.pack_documents(_documents(spark, tables_dir))
+    """Where every piece of every document lies in training sequences of 2048 words; near copies lie apart."""
+    docs = _documents(spark, tables_dir)
+    return packing.pack_documents(docs, groups=near_duplicates.near_duplicate_groups(docs))
 
 
 def search_vectors(spark: SparkSession, tables_dir: str) -> DataFrame:

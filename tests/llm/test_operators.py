@@ -11,7 +11,7 @@ from collections import Counter
 import pytest
 from pyspark.sql import functions as F
 
-from pennant.llm import decontamination, language, near_duplicates, packing, personal_data, quality, \
+from pennant.llm import decontamination, language, near_duplicates, packing, personal_data, quality, queries, \
     text_likelihood, toxicity, vector_search
 from pennant.llm.components import connected_components
 from pennant.llm.main_text import extract_main_text, main_text
@@ -96,6 +96,13 @@ def test_packing_keeps_every_word_once_and_separates_conflicts(spark):
         assert len({s for *_, s in spans}) == len(spans)
 
 
+def test_packing_keeps_near_copies_apart(spark, out_dir):
+    words = _words(random.Random(11), 60)
+    texts = [" ".join(words), " ".join([*words[:-1], "changed"]), "  ".join(words)]
+    _docs(spark, texts).write.parquet(f"{out_dir}/documents.parquet")
+    assert queries.pack_sequences(spark, out_dir).select("bin_id").distinct().count() == 3
+
+
 def test_tightest_compatible_bin():
     bins = packing.Bins(10)
     assert bins.place(6, 1, 1) == (0, 0)
