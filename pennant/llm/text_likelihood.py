@@ -1,23 +1,19 @@
-"""How likely a text is, by prediction by partial matching over the bytes of its words.
-
-A byte's context is everything before it in its word.  All these contexts form
-a trie over the vocabulary, in which every node predicts the next byte from the
-counts of its children.  A byte that a node has never seen costs an escape and
-falls back to the last four bytes or fewer, with the node's known bytes
-excluded.  How likely escapes are is estimated from the corpus itself, by leaving
-out one occurrence at a time.  On top of this pretrained model an adaptive one
-lets words that a document has already used come back cheaply.
-
-The sorted vocabulary is cut into blocks, and each block holds a piece of the
-trie.  Only nodes on the paths to a block's first and last word can reach into
-other blocks; their counts are summed up over the blocks and handed back.
+"""How likely a text is, by prediction by partial matching over its bytes.
+
+A byte's context is the bytes before it, across spaces and words.  A context
+predicts the next byte from the bytes that followed it in the learned texts.  A
+byte that never did costs an escape and falls back to the context without its
+first byte, with the known bytes excluded.  On top of this pretrained model an
+adaptive one lets words that a document has already used come back cheaply.
+
+The probability of a byte depends only on the bytes of its context, so it is
+computed once for every distinct sequence of a context and a byte.
 """
 
 from __future__ import annotations
 
 from collections import Counter
 from collections.abc import Iterator
-from dataclasses import dataclass
 from itertools import repeat
 
 import numpy as np
@@ -26,22 +22,18 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from pennant.llm.storage import stored
-from pennant.llm.text_arrays import per_text, text_chunks
+from pennant.llm.text_arrays import IS_SPACE, Texts, per_text, text_chunks
 
-DEPTH = 24                  # longest context in the trie; the rest of a longer word uses the fallback
-FALLBACK = 4                # longest context after an escape
-RAREST = 1e-6               # the fallback leaves out sequences rarer than this share of all
-BLOCK_WORDS = 50_000
-FREQUENT_WORDS = 250_000    # so many of the commonest words are sent to every task
+CONTEXT = 5                     # bytes of the longest context
+SHARED = 2                      # contexts up to this length are worked out once, for all tasks
+FREQUENT_WORDS = 250_000        # so many of the commonest words are sent to every task
+FREQUENT_SEQUENCES = 1_000_000  # and so many byte sequences
 FLUSH_WORDS = 400_000
+FLUSH_SEQUENCES = 4_000_000
+_END = 0x0A                     # ends a text and stands before it; white space inside is one space
 
-# Symbols: 0 ends a word, 1 to 256 are its bytes, 257 stands before it.
-_END, _BEFORE, _NONE = 0, 257, 999
-_T_CLASSES, _D_CLASSES = 24, 5
-_CLASSES = _T_CLASSES * _D_CLASSES * 2
 
-
-# --- vocabulary --------------------------------------------------------------
+# --- words -------------------------------------------------------------------
 
 def _vocabulary(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     """Arrow task over ``text, learn``: words with their counts in the texts to learn from."""
@@ -66,277 +58,109 @@ def _vocabulary(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     yield flush()
 
 
-def _blocks(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    """Arrow task over sorted words: one row per block, named by its first word."""
-    held: list[pa.RecordBatch] = []
+# --- byte sequences ----------------------------------------------------------
+
+def _sequences(texts: Texts) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+    """Every byte with its context as one number, where each text's begin, and each one's word.
 
-    def row() -> pa.RecordBatch:
-        table = pa.Table.from_batches(held).combine_chunks()
+    A word is followed by one space, and a text by its end, which has word -1.
+    """
+    padded = texts.lowered().padded()
+    space = IS_SPACE[padded.data]
+    keep = ~space
+    keep[1:] |= ~space[:-1]
+    before = np.concatenate([[0], np.cumsum(keep)])
+    # a text's last space, if it is kept, is the byte before the next text's start
+    bounds = before[padded.offsets]
+    data = np.where(space, 0x20, padded.data)[keep]
+    n, sizes = len(texts), np.diff(bounds)
+    text_of = np.repeat(np.arange(n), sizes)
+    line = np.full(len(data) + CONTEXT * (n + 1), _END, np.int64)
+    line[np.arange(len(data)) + CONTEXT * (text_of + 1)] = data
+    at = np.arange(len(data) + n) + CONTEXT + (CONTEXT - 1) * np.repeat(np.arange(n), sizes + 1)
+    keys = np.zeros(len(at), np.int64)
+    for back in range(CONTEXT + 1):
+        keys |= line[at - back] << (8 * back)
+    word = np.full(len(at), -1)
+    word[np.arange(len(data)) + text_of] = np.cumsum(data == 0x20) - (data == 0x20)
+    return keys, bounds + np.arange(n + 1), word
+
+
+def _sequence_counts(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    """Arrow task over ``text, learn``: byte sequences with their counts in the texts to learn from."""
+    held: list[tuple[np.ndarray, np.ndarray]] = []
+
+    def rows() -> pa.RecordBatch:
+        keys, inverse = np.unique(np.concatenate([k for k, _ in held]), return_inverse=True)
+        n = np.bincount(inverse, np.concatenate([c for _, c in held]), len(keys)).astype(np.int64)
         held.clear()
-        words, n = (table.column(i).chunk(0) for i in range(2))
-        ends = pa.array([0, len(words)], pa.int32())
-        return pa.RecordBatch.from_arrays(
-            [words[:1], pa.ListArray.from_arrays(ends, words), pa.ListArray.from_arrays(ends, n)],
-            names=["block", "words", "counts"])
+        return pa.RecordBatch.from_arrays([pa.array(keys), pa.array(n)], names=["sequence", "n"])
 
     for batch in batches:
-        if batch.num_rows:
-            held.append(batch)
-        if sum(b.num_rows for b in held) >= BLOCK_WORDS:
-            yield row()
+        learn = batch.column(1).to_numpy(zero_copy_only=False).astype(bool)
+        for texts in text_chunks(batch.column(0)):
+            keys, bounds, _ = _sequences(texts)
+            keys, inverse = np.unique(keys, return_inverse=True)
+            learned = np.repeat(learn[texts.first:texts.first + len(texts)], np.diff(bounds))
+            held.append((keys, np.bincount(inverse, learned, len(keys))))
+            if sum(len(k) for k, _ in held) > FLUSH_SEQUENCES:
+                yield rows()
     if held:
-        yield row()
-
-
-# --- trie --------------------------------------------------------------------
-
-class Trie:
-    """The piece of the trie over one block of sorted, distinct words."""
-
-    def __init__(self, words: pa.Array, counts: np.ndarray):
-        offsets = np.frombuffer(words.buffers()[1], np.int32)[words.offset:words.offset + len(words) + 1].astype(np.int64)
-        data = words.buffers()[2]
-        self.data = np.frombuffer(data, np.uint8) if data else np.zeros(0, np.uint8)
-        self.starts, self.sizes, self.counts = offsets[:-1], np.diff(offsets), counts
-        self.symbols = np.full((len(words), DEPTH), _NONE, np.int16)
-        for d in range(DEPTH):
-            longer = self.sizes > d
-            self.symbols[longer, d] = self.data[self.starts[longer] + d].astype(np.int16) + 1
-            self.symbols[self.sizes == d, d] = _END
-        # per depth: each word's node, the nodes' first words, and their counts
-        new = np.zeros(len(words), bool)
-        new[0] = True
-        self.node, self.first, self.total = [], [], []
-        for d in range(DEPTH + 1):
-            if d:
-                new = new.copy()
-                new[1:] |= self.symbols[1:, d - 1] != self.symbols[:-1, d - 1]
-            self.first.append(np.flatnonzero(new))
-            self.node.append(np.cumsum(new) - 1)
-            self.total.append(np.add.reduceat(counts, self.first[-1]))
-
-    def word(self, row: int) -> bytes:
-        return self.data[self.starts[row]:self.starts[row] + self.sizes[row]].tobytes()
-
-    def children(self, depth: int) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
-        """Parent node, symbol and count of every node one deeper."""
-        first = self.first[depth + 1]
-        real = self.symbols[first, depth] != _NONE
-        return self.node[depth][first[real]], self.symbols[first[real], depth], self.total[depth + 1][real]
-
-    def edges(self) -> Iterator[tuple[int, int, bytes]]:
-        """Depth, node number and context of all nodes that other blocks may share."""
-        seen = set()
-        for row in (0, len(self.sizes) - 1):
-            word = self.word(row)
-            for d in range(min(len(word), DEPTH - 1) + 1):
-                if word[:d] not in seen:
-                    seen.add(word[:d])
-                    yield d, int(self.node[d][row]), word[:d]
-
-    def only(self, depth: int, rows: np.ndarray) -> np.ndarray:
-        """Whether each word's node at ``depth`` holds all that its parent holds."""
-        if not depth:
-            return np.zeros(len(rows), bool)
-        return self.total[depth][self.node[depth][rows]] == self.total[depth - 1][self.node[depth - 1][rows]]
-
-    def keys(self, rows: np.ndarray, depth: int, symbol: np.ndarray) -> np.ndarray:
-        """A symbol at ``depth`` with the ones before it, as the fallback knows them."""
-        key = np.asarray(symbol, np.int64)
-        for back in range(1, FALLBACK + 1):
-            before = self.symbols[rows, depth - back].astype(np.int64) if depth >= back else _BEFORE
-            key = key | (before << (9 * back))
-        return key
-
-
-def _kind(total: np.ndarray, known: np.ndarray, only: np.ndarray) -> np.ndarray:
-    """Class of a node for the escape estimate.
-
-    By its count, its number of children and whether it is its parent's only child.
-    """
-    t = np.minimum(np.log2(np.maximum(total, 1)) * 2, _T_CLASSES - 1).astype(np.int64)
-    d = np.minimum(np.ceil(np.log2(np.maximum(known, 1))), _D_CLASSES - 1).astype(np.int64)
-    return (t * _D_CLASSES + d) * 2 + only
+        yield rows()
 
 
-def _parts(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    """Arrow task over blocks: shared nodes' children (n), escapes (e), trials (t), byte sequences (b)."""
-    for batch in batches:
-        for i in range(batch.num_rows):
-            trie = Trie(batch.column(1)[i].values, batch.column(2)[i].values.to_numpy())
-            shared = list(trie.edges())
-            rows: list[tuple[str, bytes, bytes, int, int]] = []
-            block = batch.column(0)[i].as_py()
-            escapes, trials = (np.zeros(_CLASSES, np.int64) for _ in range(2))
-            for d in range(DEPTH):
-                parent, symbol, n = trie.children(d)
-                size = len(trie.first[d])
-                for depth, node, context in shared:
-                    if depth == d:
-                        own = parent == node
-                        rows += [("n", block, context, int(s), int(c)) for s, c in zip(symbol[own], n[own])]
-                known = np.bincount(parent, n > 0, size)
-                single = np.bincount(parent, n == 1, size).astype(np.int64)
-                total, only = trie.total[d], trie.only(d, trie.first[d])
-                use = (total > 1) & (known > 0)
-                use[[node for depth, node, _ in shared if depth == d]] = False
-                lone = use & (known > 1)
-                np.add.at(escapes, _kind(total[lone] - 1, known[lone] - 1, only[lone]), single[lone])
-                np.add.at(trials, _kind(total[lone] - 1, known[lone] - 1, only[lone]), single[lone])
-                np.add.at(trials, _kind(total[use] - 1, known[use], only[use]), (total - single)[use])
-            for kind, values in (("e", escapes), ("t", trials)):
-                rows += [(kind, block, b"", int(k), int(values[k])) for k in np.flatnonzero(values)]
-            learned = np.flatnonzero(trie.counts > 0)
-            keys, n = np.unique(_sequences(trie, learned, trie.starts[learned])[0], return_counts=True)
-            rows += [("b", block, b"", int(k), int(c)) for k, c in zip(keys, n)]
-            yield pa.RecordBatch.from_arrays(
-                [pa.array([r[j] for r in rows], t) for j, t in
-                 enumerate((pa.string(), pa.binary(), pa.binary(), pa.int64(), pa.int64()))],
-                names=["kind", "block", "context", "symbol", "n"])
-
-
-def _sequences(trie: Trie, rows: np.ndarray, begins: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
-    """Keys of every symbol with the ones before it, from ``begins`` to each word's end; and its row."""
-    ends = trie.starts[rows] + trie.sizes[rows]
-    n = ends - begins + 1
-    row = np.repeat(np.arange(len(rows)), n)
-    at = np.arange(n.sum()) - np.repeat(np.cumsum(n) - n - begins, n)
-    start, data = trie.starts[rows][row], np.append(trie.data, 0).astype(np.int64) + 1
-    back = lambda k: np.where(at - k >= start, data[np.maximum(at - k, 0)], _BEFORE)
-    keys = np.where(at < ends[row], data[np.minimum(at, len(data) - 1)], _END)
-    for k in range(1, FALLBACK + 1):
-        keys = keys | (back(k) << (9 * k))
-    return keys, rows[row]
-
-
-@dataclass(frozen=True)
-class Fallback:
-    """Probability of a symbol after the last few, mixed with those after ever fewer symbols.
-
-    Per order, longest contexts first: sorted keys, their probabilities, sorted
-    contexts, and the chance of a new symbol in each.
-    """
+def _chances(keys: np.ndarray, n: np.ndarray, orders: range,
+             lower: tuple[np.ndarray, np.ndarray] | None = None) -> tuple[np.ndarray, np.ndarray]:
+    """Sorted sequences of the last of ``orders`` and the probability of their last byte.
 
-    orders: list[tuple[np.ndarray, np.ndarray, np.ndarray, np.ndarray]]
-    alone: np.ndarray
-
-    @staticmethod
-    def of(keys: np.ndarray, n: np.ndarray) -> "Fallback":
-        alone = np.bincount(keys & 511, n, 512) + 1
-        alone = alone / alone[:257].sum()
-        orders, lower = [], lambda own: alone[own & 511]
-        for k in range(1, FALLBACK + 1):
-            own, inverse = np.unique(keys & (1 << 9 * (k + 1)) - 1, return_inverse=True)
-            count = np.bincount(inverse, n, len(own))
-            contexts, inverse = np.unique(own >> 9, return_inverse=True)
-            total, known = np.bincount(inverse, count), np.bincount(inverse)
-            new = known / (total + known)
-            chance = count / total[inverse] * (1 - new[inverse]) + new[inverse] * lower(own) if len(own) else count
-            orders.insert(0, (own, chance, contexts, new))
-            mask = (1 << 9 * (k + 1)) - 1
-            lower = lambda longer, own=own, chance=chance, mask=mask: chance[np.searchsorted(own, longer & mask)]
-        return Fallback(orders, alone)
-
-    def __call__(self, keys: np.ndarray) -> np.ndarray:
-        chance, factor, open_ = np.zeros(len(keys)), np.ones(len(keys)), np.arange(len(keys))
-        for k, (own, values, contexts, new) in zip(range(FALLBACK, 0, -1), self.orders):
-            if not len(own) or not len(open_):
-                continue
-            wanted = keys[open_] & (1 << 9 * (k + 1)) - 1
-            at = np.minimum(np.searchsorted(own, wanted), len(own) - 1)
-            hit = own[at] == wanted
-            chance[open_[hit]] = factor[open_[hit]] * values[at[hit]]
-            open_, wanted = open_[~hit], wanted[~hit] >> 9
-            at = np.minimum(np.searchsorted(contexts, wanted), len(contexts) - 1)
-            factor[open_] *= np.where(contexts[at] == wanted, new[at], 1.0)
-        chance[open_] = factor[open_] * self.alone[keys[open_] & 511]
-        return chance
-
-
-def _word_scores(fallback: Fallback, escape: np.ndarray):
-    """Arrow task over blocks and their shared nodes: each word's count and log10 probability."""
-
-    def score(trie: Trie, shared: dict[bytes, tuple[np.ndarray, np.ndarray]]) -> np.ndarray:
-        known, excluded = [], []
-        for d in range(DEPTH):
-            parent, symbol, n = trie.children(d)
-            rows = trie.first[d][parent]
-            chance = fallback(trie.keys(rows, d, symbol))
-            known.append(np.bincount(parent, n > 0, len(trie.first[d])))
-            excluded.append(np.bincount(parent, chance * (n > 0), len(trie.first[d])))
-        for row in (0, len(trie.sizes) - 1):
-            word = trie.word(row)
-            for d in range(min(len(word), DEPTH - 1) + 1):
-                symbols, n = shared[word[:d]]
-                node, seen = trie.node[d][row], n > 0
-                trie.total[d][node], known[d][node] = n.sum(), seen.sum()
-                trie.total[d + 1][trie.node[d + 1][row]] = n[symbols == trie.symbols[row, d]].sum()
-                excluded[d][node] = fallback(trie.keys(np.full(seen.sum(), row), d, symbols[seen])).sum()
-        logs, inside = np.zeros(len(trie.sizes)), np.ones(len(trie.sizes), bool)
-        for d in range(DEPTH):
-            rows = np.flatnonzero(inside & (trie.sizes >= d))
-            node = trie.node[d][rows]
-            total, next_ = trie.total[d][node], trie.total[d + 1][trie.node[d + 1][rows]]
-            miss = escape[_kind(total, known[d][node], trie.only(d, rows))]
-            hit = next_ > 0
-            logs[rows[hit]] += np.log10(next_[hit] / total[hit] * (1 - miss[hit]))
-            lost, node = rows[~hit], node[~hit]
-            inside[lost] = False
-            if len(lost):
-                # the byte that left the trie, with its known alternatives excluded, then the rest
-                chance = fallback(trie.keys(lost, d, trie.symbols[lost, d]))
-                logs[lost] += np.log10(np.where(total[~hit] > 0, miss[~hit], 1.0)) \
-                    + np.log10(chance / np.maximum(1 - excluded[d][node], 1e-9))
-                _add_rest(trie, logs, lost[trie.sizes[lost] > d], d + 1)
-        _add_rest(trie, logs, np.flatnonzero(inside & (trie.sizes >= DEPTH)), DEPTH)
-        return logs
-
-    def _add_rest(trie: Trie, logs: np.ndarray, rows: np.ndarray, depth: int) -> None:
-        if len(rows):
-            keys, row = _sequences(trie, rows, trie.starts[rows] + depth)
-            logs += np.bincount(row, np.log10(fallback(keys)), len(logs))
+    ``lower`` is the same for the order before the first; without it, all bytes
+    are equally likely.  Of every context all sequences must be there.
+    """
+    for order in orders:
+        own, inverse = np.unique(keys & (1 << 8 * (order + 1)) - 1, return_inverse=True)
+        count = np.bincount(inverse, n, len(own))
+        shorter = lower[1][np.searchsorted(lower[0], own & (1 << 8 * order) - 1)] if lower else np.full(len(own), 1 / 256)
+        _, context = np.unique(own >> 8, return_inverse=True)
+        seen = count > 0
+        total, known = np.bincount(context, count)[context], np.bincount(context, seen)[context]
+        left = np.maximum(1 - np.bincount(context, shorter * seen)[context], 1e-9)
+        # every known byte gives up half an occurrence to the unknown ones
+        twice = np.maximum(2 * total, 1)
+        chance = np.where(seen, (2 * count - 1) / twice, np.where(total > 0, known / twice, 1.0) * shorter / left)
+        lower = own, chance
+    return lower
+
+
+def _logs(lower: tuple[np.ndarray, np.ndarray]):
+    """Arrow task over all sequences of some contexts: the log10 probability of each one's last byte."""
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in batches:
-            for i in range(batch.num_rows):
-                words, counts = batch.column(0)[i].values, batch.column(1)[i].values
-                shared = {r["context"]: (np.array(r["symbols"]), np.array(r["ns"]))
-                          for r in batch.column(2)[i].as_py()}
-                trie = Trie(words, counts.to_numpy())
-                yield pa.RecordBatch.from_arrays([words, counts, pa.array(score(trie, shared))],
-                                                 names=["word", "n", "log"])
+        held = [batch for batch in batches if batch.num_rows]
+        if held:
+            keys, n = (np.concatenate([b.column(i).to_numpy() for b in held]) for i in range(2))
+            own, chance = _chances(keys, n, range(SHARED + 1, CONTEXT + 1), lower)
+            yield pa.RecordBatch.from_arrays(
+                [pa.array(keys), pa.array(n), pa.array(np.log10(chance[np.searchsorted(own, keys)]))],
+                names=["sequence", "n", "log"])
 
     return run
 
 
-def fit_words(texts: DataFrame) -> DataFrame:
-    """``word, n, log`` for every word of ``text``, learned from the rows where ``learn`` holds.
+def fit_bytes(texts: DataFrame) -> DataFrame:
+    """``sequence, n, log`` for every context and byte of ``text``, learned from the rows where ``learn`` holds.
 
-    ``n`` counts the word in those rows; ``log`` is its log10 probability.  The
-    empty word is the end of a text.
+    ``sequence`` holds the byte in its lowest eight bits and the context above;
+    ``n`` counts it in those rows, and ``log`` is the byte's log10 probability.
     """
-    words = texts.select(F.coalesce(F.col("text").cast("binary"), F.lit(b"")).alias("text"), "learn") \
-        .mapInArrow(_vocabulary, "word binary, n long").groupBy("word").agg(F.sum("n").alias("n"))
-    blocks = stored(words.repartitionByRange("word").sortWithinPartitions("word").mapInArrow(
-        _blocks, "block binary, words array<binary>, counts array<long>"), "word-blocks")
-    parts = stored(blocks.mapInArrow(_parts, "kind string, block binary, context binary, symbol long, n long"),
-                   "trie-parts")
-    # at most one row per class of node and per byte sequence that is not rare
-    sums = stored(parts.where("kind <> 'n'").groupBy("kind", "symbol").agg(F.sum("n").alias("n")), "trie-sums")
-    least = (sums.where("kind = 'b'").agg(F.sum("n")).first()[0] or 0) * RAREST
-    sums = sums.where((F.col("kind") != "b") | (F.col("n") >= least)).toArrow().to_pydict()
-    kinds, symbols, n = np.array(sums["kind"], object), np.array(sums["symbol"], np.int64), np.array(sums["n"], float)
-    classes = lambda kind: np.bincount(symbols[kinds == kind], n[kinds == kind], _CLASSES)
-    escape = (classes("e") + 0.5) / (classes("t") + 2)
-    fallback = Fallback.of(symbols[kinds == "b"], n[kinds == "b"])
-
-    nodes = parts.where("kind = 'n'")
-    whole = nodes.groupBy("context", "symbol").agg(F.sum("n").alias("n")).groupBy("context").agg(
-        F.collect_list("symbol").alias("symbols"), F.collect_list("n").alias("ns"))
-    shared = nodes.select("block", "context").distinct().join(whole, "context") \
-        .groupBy("block").agg(F.collect_list(F.struct("context", "symbols", "ns")).alias("shared"))
-    return stored(blocks.join(shared, "block").select("words", "counts", "shared").mapInArrow(
-        _word_scores(fallback, escape), "word binary, n long, log double"), "word-scores")
+    counts = stored(texts.select("text", "learn").mapInArrow(_sequence_counts, "sequence long, n long")
+                    .groupBy("sequence").agg(F.sum("n").alias("n")), "byte-sequences")
+    short = counts.groupBy(F.col("sequence").bitwiseAND((1 << 8 * (SHARED + 1)) - 1).alias("sequence")) \
+        .agg(F.sum("n").alias("n")).toArrow()
+    lower = _chances(short.column(0).to_numpy(), short.column(1).to_numpy(), range(SHARED + 1))
+    # contexts with the same last bytes meet in one task, so each has all its sequences there
+    ending = F.shiftright("sequence", 8).bitwiseAND((1 << 8 * (SHARED + 1)) - 1)
+    return stored(counts.repartition(ending).mapInArrow(_logs(lower), "sequence long, n long, log double"),
+                  "byte-likelihoods")
 
 
 # --- documents ---------------------------------------------------------------
@@ -363,15 +187,17 @@ def _repeats(hashes: np.ndarray, bounds: np.ndarray) -> tuple[np.ndarray, np.nda
     return again, np.bincount(text_of, cost, len(bounds) - 1)
 
 
-def _known_words(words: pa.Table):
-    """Arrow task: sums over each text's frequent words, and its other words with their counts.
+def _text_sums(words: pa.Table, sequences: pa.Table):
+    """Arrow task: sums over each text's frequent words and byte sequences, and its others with their counts.
 
-    ``new`` sums only the first use of each word.
+    ``new`` sums, and ``fresh`` counts, only the first use of each word.
     """
     index = {w: i for i, w in enumerate(words.column(0).to_pylist())}
-    values = np.zeros((len(index) + 1, 3))
-    for j in range(3):
+    values = np.zeros((len(index) + 1, 2))
+    for j in range(2):
         values[:-1, j] = words.column(j + 1).to_numpy()
+    order = np.argsort(sequences.column(0).to_numpy())
+    known, logs = (sequences.column(j).to_numpy()[order] for j in range(2))
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
@@ -382,19 +208,33 @@ def _known_words(words: pa.Table):
                 tokens = lowered.data.tobytes().split() if len(texts) == 1 else \
                     [w for a, b in zip(texts.offsets[:-1], texts.offsets[1:]) for w in lowered.data[a:b].tobytes().split()]
                 places = np.fromiter(map(index.get, tokens, repeat(len(index))), np.int64, len(tokens))
-                end = values[index[b""]] if b"" in index else values[-1]
-                sums = per_text(np.add, values[places], found.bounds, 0) + end
-                new = per_text(np.add, np.where(again, 0.0, values[places, 2]), found.bounds, 0) + end[2]
+                sums = per_text(np.add, values[places], found.bounds, 0) + values[index.get(b"", -1)]
                 rare = np.flatnonzero(places == len(index))
                 at = np.searchsorted(rare, found.bounds)
                 other = [list(Counter(tokens[i] for i in rare[a:b]).items()) for a, b in zip(at[:-1], at[1:])]
+
+                keys, bounds, word = _sequences(texts)
+                fresh = ~np.append(again, False)[word]
+                place = np.minimum(np.searchsorted(known, keys), len(known) - 1)
+                hit = known[place] == keys
+                log = np.where(hit, logs[place], 0.0)
+                text_of = np.repeat(np.arange(len(texts)), np.diff(bounds))[~hit]
+                lost, inverse = np.unique(np.stack([text_of, keys[~hit]]), axis=1, return_inverse=True)
+                inverse = inverse.ravel()
+                pairs = pa.StructArray.from_arrays(
+                    [pa.array(lost[1]), pa.array(np.bincount(inverse, minlength=lost.shape[1])),
+                     pa.array(np.bincount(inverse, fresh[~hit], lost.shape[1]).astype(np.int64))],
+                    names=["sequence", "n", "fresh"])
+                ends = np.searchsorted(lost[0], np.arange(len(texts) + 1)).astype(np.int32)
                 yield pa.RecordBatch.from_arrays(
                     [*[batch.column(i).slice(texts.first, len(texts)) for i in range(2)],
-                     pa.array(found.counts() + 1), *[pa.array(sums[:, j]) for j in range(3)],
-                     pa.array(new + repeats),
+                     pa.array(found.counts() + 1), *[pa.array(sums[:, j]) for j in range(2)],
+                     pa.array(per_text(np.add, log, bounds, 0)),
+                     pa.array(per_text(np.add, log * fresh, bounds, 0) + repeats),
                      pa.array([[{"word": w, "n": n} for w, n in o] for o in other],
-                              pa.list_(pa.struct([("word", pa.binary()), ("n", pa.int64())])))],
-                    names=["doc_id", "learn", "n_tokens", "n_known", "base", "log", "new", "other"])
+                              pa.list_(pa.struct([("word", pa.binary()), ("n", pa.int64())]))),
+                     pa.ListArray.from_arrays(pa.array(ends), pairs)],
+                    names=["doc_id", "learn", "n_tokens", "n_known", "base", "log", "new", "other", "sequences"])
 
     return run
 
@@ -408,27 +248,37 @@ def score_texts(docs: DataFrame, learn: Column) -> DataFrame:
     text, ``base_score`` that of independent words with add-one smoothing, and
     ``n_known`` the number of tokens that the learned rows have.
 
-    The commonest words are looked up in every task; all others are joined.
+    The commonest words and byte sequences are looked up in every task; all
+    others are joined.
     """
     texts = docs.select(F.col("doc_id").cast("long").alias("doc_id"), F.coalesce(learn, F.lit(False)).alias("learn"),
                         F.coalesce(F.col("text").cast("string").cast("binary"), F.lit(b"")).alias("text"))
-    words = fit_words(texts)
+    words = stored(texts.select("text", "learn").mapInArrow(_vocabulary, "word binary, n long")
+                   .groupBy("word").agg(F.sum("n").alias("n")), "words")
+    sequences = fit_bytes(texts.select(F.col("text").cast("string"), "learn"))
     total, distinct = words.agg(F.sum("n"), F.count_if(F.col("n") > 0)).first()
     total, distinct = total or 0, distinct or 0
     scored = words.select("word", (F.col("n") > 0).cast("double").alias("known"),
-                          F.log10((F.col("n") + 1) / F.lit(float(total + distinct + 1))).alias("base"), "log", "n")
+                          F.log10((F.col("n") + 1) / F.lit(float(total + distinct + 1))).alias("base"), "n")
     frequent = scored.orderBy(F.desc("n"), "word").limit(FREQUENT_WORDS)
-    table = frequent.select("word", "known", "base", "log").toArrow()
-    part = stored(texts.mapInArrow(
-        _known_words(table), "doc_id long, learn boolean, n_tokens long, n_known double, base double, log double, "
-                             "new double, other array<struct<word:binary,n:long>>").withColumn("row", F.monotonically_increasing_id()), "text-sums")
-    n = F.col("times")
+    table = frequent.select("word", "known", "base").toArrow()
+    common = sequences.orderBy(F.desc("n"), "sequence").limit(FREQUENT_SEQUENCES).select("sequence", "log").toArrow()
+    part = stored(texts.withColumn("text", F.col("text").cast("string")).mapInArrow(
+        _text_sums(table, common), "doc_id long, learn boolean, n_tokens long, n_known double, base double, log double, "
+                                   "new double, other array<struct<word:binary,n:long>>, "
+                                   "sequences array<struct<sequence:long,n:long,fresh:long>>")
+        .withColumn("row", F.monotonically_increasing_id()), "text-sums")
+    n, none = F.col("times"), F.lit(None).cast("double")
+    empty = [F.lit(None).cast(t).alias(c) for c, t in (("doc_id", "long"), ("learn", "boolean"), ("n_tokens", "long"))]
     rest = part.select("row", F.explode("other").alias("o")).select("row", "o.word", F.col("o.n").alias("times")) \
         .join(scored.drop("n"), "word").select(
-        "row", *[F.lit(None).cast(t).alias(c) for c, t in (("doc_id", "long"), ("learn", "boolean"), ("n_tokens", "long"))],
-        (n * F.col("known")).alias("n_known"), (n * F.col("base")).alias("base"), (n * F.col("log")).alias("log"),
-        F.col("log").alias("new"))
-    sums = part.drop("other").select(*rest.columns).unionAll(rest).groupBy("row").agg(
+        "row", *empty, (n * F.col("known")).alias("n_known"), (n * F.col("base")).alias("base"),
+        none.alias("log"), none.alias("new"))
+    lost = part.select("row", F.explode("sequences").alias("s")).select("row", "s.sequence", F.col("s.n").alias("times"), "s.fresh") \
+        .join(sequences.drop("n"), "sequence").select(
+        "row", *empty, none.alias("n_known"), none.alias("base"), (n * F.col("log")).alias("log"),
+        (F.col("fresh") * F.col("log")).alias("new"))
+    sums = part.select(*rest.columns).unionAll(rest).unionAll(lost).groupBy("row").agg(
         F.max("doc_id").alias("doc_id"), F.max("learn").alias("learn"), F.max("n_tokens").alias("n_tokens"),
         F.sum("n_known").cast("long").alias("n_known"), F.sum("base").alias("base_score"), F.sum("log").alias("log"), F.sum("new").alias("new"))
     # both models may be right from the start: the mean of their probabilities

@@ -76,8 +76,21 @@ def test_text_likelihood_counts_and_is_a_probability(spark):
         assert (rows[i].n_tokens, rows[i].n_known, rows[i].train_tokens) == (len(t), sum(w in counts for w in t), total)
         assert rows[i].base_score == pytest.approx(base)
         assert -1000 < rows[i].score < 0
-    words = text_likelihood.fit_words(_docs(spark, texts).withColumn("learn", F.lit(True)))
-    assert words.agg(F.sum(F.pow(F.lit(10.0), "log"))).first()[0] <= 1 + 1e-9
+    fitted = text_likelihood.fit_bytes(_docs(spark, texts).withColumn("learn", F.col("doc_id") % 4 != 2))
+    after = fitted.groupBy(F.shiftright("sequence", 8)).agg(F.sum(F.pow(F.lit(10.0), "log")).alias("chance"))
+    assert after.agg(F.max("chance")).first()[0] <= 1 + 1e-9
+
+
+def test_text_likelihood_knows_the_order_of_words(spark, monkeypatch):
+    rng = random.Random(12)
+    fluent = "the old cat sat on a red mat and ate his big fish".split()
+    texts = [" ".join(fluent)] * 30 + [" ".join(rng.sample(fluent, len(fluent))) for _ in range(5)]
+    score = lambda: [r.score for r in text_likelihood.score_texts(
+        _docs(spark, texts), F.col("doc_id").between(1, 29)).orderBy("doc_id").collect()]
+    scores = score()
+    assert scores[0] > max(scores[30:]) + 5
+    monkeypatch.setattr(text_likelihood, "FREQUENT_SEQUENCES", 20)      # most sequences are joined
+    assert score() == pytest.approx(scores)
 
 
 def test_packing_keeps_every_word_once_and_separates_conflicts(spark):
