@@ -6,14 +6,17 @@ from the folder as Parquet; every job works on its whole table.
 
 from __future__ import annotations
 
+import os
+
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from pennant.llm import decontamination, language, main_text, near_duplicates, packing, personal_data, quality, \
-    text_likelihood, toxicity, vector_search
+    ranked_search, text_likelihood, token_counts, toxicity, vector_search
 from pennant.tables import load_table
 
 GOOD_FROM = TOXIC_FROM = 0.7
+CONTEXT_TOKENS = 4096
 
 
 def _remainder(divisor: int) -> Column:
@@ -100,3 +103,18 @@ def score_documents(spark: SparkSession, tables_dir: str) -> DataFrame:
     scores = text_likelihood.score_texts(_documents(spark, tables_dir), _remainder(7) != 2)
     return scores.select("doc_id", (~F.col("learn")).alias("held_out"), "n_tokens", "n_known", "train_tokens",
                          "base_score", "score")
+
+
+def count_document_tokens(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Tokens of every document, and whether it is longer than a model's context.
+
+    The tokenizer lies in the folder that ``TOKENIZER_DIR`` names.
+    """
+    model = os.path.join(os.environ["TOKENIZER_DIR"], "piece_bpe_32k.model")
+    return token_counts.count_tokens(_documents(spark, tables_dir), model).withColumn(
+        "over_limit", F.col("n_tokens") > CONTEXT_TOKENS)
+
+
+def rank_for_benchmark(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """The ten documents that match each benchmark item best."""
+    return ranked_search.rank_documents(_documents(spark, tables_dir), load_table(spark, tables_dir, "benchmark"))
