@@ -10,7 +10,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 
 from pennant.llm import decontamination, near_duplicates, packing, personal_data, queries, quality
-from pennant.llm.storage import stored
+from pennant.storage import stored
 from pennant.tables import load_table
 
 

@@ -39,6 +39,7 @@ def main(argv: list[str] | None = None) -> int:
     clean.add_argument("dst")
     clean.add_argument("--aliases", required=True)
     clean.add_argument("--areas", required=True)
+    clean.add_argument("--quarantine", help="set malformed lines aside in this folder instead of failing")
     count = sub.add_parser("count-text", help="count cleaned text into route outputs")
     count.add_argument("src")
     count.add_argument("dst")
@@ -54,8 +55,11 @@ def main(argv: list[str] | None = None) -> int:
         getattr(runs, f"run_{args.job}")(spark, args.tables_dir).write.mode("errorifexists") \
             .parquet(args.output)
     elif args.command == "clean-text":
-        textfiles.clean_finals(spark, args.src, args.dst, spark.read.parquet(args.aliases),
-                               spark.read.parquet(args.areas))
+        aliases, areas = spark.read.parquet(args.aliases), spark.read.parquet(args.areas)
+        if args.quarantine:
+            textfiles.clean_text_folder(spark, args.src, args.dst, args.quarantine, aliases, areas)
+        else:
+            textfiles.clean_finals(spark, args.src, args.dst, aliases, areas)
     elif args.named:
         if args.since is None:
             textfiles.titles_to_named_files(spark, args.src, args.dst)

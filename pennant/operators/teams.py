@@ -81,7 +81,7 @@ def mvp_awards(records: DataFrame) -> DataFrame:
     )
 
 
-def _tagged_counts(records: DataFrame, aliases: DataFrame, areas: DataFrame, since: int,
+def tagged_counts(records: DataFrame, aliases: DataFrame, areas: DataFrame, since: int,
                    keys: tuple[str, ...] = ()) -> DataFrame:
     """Per (keys, renamed champion, area) record counts, counted before renaming."""
     flag = F.coalesce(F.col("season") >= since, F.lit(False)).alias("_tagged")
@@ -100,7 +100,7 @@ def titles_by_competition(records: DataFrame, aliases: DataFrame, areas: DataFra
                           since: int = DEFAULT_SINCE) -> DataFrame:
     """Titles per (competition, renamed champion, area), each record once."""
     recs = distinct_records(records.select("record_id", "competition", "season", "champion"))
-    return _tagged_counts(recs, aliases, areas, since, ("competition",))
+    return tagged_counts(recs, aliases, areas, since, ("competition",))
 
 
 def approx_distinct_champions_by_area(records: DataFrame, aliases: DataFrame, areas: DataFrame,
@@ -114,7 +114,7 @@ def approx_distinct_champions_by_area(records: DataFrame, aliases: DataFrame, ar
     only add error here: its buffers at the precision needed for a 5 % bound
     cost more than counting the already-distinct rows.
     """
-    counts = _tagged_counts(records, aliases, areas, since)
+    counts = tagged_counts(records, aliases, areas, since)
     return counts.groupBy("area").agg(
         F.count("champion").cast("double").alias("distinct_champions"),
         F.sum("titles").cast("bigint").alias("titles"),

@@ -44,9 +44,11 @@ def clean_valid_lines(classified: DataFrame, aliases: DataFrame, areas: DataFram
 def quarantine_status(lines: DataFrame, aliases: DataFrame, areas: DataFrame,
                       since: int = DEFAULT_SINCE,
                       lookup: TeamLookup | None = None,
-                      keep_fields: bool = False) -> DataFrame:
+                      keep_fields: bool = False, id_col: str = "line_id") -> DataFrame:
     """One row per non-blank line: ``line_id, status, line, reason``.
 
+    ``id_col`` names the column that says which line it is; text files have no
+    line ids, so there it is ``src_file``.
     Clean lines carry their cleaned text; malformed lines keep the raw text
     with reason ``too_few_fields`` or ``bad_year``.  One pass: every line goes
     through the same lookup joins (a malformed line simply finds nothing or is
@@ -61,7 +63,7 @@ def quarantine_status(lines: DataFrame, aliases: DataFrame, areas: DataFrame,
     clean = F.col("reason").isNull()
     extra = ["champion", "area", "year"] if keep_fields else []
     return tagged.select(
-        "line_id",
+        id_col,
         F.when(clean, F.lit(CLEAN)).otherwise(F.lit(QUARANTINED)).alias("status"),
         F.when(clean, cleaned_text()).otherwise(F.col("line")).alias("line"),
         "reason",
@@ -113,24 +115,24 @@ def clean_finals(lines: DataFrame, aliases: DataFrame, areas: DataFrame, output:
 
 def clean_finals_quarantined(lines: DataFrame, aliases: DataFrame, areas: DataFrame,
                              output: str, quarantine: str,
-                             since: int = DEFAULT_SINCE) -> DataFrame:
+                             since: int = DEFAULT_SINCE, id_col: str = "line_id") -> DataFrame:
     """Clean what can be cleaned and set malformed lines aside with a reason.
 
     Cleaned lines go to ``output`` as text; quarantined lines go to
     ``quarantine`` as Parquet rows ``(line_id, line, reason)``.  Returns
     ``(line_id, status, line, reason)`` for every non-blank line, computed
-    once and stored beside the outputs.
+    once and stored beside the outputs.  ``id_col`` is as in ``quarantine_status``.
     """
     spark = lines.sparkSession
     for path in (output, quarantine):
         require_new_folder(spark, path)
     rows_path = output.rstrip("/") + ".rows"
     require_new_folder(spark, rows_path)
-    quarantine_status(lines, aliases, areas, since, TeamLookup.store(aliases, areas)) \
+    quarantine_status(lines, aliases, areas, since, TeamLookup.store(aliases, areas), id_col=id_col) \
         .write.mode("errorifexists").partitionBy("status").parquet(rows_path)
-    stored = spark.read.parquet(rows_path).select("line_id", "status", "line", "reason")
+    stored = spark.read.parquet(rows_path).select(id_col, "status", "line", "reason")
     write_lines(stored.where(F.col("status") == CLEAN), output)
-    stored.where(F.col("status") == QUARANTINED).select("line_id", "line", "reason") \
+    stored.where(F.col("status") == QUARANTINED).select(id_col, "line", "reason") \
         .write.mode("errorifexists").parquet(quarantine)
     return stored
 

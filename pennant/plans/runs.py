@@ -1,7 +1,7 @@
 """Jobs over a folder of archive tables, one function per job.
 
 Every function takes a session and the folder holding ``final_lines``,
-``cleaned_lines``, ``championships``, ``aliases`` and ``areas`` as Parquet,
+``checked_lines``, ``cleaned_lines``, ``championships``, ``aliases`` and ``areas`` as Parquet,
 runs one job over the whole tables and returns its result as a DataFrame.
 Jobs that write files write them to a new folder under the session's
 ``spark.checkpoint.dir``.
@@ -13,7 +13,8 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from pennant.operators import areas as area_ops
-from pennant.operators import dictionaries, profiles, reports, teams, variants
+from pennant.operators import asof, clashes, dictionaries, franchises, profiles, ratings, reports, summaries, teams, \
+    variants
 from pennant.operators.lookup import DEFAULT_SINCE, TeamLookup, canonicalize_names, rename_and_tag
 from pennant.operators.titles import (
     count_titles_renamed,
@@ -27,6 +28,7 @@ from pennant.files import require_new_folder
 from pennant.sinks.text import write_cleaned, write_named, write_partitioned
 from pennant.sources.cleaned import read_cleaned
 from pennant.sources.finals import read_finals, valid_finals, validate_final_lines
+from pennant.storage import stored
 from pennant.tables import load_table
 
 RECORD_COLUMNS = ("record_id", "competition", "season", "date_range", "champion", "score",
@@ -99,6 +101,17 @@ def run_latest_finals(spark: SparkSession, tables_dir: str) -> DataFrame:
     return profiles.latest_finals(_valid(spark, tables_dir))
 
 
+def run_names_as_delivered(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """The team names that each archive line got when it arrived."""
+    return asof.names_as_delivered(_valid(spark, tables_dir), _t(spark, tables_dir, "aliases"))
+
+
+def run_clashing_finals(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Teams that would have had to play several finals at the same time."""
+    lines = _t(spark, tables_dir, "final_lines").unionByName(_t(spark, tables_dir, "checked_lines"))
+    return clashes.clashing_finals(profiles.latest_finals(valid_finals(lines)), _t(spark, tables_dir, "aliases"))
+
+
 def run_season_history(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Every version of each season with the period in which it was the valid one."""
     return profiles.season_history(_valid(spark, tables_dir))
@@ -267,7 +280,9 @@ def run_titles_by_competition(spark: SparkSession, tables_dir: str) -> DataFrame
 
 def run_title_leaders(spark: SparkSession, tables_dir: str) -> DataFrame:
     """The ten teams with the most titles in each area, level ones included."""
-    return teams.title_leaders(run_count_titles(spark, tables_dir))
+    records = teams.distinct_records(_records(spark, tables_dir).select("record_id", "season", "champion"))
+    return teams.title_leaders(count_titles_renamed(records, _t(spark, tables_dir, "aliases"),
+                                                    _t(spark, tables_dir, "areas")))
 
 
 def run_titles_per_decade(spark: SparkSession, tables_dir: str) -> DataFrame:
@@ -275,6 +290,28 @@ def run_titles_per_decade(spark: SparkSession, tables_dir: str) -> DataFrame:
     return teams.titles_per_decade(_records(spark, tables_dir), _t(spark, tables_dir, "aliases"))
 
 
+def run_titles_rollup(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Titles and different champions by area, competition and decade, with subtotals."""
+    return summaries.titles_rollup(_records(spark, tables_dir), _t(spark, tables_dir, "aliases"),
+                                   _t(spark, tables_dir, "areas"))
+
+
+def run_champion_sketches(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Estimated different champions of each season, and of it and all later ones."""
+    sketches = summaries.champion_sketches(_records(spark, tables_dir), _t(spark, tables_dir, "aliases"))
+    return summaries.champions_since(stored(sketches, "champion_sketches"))
+
+
+def run_franchise_names(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Every team name with its seasons and titles, and the titles of its whole franchise."""
+    return franchises.franchise_names(_records(spark, tables_dir), _t(spark, tables_dir, "aliases"))
+
+
+def run_team_ratings(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Strength of each team by whom it beat in finals."""
+    return ratings.team_ratings(_records(spark, tables_dir), _t(spark, tables_dir, "aliases"))
+
+
 def run_title_streaks(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Longest run of consecutive title seasons per competition and renamed team."""
     return teams.title_streaks(_records(spark, tables_dir), _t(spark, tables_dir, "aliases"))
@@ -326,9 +363,9 @@ def _archive(spark: SparkSession, tables_dir: str):
 
 
 def run_clean_finals(spark: SparkSession, tables_dir: str) -> DataFrame:
-    """Clean the raw archive into cleaned text, failing on any malformed line before writing."""
-    lines, aliases, areas = _archive(spark, tables_dir)
-    return cleaning.clean_finals(lines, aliases, areas, fresh_folder(spark, "clean_finals"))
+    """Clean the checked archive files into cleaned text, failing on any malformed line before writing."""
+    return cleaning.clean_finals(_t(spark, tables_dir, "checked_lines"), _t(spark, tables_dir, "aliases"),
+                                 _t(spark, tables_dir, "areas"), fresh_folder(spark, "clean_finals"))
 
 
 def run_clean_finals_quarantined(spark: SparkSession, tables_dir: str) -> DataFrame:
@@ -340,7 +377,7 @@ def run_clean_finals_quarantined(spark: SparkSession, tables_dir: str) -> DataFr
 
 
 def run_upsert_cleaned_finals(spark: SparkSession, tables_dir: str) -> DataFrame:
-    """Cleaned table keyed by file and season, as versioned Parquet; the newest delivery wins."""
+    """Cleaned table keyed by file and season; the newest delivery wins."""
     lines, aliases, areas = _archive(spark, tables_dir)
     table = upsert.CleanedTable(spark, fresh_folder(spark, "upsert_cleaned_finals"))
     table.merge(lines, aliases, areas)

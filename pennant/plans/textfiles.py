@@ -1,8 +1,9 @@
 """The cleaning and counting jobs over text folders, path in and path out.
 
-These are the four classic jobs as a user runs them from files:
+These are the classic jobs as a user runs them from files:
 
 * :func:`clean_finals` reads raw finals text and writes cleaned text;
+* :func:`clean_text_folder` does so too, but sets malformed lines aside;
 * :func:`titles_by_area` counts cleaned text into numbered route outputs;
 * :func:`titles_to_named_files` counts cleaned text into the named area files;
 * :func:`titles_since` counts only seasons from a cut-off year on.
@@ -35,6 +36,19 @@ def clean_finals(spark: SparkSession, src: str, dst: str, aliases: DataFrame, ar
     return cleaning.clean_finals(read_lines(spark, src), aliases, areas, dst, since)
 
 
+def clean_text_folder(spark: SparkSession, src: str, dst: str, quarantine: str, aliases: DataFrame,
+                      areas: DataFrame, since: int = DEFAULT_SINCE) -> DataFrame:
+    """Clean raw finals text at ``src`` into text at ``dst``; malformed lines go to ``quarantine``.
+
+    Header lines, short lines and lines without a year are kept there as Parquet
+    rows ``src_file, line, reason``.  Returns ``src_file, status, line, reason`` for
+    every line that is not blank, where ``src_file`` is the text file it came from.
+    Lines end at a line feed, a carriage return or both.
+    """
+    return cleaning.clean_finals_quarantined(read_lines(spark, src), aliases, areas, dst, quarantine, since,
+                                             id_col="src_file")
+
+
 def titles_by_area(spark: SparkSession, src: str, dst: str) -> DataFrame:
     """Count cleaned text at ``src`` per team and area into numbered route outputs at ``dst``."""
     return counting.titles_by_area(read_cleaned_text(spark, src), dst)

@@ -1,12 +1,10 @@
-"""Keyed tables kept as numbered merges, of which the newest row per key wins.
+"""Keyed tables to which every merge is appended, and of which the newest row per key wins.
 
-A merge writes only its own batch, one row per key, beside the earlier ones;
+A table is one Parquet dataset.  A merge appends its own batch, one row per key;
 reading picks the row with the largest ordering struct per key.  Both are a
 grouped ``max`` with a partial step, so a key delivered many times is reduced
 inside each task.  Re-applying the same rows, in any batches or order, gives
-the same table, which is what makes replays after a failure harmless.  Now and
-then ``compact`` writes the whole table once, so that reading stays cheap.  A
-folder counts only once Spark has committed it (its ``_SUCCESS`` marker exists).
+the same table, which is what makes replays after a failure harmless.
 """
 
 from __future__ import annotations
@@ -17,90 +15,45 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from pennant.functions.sql_parts import ALIASES_CTE, AREAS_CTE, CLEAN_LINES_CTE, FINALS_CTE, with_parts
-from pennant.files import hadoop_path, path_exists
+from pennant.files import path_exists
 from pennant.operators.lookup import DEFAULT_SINCE, TeamLookup
 from pennant.plans.cleaning import clean_valid_lines
-from pennant.session import fresh_folder
 from pennant.sources.finals import classify_final_lines
+from pennant.storage import stored
 
-MERGE_PREFIX, WHOLE_PREFIX = "v-", "whole-"
 
+class KeyedTable:
+    """The Parquet dataset at ``path``, read as one row per key.
 
-class VersionedTable:
-    """A keyed Parquet table of merges ``<root>/v-000001``, ... and whole states ``<root>/whole-000007``.
-
-    A whole state holds everything that was merged up to its number.  ``schema``
-    lists the columns with their types, ``order`` those that decide what is newest.
+    ``schema`` lists the columns with their types, ``order`` those that decide
+    what is newest.  Superseded rows stay in the dataset; to drop them, write
+    what ``read`` returns to a new path.
     """
 
-    def __init__(self, spark: SparkSession, root: str, keys: Sequence[str],
-                 order: Sequence[str], schema: str):
+    def __init__(self, spark: SparkSession, path: str, keys: Sequence[str], order: Sequence[str], schema: str):
         self.spark = spark
-        self.root = root.rstrip("/")
+        self.path = path
         self.keys = list(keys)
         self.order = list(order)
         self.schema = schema
         self.columns = [part.split()[0] for part in schema.split(",")]
-        self._written: set[str] = set()
-
-    def _folders(self, prefix: str, committed: bool = True) -> dict[int, str]:
-        """Folders of one kind by number."""
-        path, fs = hadoop_path(self.spark, self.root)
-        if not fs.exists(path):
-            return {}
-        names = [s.getPath().getName() for s in fs.listStatus(path) if s.isDirectory()]
-        return {int(n[len(prefix):]): f"{self.root}/{n}" for n in names if n.startswith(prefix)
-                and (not committed or path_exists(self.spark, f"{self.root}/{n}/_SUCCESS"))}
-
-    def current_version(self) -> int:
-        """The number of the newest committed merge, 0 when there is none."""
-        return max([*self._folders(MERGE_PREFIX), *self._folders(WHOLE_PREFIX)], default=0)
 
     def _newest(self, rows: DataFrame) -> DataFrame:
         others = [c for c in self.columns if c not in self.keys]
         ordered = self.order + [c for c in others if c not in self.order]
-        pick = F.max(F.struct(*[F.col(c).alias(c) for c in ordered])).alias("_p")
+        pick = F.max(F.struct(*ordered)).alias("_p")
         return rows.groupBy(*self.keys).agg(pick).select(
             *self.keys, *[F.col(f"_p.{c}").alias(c) for c in others]).select(*self.columns)
 
+    def merge(self, rows: DataFrame) -> None:
+        """Append the newest row per key of ``rows`` (same columns)."""
+        self._newest(rows.select(*self.columns)).write.mode("append").parquet(self.path)
+
     def read(self) -> DataFrame:
-        """One row per key; an empty table when nothing is committed."""
-        whole = self._folders(WHOLE_PREFIX)
-        upto = max(whole, default=0)
-        paths = [whole[upto]] if whole else []
-        paths += [path for number, path in sorted(self._folders(MERGE_PREFIX).items()) if number > upto]
-        if not paths:
+        """One row per key; an empty table when nothing was merged yet."""
+        if not path_exists(self.spark, self.path):
             return self.spark.createDataFrame([], self.schema)
-        return self._newest(self.spark.read.schema(self.schema).parquet(*paths))
-
-    def _write(self, rows: DataFrame, path: str) -> None:
-        rows.write.mode("errorifexists").parquet(path)
-        self._written.add(path)
-
-    def merge(self, rows: DataFrame) -> int:
-        """Add the newest row per key of ``rows`` (same columns); returns the merge's number."""
-        taken = [*self._folders(MERGE_PREFIX, committed=False), *self._folders(WHOLE_PREFIX, committed=False)]
-        number = max(taken, default=0) + 1
-        self._write(self._newest(rows.select(*self.columns)), f"{self.root}/{MERGE_PREFIX}{number:06d}")
-        return number
-
-    def compact(self) -> None:
-        """Write the whole table once, then remove the superseded folders that this object wrote.
-
-        Folders of earlier runs are no longer read but stay.  Readers that
-        started before must have finished.
-        """
-        upto = self.current_version()
-        if not upto or upto in self._folders(WHOLE_PREFIX):
-            return
-        path = f"{self.root}/{WHOLE_PREFIX}{upto:06d}"
-        if path_exists(self.spark, path):
-            raise FileExistsError(f"an interrupted compaction left {path}; merge again before compacting")
-        self._write(self.read(), path)
-        for old in sorted(self._written - {path}):
-            jpath, fs = hadoop_path(self.spark, old)
-            fs.delete(jpath, True)
-            self._written.discard(old)
+        return self._newest(self.spark.read.schema(self.schema).parquet(self.path))
 
 
 CLEANED_SCHEMA = "src_file string, year int, line_id bigint, arrived_at timestamp, line string"
@@ -116,9 +69,9 @@ class CleanedTable:
     """
 
     def __init__(self, spark: SparkSession, root: str):
-        self.table = VersionedTable(spark, f"{root.rstrip('/')}/table", ["src_file", "year"],
+        self.table = KeyedTable(spark, f"{root.rstrip('/')}/table", ["src_file", "year"],
                                     ["arrived_at", "line_id"], CLEANED_SCHEMA)
-        self.quarantine = VersionedTable(spark, f"{root.rstrip('/')}/quarantine", ["line_id"],
+        self.quarantine = KeyedTable(spark, f"{root.rstrip('/')}/quarantine", ["line_id"],
                                          ["arrived_at"], QUARANTINE_SCHEMA)
 
     def merge(self, lines: DataFrame, aliases: DataFrame, areas: DataFrame,
@@ -128,23 +81,16 @@ class CleanedTable:
         Without a ``lookup`` the dictionaries are reduced and stored for this
         merge alone.
         """
-        # the batch feeds two merges; it is parsed once, into the shared checkpoint folder
-        path = fresh_folder(self.table.spark, "parsed-batch")
-        classify_final_lines(lines).where(F.col("reason").isNull() | (F.col("reason") != "blank")) \
-            .write.parquet(path)
-        classified = self.table.spark.read.parquet(path)
+        # the batch feeds two merges; it is parsed once
+        classified = stored(classify_final_lines(lines).where(F.col("reason").isNull() | (F.col("reason") != "blank")),
+                            "parsed-batch")
         self.quarantine.merge(classified.where(F.col("reason").isNotNull()))
         lookup = lookup or TeamLookup.store(aliases, areas)
         self.table.merge(clean_valid_lines(classified, aliases, areas, since, lookup).select(
             "src_file", "year", "line_id", "arrived_at", F.col("clean_line").alias("line")))
 
-    def compact(self) -> None:
-        """Write the table and its quarantine whole; see ``VersionedTable.compact``."""
-        self.table.compact()
-        self.quarantine.compact()
-
     def read(self) -> DataFrame:
-        """The cleaned table as last committed: one row per (src_file, year)."""
+        """The cleaned table: one row per (src_file, year)."""
         return self.table.read()
 
     def read_quarantine(self) -> DataFrame:
@@ -152,7 +98,6 @@ class CleanedTable:
         return self.quarantine.read()
 
 
-
 # Checking SQL (DuckDB): the final cleaned table keyed by file and season.
 
 UPSERT_CLEANED_FINALS_SQL = with_parts(FINALS_CTE, ALIASES_CTE, AREAS_CTE, CLEAN_LINES_CTE) + r"""

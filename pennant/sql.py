@@ -9,7 +9,7 @@ against brute-force versions in the tests instead.
 
 from __future__ import annotations
 
-from pennant.operators import areas, dictionaries, lookup, profiles, teams, titles
+from pennant.operators import areas, asof, clashes, dictionaries, franchises, lookup, profiles, summaries, teams, titles
 from pennant.plans import cleaning, counting, upsert
 from pennant.sinks import text as sinks
 from pennant.sources import cleaned, finals
@@ -56,6 +56,10 @@ QUERY_SQL: dict[str, str] = {
     "alias_chains": dictionaries.ALIAS_CHAINS_SQL,
     "alias_usage": dictionaries.ALIAS_USAGE_SQL,
     "resolve_alias_chains": dictionaries.RESOLVE_ALIAS_CHAINS_SQL,
+    "franchise_names": franchises.FRANCHISE_NAMES_SQL,
+    "names_as_delivered": asof.NAMES_AS_DELIVERED_SQL,
+    "clashing_finals": clashes.CLASHING_FINALS_SQL,
+    "titles_rollup": summaries.TITLES_ROLLUP_SQL,
     "same_area_finals": areas.SAME_AREA_FINALS_SQL,
     "stream_clean_finals": cleaning.CLEAN_FINALS_QUARANTINED_SQL,
     "stream_upsert_cleaned": upsert.UPSERT_CLEANED_FINALS_SQL,

@@ -10,8 +10,7 @@ stopped, with no line lost or handled twice:
   ``status=quarantined`` the raw malformed lines with their reason).  The
   file sink commits each micro-batch exactly once.
 * ``titles_stream`` keeps running counts per (champion, area) in the state
-  store and publishes every micro-batch's changed counts into a versioned
-  keyed table; re-publishing a batch after a failure writes the same values.
+  store and appends every micro-batch's changed counts to a keyed table; re-publishing a batch after a failure writes the same values.
 * ``upsert_stream`` merges each micro-batch into the keyed cleaned table,
   where the line delivered last wins whatever order batches come in.
 
@@ -29,7 +28,7 @@ from pyspark.sql.streaming import StreamingQuery
 from pennant.operators.lookup import DEFAULT_SINCE, TeamLookup, rename_and_tag
 from pennant.operators.titles import route_by_area
 from pennant.plans.cleaning import quarantine_status
-from pennant.plans.upsert import CleanedTable, VersionedTable
+from pennant.plans.upsert import CleanedTable, KeyedTable
 from pennant.sources.finals import valid_finals
 
 # Most files that one micro-batch takes in.
@@ -56,6 +55,13 @@ def _trigger(writer, once: bool):
     return writer.trigger(availableNow=True) if once else writer.trigger(processingTime="10 seconds")
 
 
+def start_writing(rows: DataFrame, output: str, checkpoint: str, available_now: bool) -> StreamingQuery:
+    """Start appending streamed rows to the Parquet dataset ``output``, each exactly once."""
+    writer = rows.writeStream.format("parquet").option("path", output).option("checkpointLocation", checkpoint) \
+        .outputMode("append")
+    return _trigger(writer, available_now).start()
+
+
 def clean_stream(spark: SparkSession, landing: str, output: str, checkpoint: str,
                  aliases: DataFrame, areas: DataFrame, since: int = DEFAULT_SINCE,
                  available_now: bool = True, files_per_batch: int = FILES_PER_BATCH) -> StreamingQuery:
@@ -78,9 +84,9 @@ def read_clean_stream(spark: SparkSession, output: str) -> DataFrame:
     return spark.read.parquet(output).select("line_id", "status", "line", "reason")
 
 
-def counts_table(spark: SparkSession, root: str) -> VersionedTable:
+def counts_table(spark: SparkSession, root: str) -> KeyedTable:
     """The published running counts, newest micro-batch winning per key."""
-    return VersionedTable(spark, root, ["champion", "area"], ["epoch"],
+    return KeyedTable(spark, root, ["champion", "area"], ["epoch"],
                           "champion string, area string, titles bigint, epoch bigint")
 
 

@@ -12,7 +12,7 @@ from pennant.operators.lookup import TeamLookup
 from pennant.operators.teams import title_leaders
 from pennant.operators.titles import route_by_area, sort_within_route
 from pennant.plans import cleaning
-from pennant.plans.upsert import VersionedTable
+from pennant.plans.upsert import KeyedTable
 from pennant.sinks.text import write_named
 
 ALIASES = "old_name string, new_name string, added_at timestamp"
@@ -46,22 +46,19 @@ def test_unsafe_values_fail_the_cleaning(spark, out_dir, new_name, mvp):
 
 
 def test_merges_write_their_batch_and_the_newest_row_wins(spark, out_dir):
-    table = VersionedTable(spark, f"{out_dir}/t", ["k"], ["at"], "k int, at int, v string")
+    table = KeyedTable(spark, f"{out_dir}/t", ["k"], ["at"], "k int, at int, v string")
     rows = lambda *r: spark.createDataFrame(list(r), "k int, at int, v string")
     state = lambda t: sorted(map(tuple, t.read().collect()))
     assert state(table) == []
     table.merge(rows((1, 1, "a"), (1, 2, "b"), (2, 1, "c")))
-    number = table.merge(rows((1, 0, "late"), (3, 1, "d")))
-    assert spark.read.parquet(f"{out_dir}/t/v-{number:06d}").count() == 2
+    table.merge(rows((1, 0, "late"), (3, 1, "d")))
+    assert spark.read.parquet(f"{out_dir}/t").count() == 4          # one row per key of each batch
     want = [(1, 2, "b"), (2, 1, "c"), (3, 1, "d")]
     assert state(table) == want
     table.merge(rows((1, 1, "a"), (1, 2, "b")))     # a replay
-    os.makedirs(f"{out_dir}/t/whole-000002")        # what a stopped compaction leaves
     assert state(table) == want
-    table.compact()
-    assert state(table) == want and not os.path.exists(f"{out_dir}/t/v-000001")
     table.merge(rows((2, 5, "new")))
-    assert state(VersionedTable(spark, f"{out_dir}/t", ["k"], ["at"], table.schema)) == \
+    assert state(KeyedTable(spark, f"{out_dir}/t", ["k"], ["at"], table.schema)) == \
         [(1, 2, "b"), (2, 5, "new"), (3, 1, "d")]
 
 

@@ -2,13 +2,14 @@
 
 from __future__ import annotations
 
+import datetime as dt
 import os
 
 from pennant.plans.cleaning import quarantine_status
 from pennant.plans.upsert import CleanedTable
-from pennant.streaming import archive
+from pennant.streaming import archive, deliveries, seasons
 
-from helpers import QUIRK_ALIASES, QUIRK_AREAS, aliases_df, areas_df, lines_df
+from helpers import T0, QUIRK_ALIASES, QUIRK_AREAS, aliases_df, areas_df, lines_df
 
 # Made-up archive lines: valid, blank, too short, a bad year, a CRLF ending and a later
 # correction of the 1970 season delivered twice.
@@ -75,3 +76,38 @@ def test_upsert_is_order_and_replay_independent(spark, out_dir):
     backward.merge(lines.where("line_id <= 5"), aliases, areas)
     backward.merge(lines, aliases, areas)
     assert sorted(forward.read().collect()) == sorted(backward.read().collect())
+
+
+def _arrive(spark, landing, rows):
+    """Land made-up lines given as (line_id, day of arrival, line)."""
+    spark.createDataFrame([(i, "f", 1, T0 + dt.timedelta(days=day), line) for i, day, line in rows],
+                          archive.FINAL_LINES_SCHEMA).coalesce(1).write.mode("append").parquet(landing)
+
+
+def test_a_revised_title_moves_and_moves_back(spark, out_dir):
+    aliases, areas = aliases_df(spark, [("Old A", "A")]), areas_df(spark, [("A", "E"), ("B", "W")])
+    landing, changes = f"{out_dir}/landing", f"{out_dir}/changes"
+
+    def counts_after(*rows):
+        _arrive(spark, landing, rows)
+        seasons.latest_titles_stream(spark, landing, changes, f"{out_dir}/ckpt", aliases, areas).awaitTermination()
+        return {tuple(r) for r in seasons.read_latest_titles(spark, changes).collect()}
+
+    first, given = "1980,d,Old A,4-0,B,m", "1980,d,B,4-0,A,m"
+    assert counts_after((1, 0, first), (2, 0, "1960,d,A,4-0,B"), (3, 0, "x,d"), (4, 0, " ")) == \
+        {("A", "E", 1, 0), ("A", None, 1, 2)}
+    assert counts_after((5, 9, given)) == {("B", "W", 1, 1), ("A", None, 1, 2)}
+    assert counts_after((7, 5, first), (6, 9, given)) == {("B", "W", 1, 1), ("A", None, 1, 2)}      # late, and a repeat
+    assert counts_after((8, 9, first)) == {("A", "E", 1, 0), ("A", None, 1, 2)}     # of level ones the larger id
+
+
+def test_repeats_are_dropped_until_the_limit_has_passed(spark, out_dir):
+    landing, output = f"{out_dir}/landing", f"{out_dir}/lines"
+    for rows in ([(1, 0, "a"), (2, 0, "b"), (3, 20, "a"), (4, 0, "a")], [(5, 40, "a"), (6, 45, " ")],
+                 [(7, 70, "a"), (8, 70, "b")], [(9, 101, "a"), (10, 101, " ")], [(11, 102, " ")]):
+        _arrive(spark, landing, rows)
+        deliveries.new_lines_stream(spark, landing, output, f"{out_dir}/ckpt").awaitTermination()
+    passed = spark.read.parquet(output)
+    # 5 comes 20 days after the dropped 3, and 7 exactly 30 days after 5
+    assert sorted(r.line_id for r in passed.collect()) == [1, 2, 6, 8, 9, 10]
+    assert passed.join(spark.read.parquet(landing), passed.columns, "left_semi").count() == 6
