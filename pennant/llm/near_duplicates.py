@@ -24,7 +24,6 @@ from pennant.llm.text_arrays import distinct_per_text, mix, per_text, text_chunk
 
 SKETCH_SAMPLES = 512
 SKETCH_LONGS = 64           # 4096 parity bits
-ROUNDS = 2
 SHARED_SHINGLES = 1_000_000     # so many of the commonest shingles are known as common
 
 
@@ -135,12 +134,17 @@ def _differing(left: str, right: str) -> Column:
     return sum((F.bit_count(F.get(left, i).bitwiseXOR(F.get(right, i))) for i in range(SKETCH_LONGS)), F.lit(0))
 
 
+def _sizes_allow(left: str, right: str, plan: NearDuplicates) -> Column:
+    """Whether sets of these sizes can be similar enough."""
+    return F.least(left, right) * 100 >= F.greatest(left, right) * plan.percent
+
+
 def _screened(pairs: DataFrame, sets: DataFrame, plan: NearDuplicates) -> DataFrame:
     """The pairs ``(a, b)`` that sizes and sketches allow, with ``apart``, their differing bits."""
     left, right = (sets.select(F.col("id").alias(x), F.col("n").alias(f"n_{x}"), F.col("sketch").alias(f"s_{x}"))
                    for x in "ab")
     return pairs.join(left, "a").join(right, "b") \
-        .where(F.least("n_a", "n_b") * 100 >= F.greatest("n_a", "n_b") * plan.percent) \
+        .where(_sizes_allow("n_a", "n_b", plan)) \
         .withColumn("apart", _differing("s_a", "s_b")).where(F.col("apart") <= plan.sketch_limit) \
         .drop("n_a", "n_b", "s_a", "s_b")
 
@@ -207,10 +211,11 @@ def _pairs_between_groups(left: DataFrame, sets: DataFrame, plan: NearDuplicates
         .select(F.greatest("id_a", "id_b").alias("a"), F.least("id_a", "id_b").alias("b")).distinct()
 
 
-def _split_buckets(shared: DataFrame, found: DataFrame, salt: int) -> DataFrame:
-    """``bucket, id, part, hub`` of the buckets whose members are in several groups."""
-    members = shared.join(found, "id", "left").select("bucket", "id", F.coalesce("component_id", "id").alias("part"))
-    hub = F.min(F.struct(F.xxhash64("id", "bucket", F.lit(salt)).alias("order"), "id", "part")).alias("hub")
+def _split_buckets(shared: DataFrame, found: DataFrame) -> DataFrame:
+    """``bucket, id, n, part, hub`` of the buckets whose members are in several groups."""
+    members = shared.join(found, "id", "left") \
+        .select("bucket", "id", "n", F.coalesce("component_id", "id").alias("part"))
+    hub = F.min(F.struct(F.xxhash64("id", "bucket").alias("order"), "id", "n", "part")).alias("hub")
     split = members.groupBy("bucket").agg(hub, F.min("part").alias("low"), F.max("part").alias("high"))
     return members.join(split.where("low < high").select("bucket", "hub"), "bucket")
 
@@ -227,13 +232,12 @@ def near_duplicate_groups(docs: DataFrame, plan: NearDuplicates = NearDuplicates
     alone.  Rows that repeat a ``doc_id`` each get a row of their own.
 
     Documents with equal sets form one class, which one member stands for.
-    Classes that share a bucket are then linked in rounds.  In each round one
-    member of every bucket is its hub, chosen by a salted hash, and every group
-    found so far tries its most similar hub outside; so a bucket of any size
-    gives one comparison per member, and groups of copies soon are one.  Members
-    of buckets that still hold several groups are then compared wherever they
-    share one of the shingles that similar sets must share; of those that have
-    such a shingle, the ones outside its largest group meet all others.
+    One member of every bucket, chosen by a hash, is its hub, and all others are
+    compared with it; so a bucket of any size gives one comparison per member,
+    and most near copies find their group.  Members of buckets that still hold
+    several groups are then compared wherever they share one of the shingles that
+    similar sets must share; of those that have such a shingle, the ones outside
+    its largest group meet all others.
     """
     texts = docs.select(F.col("doc_id").cast("long").alias("doc_id"), F.col("text").cast("string").alias("text"))
     signed = stored(texts.mapInArrow(
@@ -243,7 +247,7 @@ def near_duplicate_groups(docs: DataFrame, plan: NearDuplicates = NearDuplicates
     classes = stored(signed.where("n_shingles > 0").groupBy(*key).agg(F.min("doc_id").alias("class_id")),
                      "set-classes")
     heads = signed.join(classes.select(F.col("class_id").alias("doc_id")), "doc_id", "left_semi").where("n_shingles > 0")
-    buckets = heads.select(F.explode("bands").alias("bucket"), F.col("doc_id").alias("id"))
+    buckets = heads.select(F.explode("bands").alias("bucket"), F.col("doc_id").alias("id"), F.col("n_shingles").alias("n"))
     crowded = buckets.groupBy("bucket").agg(F.min("id").alias("low"), F.max("id").alias("high")) \
         .where("low < high").select("bucket")
     shared = stored(buckets.join(crowded, "bucket").distinct(), "shared-buckets")
@@ -251,17 +255,13 @@ def near_duplicate_groups(docs: DataFrame, plan: NearDuplicates = NearDuplicates
     sets = stored(texts.join(near, texts.doc_id == near.id, "left_semi").mapInArrow(
         _shingle_sets(plan), "id long, shingles array<long>, n long, sketch array<long>"), "shingle-sets")
 
-    found = docs.sparkSession.createDataFrame([], "id long, component_id long")
-    for round_ in range(ROUNDS):
-        split = _split_buckets(shared, found, round_)
-        spokes = split.where("part <> hub.part").select("part", F.col("id").alias("a"), F.col("hub.id").alias("b")).distinct()
-        nearest = _screened(spokes, sets, plan).groupBy("part").agg(F.min(F.struct("apart", "a", "b")).alias("p"))
-        new = _confirmed(nearest.select("p.a", "p.b"), sets, plan)
-        if new.isEmpty():
-            break
-        found = connected_components(found.unionAll(new).toDF("a", "b"))
-
-    split = _split_buckets(shared, found, ROUNDS)
+    alone = docs.sparkSession.createDataFrame([], "id long, component_id long")
+    spokes = _split_buckets(shared, alone).where((F.col("id") != F.col("hub.id")) & _sizes_allow("n", "hub.n", plan)) \
+        .select(F.col("id").alias("a"), F.col("hub.id").alias("b")).distinct()
+    links = _confirmed(_screened(spokes, sets, plan).select("a", "b"), sets, plan)
+    found = connected_components(links)
+
+    split = _split_buckets(shared, found)
     rest = _pairs_between_groups(stored(split.select("id", "part").distinct(), "groups-apart"), sets, plan)
     last = _confirmed(_screened(rest, sets, plan).select("a", "b"), sets, plan)
 
@@ -275,6 +275,5 @@ def near_duplicate_groups(docs: DataFrame, plan: NearDuplicates = NearDuplicates
 
 def drop_near_duplicates(docs: DataFrame, plan: NearDuplicates = NearDuplicates()) -> DataFrame:
     """``docs`` with one document of each near-duplicate group left, the one with the smallest id."""
-    dropped = stored(near_duplicate_groups(docs, plan).where("not kept")
-                     .select(F.col("doc_id").alias("dropped_id")), "dropped-ids")
-    return docs.join(dropped, docs.doc_id == F.col("dropped_id"), "left_anti")
+    dropped = stored(near_duplicate_groups(docs, plan).where("not kept").select("doc_id"), "dropped-ids")
+    return docs.join(dropped, docs["doc_id"] == dropped["doc_id"], "left_anti")
