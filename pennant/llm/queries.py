@@ -28,11 +28,6 @@ def _documents(spark: SparkSession, tables_dir: str) -> DataFrame:
     return load_table(spark, tables_dir, "documents").select("doc_id", "text", "lang", "source")
 
 
-def _with_label(docs: DataFrame, labels: DataFrame, label: str, rows: Column) -> DataFrame:
-    labels = labels.where(rows & F.col(label).isNotNull()).select("doc_id", label).dropDuplicates(["doc_id"])
-    return docs.where(rows).select("doc_id", "text").join(labels, "doc_id")
-
-
 def fit_quality(docs: DataFrame, labels: DataFrame) -> quality.QualityModel:
     """The quality classifier; a quarter of the labels is held out."""
     return quality.fit_quality(docs, labels.where(_remainder(4) != 2))
@@ -47,7 +42,7 @@ def rate_toxicity(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Toxicity of every document, by a grammar fitted on two thirds of the labelled ones."""
     held_out = _remainder(3) == 1
     docs, labels = _documents(spark, tables_dir), load_table(spark, tables_dir, "labels")
-    model = toxicity.fit_toxicity(_with_label(docs, labels, "toxic", ~held_out))
+    model = toxicity.fit_toxicity(toxicity.labelled_sample(docs, labels.where(~held_out)))
     return toxicity.score_toxicity(docs, model).select(
         "doc_id", held_out.alias("held_out"), "score",
         (F.col("score") >= TOXIC_FROM).cast("int").alias("predicted"))

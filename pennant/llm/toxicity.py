@@ -52,8 +52,9 @@ REACH = 3
 TRANSDUCERS = (
     {(0, NEGATION): (1, 0.2, 0.0), (1, NEGATION): (0, 5.0, 0.0), (1, GAP): (0, 5.0, 0.0)},
     {(0, REPORT): (1, 0.3, 0.0), (1, GAP): (0, 1 / 0.3, 0.0)},
-    {(0, TARGET): (1, 1.25, 0.0), (1, THREAT): (2, 1.0, 3.0), (0, THREAT): (3, 1.0, 0.0),
-     (3, TARGET): (2, 1.25, 3.0)},
+    # a threat counts only where somebody follows close behind it: "hurt you", not "they hurt a knee"
+    {(0, TARGET): (1, 1.25, 0.0), (1, THREAT): (3, 1.0, 0.0), (0, THREAT): (2, 1.0, 0.0),
+     (2, TARGET): (4, 1.25, 3.0), (3, TARGET): (4, 1.0, 3.0), (2, GAP): (0, 1.0, 0.0), (3, GAP): (1, 1.0, 0.0)},
 )
 
 
@@ -142,6 +143,18 @@ def _seeds() -> dict[int, tuple[int, float]]:
     return found
 
 
+def labelled_sample(docs: DataFrame, labels: DataFrame, sample_rows: int = 200_000) -> DataFrame:
+    """``doc_id, text, toxic`` of the documents with a label of 0 or 1, of at most ``sample_rows`` labels.
+
+    The labels are chosen by a hash of ``doc_id``.  Their number is bounded, so
+    they go to the documents and no text is moved to reach its label.
+    """
+    sample = labels.where("toxic is not null").groupBy("doc_id").agg(F.max("toxic").cast("int").alias("toxic")) \
+        .orderBy(F.xxhash64("doc_id"), "doc_id").limit(sample_rows)
+    return docs.join(F.broadcast(sample), docs["doc_id"] == sample["doc_id"]) \
+        .select(docs["doc_id"], docs["text"], sample["toxic"])
+
+
 def fit_toxicity(labelled: DataFrame, min_bits: float = 40.0) -> ToxicityModel:
     """Learn insult stems from ``doc_id``, ``text`` and ``toxic`` (0 or 1) of all rows of ``labelled``.
 
@@ -150,7 +163,7 @@ def fit_toxicity(labelled: DataFrame, min_bits: float = 40.0) -> ToxicityModel:
     probability under 2 ** -min_bits.  Without toxic texts only the built-in
     words remain.
     """
-    rows = labelled.select("doc_id", "text", "toxic")
+    rows = stored(labelled.select("doc_id", "text", "toxic"), "labelled-texts")
     # near copies of one toxic text say nothing more about its words
     toxic_rows = drop_near_duplicates(rows.where("toxic = 1"))
     texts = stored(rows.where("toxic = 0").unionAll(toxic_rows)
