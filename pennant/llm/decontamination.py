@@ -182,6 +182,5 @@ def find_benchmark_passages(docs: DataFrame, benchmark: DataFrame, least: float
 
 def drop_contaminated(docs: DataFrame, benchmark: DataFrame, least: float = 0.75) -> DataFrame:
     """``docs`` without the documents that hold a benchmark passage."""
-    leaks = stored(find_benchmark_passages(docs, benchmark, least)
-                   .select(F.col("doc_id").alias("leak_id")).distinct(), "leaked-ids")
-    return docs.join(leaks, docs.doc_id == F.col("leak_id"), "left_anti")
+    leaks = stored(find_benchmark_passages(docs, benchmark, least).select("doc_id").distinct(), "leaked-ids")
+    return docs.join(leaks, docs["doc_id"] == leaks["doc_id"], "left_anti")

@@ -100,7 +100,7 @@ def fit_quality(docs: DataFrame, labels: DataFrame, sample_rows: int = 2000, dim
         .orderBy(F.xxhash64("doc_id"), "doc_id").limit(sample_rows) \
         .select(F.col("doc_id").alias("label_doc"), F.col("quality").cast("int").alias("quality"))
     # the sample is bounded, so it goes to the documents
-    rows = docs.join(F.broadcast(sample), F.col("doc_id") == F.col("label_doc")).select("quality", "text")
+    rows = docs.join(F.broadcast(sample), docs["doc_id"] == sample["label_doc"]).select(sample["quality"], docs["text"])
     table = rows.mapInArrow(_averages, "quality int, buckets array<int>, shares array<float>").toArrow()
     labels = table.column("quality").to_numpy()
     n_good, n = int((labels == 1).sum()), len(labels)
