@@ -10,6 +10,7 @@ data are personal data too.
 
 from __future__ import annotations
 
+from collections.abc import Callable
 from dataclasses import dataclass
 
 from pyspark.sql import Column, DataFrame
@@ -51,24 +52,41 @@ def _valid(kind: str, match: Column) -> Column:
     return F.lit(True)
 
 
+def _with(value: Column, use: Callable[[Column], Column]) -> Column:
+    """``use(value)``, with ``value`` computed once however often ``use`` reads it."""
+    return F.get(F.transform(F.array(value), use), 0)
+
+
+def _running(numbers: Column, combine: Callable[[Column, Column], Column]) -> Column:
+    """Running totals, or maxima, of an array.
+
+    Each step combines every entry with the one 1, 2, 4, ... places before it,
+    so the time hardly grows faster than the array.
+    """
+    steps = F.sequence(F.lit(0), F.ceil(F.log2(F.greatest(F.size(numbers), F.lit(1)))).cast("int"))
+
+    def step(totals: Column, k: Column) -> Column:
+        back = F.call_function("shiftleft", F.lit(1), k)
+        return F.transform(totals, lambda x, i: F.when(i >= back, combine(x, F.get(totals, i - back))).otherwise(x))
+
+    return F.aggregate(steps, numbers, step)
+
+
 def _matches(text: Column, pattern: str) -> Column:
     """Leftmost non-overlapping matches as ``(start, end, value, before)``, in code points.
 
-    The text between the matches tells where they are.
+    ``before`` is the text since the match before; its lengths tell where the matches are.
     """
-    gaps = F.split(text, pattern, -1)
-    values = F.regexp_extract_all(text, F.lit(pattern), F.lit(0))
-    spans = F.arrays_zip(values.alias("value"), F.slice(gaps, 1, F.size(values)).alias("before"))
-    empty = F.from_json(F.lit("[]"), "array<struct<start:int,end:int,value:string,before:string>>")
-    walked = F.aggregate(
-        spans, F.struct(F.lit(0).alias("at"), empty.alias("found")),
-        lambda acc, s: F.struct(
-            (acc["at"] + F.length(s["before"]) + F.length(s["value"])).alias("at"),
-            F.concat(acc["found"], F.array(F.struct(
-                (acc["at"] + F.length(s["before"])).alias("start"),
-                (acc["at"] + F.length(s["before"]) + F.length(s["value"])).alias("end"),
-                s["value"].alias("value"), s["before"].alias("before")))).alias("found")))
-    return walked["found"]
+    pieces = F.arrays_zip(F.regexp_extract_all(text, F.lit(pattern), F.lit(0)).alias("value"),
+                          F.split(text, pattern, -1).alias("before"))
+
+    def placed(spans: Column) -> Column:
+        ends = _running(F.transform(spans, lambda s: F.length(s["before"]) + F.length(s["value"])), lambda a, b: a + b)
+        return F.transform(F.arrays_zip(spans.alias("span"), ends.alias("end")), lambda s: F.struct(
+            (s["end"] - F.length(s["span"]["value"])).alias("start"), s["end"].alias("end"),
+            s["span"]["value"].alias("value"), s["span"]["before"].alias("before")))
+
+    return _with(F.filter(pieces, lambda s: s["value"].isNotNull()), placed)
 
 
 def base_spans(text: Column) -> Column:
@@ -102,15 +120,39 @@ class Bootstrap:
     confidence: float = 0.9
 
 
+def _tokens(text: Column, spans: Column) -> Column:
+    """Identifier-like tokens as ``(start, end, value, before, seed)``.
+
+    ``seed`` tells whether one of ``spans`` overlaps the token.  An earlier token
+    right before this one stands in ``before`` as a single 0.
+    """
+    tokens = F.transform(_matches(text, IDENTIFIER), lambda m, i: F.struct(
+        m["end"].alias("at"), F.lit(0).alias("reach"), m["start"].alias("start"), m["value"].alias("value"),
+        F.concat(F.when(i > 0, "0").otherwise(""), m["before"]).alias("before")))
+    marks = F.transform(spans, lambda s: F.struct(
+        s["start"].alias("at"), s["end"].alias("reach"), F.lit(0).alias("start"),
+        F.lit(None).cast("string").alias("value"), F.lit(None).cast("string").alias("before")))
+
+    def seeded(events: Column) -> Column:
+        # of the spans that start before a token's end, one overlaps it if the furthest does
+        reach = _running(F.transform(events, lambda e: e["reach"]), F.greatest)
+        return F.transform(
+            F.filter(F.arrays_zip(events.alias("e"), reach.alias("reach")), lambda x: x["e"]["value"].isNotNull()),
+            lambda x: F.struct(
+                x["e"]["start"].alias("start"), x["e"]["at"].alias("end"), x["e"]["value"].alias("value"),
+                x["e"]["before"].alias("before"), (x["reach"] > x["e"]["start"]).alias("seed")))
+
+    return _with(F.array_sort(F.concat(tokens, marks)), seeded)
+
+
 def _discovered(marked: DataFrame, plan: Bootstrap) -> DataFrame:
     """``doc_id, extra``: spans of identifiers that the fixed patterns miss."""
-    tokens = marked.select("doc_id", "spans", F.explode(_matches(F.col("text"), IDENTIFIER)).alias("m"))
-    context = F.regexp_extract(F.lower(F.substring(F.reverse("m.before"), 1, 80)), r"^\s*\S*\s+\S+|^\s*\S+", 0)
+    tokens = marked.select("doc_id", F.explode(_tokens(F.col("text"), F.col("spans"))).alias("m"))
+    context = F.regexp_extract(F.lower(F.reverse("m.before")), r"^\s*+\S*+\s++\S++|^\s*+\S++", 0)
     # the last two words before the token, read backwards; their digits don't matter
     instances = stored(tokens.select(
         "doc_id", "m.start", "m.end", F.lower("m.value").alias("value"),
-        F.regexp_replace(F.regexp_replace(context, r"\s+", " "), "[0-9]", "0").alias("context"),
-        F.exists("spans", lambda s: (s["start"] < F.col("m.end")) & (s["end"] > F.col("m.start"))).alias("seed"))
+        F.regexp_replace(F.regexp_replace(context, r"\s+", " "), "[0-9]", "0").alias("context"), "m.seed")
         .where("trim(context) <> ''"), "identifier-tokens")
     edges = stored(instances.groupBy("context", "value").agg(F.max("seed").alias("seed")), "identifier-graph")
     score = F.when(F.col("seed"), 1.0).otherwise(F.coalesce("trust", F.lit(0.0)))
@@ -165,13 +207,20 @@ def mask_personal_data(docs: DataFrame, plan: Bootstrap = Bootstrap()) -> DataFr
     names = F.array(*[F.lit(f"<{k}>") for k in (*KINDS, FOUND_KIND)])
     spans = span_table(docs, plan).where(F.size("all_spans") > 0) \
         .groupBy(F.col("doc_id").alias("span_doc")).agg(F.first("all_spans").alias("all_spans"))
-    start = F.struct(F.lit(0).alias("at"), F.lit("").alias("text"))
-    masked = F.aggregate("all_spans", start, lambda acc, s: F.when(
-        s["start"] < acc["at"], F.struct(F.greatest(acc["at"], s["end"]).alias("at"), acc["text"].alias("text"))).otherwise(
-        F.struct(s["end"].alias("at"), F.concat(
-            acc["text"], F.substring(F.col("text"), acc["at"] + 1, s["start"] - acc["at"]),
-            F.get(names, s["kind_no"])).alias("text"))),
-        lambda acc: F.concat(acc["text"], F.substring(F.col("text"), acc["at"] + 1, F.length("text"))))
+    reach = _running(F.transform("all_spans", lambda s: s["end"]), F.greatest)
+
+    def spliced(wide: Column) -> Column:
+        # four bytes for every code point, so that each part is found without reading what is before it
+        part = lambda start, size: F.decode(F.substring(wide, 4 * start + 1, 4 * size), "UTF-32")
+        pieces = lambda reach: F.concat(
+            F.transform("all_spans", lambda s, i: _with(
+                F.when(i > 0, F.get(reach, i - 1)).otherwise(0),
+                lambda at: F.when(s["start"] >= at, F.concat(part(at, s["start"] - at), F.get(names, s["kind_no"])))
+                .otherwise(""))),
+            F.array(part(F.element_at(reach, -1), F.length("text"))))
+        return F.array_join(_with(reach, pieces), "")
+
+    masked = _with(F.encode("text", "UTF-32"), spliced)
     changed = F.when(F.col("all_spans").isNull(), F.col("text")).otherwise(masked)
     hopeful = _hopeful(F.col("text"))
     return docs.where(hopeful).join(spans, F.col("doc_id") == F.col("span_doc"), "left") \
