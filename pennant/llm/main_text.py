@@ -11,6 +11,7 @@ from __future__ import annotations
 import html
 import math
 import re
+from collections import Counter
 from collections.abc import Iterator
 from dataclasses import dataclass, field
 
@@ -18,10 +19,13 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-# A comment, a script-like element with its content, a declaration, or a tag.
+# A comment, a script-like element with its content, a declaration, or a tag.  What is never closed reaches to
+# the end of the page, so nothing is searched twice.
 _MARKUP = re.compile(
-    r"<!--.*?(?:-->|\Z)|<(script|style|noscript|template|textarea|title|svg|iframe)\b[^>]*>.*?(?:</\1\s*>|\Z)"
-    r"|<[!?][^>]*>|<(/?)([a-zA-Z][a-zA-Z0-9:-]*)((?:[^>\"']|\"[^\"]*\"|'[^']*')*)>", re.S | re.I)
+    r"<!--.*?(?:-->|\Z)|<svg\b[^>]*+(?<=/)>"
+    r"|<(script|style|noscript|template|textarea|title|svg|iframe)\b[^>]*+(?:>.*?(?:</\1\s*+>|\Z)|\Z)"
+    r"|<[!?][^>]*+(?:>|\Z)"
+    r"|<(/?)([a-zA-Z][a-zA-Z0-9:-]*+)((?:=\s*+(?:\"[^\"]*+\"|'[^']*+')|[^>])*+)(?:>|\Z)", re.S | re.I)
 
 # Elements that stand inside a line of text.
 INLINE = frozenset("a abbr acronym b bdi bdo big cite code data del dfn em font i img ins kbd label mark q rp rt "
@@ -34,10 +38,14 @@ CLOSES = {"p": {"p"}, "li": {"li", "p"}, "tr": {"tr", "td", "th", "p"}, "td": {"
           "th": {"td", "th", "p"}, "dt": {"dt", "dd", "p"}, "dd": {"dt", "dd", "p"}, "option": {"option"}}
 CLOSES |= {name: {"p"} for name in "article section div main ul ol table h1 h2 h3 h4 h5 h6 blockquote pre "
                                   "nav aside footer header form figure hr address dl".split()}
-# Words in a class, id or role that mark what surrounds an article.
-_AROUND = re.compile(r"(?:^|[\s_-])(?:ads?|advert\w*|sponsor\w*|promo\w*|banner|cookies?|consent|notice|popup|modal|"
-                     r"newsletter|subscribe|sidebar|side|widget|menu|nav\w*|breadcrumbs?|footer|masthead|"
-                     r"comments?|replies|disqus|share|social|related|recommended|login|search)(?:$|[\s_-])", re.I)
+# Words in a class, id or role that mark what surrounds an article.  As a whole name they say so; as a part of a
+# longer one, such as "share-price", only if the element is also a list of links or very short.
+_AROUND = (r"(?:ads?|advert\w*|sponsor\w*|promo\w*|banner|cookies?|consent|notice|popup|modal|newsletter|subscribe|"
+           r"sidebar|side|widget|menu|nav\w*|breadcrumbs?|footer|masthead|comments?|replies|disqus|share|social|related|"
+           r"recommended|login|search)")
+_NAMED_AROUND = re.compile(rf"(?:^|\s){_AROUND}(?:$|\s)", re.I)
+_PARTLY_AROUND = re.compile(rf"(?:^|[\s_-]){_AROUND}(?:$|[\s_-])", re.I)
+SHORT_PART = 80         # characters
 _ATTRIBUTE = re.compile(r"\b(?:class|id|role)\s*=\s*(?:\"([^\"]*)\"|'([^']*)'|([^\s>]+))", re.I)
 
 
@@ -53,6 +61,8 @@ class Element:
     tags: int = 1
     link_chars: int = 0
     link_tags: int = 0
+    titled: bool = False        # holds the page's title
+    doubtful: bool = False      # its name hints that it surrounds an article
     children: list["Element"] = field(default_factory=list)
 
     def density(self, body: "Element") -> float:
@@ -65,14 +75,20 @@ class Element:
         ratio = self.chars / max(self.link_chars, 1) * self.tags / max(self.link_tags, 1)
         return self.chars / self.tags * math.log(ratio + 1) / max(math.log(base + 1), 0.1)
 
-    def menus(self) -> list["Element"]:
-        """The element itself if it is a list of links; one that holds the title is searched for such lists."""
-        if self.link_tags < 2 or 2 * self.link_chars <= self.chars:
-            return []
-        return [m for c in self.children for m in c.menus()] if self.titled() else [self]
+    def linked(self) -> bool:
+        """Whether it is a list of links."""
+        return self.link_tags > 1 and 2 * self.link_chars > self.chars
 
-    def titled(self) -> bool:
-        return self.name == "h1" or any(c.titled() for c in self.children)
+    def menus(self) -> Iterator["Element"]:
+        """The element itself if it is a list of links; one that holds the title is searched for such lists."""
+        waiting = [self]
+        while waiting:
+            element = waiting.pop()
+            if element.linked():
+                if element.titled:
+                    waiting += element.children
+                else:
+                    yield element
 
 
 def _parse(page: str) -> tuple[Element, list[str]]:
@@ -81,6 +97,8 @@ def _parse(page: str) -> tuple[Element, list[str]]:
     blocks: list[str] = []
     line: list[str] = []
     skipped: list[str] = []         # open elements inside a surrounding part
+    inside: Counter[str] = Counter()    # how many elements of each name are open, skipped ones apart
+    skipped_inside: Counter[str] = Counter()
     links = 0
 
     def end_block() -> None:
@@ -93,8 +111,15 @@ def _parse(page: str) -> tuple[Element, list[str]]:
     def close() -> None:
         nonlocal top
         end_block()
-        top.last = len(blocks)
+        inside[top.name] -= 1
         parent = top.parent
+        if top.doubtful and (top.linked() or top.chars < SHORT_PART):
+            del blocks[top.first:]
+            parent.children.pop()
+            top = parent
+            return
+        top.last = len(blocks)
+        parent.titled |= top.titled
         for count in ("chars", "tags", "link_chars", "link_tags"):
             setattr(parent, count, getattr(parent, count) + getattr(top, count))
         top = parent
@@ -110,16 +135,20 @@ def _parse(page: str) -> tuple[Element, list[str]]:
             continue
         name, ends = tag[3].lower(), bool(tag[2])
         if skipped:
-            if ends and name in skipped:
-                while skipped.pop() != name:
-                    pass
+            if ends and skipped_inside[name]:
+                closed = None
+                while closed != name:
+                    closed = skipped.pop()
+                    skipped_inside[closed] -= 1
             elif not ends and name not in VOID and name not in INLINE and not tag[4].endswith("/"):
                 if name in CLOSES and skipped[-1] in CLOSES[name] and len(skipped) > 1:
-                    skipped.pop()
+                    skipped_inside[skipped.pop()] -= 1
                 skipped.append(name)
-            if not (skipped and ends and name in ("article", "main", "body") and name not in skipped):
+                skipped_inside[name] += 1
+            if not (skipped and ends and name in ("article", "main", "body") and not skipped_inside[name]):
                 continue
-            skipped.clear()         # the surrounding part was never closed: it ends with its parent
+            skipped.clear()
+            skipped_inside.clear()  # the surrounding part was never closed: it ends with its parent
         if name in INLINE:
             top.tags += not ends
             if name == "a":
@@ -133,11 +162,8 @@ def _parse(page: str) -> tuple[Element, list[str]]:
             line.append(" ")
             continue
         if ends:
-            above = top
-            while above.parent and above.name != name:
-                above = above.parent
-            if above.parent:
-                while top is not above:
+            if inside[name]:
+                while top.name != name:
                     close()
                 close()
             continue
@@ -145,11 +171,16 @@ def _parse(page: str) -> tuple[Element, list[str]]:
             close()
         end_block()
         marks = " ".join(a or b or c for a, b, c in _ATTRIBUTE.findall(tag[4])) if tag[4] else ""
-        if name not in ("article", "main") and (name in ASIDE or marks and _AROUND.search(marks)):
+        # a heading's name only repeats its words
+        declared = name in ("article", "main", "h1", "h2", "h3", "h4", "h5", "h6")
+        if not declared and (name in ASIDE or _NAMED_AROUND.search(marks)):
             skipped.append(name)
+            skipped_inside[name] += 1
             continue
         links = 0
-        child = Element(name, top, len(blocks))
+        inside[name] += 1
+        child = Element(name, top, len(blocks), titled=name == "h1",
+                        doubtful=not declared and bool(_PARTLY_AROUND.search(marks)))
         top.children.append(child)
         top = child
     if not skipped:
