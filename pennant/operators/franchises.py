@@ -7,13 +7,16 @@ connected part of it: chains of any length, branches and loops included.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from pennant.functions.names import normal_form
 from pennant.functions.sql_parts import ALIASES_CTE
 from pennant.operators.components import connected_components
 from pennant.operators.dictionaries import current_aliases
+from pennant.operators.lookup import DEFAULT_SINCE
 from pennant.operators.teams import distinct_records
+from pennant.storage import stored
 
 
 def franchises(aliases: DataFrame) -> DataFrame:
@@ -44,6 +47,41 @@ def franchise_names(records: DataFrame, aliases: DataFrame) -> DataFrame:
                                                   "franchise_titles")
 
 
+def _form(name: Column) -> Column:
+    """What spellings of one name share: its normal form without any white space."""
+    return F.replace(normal_form(name), F.lit(" "), F.lit(""))
+
+
+def franchise_titles(finals: DataFrame, aliases: DataFrame, areas: DataFrame, since: int = DEFAULT_SINCE) -> DataFrame:
+    """``franchise, area, name, titles``: the seasons that each franchise won, per area.
+
+    ``finals`` holds one row per season with its ``year`` and ``champion``; blank
+    champions are left out.  Names that differ only in case, width or white space
+    are one name, and so are their entries in the alias history and the area
+    lists.  ``franchise`` is the smallest form of its names, ``name`` the champion
+    that most of the titles were recorded under.  From ``since`` on the area is E
+    if any name of the franchise is listed there, else W if any is; it is null
+    for earlier seasons.
+    """
+    per_name = finals.groupBy("champion", (F.col("year") >= since).alias("tagged")).agg(F.count(F.lit(1)).alias("n"))
+    won = per_name.withColumn("form", _form(F.col("champion"))).where("form <> ''")
+    formed = aliases.select(_form(F.col("old_name")).alias("old_name"), "new_name", "added_at")
+    links = current_aliases(formed).select(F.col("old_name").alias("a"), _form(F.col("new_name")).alias("b"))
+    tied = stored(connected_components(links).withColumnsRenamed({"id": "form", "component_id": "franchise"}),
+                  "franchises")
+
+    def of_franchise(names: DataFrame) -> DataFrame:
+        return names.join(tied, "form", "left").withColumn("franchise", F.coalesce("franchise", "form"))
+
+    listed = areas.where(F.col("area").isin("E", "W")).select(_form(F.col("team")).alias("form"), "area").distinct()
+    franchise_areas = of_franchise(listed).groupBy("franchise").agg(F.min("area").alias("area"))    # E before W
+    return of_franchise(won).join(franchise_areas, "franchise", "left") \
+        .withColumn("area", F.when(F.col("tagged"), F.col("area"))) \
+        .groupBy("franchise", "area", "champion").agg(F.sum("n").alias("n")) \
+        .groupBy("franchise", "area").agg(F.max(F.struct("n", "champion"))["champion"].alias("name"),
+                                          F.sum("n").cast("bigint").alias("titles"))
+
+
 # Checking SQL (DuckDB): all names that each name reaches over the aliases in force.
 FRANCHISE_NAMES_SQL = "WITH RECURSIVE " + ALIASES_CTE.strip() + r""",
 links AS (SELECT old_name AS a, new_name AS b FROM cur UNION SELECT new_name, old_name FROM cur),

@@ -24,7 +24,9 @@ from pennant.functions.sql_parts import (
     RANKED_SELECT,
     with_parts,
 )
+from pennant.operators.franchises import franchise_titles
 from pennant.operators.lookup import DEFAULT_SINCE, TeamLookup
+from pennant.operators.profiles import latest_finals
 from pennant.operators.titles import (
     count_titles,
     count_titles_renamed,
@@ -75,6 +77,18 @@ def titles_to_named_files(cleaned: DataFrame, output: str, since: int | None = N
     return named_rows(ranked)
 
 
+def franchise_titles_by_area(lines: DataFrame, aliases: DataFrame, areas: DataFrame, output: str) -> DataFrame:
+    """Count each franchise's seasons from the raw archive and write one numbered output per route.
+
+    Of a season delivered several times the last version counts.
+    """
+    require_new_folder(lines.sparkSession, output)
+    counts = franchise_titles(latest_finals(valid_finals(lines)), aliases, areas)
+    ranked = sort_within_route(route_by_area(counts), champion_col="name")
+    write_partitioned(ranked, output)
+    return ranked.select("franchise", "area", "name", "titles", "route")
+
+
 def named_rows(ranked: DataFrame) -> DataFrame:
     """Ranked counts with the route replaced by its named file."""
     return ranked.select(route_file(F.col("route")).alias("file"), *RESULT_COLUMNS[1:])

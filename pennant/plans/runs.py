@@ -13,8 +13,8 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from pennant.operators import areas as area_ops
-from pennant.operators import asof, clashes, dictionaries, franchises, profiles, ratings, reports, summaries, teams, \
-    variants
+from pennant.operators import asof, clashes, dictionaries, franchises, profiles, ratings, reigns, reports, summaries, \
+    teams, variants
 from pennant.operators.lookup import DEFAULT_SINCE, TeamLookup, canonicalize_names, rename_and_tag
 from pennant.operators.titles import (
     count_titles_renamed,
@@ -307,6 +307,18 @@ def run_franchise_names(spark: SparkSession, tables_dir: str) -> DataFrame:
     return franchises.franchise_names(_records(spark, tables_dir), _t(spark, tables_dir, "aliases"))
 
 
+def run_franchise_titles(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Titles of each franchise and area from the raw archive, written as numbered route outputs."""
+    return counting.franchise_titles_by_area(
+        _t(spark, tables_dir, "final_lines"), _t(spark, tables_dir, "aliases"), _t(spark, tables_dir, "areas"),
+        fresh_folder(spark, "franchise_titles"))
+
+
+def run_title_record_holders(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Which teams held the record for most titles, and from which season to which."""
+    return reigns.title_record_holders(_records(spark, tables_dir), _t(spark, tables_dir, "aliases"))
+
+
 def run_team_ratings(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Strength of each team by whom it beat in finals."""
     return ratings.team_ratings(_records(spark, tables_dir), _t(spark, tables_dir, "aliases"))

@@ -9,7 +9,8 @@ against brute-force versions in the tests instead.
 
 from __future__ import annotations
 
-from pennant.operators import areas, asof, clashes, dictionaries, franchises, lookup, profiles, summaries, teams, titles
+from pennant.operators import areas, asof, clashes, dictionaries, franchises, lookup, profiles, reigns, summaries, teams, \
+    titles
 from pennant.plans import cleaning, counting, upsert
 from pennant.sinks import text as sinks
 from pennant.sources import cleaned, finals
@@ -57,6 +58,7 @@ QUERY_SQL: dict[str, str] = {
     "alias_usage": dictionaries.ALIAS_USAGE_SQL,
     "resolve_alias_chains": dictionaries.RESOLVE_ALIAS_CHAINS_SQL,
     "franchise_names": franchises.FRANCHISE_NAMES_SQL,
+    "title_record_holders": reigns.TITLE_RECORD_HOLDERS_SQL,
     "names_as_delivered": asof.NAMES_AS_DELIVERED_SQL,
     "clashing_finals": clashes.CLASHING_FINALS_SQL,
     "titles_rollup": summaries.TITLES_ROLLUP_SQL,
