@@ -13,6 +13,8 @@ from pyspark.sql import functions as F
 
 from pennant.functions.sql_parts import FINALS_CTE, with_parts
 from pennant.functions.text import drop_trailing_commas, field, is_blank, split_fields
+from pennant.operators.ranking import number_within_groups
+from pennant.storage import stored
 
 VERSION_COLUMNS = ("date_range", "champion", "score", "runner_up", "mvp")
 
@@ -111,16 +113,25 @@ def season_history(finals: DataFrame) -> DataFrame:
 
     Lines are taken in order of delivery.  Delivering the valid version again
     changes nothing; an older version delivered after a correction is a new one.
-    A window sorts one season of one file at a time, and spills if it must.
+    Lines are compared within ranges of deliveries and at the borders of these
+    ranges, so a season delivered very often is spread over many tasks.
     """
-    order = Window.partitionBy("src_file", "year").orderBy("arrived_at", "line_id")
+    order = ("arrived_at", "line_id")
+    season = ("src_file", "year")
     values = F.struct(*VERSION_COLUMNS)
-    return (
-        finals.withColumn("_before", F.lag(values).over(order))
+    ranged = stored(finals.select(*season, *order, *VERSION_COLUMNS).repartitionByRange(*season, *order)
+                    .withColumn("_range", F.spark_partition_id()), "season-deliveries")
+    # what was valid when a range begins: one row per season and range
+    borders = ranged.groupBy(*season, "_range").agg(F.max(F.struct(*order, values.alias("values"))).alias("_last")).select(
+        *season, "_range", F.lag("_last.values").over(Window.partitionBy(*season).orderBy("_range")).alias("_carried"))
+    before = F.coalesce(F.lag(values).over(Window.partitionBy(*season, "_range").orderBy(*order)), "_carried")
+    changes = ranged.join(borders, [*season, "_range"]).withColumn("_before", before) \
         .where(F.col("_before").isNull() | ~values.eqNullSafe(F.col("_before")))
-        .select("src_file", "year", F.row_number().over(order).alias("version"), F.col("arrived_at").alias("valid_from"),
-                F.lead("arrived_at").over(order).alias("valid_to"), *VERSION_COLUMNS)
-    )
+    versions = number_within_groups(
+        changes.select(*season, *order, *VERSION_COLUMNS, F.struct(*season).alias("_season")), "_season", order, "version")
+    following = versions.select(*season, (F.col("version") - 1).alias("version"), F.col("arrived_at").alias("valid_to"))
+    return versions.join(following, [*season, "version"], "left").select(
+        *season, "version", F.col("arrived_at").alias("valid_from"), "valid_to", *VERSION_COLUMNS)
 
 
 def field_count_profile(cleaned_lines: DataFrame, line_col: str = "line") -> DataFrame:

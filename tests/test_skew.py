@@ -2,12 +2,17 @@
 
 from __future__ import annotations
 
+import datetime as dt
+import random
+
 from pyspark.sql import functions as F
 
+from pennant.operators import profiles
 from pennant.operators.lookup import TeamLookup, rename_and_tag
 from pennant.operators.titles import count_titles_renamed
+from pennant.sources.finals import valid_finals
 
-from helpers import QUIRK_ALIASES, QUIRK_AREAS, aliases_df, areas_df
+from helpers import QUIRK_ALIASES, QUIRK_AREAS, T0, aliases_df, areas_df, lines_df
 
 SKEW_SETTINGS = {
     "spark.sql.autoBroadcastJoinThreshold": "-1",
@@ -63,3 +68,25 @@ def test_pre_aggregated_count_sees_one_row_per_name(spark):
     assert sum(r.titles for r in rows) == 30000
     assert {(r.champion, r.area, r.titles) for r in rows if r.champion == "C"} == {
         ("C", None, 4000), ("C", "E", 6000)}
+
+
+def test_history_of_a_season_delivered_very_often(spark):
+    rng = random.Random(8)
+    years = [2000 if rng.random() < 0.9 else rng.randrange(1990, 1995) for _ in range(4000)]
+    lines = [f"{year},4.1-4.9,{rng.choice('AAAB')},4-0,C" for year in years]
+    finals = valid_finals(lines_df(spark, lines))
+    want, last = [], {}
+    for number, line in enumerate(lines, 1):
+        year, champion = int(line[:4]), line.split(",")[2]
+        if last.get(year, (0, None))[1] != champion:
+            last[year] = (last.get(year, (0,))[0] + 1, champion)
+            want.append((year, *last[year], T0 + dt.timedelta(seconds=number - 1)))
+    until = {(year, version - 1): start for year, version, _, start in want}
+    adaptive = spark.conf.get("spark.sql.adaptive.enabled")
+    spark.conf.set("spark.sql.adaptive.enabled", "false")       # keep all ranges, however small
+    try:
+        rows = profiles.season_history(finals).collect()
+    finally:
+        spark.conf.set("spark.sql.adaptive.enabled", adaptive)
+    assert sorted((r.year, r.version, r.champion, r.valid_from, r.valid_to) for r in rows) == \
+        sorted((year, version, champion, start, until.get((year, version))) for year, version, champion, start in want)
