@@ -26,7 +26,7 @@ def alias_pieces(aliases: DataFrame, piece: int = PIECE) -> DataFrame:
     Of entries made at the same moment the smallest target holds.
     """
     entries = aliases.groupBy("old_name", "added_at").agg(F.min("new_name").alias("new_name"))
-    pieces = number_within_groups(entries, "old_name", ["added_at"]) \
+    pieces = number_within_groups(entries, "old_name", ["added_at"], many_groups=True) \
         .groupBy("old_name", F.floor((F.col("pos") - 1) / piece).alias("piece")).agg(
             F.min("added_at").alias("known_from"),
             F.array_sort(F.collect_list(F.struct("added_at", "new_name"))).alias("entries"))

@@ -13,7 +13,6 @@ from pyspark.sql import functions as F
 
 from pennant.functions.sql_parts import FINALS_CTE, with_parts
 from pennant.functions.text import drop_trailing_commas, field, is_blank, split_fields
-from pennant.operators.ranking import number_within_groups
 from pennant.storage import stored
 
 VERSION_COLUMNS = ("date_range", "champion", "score", "runner_up", "mvp")
@@ -113,25 +112,39 @@ def season_history(finals: DataFrame) -> DataFrame:
 
     Lines are taken in order of delivery.  Delivering the valid version again
     changes nothing; an older version delivered after a correction is a new one.
-    Lines are compared within ranges of deliveries and at the borders of these
-    ranges, so a season delivered very often is spread over many tasks.
+    Lines are compared within ranges of deliveries, so a season delivered very
+    often is spread over many tasks.  Only the first and the last season of a range
+    can go on in another one: what these carry over is a table as small as the
+    number of ranges, however many seasons there are.
     """
     order = ("arrived_at", "line_id")
     season = ("src_file", "year")
+    piece = [*season, "_range"]
     values = F.struct(*VERSION_COLUMNS)
+    within, by_range = Window.partitionBy(*piece).orderBy(*order), Window.partitionBy(*season).orderBy("_range")
     ranged = stored(finals.select(*season, *order, *VERSION_COLUMNS).repartitionByRange(*season, *order)
                     .withColumn("_range", F.spark_partition_id()), "season-deliveries")
-    # what was valid when a range begins: one row per season and range
-    borders = ranged.groupBy(*season, "_range").agg(F.max(F.struct(*order, values.alias("values"))).alias("_last")).select(
-        *season, "_range", F.lag("_last.values").over(Window.partitionBy(*season).orderBy("_range")).alias("_carried"))
-    before = F.coalesce(F.lag(values).over(Window.partitionBy(*season, "_range").orderBy(*order)), "_carried")
-    changes = ranged.join(borders, [*season, "_range"]).withColumn("_before", before) \
-        .where(F.col("_before").isNull() | ~values.eqNullSafe(F.col("_before")))
-    versions = number_within_groups(
-        changes.select(*season, *order, *VERSION_COLUMNS, F.struct(*season).alias("_season")), "_season", order, "version")
-    following = versions.select(*season, (F.col("version") - 1).alias("version"), F.col("arrived_at").alias("valid_to"))
-    return versions.join(following, [*season, "version"], "left").select(
-        *season, "version", F.col("arrived_at").alias("valid_from"), "valid_to", *VERSION_COLUMNS)
+    ends = ranged.groupBy("_range").agg(F.min(F.struct(*season)).alias("low"), F.max(F.struct(*season)).alias("high"))
+    split = stored(ends.select(F.explode(F.array_distinct(F.array("low", "high"))).alias("s")).groupBy("s").count()
+                   .where("count > 1").select("s.*"), "split-seasons")
+    of_split = ranged.join(F.broadcast(split), [*season])
+    # what was valid when a range begins
+    carried = stored(of_split.groupBy(*piece).agg(F.max(F.struct(*order, values.alias("values"))).alias("_last"))
+                     .select(*piece, F.lag("_last.values").over(by_range).alias("_carried")), "carried-versions")
+
+    def changes(lines: DataFrame) -> DataFrame:
+        before = F.coalesce(F.lag(values).over(within), "_carried")
+        return lines.join(F.broadcast(carried), piece, "left").withColumn("_before", before) \
+            .where(F.col("_before").isNull() | ~values.eqNullSafe(F.col("_before")))
+
+    # versions of the season in earlier ranges, and the start of the first one in a later range
+    around = stored(changes(of_split).groupBy(*piece).agg(F.count("*").alias("_n"), F.min("arrived_at").alias("_start"))
+                    .select(*piece, (F.sum("_n").over(by_range) - F.col("_n")).alias("_earlier"),
+                            F.lead("_start").over(by_range).alias("_until")), "versions-around")
+    return changes(ranged).join(F.broadcast(around), piece, "left").select(
+        *season, (F.coalesce("_earlier", F.lit(0)) + F.row_number().over(within)).cast("int").alias("version"),
+        F.col("arrived_at").alias("valid_from"),
+        F.coalesce(F.lead("arrived_at").over(within), "_until").alias("valid_to"), *VERSION_COLUMNS)
 
 
 def field_count_profile(cleaned_lines: DataFrame, line_col: str = "line") -> DataFrame:

@@ -23,7 +23,7 @@ _ROW_INDEX_BITS = 33  # monotonically_increasing_id keeps the in-partition index
 
 
 def number_within_groups(df: DataFrame, group_col: str, order_cols: Sequence[str],
-                         out_col: str = "pos", num_partitions: int | None = None) -> DataFrame:
+                         out_col: str = "pos", num_partitions: int | None = None, many_groups: bool = False) -> DataFrame:
     """Add ``out_col``: the 1-based position of each row in its group, by ``order_cols``.
 
     The order columns must be unique within a group.  The result keeps the
@@ -31,6 +31,9 @@ def number_within_groups(df: DataFrame, group_col: str, order_cols: Sequence[str
     can emit each group's rows in position order without sorting again.
     Without ``num_partitions`` adaptive execution may merge neighbouring
     ranges of a small input; merged ranges stay contiguous and in order.
+
+    The offsets are sent to every task.  With ``many_groups`` they are joined like
+    any other table instead, and the order of the result is not kept.
     """
     spark = df.sparkSession
     checkpoint_root(spark)
@@ -53,8 +56,8 @@ def number_within_groups(df: DataFrame, group_col: str, order_cols: Sequence[str
         "_part", group_col, "_first",
         F.coalesce(F.sum("_n").over(running), F.lit(0)).alias("_offset"),
     )
-    # one row per (partition, group): a size fixed by the partition count
-    numbered = ordered.join(F.broadcast(offsets), ["_part", group_col], "inner")
+    # one row per (partition, group): with few groups a size fixed by the partition count
+    numbered = ordered.join(offsets if many_groups else F.broadcast(offsets), ["_part", group_col], "inner")
     return numbered.withColumn(
         out_col, (F.col("_offset") + F.col("_idx") - F.col("_first") + 1).cast("int")
     ).drop("_part", "_idx", "_first", "_offset")

@@ -7,7 +7,7 @@ import random
 
 from pyspark.sql import functions as F
 
-from pennant.operators import profiles
+from pennant.operators import asof, profiles
 from pennant.operators.lookup import TeamLookup, rename_and_tag
 from pennant.operators.titles import count_titles_renamed
 from pennant.sources.finals import valid_finals
@@ -90,3 +90,13 @@ def test_history_of_a_season_delivered_very_often(spark):
         spark.conf.set("spark.sql.adaptive.enabled", adaptive)
     assert sorted((r.year, r.version, r.champion, r.valid_from, r.valid_to) for r in rows) == \
         sorted((year, version, champion, start, until.get((year, version))) for year, version, champion, start in want)
+
+
+def test_what_every_task_gets_does_not_grow_with_the_seasons(spark, monkeypatch):
+    sent = []
+    monkeypatch.setattr(F, "broadcast", lambda df: sent.append(df.count()) or df)
+    finals = valid_finals(lines_df(spark, [f"{year},4.1-4.9,A,4-0,C" for year in range(1000, 1600)] * 2))
+    assert profiles.season_history(finals).count() == 600
+    names = aliases_df(spark, [(f"old {i}", "new") for i in range(600)])
+    assert asof.alias_pieces(names).count() == 600
+    assert max(sent) <= 2 * int(spark.conf.get("spark.sql.shuffle.partitions"))
