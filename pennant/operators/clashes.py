@@ -3,7 +3,8 @@
 Finals that overlap are counted, not listed in pairs: of a team's finals in one
 year, those that clash with a given one are all that begin by its last day, less
 those that ended before its first day, less itself.  Both numbers are running
-counts over the days of the year.
+counts over the first and last days of that team's year, so a final is moved once
+to the others of its team and year, and all else happens there.
 """
 
 from __future__ import annotations
@@ -13,7 +14,6 @@ from pyspark.sql import functions as F
 
 from pennant.functions.sql_parts import ALIASES_CTE, FINALS_CTE, with_parts
 from pennant.operators.lookup import TeamLookup, canonicalize_names
-from pennant.storage import stored
 
 # month.day-month.day, each number of one or two digits
 DATE_RANGE = r"^([0-9]{1,2})\.([0-9]{1,2})-([0-9]{1,2})\.([0-9]{1,2})\z"
@@ -34,24 +34,22 @@ def clashing_finals(finals: DataFrame, aliases: DataFrame) -> DataFrame:
     whose dates do not exist, or end before they begin, are left out.  Finals
     clash when they share at least one day.
     """
-    dated = canonicalize_names(finals.select("src_file", "year", "date_range", "champion", "runner_up"), aliases,
-                               lookup=TeamLookup.store(aliases, None)) \
-        .withColumn("first_day", _day(1)).withColumn("last_day", _day(3)).where("first_day <= last_day")
     team = F.explode(F.array_distinct(F.array("champion", "runner_up"))).alias("team")
-    played = stored(dated.select("src_file", "year", team, "first_day", "last_day").where("team <> ''"), "played")
-    day = F.explode(F.array(F.struct(F.col("first_day").alias("day"), F.lit(1).alias("begun"), F.lit(0).alias("over")),
-                            F.struct(F.col("last_day").alias("day"), F.lit(0).alias("begun"), F.lit(1).alias("over"))))
-    per_day = played.select("team", "year", day.alias("d")).groupBy("team", "year", "d.day").agg(
-        F.sum("d.begun").alias("begun"), F.sum("d.over").alias("over"))
-    # a team and year have 366 days at most, however many finals
-    so_far = Window.partitionBy("team", "year").orderBy("day")
-    counts = per_day.select("team", "year", "day", F.sum("begun").over(so_far).alias("begun"),
-                            (F.sum("over").over(so_far) - F.col("over")).alias("over"))
-    begun = counts.select("team", F.col("day").alias("last_day"), "begun")
-    over = counts.select("team", F.col("day").alias("first_day"), "over")
-    return played.join(begun, ["team", "last_day"]).join(over, ["team", "first_day"]) \
-        .select("src_file", "year", "team", "first_day", "last_day",
-                (F.col("begun") - F.col("over") - 1).alias("clashes")).where("clashes > 0")
+    dated = finals.withColumns({"first_day": _day(1), "last_day": _day(3)}).where("first_day <= last_day") \
+        .select("src_file", "year", "first_day", "last_day", team)
+    played = canonicalize_names(dated, aliases, ["team"], lookup=TeamLookup.store(aliases, None)).where("team <> ''")
+    # both names of a final may have become one; the groupings and the window need no further shuffle
+    final = ["team", "year", "src_file", "first_day", "last_day"]
+    days = played.repartition("team", "year").select(*final).distinct().select(*final, F.explode(F.array(
+        F.struct(F.col("first_day").alias("day"), F.lit(0).alias("ends")),
+        F.struct(F.col("last_day").alias("day"), F.lit(1).alias("ends")))).alias("d")).select(*final, "d.*")
+    # on a day's own place in the order, finals begin before others end
+    so_far = Window.partitionBy("team", "year").orderBy("day", "ends")
+    counts = days.select(*final, "ends", F.sum(1 - F.col("ends")).over(so_far).alias("begun"),
+                         F.sum("ends").over(so_far).alias("over"))
+    clashes = F.max(F.when(F.col("ends") == 1, F.col("begun"))) - F.max(F.when(F.col("ends") == 0, F.col("over"))) - 1
+    return counts.groupBy(*final).agg(clashes.alias("clashes")).where("clashes > 0") \
+        .select("src_file", "year", "team", "first_day", "last_day", "clashes")
 
 
 # Checking SQL (DuckDB), comparing every two finals of a team.

@@ -50,3 +50,8 @@ def test_last_delivery_is_a_partial_aggregate_not_a_window(spark, sf_small):
 def test_record_copies_are_dropped_by_a_keys_only_hash_aggregate(spark, sf_small):
     plan = _plan(runs.run_mvp_awards(spark, sf_small))
     assert "HashAggregate(keys=[record_id" in plan and "functions=[]" in plan
+
+
+def test_clashing_finals_move_once_to_their_team_and_year(spark, sf_small):
+    plan = _plan(runs.run_clashing_finals(spark, sf_small))
+    assert plan.count("Exchange hashpartitioning(team") == 1
