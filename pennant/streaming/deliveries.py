@@ -18,9 +18,9 @@ from pennant.streaming.archive import FILES_PER_BATCH, read_arrivals, start_writ
 
 LIMIT = dt.timedelta(days=30)
 LATENESS = "1 day"      # lines that arrive out of order by more than this are taken for lost
-# A state entry holds this many successive places of a file: one call of the state
-# function for each single line would take most of the time.
-PLACES_TOGETHER = 64
+# The lines are dealt over this many state entries: calls of the state function for
+# each line or file would take most of the time.  A checkpoint keeps the number it began with.
+STATE_ENTRIES = 1024
 
 
 def _first_deliveries(limit: int):
@@ -29,21 +29,23 @@ def _first_deliveries(limit: int):
     def run(key, frames, state):
         import pandas as pd
 
-        if state.hasTimedOut:
-            state.remove()
-            return
-        last = {(line_no, line): arrived for line_no, line, arrived in zip(*state.get)} if state.exists else {}
+        last = {(file, line_no, line): arrived for file, line_no, line, arrived in zip(*state.get)} if state.exists else {}
         passed = []
-        for arrived, line_id, line_no, line in sorted(row for frame in frames for row in frame[
-                ["arrived", "line_id", "line_no", "line"]].itertuples(index=False, name=None)):
-            before = last.get((line_no, line))
-            if before is None or arrived - before > limit:
-                passed.append((line_id, key[0], line_no, arrived, line))
-            last[line_no, line] = arrived if before is None else max(before, arrived)
+        if not state.hasTimedOut:
+            for arrived, line_id, *line in sorted(row for frame in frames for row in zip(
+                    *(frame[c].tolist() for c in ["arrived", "line_id", "src_file", "line_no", "line"]))):
+                line = tuple(line)
+                before = last.get(line)
+                if before is None or arrived - before > limit:
+                    passed.append((line_id, *line[:2], arrived, line[2]))
+                last[line] = arrived if before is None else max(before, arrived)
         clock = state.getCurrentWatermarkMs()
         last = {line: arrived for line, arrived in last.items() if (arrived + limit) // 1000 >= clock}
-        state.update(tuple(zip(*[(*line, arrived) for line, arrived in last.items()])) or ([], [], []))
-        state.setTimeoutTimestamp(max((max(last.values(), default=0) + limit) // 1000, clock) + 1)
+        if last:
+            state.update(tuple(zip(*[(*line, arrived) for line, arrived in last.items()])))
+            state.setTimeoutTimestamp((min(last.values()) + limit) // 1000 + 1)
+        elif state.exists:
+            state.remove()
         if passed:
             yield pd.DataFrame(passed, columns=["line_id", "src_file", "line_no", "arrived", "line"])
 
@@ -59,10 +61,11 @@ def new_lines_stream(spark: SparkSession, landing: str, output: str, checkpoint:
     """
     arrivals = read_arrivals(spark, landing, files_per_batch).withWatermark("arrived_at", LATENESS)
     passed = arrivals.withColumn("arrived", F.unix_micros("arrived_at")) \
-        .withColumn("places", F.floor(F.col("line_no") / PLACES_TOGETHER)).groupBy("src_file", "places") \
+        .withColumn("entry", F.pmod(F.xxhash64("src_file", "line_no"), F.lit(STATE_ENTRIES))).groupBy("entry") \
         .applyInPandasWithState(
             _first_deliveries(limit // dt.timedelta(microseconds=1)),
             "line_id long, src_file string, line_no int, arrived long, line string",
-            "line_no array<int>, line array<string>, last array<long>", "append", GroupStateTimeout.EventTimeTimeout)
+            "src_file array<string>, line_no array<int>, line array<string>, last array<long>", "append",
+            GroupStateTimeout.EventTimeTimeout)
     return start_writing(passed.select("line_id", "src_file", "line_no", F.timestamp_micros("arrived").alias("arrived_at"),
                                        "line"), output, checkpoint, available_now)

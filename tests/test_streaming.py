@@ -111,3 +111,13 @@ def test_repeats_are_dropped_until_the_limit_has_passed(spark, out_dir):
     # 5 comes 20 days after the dropped 3, and 7 exactly 30 days after 5
     assert sorted(r.line_id for r in passed.collect()) == [1, 2, 6, 8, 9, 10]
     assert passed.join(spark.read.parquet(landing), passed.columns, "left_semi").count() == 6
+
+
+def test_state_entries_are_no_more_for_many_files(spark, out_dir):
+    lines = spark.range(1500).selectExpr("id AS line_id", "concat('f', id) AS src_file", "1 AS line_no",
+                                         "timestamp'2024-01-01' AS arrived_at", "'a' AS line")
+    _land(spark, f"{out_dir}/landing", lines)
+    query = deliveries.new_lines_stream(spark, f"{out_dir}/landing", f"{out_dir}/lines", f"{out_dir}/ckpt")
+    query.awaitTermination()
+    assert spark.read.parquet(f"{out_dir}/lines").count() == 1500
+    assert 0 < max(p["stateOperators"][0]["numRowsTotal"] for p in query.recentProgress) <= deliveries.STATE_ENTRIES
