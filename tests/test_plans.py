@@ -3,6 +3,7 @@ partial aggregation before shuffles, broadcast lookups and no Python in the hot
 
 from __future__ import annotations
 
+from pennant.operators import ratings
 from pennant.plans import runs
 
 
@@ -55,3 +56,20 @@ def test_record_copies_are_dropped_by_a_keys_only_hash_aggregate(spark, sf_small
 def test_clashing_finals_move_once_to_their_team_and_year(spark, sf_small):
     plan = _plan(runs.run_clashing_finals(spark, sf_small))
     assert plan.count("Exchange hashpartitioning(team") == 1
+
+
+def test_a_rating_step_shuffles_only_what_is_handed_over(spark):
+    threshold = spark.conf.get("spark.sql.autoBroadcastJoinThreshold")
+    spark.conf.set("spark.sql.autoBroadcastJoinThreshold", "-1")
+    links = spark.createDataFrame([(1, 2, 1.0), (1, 1, 0.0), (2, 2, 0.0)], "winner long, loser long, share double") \
+        .repartition(int(spark.conf.get("spark.sql.shuffle.partitions")), "loser").persist()
+    try:
+        first = ratings._step(spark.createDataFrame([(1, 0.15), (2, 0.15)], "team long, rating double"), links)
+        both = ratings._step(first, links)
+        links.count()
+        shuffles = [_plan(step).count("Exchange hashpartitioning(winner") for step in (first, both)]
+        assert shuffles == [1, 2]
+        assert _plan(both).count("Exchange hashpartitioning(team") == _plan(first).count("Exchange hashpartitioning(team")
+    finally:
+        links.unpersist()
+        spark.conf.set("spark.sql.autoBroadcastJoinThreshold", threshold)
