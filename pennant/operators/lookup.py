@@ -165,7 +165,8 @@ def rename_and_tag(df: DataFrame, aliases: DataFrame, areas: DataFrame,
         .drop("_cname", "_crenamed", "_carea")
     )
     if runner_up_col is not None:
-        runner = lookup.side("_r").drop("_rarea")
+        # most of the lookup only lists areas, which a runner-up does not need
+        runner = lookup.side("_r").drop("_rarea").where("_rrenamed <> _rname")
         out = (
             out.join(runner, out[runner_up_col] == runner["_rname"], "left")
             .withColumn(runner_up_col, F.coalesce(F.col("_rrenamed"), F.col(runner_up_col)))

@@ -19,7 +19,6 @@ from pennant.files import path_exists
 from pennant.operators.lookup import DEFAULT_SINCE, TeamLookup
 from pennant.plans.cleaning import clean_valid_lines
 from pennant.sources.finals import classify_final_lines
-from pennant.storage import stored
 
 
 class KeyedTable:
@@ -81,10 +80,9 @@ class CleanedTable:
         Without a ``lookup`` the dictionaries are reduced and stored for this
         merge alone.
         """
-        # the batch feeds two merges; it is parsed once
-        classified = stored(classify_final_lines(lines).where(F.col("reason").isNull() | (F.col("reason") != "blank")),
-                            "parsed-batch")
-        self.quarantine.merge(classified.where(F.col("reason").isNotNull()))
+        # the batch is read for each of the two merges: a parsed copy would be twice its size
+        classified = classify_final_lines(lines)
+        self.quarantine.merge(classified.where(F.col("reason").isNotNull() & (F.col("reason") != "blank")))
         lookup = lookup or TeamLookup.store(aliases, areas)
         self.table.merge(clean_valid_lines(classified, aliases, areas, since, lookup).select(
             "src_file", "year", "line_id", "arrived_at", F.col("clean_line").alias("line")))

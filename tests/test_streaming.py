@@ -5,8 +5,10 @@ from __future__ import annotations
 import datetime as dt
 import os
 
+from pennant.operators.lookup import TeamLookup
 from pennant.plans.cleaning import quarantine_status
 from pennant.plans.upsert import CleanedTable
+from pennant.session import checkpoint_root
 from pennant.streaming import archive, deliveries, seasons
 
 from helpers import T0, QUIRK_ALIASES, QUIRK_AREAS, aliases_df, areas_df, lines_df
@@ -121,3 +123,12 @@ def test_state_entries_are_no_more_for_many_files(spark, out_dir):
     query.awaitTermination()
     assert spark.read.parquet(f"{out_dir}/lines").count() == 1500
     assert 0 < max(p["stateOperators"][0]["numRowsTotal"] for p in query.recentProgress) <= deliveries.STATE_ENTRIES
+
+
+def test_a_merge_keeps_no_copy_of_its_batch(spark, out_dir):
+    aliases, areas = aliases_df(spark, QUIRK_ALIASES), areas_df(spark, QUIRK_AREAS)
+    lookup = TeamLookup.store(aliases, areas)
+    work = checkpoint_root(spark).removeprefix("file:")
+    before = set(os.listdir(work))
+    CleanedTable(spark, f"{out_dir}/table").merge(lines_df(spark, TEXTS), aliases, areas, lookup=lookup)
+    assert set(os.listdir(work)) == before
