@@ -58,6 +58,7 @@ def team_ratings(records: DataFrame, aliases: DataFrame, tolerance: float = TOLE
     links = links.repartition(int(records.sparkSession.conf.get("spark.sql.shuffle.partitions")), "loser").persist()
     ratings = teams.select(F.col("id").alias("team"), F.lit(BASE).alias("rating"))
     try:
+        links.count()       # only once they are held does Spark know that they need no further shuffle
         while True:
             for _ in range(STEPS):
                 ratings = _step(ratings, links)

@@ -64,12 +64,11 @@ def test_a_rating_step_shuffles_only_what_is_handed_over(spark):
     links = spark.createDataFrame([(1, 2, 1.0), (1, 1, 0.0), (2, 2, 0.0)], "winner long, loser long, share double") \
         .repartition(int(spark.conf.get("spark.sql.shuffle.partitions")), "loser").persist()
     try:
-        first = ratings._step(spark.createDataFrame([(1, 0.15), (2, 0.15)], "team long, rating double"), links)
-        both = ratings._step(first, links)
         links.count()
-        shuffles = [_plan(step).count("Exchange hashpartitioning(winner") for step in (first, both)]
-        assert shuffles == [1, 2]
-        assert _plan(both).count("Exchange hashpartitioning(team") == _plan(first).count("Exchange hashpartitioning(team")
+        first = ratings._step(spark.createDataFrame([(1, 0.15), (2, 0.15)], "team long, rating double"), links)
+        plans = [step._jdf.queryExecution().executedPlan().toString() for step in (first, ratings._step(first, links))]
+        # the first ratings are shuffled as well
+        assert [plan.count("ENSURE_REQUIREMENTS") for plan in plans] == [2, 3]
     finally:
         links.unpersist()
         spark.conf.set("spark.sql.autoBroadcastJoinThreshold", threshold)
