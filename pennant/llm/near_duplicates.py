@@ -24,7 +24,6 @@ from pennant.storage import stored
 
 SKETCH_SAMPLES = 512
 SKETCH_LONGS = 64           # 4096 parity bits
-ROUNDS = 2
 SHARED_SHINGLES = 1_000_000     # so many of the commonest shingles are known as common
 
 
@@ -136,13 +135,12 @@ def _differing(left: str, right: str) -> Column:
 
 
 def _screened(pairs: DataFrame, sets: DataFrame, plan: NearDuplicates) -> DataFrame:
-    """The pairs ``(a, b)`` that sizes and sketches allow, with ``apart``, their differing bits."""
+    """The pairs ``(a, b)`` that sizes and sketches allow."""
     left, right = (sets.select(F.col("id").alias(x), F.col("n").alias(f"n_{x}"), F.col("sketch").alias(f"s_{x}"))
                    for x in "ab")
     return pairs.join(left, "a").join(right, "b") \
         .where(F.least("n_a", "n_b") * 100 >= F.greatest("n_a", "n_b") * plan.percent) \
-        .withColumn("apart", _differing("s_a", "s_b")).where(F.col("apart") <= plan.sketch_limit) \
-        .drop("n_a", "n_b", "s_a", "s_b")
+        .where(_differing("s_a", "s_b") <= plan.sketch_limit).select("a", "b")
 
 
 def _confirmed(pairs: DataFrame, sets: DataFrame, plan: NearDuplicates) -> DataFrame:
@@ -207,12 +205,27 @@ def _pairs_between_groups(left: DataFrame, sets: DataFrame, plan: NearDuplicates
         .select(F.greatest("id_a", "id_b").alias("a"), F.least("id_a", "id_b").alias("b")).distinct()
 
 
-def _split_buckets(shared: DataFrame, found: DataFrame, salt: int) -> DataFrame:
-    """``bucket, id, part, hub`` of the buckets whose members are in several groups."""
+def _pairs_with_hubs(shared: DataFrame, classes: DataFrame) -> DataFrame:
+    """Pairs ``(a, b)`` of each member ``a`` of a bucket with the bucket's hub ``b``.
+
+    The hub is the member that meets most others, counted over all its buckets,
+    and of several such the one with most exact copies.  Among near copies of one
+    text that is the text itself or the copy nearest to it, which is nearer to the
+    others than they are to each other, and the hub of nearly all their buckets.
+    """
+    met = shared.groupBy("id").agg(F.sum("size").alias("met")) \
+        .join(classes.select(F.col("class_id").alias("id"), "copies"), "id")
+    hubs = stored(shared.join(met, "id").groupBy("bucket").agg(F.max(F.struct("met", "copies", "id"))["id"].alias("hub")),
+                  "bucket-hubs")
+    return shared.join(hubs, "bucket").where("id <> hub").select(F.col("id").alias("a"), F.col("hub").alias("b")).distinct()
+
+
+def _groups_apart(shared: DataFrame, found: DataFrame) -> DataFrame:
+    """``id, part`` of the members of buckets that hold several groups."""
     members = shared.join(found, "id", "left").select("bucket", "id", F.coalesce("component_id", "id").alias("part"))
-    hub = F.min(F.struct(F.xxhash64("id", "bucket", F.lit(salt)).alias("order"), "id", "part")).alias("hub")
-    split = members.groupBy("bucket").agg(hub, F.min("part").alias("low"), F.max("part").alias("high"))
-    return members.join(split.where("low < high").select("bucket", "hub"), "bucket")
+    split = stored(members.groupBy("bucket").agg(F.min("part").alias("low"), F.max("part").alias("high"))
+                   .where("low < high").select("bucket"), "split-buckets")
+    return stored(members.join(split, "bucket").select("id", "part").distinct(), "groups-apart")
 
 
 def near_duplicate_groups(docs: DataFrame, plan: NearDuplicates = NearDuplicates()) -> DataFrame:
@@ -227,43 +240,34 @@ def near_duplicate_groups(docs: DataFrame, plan: NearDuplicates = NearDuplicates
     alone.  Rows that repeat a ``doc_id`` each get a row of their own.
 
     Documents with equal sets form one class, which one member stands for.
-    Classes that share a bucket are then linked in rounds.  In each round one
-    member of every bucket is its hub, chosen by a salted hash, and every group
-    found so far tries its most similar hub outside; so a bucket of any size
-    gives one comparison per member, and groups of copies soon are one.  Members
-    of buckets that still hold several groups are then compared wherever they
-    share one of the shingles that similar sets must share; of those that have
-    such a shingle, the ones outside its largest group meet all others.
+    Each class is then compared with the hub of every bucket it is in.  Near
+    copies of one text mostly share one hub, so a group of any size gives few
+    comparisons per member and soon is one.  Members of buckets that still hold
+    several groups are compared wherever they share one of the shingles that
+    similar sets must share; of those that have such a shingle, the ones outside
+    its largest group meet all others.
     """
     texts = docs.select(F.col("doc_id").cast("long").alias("doc_id"), F.col("text").cast("string").alias("text"))
     signed = stored(texts.mapInArrow(
         _signatures(plan), "doc_id long, n_shingles long, key1 long, key2 long, bands array<long>"),
                     "signatures")
     key = ["n_shingles", "key1", "key2"]
-    classes = stored(signed.where("n_shingles > 0").groupBy(*key).agg(F.min("doc_id").alias("class_id")),
-                     "set-classes")
+    classes = stored(signed.where("n_shingles > 0").groupBy(*key).agg(
+        F.min("doc_id").alias("class_id"), F.count("*").alias("copies")), "set-classes")
     heads = signed.join(classes.select(F.col("class_id").alias("doc_id")), "doc_id", "left_semi").where("n_shingles > 0")
     buckets = heads.select(F.explode("bands").alias("bucket"), F.col("doc_id").alias("id"))
-    crowded = buckets.groupBy("bucket").agg(F.min("id").alias("low"), F.max("id").alias("high")) \
-        .where("low < high").select("bucket")
+    crowded = buckets.groupBy("bucket").agg(
+        F.min("id").alias("low"), F.max("id").alias("high"), F.count("*").alias("size")) \
+        .where("low < high").select("bucket", "size")
     shared = stored(buckets.join(crowded, "bucket").distinct(), "shared-buckets")
     near = stored(shared.select("id").distinct(), "near-ids")
     sets = stored(texts.join(near, texts.doc_id == near.id, "left_semi").mapInArrow(
         _shingle_sets(plan), "id long, shingles array<long>, n long, sketch array<long>"), "shingle-sets")
 
-    found = docs.sparkSession.createDataFrame([], "id long, component_id long")
-    for round_ in range(ROUNDS):
-        split = _split_buckets(shared, found, round_)
-        spokes = split.where("part <> hub.part").select("part", F.col("id").alias("a"), F.col("hub.id").alias("b")).distinct()
-        nearest = _screened(spokes, sets, plan).groupBy("part").agg(F.min(F.struct("apart", "a", "b")).alias("p"))
-        new = _confirmed(nearest.select("p.a", "p.b"), sets, plan)
-        if new.isEmpty():
-            break
-        found = connected_components(found.unionAll(new).toDF("a", "b"))
-
-    split = _split_buckets(shared, found, ROUNDS)
-    rest = _pairs_between_groups(stored(split.select("id", "part").distinct(), "groups-apart"), sets, plan)
-    last = _confirmed(_screened(rest, sets, plan).select("a", "b"), sets, plan)
+    near_hubs = _confirmed(_screened(_pairs_with_hubs(shared, classes), sets, plan), sets, plan)
+    found = connected_components(near_hubs)
+    rest = _pairs_between_groups(_groups_apart(shared, found), sets, plan)
+    last = _confirmed(_screened(rest, sets, plan), sets, plan)
 
     found = connected_components(found.unionAll(last).toDF("a", "b"))
     groups = classes.join(found, classes.class_id == found.id, "left") \

@@ -56,6 +56,26 @@ def test_near_duplicates_match_comparing_all_pairs(spark):
         {i: (len(s), root[i], root[i] == i) for i, s in enumerate(sets)}
 
 
+def test_a_large_group_of_near_copies_takes_few_comparisons(spark, monkeypatch):
+    rng = random.Random(6)
+    base = _words(rng, 150)
+    texts = []
+    for _ in range(400):                            # made-up copies, most of them less alike than each is to the base
+        copy = list(base)
+        for _ in range(rng.choice((0, 1, 2, 3, 4))):
+            copy[rng.randrange(150)] = f"new{rng.random()}"
+        texts.append(" ".join(copy))
+    compared, screened = [], near_duplicates._screened
+
+    def counted(pairs, *rest):
+        compared.append(pairs.count())
+        return screened(pairs, *rest)
+
+    monkeypatch.setattr(near_duplicates, "_screened", counted)
+    assert {r.component_id for r in near_duplicates.near_duplicate_groups(_docs(spark, texts)).collect()} == {0}
+    assert sum(compared) <= 5 * len(texts)
+
+
 def test_components_of_a_long_chain_and_a_loop(spark):
     links = spark.createDataFrame([(i, i + 1) for i in range(20)] + [(30, 31), (31, 32), (32, 30), (40, 40)],
                                   "a long, b long")
