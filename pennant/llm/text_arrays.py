@@ -15,6 +15,7 @@ import pyarrow as pa
 
 # A chunk holds whole texts of about this many bytes, so the work arrays stay small.
 CHUNK_BYTES = 1 << 20
+CHUNK_TEXTS = 1 << 14       # and at most so many texts, however short they are
 
 _U = np.uint64
 _BASE = _U(0x9E3779B97F4A7C15)
@@ -159,7 +160,7 @@ def text_chunks(column: pa.Array | pa.ChunkedArray, chunk_bytes: int = CHUNK_BYT
     at = 0
     while at < len(column):
         to = int(np.searchsorted(offsets, offsets[at] + chunk_bytes, "right")) - 1
-        to = min(max(to, at + 1), len(column))
+        to = min(max(to, at + 1), at + CHUNK_TEXTS, len(column))
         yield Texts(at, data[offsets[at]:offsets[to]], offsets[at:to + 1] - offsets[at])
         at = to
 

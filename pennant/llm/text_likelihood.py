@@ -12,19 +12,19 @@ computed once for every distinct sequence of a context and a byte.
 
 from __future__ import annotations
 
-from collections import Counter
 from collections.abc import Iterator
-from itertools import repeat
 
 import numpy as np
 import pyarrow as pa
+import pyarrow.compute as pc
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from pennant.storage import stored
-from pennant.llm.text_arrays import IS_SPACE, Texts, per_text, text_chunks
+from pennant.llm.text_arrays import IS_SPACE, Words, mix, per_text, span_hashes, text_chunks
 
 CONTEXT = 5                     # bytes of the longest context
+SEQUENCE_BITS = 8 * (CONTEXT + 1)   # with a flag and the text's number in its chunk: 63 bits
 SHARED = 2                      # contexts up to this length are worked out once, for all tasks
 FREQUENT_WORDS = 250_000        # so many of the commonest words are sent to every task
 FREQUENT_SEQUENCES = 1_000_000  # and so many byte sequences
@@ -35,78 +35,103 @@ _END = 0x0A                     # ends a text and stands before it; white space
 
 # --- words -------------------------------------------------------------------
 
+def _distinct(words: Words) -> tuple[np.ndarray, pa.LargeBinaryArray]:
+    """Each word as its place among the distinct words, and these."""
+    letters = words.texts.data[~IS_SPACE[words.texts.data]]
+    offsets = np.concatenate([[0], np.cumsum(words.ends - words.starts)])
+    coded = pa.LargeBinaryArray.from_buffers(
+        pa.large_binary(), len(words), [None, pa.py_buffer(offsets), pa.py_buffer(letters)]).dictionary_encode()
+    return coded.indices.to_numpy().astype(np.int64), coded.dictionary
+
+
+def _hashes(words: pa.LargeBinaryArray) -> np.ndarray:
+    """A 64-bit hash of each word."""
+    _, offsets, letters = words.buffers()
+    offsets = np.frombuffer(offsets, np.int64)[words.offset:words.offset + len(words) + 1]
+    letters = np.frombuffer(letters, np.uint8) if letters else np.zeros(0, np.uint8)
+    return mix(span_hashes(letters, offsets[:-1], offsets[1:])).view(np.int64)
+
+
+def _added_up(held: list[pa.RecordBatch]) -> pa.RecordBatch:
+    """One row for each value of the first column, with the sum of the second; empties ``held``."""
+    key, n = held[0].schema.names
+    sums = pa.Table.from_batches(held).group_by(key, use_threads=False).aggregate([(n, "sum")])
+    held.clear()
+    return pa.RecordBatch.from_arrays([sums[c].combine_chunks() for c in (key, f"{n}_sum")], names=[key, n])
+
+
 def _vocabulary(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     """Arrow task over ``text, learn``: words with their counts in the texts to learn from."""
-    counts: dict[bool, Counter] = {True: Counter(), False: Counter()}
-
-    def flush() -> pa.RecordBatch:
-        words = list(counts[True])
-        n = list(counts[True].values())
-        other = [w for w in counts[False] if w not in counts[True]]
-        for c in counts.values():
-            c.clear()
-        return pa.RecordBatch.from_arrays(
-            [pa.array(words + other, pa.binary()), pa.array(n + [0] * len(other), pa.int64())],
-            names=["word", "n"])
+    held: list[pa.RecordBatch] = []
+
+    def hold(words: pa.Array, n: np.ndarray) -> None:
+        held.append(pa.RecordBatch.from_arrays([words.cast(pa.binary()), pa.array(n.astype(np.int64))], names=["word", "n"]))
 
     for batch in batches:
-        for text, learn in zip(batch.column(0), batch.column(1)):
-            # the empty word is the end of the text
-            counts[learn.as_py()].update([*text.as_py().lower().split(), b""])
-            if len(counts[True]) + len(counts[False]) > FLUSH_WORDS:
-                yield flush()
-    yield flush()
+        learn = batch.column(1).to_numpy(zero_copy_only=False).astype(bool)
+        for texts in text_chunks(batch.column(0)):
+            words = texts.lowered().words()
+            codes, distinct = _distinct(words)
+            learned = learn[texts.first:texts.first + len(texts)]
+            hold(distinct, np.bincount(codes, np.repeat(learned, words.counts()), len(distinct)))
+            hold(pa.array([b""]), learned.sum(keepdims=True))       # the empty word is the end of the text
+            if sum(b.num_rows for b in held) > FLUSH_WORDS:
+                yield _added_up(held)
+    if held:
+        yield _added_up(held)
 
 
 # --- byte sequences ----------------------------------------------------------
 
-def _sequences(texts: Texts) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
-    """Every byte with its context as one number, where each text's begin, and each one's word.
+def _sequences(words: Words) -> tuple[np.ndarray, np.ndarray]:
+    """Every byte with its context as one number, and where each text's begin.
 
-    A word is followed by one space, and a text by its end, which has word -1.
+    A word is followed by one space, and after its last word a text has its end.
     """
-    padded = texts.lowered().padded()
-    space = IS_SPACE[padded.data]
-    keep = ~space
-    keep[1:] |= ~space[:-1]
-    before = np.concatenate([[0], np.cumsum(keep)])
-    # a text's last space, if it is kept, is the byte before the next text's start
-    bounds = before[padded.offsets]
-    data = np.where(space, 0x20, padded.data)[keep]
-    n, sizes = len(texts), np.diff(bounds)
-    text_of = np.repeat(np.arange(n), sizes)
-    line = np.full(len(data) + CONTEXT * (n + 1), _END, np.int64)
-    line[np.arange(len(data)) + CONTEXT * (text_of + 1)] = data
-    at = np.arange(len(data) + n) + CONTEXT + (CONTEXT - 1) * np.repeat(np.arange(n), sizes + 1)
-    keys = np.zeros(len(at), np.int64)
-    for back in range(CONTEXT + 1):
-        keys |= line[at - back] << (8 * back)
-    word = np.full(len(at), -1)
-    word[np.arange(len(data)) + text_of] = np.cumsum(data == 0x20) - (data == 0x20)
-    return keys, bounds + np.arange(n + 1), word
+    sizes, n = words.ends - words.starts + 1, len(words.texts)
+    ends = np.concatenate([[0], np.cumsum(sizes)])
+    bounds = ends[words.bounds]
+    # eight ends stand before every text and after the last one
+    begins = bounds + 8 * np.arange(1, n + 2)
+    between = (begins[:, None] - np.arange(8, 0, -1)).ravel()
+    spaces = ends[1:] - 1 + 8 * np.repeat(np.arange(1, n + 1), words.counts())
+    line = np.full(begins[-1], _END, np.uint8)
+    letter = np.ones(len(line), bool)
+    letter[between] = letter[spaces] = False
+    line[letter] = words.texts.data[~IS_SPACE[words.texts.data]]
+    line[spaces] = 0x20
+    # the eight bytes up to each place, read as one number
+    keys = np.ndarray(len(line) - 7, ">i8", line, strides=(1,)).astype(np.int64) & (1 << SEQUENCE_BITS) - 1
+    own = np.ones(len(line), bool)
+    own[between] = False
+    own[begins[1:] - 8] = True
+    return keys[own[7:]], bounds + np.arange(n + 1)
 
 
 def _sequence_counts(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     """Arrow task over ``text, learn``: byte sequences with their counts in the texts to learn from."""
-    held: list[tuple[np.ndarray, np.ndarray]] = []
-
-    def rows() -> pa.RecordBatch:
-        keys, inverse = np.unique(np.concatenate([k for k, _ in held]), return_inverse=True)
-        n = np.bincount(inverse, np.concatenate([c for _, c in held]), len(keys)).astype(np.int64)
-        held.clear()
-        return pa.RecordBatch.from_arrays([pa.array(keys), pa.array(n)], names=["sequence", "n"])
-
+    held: list[pa.RecordBatch] = []
     for batch in batches:
         learn = batch.column(1).to_numpy(zero_copy_only=False).astype(bool)
         for texts in text_chunks(batch.column(0)):
-            keys, bounds, _ = _sequences(texts)
-            keys, inverse = np.unique(keys, return_inverse=True)
+            keys, bounds = _sequences(texts.lowered().words())
             learned = np.repeat(learn[texts.first:texts.first + len(texts)], np.diff(bounds))
-            held.append((keys, np.bincount(inverse, learned, len(keys))))
-            if sum(len(k) for k, _ in held) > FLUSH_SEQUENCES:
-                yield rows()
+            keys, _, n = _runs(keys << 1 | learned)
+            held.append(pa.RecordBatch.from_arrays([pa.array(keys), pa.array(n)], names=["sequence", "n"]))
+            if sum(b.num_rows for b in held) > FLUSH_SEQUENCES:
+                yield _added_up(held)
     if held:
-        yield rows()
+        yield _added_up(held)
+
+
+def _runs(flagged: np.ndarray) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+    """Distinct numbers, how often each is there and how often with its flag, the lowest bit of ``flagged``."""
+    flagged = np.sort(flagged)
+    keys = flagged >> 1
+    first = np.flatnonzero(np.concatenate([[True], keys[1:] != keys[:-1]])[:len(keys)])
+    flags = np.concatenate([[0], np.cumsum(flagged & 1)])
+    ends = np.append(first, len(keys))
+    return keys[first], np.diff(ends), np.diff(flags[ends])
 
 
 def _chances(keys: np.ndarray, n: np.ndarray, orders: range,
@@ -165,26 +190,72 @@ def fit_bytes(texts: DataFrame) -> DataFrame:
 
 # --- documents ---------------------------------------------------------------
 
-def _repeats(hashes: np.ndarray, bounds: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+def _repeats(groups: np.ndarray, bounds: np.ndarray) -> tuple[np.ndarray, np.ndarray, np.ndarray, np.ndarray]:
     """Which tokens their text has used before, and the log10 cost of saying so per text.
 
-    Before every token the model says whether a used word comes back, as often
-    as it did so far; a word that does is chosen by its count so far.
+    Tokens with the same number in ``groups`` are one word of one text; these
+    numbers and their counts come last.  Before every token the model says
+    whether a used word comes back, as often as it did so far; a word that does
+    is chosen by its count so far.
     """
     text_of = np.repeat(np.arange(len(bounds) - 1), np.diff(bounds))
-    order = np.lexsort((hashes, text_of))
-    new = np.ones(len(hashes), bool)
-    new[1:] = (hashes[order][1:] != hashes[order][:-1]) | (text_of[1:] != text_of[:-1])
-    first = np.flatnonzero(new)
-    used = np.empty(len(hashes), np.int64)
-    used[order] = np.arange(len(hashes)) - first[np.cumsum(new) - 1]
+    bits = len(groups).bit_length()
+    ordered = np.sort(groups << bits | np.arange(len(groups)))
+    order, ordered = ordered & (1 << bits) - 1, ordered >> bits
+    first = np.flatnonzero(np.concatenate([[True], ordered[1:] != ordered[:-1]])[:len(ordered)])
+    times = np.diff(np.append(first, len(ordered)))
+    used = np.empty(len(groups), np.int64)
+    used[order] = np.arange(len(groups)) - np.repeat(first, times)
     again = used > 0
-    place = np.arange(len(hashes)) - bounds[:-1][text_of]
-    before = np.cumsum(again) - again
-    before = before - before[np.minimum(bounds[:-1], max(len(before) - 1, 0))][text_of]
+    place = np.arange(len(groups)) - bounds[:-1][text_of]
+    before = np.concatenate([[0], np.cumsum(again)])
+    before = before[:-1] - before[bounds[:-1]][text_of]
     chance = (before + 0.5) / (place + 1)
     cost = np.log10(np.where(again, chance * used / np.maximum(place, 1), 1 - chance))
-    return again, np.bincount(text_of, cost, len(bounds) - 1)
+    return again, np.bincount(text_of, cost, len(bounds) - 1), ordered[first], times
+
+
+def _places(keys: np.ndarray, level: int, size: int) -> np.ndarray:
+    """A place below ``size``, a power of two, for every key; each level deals them anew."""
+    factor = np.uint64(pow(0x9E3779B97F4A7C15, level + 1, 1 << 64))
+    return (keys.view(np.uint64) * factor >> np.uint64(65 - size.bit_length())).view(np.int64)
+
+
+def _hashed(keys: np.ndarray, values: np.ndarray) -> list[tuple[np.ndarray, np.ndarray]]:
+    """Tables that hold each key and its value at the key's place; where keys share one, the last stays.
+
+    The others go to the next table.
+    """
+    tables = []
+    while len(keys):
+        size = 2 << len(keys).bit_length()
+        at = _places(keys, len(tables), size)
+        kept = np.full(size, -1)
+        kept[at] = np.arange(len(keys))
+        tables.append((np.where(kept < 0, -1, keys[kept]), values[kept]))
+        left = kept[at] != np.arange(len(keys))
+        keys, values = keys[left], values[left]
+    return tables
+
+
+def _look_up(tables: list[tuple[np.ndarray, np.ndarray]], keys: np.ndarray, level: int = 0) -> np.ndarray:
+    """The value of each key, NaN where it has none."""
+    if level == len(tables) or not len(keys):
+        return np.full(len(keys), np.nan)
+    held, values = tables[level]
+    at = _places(keys, level, len(held))
+    found = np.where(held[at] == keys, values[at], np.nan)
+    missing = np.flatnonzero(np.isnan(found))
+    found[missing] = _look_up(tables, keys[missing], level + 1)
+    return found
+
+
+def _lists(text_of: np.ndarray, n_texts: int, **fields: pa.Array | np.ndarray) -> pa.ListArray:
+    """One list of structs for each text, from rows in the order of their texts."""
+    ends = np.searchsorted(text_of, np.arange(n_texts + 1)).astype(np.int32)
+    return pa.ListArray.from_arrays(
+        pa.array(ends), pa.StructArray.from_arrays([pa.array(f) if isinstance(f, np.ndarray) else f for f in fields.values()],
+                                                   names=list(fields)))
 
 
 def _text_sums(words: pa.Table, sequences: pa.Table):
@@ -192,48 +263,45 @@ def _text_sums(words: pa.Table, sequences: pa.Table):
 
     ``new`` sums, and ``fresh`` counts, only the first use of each word.
     """
-    index = {w: i for i, w in enumerate(words.column(0).to_pylist())}
-    values = np.zeros((len(index) + 1, 2))
-    for j in range(2):
-        values[:-1, j] = words.column(j + 1).to_numpy()
-    order = np.argsort(sequences.column(0).to_numpy())
-    known, logs = (sequences.column(j).to_numpy()[order] for j in range(2))
+    frequent = words.column(0).cast(pa.large_binary()).combine_chunks()
+    values = np.stack([np.append(words.column(j).to_numpy(), 0.0) for j in (1, 2)], axis=1)
+    end = values[pc.index(frequent, b"").as_py()]       # -1, the row of zeros, where there is none
+    # the most frequent come last, so that they stay in the first table
+    known, logs = (sequences.column(j).to_numpy()[::-1] for j in range(2))
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        tables = _hashed(known, logs)
+        by_hash = _hashed(_hashes(frequent), np.arange(len(frequent), dtype=float))
         for batch in batches:
             for texts in text_chunks(batch.column(2)):
-                lowered = texts.lowered()
-                found = lowered.words()
-                again, repeats = _repeats(found.hashes(), found.bounds)
-                tokens = lowered.data.tobytes().split() if len(texts) == 1 else \
-                    [w for a, b in zip(texts.offsets[:-1], texts.offsets[1:]) for w in lowered.data[a:b].tobytes().split()]
-                places = np.fromiter(map(index.get, tokens, repeat(len(index))), np.int64, len(tokens))
-                sums = per_text(np.add, values[places], found.bounds, 0) + values[index.get(b"", -1)]
-                rare = np.flatnonzero(places == len(index))
-                at = np.searchsorted(rare, found.bounds)
-                other = [list(Counter(tokens[i] for i in rare[a:b]).items()) for a, b in zip(at[:-1], at[1:])]
-
-                keys, bounds, word = _sequences(texts)
-                fresh = ~np.append(again, False)[word]
-                place = np.minimum(np.searchsorted(known, keys), len(known) - 1)
-                hit = known[place] == keys
-                log = np.where(hit, logs[place], 0.0)
-                text_of = np.repeat(np.arange(len(texts)), np.diff(bounds))[~hit]
-                lost, inverse = np.unique(np.stack([text_of, keys[~hit]]), axis=1, return_inverse=True)
-                inverse = inverse.ravel()
-                pairs = pa.StructArray.from_arrays(
-                    [pa.array(lost[1]), pa.array(np.bincount(inverse, minlength=lost.shape[1])),
-                     pa.array(np.bincount(inverse, fresh[~hit], lost.shape[1]).astype(np.int64))],
-                    names=["sequence", "n", "fresh"])
-                ends = np.searchsorted(lost[0], np.arange(len(texts) + 1)).astype(np.int32)
+                found = texts.lowered().words()
+                codes, distinct = _distinct(found)
+                places = pa.array(_look_up(by_hash, _hashes(distinct)), from_pandas=True).cast(pa.int64())
+                same = pc.equal(frequent.take(places), distinct)        # words may share a hash
+                places = pc.if_else(same, places, -1).fill_null(-1).to_numpy()
+                sums = per_text(np.add, values[places[codes]], found.bounds, 0) + end
+                text_of = np.repeat(np.arange(len(texts)), found.counts())
+                again, repeats, groups, times = _repeats(text_of * len(distinct) + codes, found.bounds)
+                text_of, codes = np.divmod(groups, max(len(distinct), 1))
+                rare = places[codes] < 0
+                other = _lists(text_of[rare], len(texts), word=distinct.take(pa.array(codes[rare])).cast(pa.binary()), n=times[rare])
+
+                keys, bounds = _sequences(found)
+                fresh = np.ones(len(keys), bool)
+                inside = np.ones(len(keys), bool)
+                inside[bounds[1:] - 1] = False
+                fresh[inside] = np.repeat(~again, found.ends - found.starts + 1)
+                log = _look_up(tables, keys)
+                lost = np.flatnonzero(np.isnan(log))
+                log[lost] = 0
+                text_of = np.searchsorted(bounds, lost, "right") - 1
+                pairs, n, new = _runs((text_of << SEQUENCE_BITS | keys[lost]) << 1 | fresh[lost])
                 yield pa.RecordBatch.from_arrays(
                     [*[batch.column(i).slice(texts.first, len(texts)) for i in range(2)],
                      pa.array(found.counts() + 1), *[pa.array(sums[:, j]) for j in range(2)],
                      pa.array(per_text(np.add, log, bounds, 0)),
-                     pa.array(per_text(np.add, log * fresh, bounds, 0) + repeats),
-                     pa.array([[{"word": w, "n": n} for w, n in o] for o in other],
-                              pa.list_(pa.struct([("word", pa.binary()), ("n", pa.int64())]))),
-                     pa.ListArray.from_arrays(pa.array(ends), pairs)],
+                     pa.array(per_text(np.add, log * fresh, bounds, 0) + repeats), other,
+                     _lists(pairs >> SEQUENCE_BITS, len(texts), sequence=pairs & (1 << SEQUENCE_BITS) - 1, n=n, fresh=new)],
                     names=["doc_id", "learn", "n_tokens", "n_known", "base", "log", "new", "other", "sequences"])
 
     return run

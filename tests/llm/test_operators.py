@@ -8,6 +8,7 @@ import random
 import re
 from collections import Counter
 
+import pyarrow as pa
 import pytest
 from pyspark.sql import functions as F
 
@@ -113,6 +114,32 @@ def test_text_likelihood_knows_the_order_of_words(spark, monkeypatch):
     assert score() == pytest.approx(scores)
 
 
+def test_text_likelihood_of_texts_without_words(spark):
+    rows = text_likelihood.score_texts(_docs(spark, [None, "", " \t"]).coalesce(1), F.lit(True)).collect()
+    assert [(r.n_tokens, r.n_known, r.train_tokens) for r in rows] == [(1, 1, 3)] * 3
+    assert [r.base_score for r in rows] == pytest.approx([math.log10(4 / 5)] * 3)
+
+
+def test_text_likelihood_sums_are_whole_for_any_number_of_texts():
+    rng = random.Random(13)
+    texts = [" ".join(_words(rng, rng.randrange(4), 9)) for _ in range(40_000)]
+    batch = pa.RecordBatch.from_arrays([pa.array(range(len(texts))), pa.array([True] * len(texts)), pa.array(texts)],
+                                       names=["doc_id", "learn", "text"])
+    words = pa.table({"word": pa.array([b"w1", b"w2"]), "known": [1.0, 1.0], "base": [-1.0, -2.0]})
+    sequences = pa.table({"sequence": [0x0A0A0A0A0A77], "log": [-3.0]})       # a text's first letter is w
+    rows = pa.Table.from_batches(text_likelihood._text_sums(words, sequences)(iter([batch]))).to_pylist()
+    assert [r["doc_id"] for r in rows] == list(range(len(texts)))
+    for text, r in zip(texts, rows):
+        counts = Counter(text.encode().split())
+        assert r["base"] == -counts.pop(b"w1", 0) - 2 * counts.pop(b"w2", 0)
+        assert {o["word"]: o["n"] for o in r["other"]} == counts
+        assert r["log"] == (-3 if text else 0)
+        line = b"\n" * 5 + (text + " " if text else "").encode() + b"\n"
+        want = Counter(int.from_bytes(line[i - 5:i + 1]) for i in range(5, len(line)))
+        del want[0x0A0A0A0A0A77]
+        assert {o["sequence"]: o["n"] for o in r["sequences"]} == want
+
+
 def test_packing_keeps_every_word_once_and_separates_conflicts(spark):
     rng = random.Random(3)
     texts = [None, "", *[" ".join(_words(rng, rng.randrange(1, 260))) for _ in range(120)]]
